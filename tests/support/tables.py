@@ -78,7 +78,8 @@ def _tuples(rows):
 
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]
+    floats = [value + 0.0 if isinstance(value, float) else -math.pi for value in row]
+    return exact, [f"{value:.6g}" for value in floats], list(map(repr, floats))
 
 
 def _same(left, right):

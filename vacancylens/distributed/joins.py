@@ -4,14 +4,17 @@ A plain shuffle join sends all rows of a key to one task. Adaptive execution can
 when the lookup comes straight out of an aggregation, as it always does here.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylens.functions.columns import constant
 from vacancylens.sources.scratch import checkpointed
 
-# A key is hot if it has this many rows and would also overfill an average shuffle partition.
+# Hot keys are cut into pieces much smaller than a shuffle partition, as several pieces may land in the same one.
+PIECES_PER_PARTITION = 32
 MIN_HOT_KEY_ROWS = 10_000
 HOT_KEYS_TRACKED = 2_000
 
@@ -23,23 +26,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
     One pass over the key columns finds the hot keys first, so ``rows`` should be cheap to read twice.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_key_hashes(rows, key, salts)
-    if not hot_hashes:
+    salts_by_hash = _salts_of_hot_keys(rows, key)
+    if not salts_by_hash:
         return rows.join(lookup, list(key), how)
-    is_hot = F.xxhash64(*key).isin(hot_hashes)
+    key_hash = F.xxhash64(*key)
+    hot_salts = constant(salts_by_hash, "map<string, int>").cast("map<bigint, int>")
+    salts = F.when(key_hash.isin(list(salts_by_hash)), hot_salts[key_hash]).otherwise(1)
     # The partition number separates exact copies. Unlike a random salt it is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("key_salt", F.when(is_hot, salt).otherwise(0))
-    copies = lookup.withColumn("key_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*key, "key_salt"], how).drop("key_salt")
+    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
+    copies = lookup.withColumn("key_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("key_salt", salt).join(copies, [*key, "key_salt"], how).drop("key_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str], partitions: int) -> list[int]:
-    """The hashes of the hot keys, from a fixed-size sketch. A wrong guess costs time and never changes a result."""
+def _salts_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces to cut each hot key, by its hash. They are in proportion to its share of the rows.
+
+    The counts come from a fixed-size sketch. A wrong guess costs time and never changes a result.
+    """
     sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(HOT_KEYS_TRACKED), F.lit(HOT_KEYS_TRACKED))
     frequent, total = rows.agg(sketch, F.count("*")).first()
-    return [key_hash for key_hash, count in frequent if count >= max(MIN_HOT_KEY_ROWS, total / partitions / 2)]
+    piece_rows = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECES_PER_PARTITION
+    hot_from = max(MIN_HOT_KEY_ROWS, 2 * piece_rows)
+    return {key_hash: math.ceil(count / piece_rows) for key_hash, count in frequent if count >= hot_from}
 
 
 class SmallLookup:

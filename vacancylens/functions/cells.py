@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancylens.functions.columns import let
-from vacancylens.functions.markup import MARKUP, closing, opening_or_closing, start_tag, text_of, until
+from vacancylens.functions.markup import MARKUP, after, closing, opening, opening_or_closing, start_tag, text_of, until
 
+_ROW_TAG = opening_or_closing("t(?:r|able|body|head|foot)")
 _TABLE_TAG = opening_or_closing("t(?:[dhr]|able|body|head|foot)")
 
 # How many levels of tables inside one cell count towards that cell's own text. Cells are found at any depth.
@@ -20,18 +21,11 @@ def _content(stop: str, levels: int) -> str:
     return rf"(?:{until(stop)}(?:{inner_table})?+)*+"
 
 
-def table_cells(html: Column) -> Column:
-    """The page's cells in order as ``(tag, text)``, found in one pass; a null tag marks the end of a row."""
+def _cell_sources(html: Column) -> Column:
+    """The HTML of every cell from its start tag on, found in one pass. An empty string marks the end of a row."""
     cell = start_tag("td|th") + _content(_TABLE_TAG, _INNER_TABLE_LEVELS)
-    between = until(rf"(?={_TABLE_TAG})(?!{closing('td|th')})")
-    pieces = F.regexp_extract_all(html, F.lit(rf"\G{between}(?:(?=({cell}|)){MARKUP}|\z)"), 1)
-
-    def described(piece: Column) -> Column:
-        tag = F.when(F.substring(piece, 3, 1).isin("d", "D"), "td").otherwise("th")
-        content = F.regexp_extract(piece, rf"\A{start_tag('td|th')}((?s:.*+))", 1)
-        return F.when(piece != "", F.struct(tag.alias("tag"), text_of(content).alias("text")))
-
-    return F.transform(pieces, described)
+    between = until(rf"{opening('t[dh]')}|{_ROW_TAG}")
+    return F.regexp_extract_all(html, F.lit(rf"\G{between}(?:(?=({cell})){MARKUP}|{MARKUP}|\z)"), 1)
 
 
 def label_values(html: Column) -> Column:
@@ -41,25 +35,26 @@ def label_values(html: Column) -> Column:
     the same row, or null if there is none. A cell without an end tag stops at the next cell or the row's end.
     """
 
-    def paired(cells: Column) -> Column:
-        def value_after(index: Column) -> Column:
-            neighbour = F.get(cells, index + 1)
-            later = F.filter(F.slice(cells, index + 2, F.size(cells)), lambda cell: ~cell["tag"].eqNullSafe("th"))
-            return F.when(neighbour["tag"] == "th", F.get(later, 0)).otherwise(neighbour)["text"]
-
-        return F.transform(
-            cells,
-            lambda cell, index: F.when(
-                cell.isNotNull(),
-                F.struct(
-                    cell["tag"].alias("label_tag"),
-                    cell["text"].alias("label_text"),
-                    value_after(index).alias("cell_text"),
-                ),
-            ),
-        )
-
-    return F.array_compact(let(table_cells(html), paired))
+    def described(source: Column) -> Column:
+        tag = F.when(F.substring(source, 3, 1).isin("d", "D"), "td").otherwise("th")
+        text = text_of(after(source, start_tag("td|th")))
+        return F.when(source != "", F.struct(tag.alias("tag"), text.alias("text")))
+
+    def label(cell: Column, value: Column) -> Column:
+        fields = {"label_tag": cell["tag"], "label_text": cell["text"], "cell_text": value}
+        return F.when(cell.isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
+
+    cells = F.transform(_cell_sources(html), described)
+    return F.array_compact(let(cells, lambda cells: F.zip_with(cells, _next_values(cells), label)))
+
+
+def _next_values(cells: Column) -> Column:
+    """For each cell, the text of the first later entry that is no ``th``; null where that is the end of a row."""
+    # Spelt with one letter per entry, the cells fall into runs of th that each end with the entry they all need.
+    spelling = F.array_join(F.transform(cells, lambda cell: F.when(cell["tag"] == "th", "h").otherwise("-")), "")
+    run_ends = F.filter(cells, lambda cell: ~cell["tag"].eqNullSafe("th"))["text"]
+    runs = F.zip_with(F.split(spelling, "-"), run_ends, lambda run, text: F.array_repeat(text, F.length(run) + 1))
+    return F.slice(F.flatten(runs), 2, F.size(cells))
 
 
 def first_label(labels: Column, tag: str, text: str) -> Column:

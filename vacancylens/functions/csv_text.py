@@ -34,7 +34,7 @@ MISSING_MARKERS = (
 )
 
 # A quote counts only at the start of a field; inside quotes it is doubled. Backslashes are ordinary.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]+|"")*+"?)?+(?:[^,\r\n]+|\r(?!\n))*+'
 
 
 def csv_records(text: Column) -> Column:

@@ -61,15 +61,19 @@ def job_role(html: Column) -> Column:
     """
     paragraph_label = markup.element_with_text("p", ROLE_LABEL, markup.PARAGRAPH_END)
     bold_label = markup.element_with_text("b", ROLE_LABEL, markup.closing("b"))
-    candidates = let(
-        markup.from_first(html, paragraph_label),
-        lambda from_paragraph: F.array(
-            markup.next_sibling_paragraph(from_paragraph),
-            markup.first_content(from_paragraph, "a", markup.opening_or_closing("a")),
-            _role_box_value(markup.from_first(html, bold_label)),
-            _role_box_value(from_paragraph),
-        ),
-    )
+
+    def layouts(from_label: Column) -> Column:
+        return let(
+            markup.from_first(from_label, paragraph_label),
+            lambda from_paragraph: F.array(
+                markup.next_sibling_paragraph(from_paragraph),
+                markup.first_content(from_paragraph, "a", markup.opening_or_closing("a")),
+                _role_box_value(markup.from_first(from_label, bold_label)),
+                _role_box_value(from_paragraph),
+            ),
+        )
+
+    candidates = let(markup.from_first(html, f"{paragraph_label}|{bold_label}"), layouts)
     # A paragraph of nothing but newlines counts as empty; in the other layouts it would end the search.
     found = F.filter(
         F.transform(candidates, markup.text_of),

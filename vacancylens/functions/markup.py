@@ -1,8 +1,9 @@
 """Finding elements in an HTML column and reading their text, with regexes that run inside the JVM.
 
 Every search starts at the top of the page and steps over whole tags, comments, scripts and styles, so markup
-quoted inside any of those is never mistaken for an element. All repetition is possessive: a search takes
-time in proportion to the page and constant stack, however long or broken the page is.
+quoted inside any of those is never mistaken for an element. No step is ever taken back: a search needs time
+in proportion to the page and constant stack, however long or broken the page is. Runs of characters are
+written ``(?>[^<]*)`` rather than ``[^<]*+``, which means the same but takes a much slower path in Java.
 """
 
 from pyspark.sql import Column
@@ -13,19 +14,20 @@ from vacancylens.functions.entities import ENTITY, decode_entity, spellings_of
 from vacancylens.functions.text import replace_each
 
 _NAME_ENDS = r"(?![^\s/>])"
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
-_COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)"
+_VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_ATTRIBUTES = rf"(?>[^>=]*)(?:=\s*{_VALUE}[^>=]*)*+"
+_COMMENT = r"!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?)"
 
 
 def _raw_text_element(name: str) -> str:
-    return rf"(?i:{name}){_NAME_ENDS}{_ATTRIBUTES}(?:[^<]++|<(?!/(?i:{name})[\s/>]))*+[^>]*+>?+"
+    return rf"(?i:{name}){_NAME_ENDS}{_ATTRIBUTES}(?:[^<]+|<(?!/(?i:{name})[\s/>]))*+[^>]*>?"
 
 
-# One piece of a page that is not text: a comment, a whole script or style, a tag or a declaration.
+# One piece of a page that is not text: a tag, a whole script or style, a comment or a declaration. Tags
+# without attributes come first only because they are the commonest.
 MARKUP = (
-    rf"<(?>{_COMMENT}|{_raw_text_element('script')}|{_raw_text_element('style')}"
-    rf"|/?[a-zA-Z]{_ATTRIBUTES}>?+|[!?/][^>]*+>?+)"
+    rf"<(?>[/a-rt-z][a-z0-9]*>|{_raw_text_element('script')}|{_raw_text_element('style')}"
+    rf"|/?[a-zA-Z]{_ATTRIBUTES}>?|{_COMMENT}|[!?/][^>]*>?)"
 )
 
 # Element names from the HTML standard: those without content, those whose end tag may be left out, and
@@ -62,7 +64,7 @@ def start_tag(names: str) -> str:
 
 def until(stop: str) -> str:
     """A regex for all text and markup up to the first tag at which ``stop`` matches, or to the page's end."""
-    return rf"(?:[^<]++|(?!{stop})(?:{MARKUP}|<))*+"
+    return rf"(?>[^<]*)(?:(?!{stop})(?:{MARKUP}|<)[^<]*)*+"
 
 
 def element_with_text(name: str, text: str, end: str) -> str:
@@ -82,9 +84,14 @@ def opening_with_attribute(name: str, attribute: str, value: str) -> str:
     return rf"""{opening(name)}{_up_to_value_of(attribute)}(?:"{spelled}"|'{spelled}')"""
 
 
+def after(html: Column, start: str) -> Column:
+    """What is left of the HTML once the ``start`` regex has been taken off its front."""
+    return F.regexp_replace(html, rf"\A{start}", "")
+
+
 def from_first(html: Column, element: str) -> Column:
     """The page from the first tag at which the ``element`` regex matches; empty if there is none."""
-    return F.regexp_extract(html, rf"\A{until(element)}((?s:.*+))", 1)
+    return after(html, until(element))
 
 
 def first_content(html: Column, name: str, end: str) -> Column:
@@ -103,15 +110,15 @@ def text_of(fragment: Column) -> Column:
     """The text of a piece of HTML: markup removed, entities decoded once, CRLF and CR read as newline."""
 
     def text(source: Column) -> Column:
-        tokens = F.regexp_extract_all(source, F.lit(rf"(?:{MARKUP})*+([^<&]++|{ENTITY}|[<&]|\z)"), 1)
-        decoded = F.array_join(F.transform(tokens, decode_entity), "")
+        lines = F.when(source.contains("\r"), F.regexp_replace(source, r"\r\n?", "\n")).otherwise(source)
+        tokens = F.regexp_extract_all(lines, F.lit(rf"(?:{MARKUP})*+([^<&]+|{ENTITY}|[<&]|\z)"), 1)
         return (
-            F.when(source.contains("&"), decoded)
-            .when(source.contains("<"), F.regexp_replace(source, MARKUP, ""))
-            .otherwise(source)
+            F.when(source.contains("&"), F.array_join(F.transform(tokens, decode_entity), ""))
+            .when(source.contains("<"), F.regexp_replace(lines, MARKUP, ""))
+            .otherwise(lines)
         )
 
-    return let(replace_each(fragment, [("\r\n", "\n"), ("\r", "\n")]), text)
+    return let(fragment, text)
 
 
 def heading_text(html: Column, name: str) -> Column:
@@ -121,9 +128,9 @@ def heading_text(html: Column, name: str) -> Column:
 
 def body_text(html: Column) -> Column:
     """All the text of a page outside its ``head``."""
-    head_end = rf"{closing('head')}|{opening('body')}"
-    head = rf"\A({until(opening('head|body'))}){start_tag('head')}{until(head_end)}"
-    return text_of(F.regexp_replace(html, head, "$1"))
+    before_head = until(opening("head|body"))
+    head = start_tag("head") + until(f"{closing('head')}|{opening('body')}")
+    return text_of(F.regexp_replace(html, rf"\A({before_head}){head}", "$1"))
 
 
 def prose_text(html: Column) -> Column:
@@ -134,8 +141,8 @@ def prose_text(html: Column) -> Column:
 
 def next_sibling_paragraph(from_paragraph: Column) -> Column:
     """Given HTML that starts with a ``p``, the inner HTML of that paragraph's nearest later sibling ``p``."""
-    rest = F.regexp_extract(from_paragraph, rf"\A{start_tag('p')}{until(PARAGRAPH_END)}((?s:.*+))", 1)
-    steps = F.regexp_extract_all(rest, F.lit(rf"(?:{MARKUP}|<)[^<]*+"), 0)
+    rest = after(from_paragraph, start_tag("p") + until(PARAGRAPH_END))
+    steps = F.regexp_extract_all(rest, F.lit(rf"(?:{MARKUP}|<)[^<]*"), 0)
 
     def from_sibling(tags: Column) -> Column:
         position = _sibling_paragraph_position(tags)

@@ -35,7 +35,7 @@ def trim_space(text: Column) -> Column:
 
 def squeeze_space(text: Column) -> Column:
     """Turn each run of Unicode white space into one space. Lone spaces, the usual case, are not touched."""
-    return F.regexp_replace(text, rf" [{WHITE_SPACE}]++|[{WHITE_SPACE}&&[^ ]][{WHITE_SPACE}]*+", " ")
+    return F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " ")
 
 
 def null_if_empty(text: Column) -> Column:
@@ -68,7 +68,7 @@ def clean_location(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The longest runs of Unicode letters, in order, with their case kept."""
-    return F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0)
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
 
 
 def phrases(text: Column) -> Column:

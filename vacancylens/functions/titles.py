@@ -67,5 +67,6 @@ def topics_of(title: Column, topics: Topics) -> Column:
 
 
 def _names_where(conditions: Mapping[str, Column]) -> Column:
-    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    return F.array_compact(names.cast("array<string>"))
+    """Built without a lambda, which would take the whole projection out of generated code."""
+    nothing = F.array().cast("array<string>")
+    return F.concat(nothing, *(F.when(holds, F.lit([name])).otherwise(nothing) for name, holds in conditions.items()))

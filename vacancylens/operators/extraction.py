@@ -1,5 +1,6 @@
 """From a table of ``(filename, html)`` pages to fields. Every operator works page by page, without a shuffle."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,7 @@ from vacancylens.functions.columns import let
 from vacancylens.functions.dates import derive_year, strip_ordinals
 from vacancylens.functions.markup import body_text, prose_text
 from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, SalaryLimits, salary_gbp
-from vacancylens.functions.text import (
-    clean_location,
-    clean_organisation,
-    clean_text,
-    is_advert_file,
-    squeeze_space,
-    trim_space,
-)
+from vacancylens.functions.text import clean_location, clean_organisation, clean_text, is_advert_file, trim_space
 from vacancylens.schemas import JOB_FIELDS
 
 # The word that a loose label reads, and the strictly labelled field for which it can stand in.
@@ -53,7 +47,7 @@ def extract_fields(
         "job_title": fields.job_title,
         "job_role": fields.job_role,
         "organisation": fields.organisation,
-        "page_text": lambda html: squeeze_space(F.lower(body_text(html))),
+        "page_text": lambda html: F.lower(body_text(html)),
         "description": lambda html: F.lower(prose_text(html)),
     }
     from_labels = {
@@ -113,20 +107,22 @@ def salvage_missed_cells(pages: DataFrame) -> DataFrame:
 
 
 def search_bodies(pages: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """How often each advert's whole text mentions each lower-case term, and whether its title does."""
-    text, term = F.col("page_text"), F.col("term")
-    wanted = F.lit(list(dict.fromkeys(filter(None, terms)))).cast("array<string>")
-    removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, term))
-    return (
-        extract_fields(advert_pages(pages), ["job_title", "page_text"])
-        .withColumn("term", F.explode(F.filter(wanted, lambda candidate: text.contains(candidate))))
-        .select(
-            "filename",
-            term,
-            (removed_bytes / F.octet_length(term)).cast("int").alias("mentions"),
+    """How often each advert's whole text mentions each lower-case term, and whether its title does.
+
+    In the text, any run of white space counts as the space between a term's words.
+    """
+
+    def finding(term: str) -> Column:
+        pattern = r"(?U)" + r"\s+".join(map(re.escape, term.split(" ")))
+        return F.struct(
+            F.lit(term).alias("term"),
+            F.regexp_count("page_text", F.lit(pattern)).alias("mentions"),
             F.coalesce(F.col("job_title").contains(term), F.lit(False)).alias("in_title"),
         )
-    )
+
+    texts = extract_fields(advert_pages(pages), ["job_title", "page_text"])
+    findings = F.array(*map(finding, dict.fromkeys(terms)))
+    return texts.select("filename", F.inline(findings)).where(F.col("mentions") > 0)
 
 
 def clean_cell_texts(cells: DataFrame) -> DataFrame:

@@ -64,10 +64,10 @@ def ingest_new_files(
                 F.min(F.when(is_new, F.col("saved_at"))).cast("string").alias("oldest_added"),
             )
         )
-        if counts["files_added"]:
-            if counts["files_skipped"]:
-                recent = pages.where(F.col("saved_at") >= F.lit(counts["oldest_added"]).cast("timestamp_ntz"))
-                pages = SmallLookup(listing.where(is_new).select("filename"), ["filename"]).join_to(recent, "left_semi")
+        if counts["files_skipped"]:
+            recent = pages.where(F.col("saved_at") >= F.lit(counts["oldest_added"]).cast("timestamp_ntz"))
+            pages = SmallLookup(listing.where(is_new).select("filename"), ["filename"]).join_to(recent, "left_semi")
+        if counts["files_added"] or last_run == 0:
             table.add(parse_adverts(pages, rates), last_run + 1)
         log.update(input=describe(adverts), **counts)
     return table.read_with_commits().withColumnRenamed("commit_no", "run_no")
