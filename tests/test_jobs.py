@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.odd_tables import plain_page
-from tests.support.tables import assert_same_rows, frame, job, read_csv_parts, read_log, read_rows
+from tests.support.tables import assert_same_rows, frame, job, physical_plan, read_csv_parts, read_log, read_rows
 from vacancylens import cli
 from vacancylens.plans import end_to_end, ingest, merge, quality
 from vacancylens.schemas import JOB_COLUMNS
@@ -68,7 +68,15 @@ def test_empty_and_underscored_files_get_a_row(spark, adverts):
     (adverts / "EMP001").touch()
     (adverts / "_AB123").write_text(plain_page("Porter"))
     pages = {row.filename: row.html for row in scan_advert_folder(spark, str(adverts)).collect()}
-    assert pages["EMP001"] == "" and "_AB123" in pages
+    assert (pages["EMP001"], pages["_AB123"], len(pages)) == ("", plain_page("Porter"), 7)
+
+
+def test_older_files_are_skipped_before_they_are_opened(spark, adverts):
+    os.utime(adverts / "AAA001", (0, 86_399))
+    os.utime(adverts / "AAA004", (0, 86_400))
+    recent = scan_advert_folder(spark, str(adverts), saved_since=datetime(1970, 1, 2))
+    assert "GreaterThanOrEqual(modificationTime" in physical_plan(recent)
+    assert {"AAA001", "AAA004"} & {row.filename for row in recent.collect()} == {"AAA004"}
 
 
 def test_bytes_that_are_not_utf8_are_kept_and_do_not_stop_the_ingest(spark, adverts, results):

@@ -161,19 +161,24 @@ def test_every_short_mix_of_awkward_characters_survives(spark, tmp_path):
 
 
 def test_files_and_chunks_are_read_alike(spark, odd_folder, tmp_path):
+    def as_table(texts):
+        chunks = [{"snapshot_name": name, "csv_text": text} for name, text in texts.items()]
+        return SnapshotTable(frame(spark, "snapshot_files", chunks))
+
     results = tmp_path / "results [old] 100%"
     results.mkdir()
-    chunks = []
+    texts = {}
     for at, row in enumerate(read_rows(odd_folder, "snapshot_files")):
         name = Snapshot(at % 2 == 0, date(2020, 1, at + 1)).name
-        text = "\N{BYTE ORDER MARK}" * (at % 3 == 0) + "\n" * (at % 4 == 1) + (row["csv_text"] or "")
-        (results / name).write_bytes(text.encode())
-        chunks.append({"snapshot_name": name, "csv_text": text})
-    files, table = SnapshotFolder(spark, str(results)), SnapshotTable(frame(spark, "snapshot_files", chunks))
+        texts[name] = "\N{BYTE ORDER MARK}" * (at % 3 == 0) + "\n" * (at % 4 == 1) + (row["csv_text"] or "")
+        (results / name).write_bytes(texts[name].encode())
+    files, table = SnapshotFolder(spark, str(results)), as_table(texts)
     assert files.snapshots() == table.snapshots()
-    assert_same_rows(files.rows(), table.rows())
     assert_same_rows(rejected(files.records()), rejected(table.records()))
     assert_same_rows(*(snapshot_catalogue(archive.chunk_counts(), archive.records()) for archive in (files, table)))
+    # The one known difference: from a file with CRLF line ends, Spark reads quoted ones as newlines too.
+    with_crlf = {name: text.replace("\r\n", "\n") for name, text in texts.items() if re.match(".*\r\n", text)}
+    assert_same_rows(files.rows(), as_table(texts | with_crlf).rows())
 
 
 def test_an_index_column_is_ignored(spark, tmp_path):

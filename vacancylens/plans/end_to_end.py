@@ -13,7 +13,7 @@ from vacancylens.plans.merge import merge_job_snapshots
 from vacancylens.plans.publish import publish_yearly_indicators
 from vacancylens.plans.running import logger
 from vacancylens.sources.adverts import PageSource
-from vacancylens.sources.filesystem import child, escape_glob, exists, read_text, write_text
+from vacancylens.sources.filesystem import child, escape_glob, exists, read_bytes, write_text
 from vacancylens.sources.jobs_csv import JobSource
 
 
@@ -44,7 +44,7 @@ def adverts_to_indicators(
     }
     if not resume and exists(spark, progress):
         write_text(spark, progress, json.dumps([]))
-    finished = json.loads(read_text(spark, progress)) if exists(spark, progress) else []
+    finished = json.loads(read_bytes(spark, progress)) if exists(spark, progress) else []
     for name, run in stages.items():
         if name in finished:
             logger.info("Stage %s has already finished for %s", name, run_date)

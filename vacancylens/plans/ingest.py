@@ -61,11 +61,11 @@ def ingest_new_files(
                 F.count("*").alias("files_seen"),
                 F.count("is_stored").alias("files_skipped"),
                 F.count_if(is_new).alias("files_added"),
-                F.min(F.when(is_new, F.col("saved_at"))).cast("string").alias("oldest_added"),
+                F.min(F.when(is_new, F.col("saved_at"))).alias("oldest_added"),
             )
         )
         if counts["files_skipped"]:
-            recent = pages.where(F.col("saved_at") >= F.lit(counts["oldest_added"]).cast("timestamp_ntz"))
+            recent = read_pages(spark, adverts, saved_since=counts["oldest_added"])
             pages = SmallLookup(listing.where(is_new).select("filename"), ["filename"]).join_to(recent, "left_semi")
         if counts["files_added"] or last_run == 0:
             table.add(parse_adverts(pages, rates), last_run + 1)

@@ -10,6 +10,7 @@ from vacancylens.functions.cells import label_values, labelled_cell
 from vacancylens.functions.titles import SOFTWARE_JOBS
 from vacancylens.operators import extraction, history
 from vacancylens.plans import end_to_end, ingest
+from vacancylens.sources.adverts import clock_time
 from vacancylens.sources.scratch import new_folder
 from vacancylens.sources.tables import read_for_parsing, read_rates, read_table
 
@@ -50,7 +51,7 @@ def ingest_new_files(
     """Build the stored table of parsed jobs in two runs: the backlog of older files, then whatever is new."""
     pages, rates = _pages(spark, data_folder), read_rates(spark, data_folder)
     results_folder = results_folder or new_folder(spark, "results")
-    backlog = pages.where(F.col("saved_at") < F.lit(backlog_until.isoformat()).cast("timestamp_ntz"))
+    backlog = pages.where(F.col("saved_at") < clock_time(backlog_until))
     ingest.ingest_new_files(spark, backlog, results_folder, rates)
     return ingest.ingest_new_files(spark, pages, results_folder, rates)
 

@@ -1,31 +1,68 @@
 """Saved advert pages, from a flat folder of files or from a page table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from datetime import datetime, timezone
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.sources.filesystem import child, escape_glob, qualified
+from vacancylens.sources.filesystem import child, escape_glob, find, qualified, read_bytes, size_in_bytes
 
 PageSource = DataFrame | str
 
+# Spark hides files whose name starts with an underscore. They are rare, and up to this size are read directly.
+MAX_UNDERSCORED_BYTES = 32 * 2**20
+
+
+def read_pages(spark: SparkSession, source: PageSource, saved_since: datetime | None = None) -> DataFrame:
+    """Pages from a DataFrame, from a page table (a path ending in ``.parquet``) or from a folder of files.
+
+    Pages known to have been saved before ``saved_since`` (UTC) are skipped without being read.
+    """
+    if isinstance(source, str) and not source.rstrip("/").endswith(".parquet"):
+        return scan_advert_folder(spark, source, saved_since)
+    pages = spark.read.parquet(escape_glob(source)) if isinstance(source, str) else source
+    saved_at = F.col("saved_at")
+    return pages if saved_since is None else pages.where(saved_at.isNull() | (saved_at >= clock_time(saved_since)))
+
 
-def scan_advert_folder(spark: SparkSession, folder: str) -> DataFrame:
+def clock_time(moment: datetime) -> Column:
+    """A literal time without a zone, as ``saved_at`` holds it."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def scan_advert_folder(spark: SparkSession, folder: str, saved_since: datetime | None = None) -> DataFrame:
     """One ``(filename, html, saved_at)`` row per file directly in the folder, with its bytes unchanged.
 
-    Spark's file listing passes over empty files and names that start with ``_`` or ``.``.
+    Names that start with a dot are left out. Empty and underscored files, for which Spark's own scan gives no
+    row, are added with a null ``saved_at``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(folder))
-    filename = F.substring_index("path", "/", -1)
-    directly_inside = F.col("path") == F.concat(F.lit(child(qualified(spark, folder), "")), filename)
-    saved_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return files.where(directly_inside).select(
-        filename.alias("filename"), F.col("content").cast("string").alias("html"), saved_at.alias("saved_at")
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(folder))
+    root, filename = qualified(spark, folder), F.substring_index("path", "/", -1)
+    files = scan.where(F.col("path") == F.concat(F.lit(child(root, "")), filename)).withColumn("filename", filename)
+
+    listing = (posixpath.split(unquote(urlsplit(uri).path)) for uri in scan.inputFiles())
+    listed = _as_table(spark, {name: b"" for parent, name in listing if root.endswith(parent)})
+    empty = listed.join(files, "filename", "left_anti")
+    if saved_since is not None:
+        files = files.where(F.col("modificationTime") >= saved_since.replace(tzinfo=timezone.utc))
+    saved_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), clock_time(datetime(1970, 1, 1)))
+    return (
+        files.unionByName(empty, allowMissingColumns=True)
+        .unionByName(_underscored_files(spark, folder), allowMissingColumns=True)
+        .select("filename", F.col("content").cast("string").alias("html"), saved_at.alias("saved_at"))
     )
 
 
-def read_pages(spark: SparkSession, source: PageSource) -> DataFrame:
-    """Pages from a DataFrame, from a page table (a path ending in ``.parquet``) or from a folder of files."""
-    if isinstance(source, DataFrame):
-        return source
-    if source.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(escape_glob(source))
-    return scan_advert_folder(spark, source)
+def _underscored_files(spark: SparkSession, folder: str) -> DataFrame:
+    entries = [entry for entry in find(spark, folder, "_*") if entry.is_file]
+    if sum(size_in_bytes(spark, entry.path) for entry in entries) > MAX_UNDERSCORED_BYTES:
+        raise ValueError(f"{folder} has too many files whose name starts with an underscore, which Spark cannot scan")
+    return _as_table(spark, {entry.name: read_bytes(spark, entry.path) for entry in entries})
+
+
+def _as_table(spark: SparkSession, contents: dict[str, bytes]) -> DataFrame:
+    columns = {"filename": pa.array(list(contents), pa.string()), "content": pa.array(contents.values(), pa.binary())}
+    return spark.createDataFrame(pa.table(columns))

@@ -66,11 +66,11 @@ def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[Ent
     return [Entry(posixpath.dirname(marker.path), is_file=False) for marker in markers]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

@@ -29,7 +29,13 @@ JOB_HEADERS = {
 }
 
 # Quotes are doubled rather than escaped with a backslash, and outer spaces are part of a value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _MISFIT = "_misfit_record"
 
 
@@ -75,10 +81,14 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 def file_records(
     spark: SparkSession, paths: Sequence[str], header: Sequence[str], markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
-    """The records of CSV files that share one header, each beside the ``path`` of its file."""
+    """The records of CSV files that share one header, each beside the ``path`` of its file.
+
+    Files are streamed, so they may be of any size. In a file with CRLF line ends, Spark reads a CRLF inside
+    quotes as a plain newline; the files that ``write_csv`` makes use LF and lose nothing.
+    """
     # Spark checks each file against the header only if the names can serve as column names.
-    usable = all(header) and len({name.lower() for name in header}) == len(header)
-    names = list(header) if usable and header else [f"field_{index}" for index in range(len(header) or 1)]
+    usable = all(header) and 0 < len({name.lower() for name in header}) == len(header)
+    names = list(header) if usable else [f"field_{index}" for index in range(len(header) or 1)]
     raw = (
         spark.read.schema(schema_of(**dict.fromkeys([*names, _MISFIT], TEXT)))
         .options(**_DIALECT, multiLine=True, enforceSchema=not usable, columnNameOfCorruptRecord=_MISFIT)
