@@ -190,9 +190,10 @@ def test_entities_decode_as_the_standard_says(spark):
     assert evaluate(spark, text_of, texts) == list(map(html.unescape, texts))
 
 
-def test_prose_leaves_out_headings_and_menus(spark):
-    page = "<a>Menu</a><h1>Title</h1><p>One <b>two</b><p>caf&eacute;</p><ul><li>three<li>four</ul><script><p>no</script>"
-    assert evaluate(spark, prose_text, [page])[0].split() == ["One", "two", "café", "three", "four"]
+def test_prose_leaves_out_headings_labels_and_menus(spark):
+    page = """<h1>A title of five words</h1><p>Type / Role:<p>You <b>run</b> our caf&eacute; rota.
+        <ul><li>Home<li>It is open all week.</ul><script>"<p>five words in a script"</script>"""
+    assert evaluate(spark, prose_text, [page])[0].split() == "You run our café rota. It is open all week.".split()
 
 
 def test_huge_and_broken_pages_take_linear_time(spark):

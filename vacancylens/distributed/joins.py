@@ -7,7 +7,7 @@ when the lookup comes straight out of an aggregation, as it always does here.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.columns import constant
@@ -21,6 +21,15 @@ HOT_KEYS_TRACKED = 2_000
 MAX_BROADCAST_ROWS = 100_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def row_hash() -> Column:
+    """A number that scatters rows, even exact copies. Unlike a random one, it is the same when a task is retried."""
+    return F.hash(F.spark_partition_id(), F.col("*"))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join with a lookup of any size, in which hot keys are salted.
 
@@ -32,8 +41,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     key_hash = F.xxhash64(*key)
     hot_salts = constant(salts_by_hash, "map<string, int>").cast("map<bigint, int>")
     salts = F.when(key_hash.isin(list(salts_by_hash)), hot_salts[key_hash]).otherwise(1)
-    # The partition number separates exact copies. Unlike a random salt it is the same when a task is retried.
-    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
+    salt = F.when(salts > 1, F.pmod(row_hash(), salts)).otherwise(0)
     copies = lookup.withColumn("key_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("key_salt", salt).join(copies, [*key, "key_salt"], how).drop("key_salt")
 
@@ -45,7 +53,7 @@ def _salts_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """
     sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(HOT_KEYS_TRACKED), F.lit(HOT_KEYS_TRACKED))
     frequent, total = rows.agg(sketch, F.count("*")).first()
-    piece_rows = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECES_PER_PARTITION
+    piece_rows = total / shuffle_partitions(rows) / PIECES_PER_PARTITION
     hot_from = max(MIN_HOT_KEY_ROWS, 2 * piece_rows)
     return {key_hash: math.ceil(count / piece_rows) for key_hash, count in frequent if count >= hot_from}
 

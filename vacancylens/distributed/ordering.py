@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import SmallLookup
+from vacancylens.distributed.joins import SmallLookup, row_hash, shuffle_partitions
 from vacancylens.sources.scratch import checkpointed
 
 SLICE = "slice_no"
@@ -58,8 +58,12 @@ def with_previous(slices: DataFrame, group: Sequence[str], order: Sequence[str],
 
 def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort the whole table and number its rows from 1 without gaps. Equal rows may lie in several slices."""
-    tie_break = F.hash(F.spark_partition_id(), *rows.columns)
-    ranges = rows.withColumn("tie_break", tie_break).repartitionByRange(*order, "tie_break").drop("tie_break")
+    # The number of slices is fixed because copies compress so well that adaptive execution would merge them again.
+    ranges = (
+        rows.withColumn("tie_break", row_hash())
+        .repartitionByRange(shuffle_partitions(rows), *order, "tie_break")
+        .drop("tie_break")
+    )
     slices = checkpointed(
         ranges.sortWithinPartitions(*order).withColumns(
             {SLICE: F.spark_partition_id(), "serial": F.monotonically_increasing_id()}

@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.functions.text import phrases
+from vacancylens.functions.text import phrases, words
 
 # Where a title turns from naming the post to qualifying it: "lecturer in physics", "analyst (2 posts)".
 _QUALIFIER = r"(?s)(?: in | - |[(:,]).*"
@@ -30,12 +30,12 @@ def post_name(title: Column) -> Column:
 
 
 def title_features(title: Column) -> Column:
-    """The words and word pairs of the whole title, and once more, marked with "^", those that name the post.
+    """The words of the whole title and, marked with "^", the words and word pairs that name the post.
 
     The marks tell "data scientist in law" from "lecturer in data science".
     """
     naming = F.transform(phrases(post_name(title)), lambda phrase: F.concat(F.lit("^"), phrase))
-    return F.concat(phrases(F.lower(title)), naming)
+    return F.array_union(words(F.lower(title)), naming)
 
 
 def with_hashed_features(rows: DataFrame, tokens: Column, size: int) -> DataFrame:

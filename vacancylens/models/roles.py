@@ -36,7 +36,7 @@ def predict_roles(jobs: DataFrame) -> Fitted:
     commonest, share = _commonest_role(examples, []).first()
 
     rules = _commonest_role(examples.withColumn("phrase", F.explode("phrases")), ["phrase"])
-    best_rules = (
+    best_rules = checkpointed(
         join_lookup(titles.select("job_title", F.explode("phrases").alias("phrase")), rules, ["phrase"])
         .groupBy("job_title")
         .agg(F.max(F.struct("confidence", "role")).alias("rule"))

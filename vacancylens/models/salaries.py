@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.salary import PLAUSIBLE_PAY, SalaryLimits
-from vacancylens.functions.text import phrases, trimmed_or_null, words
-from vacancylens.models.features import Fitted, is_held_out, post_name, with_hashed_features
+from vacancylens.functions.text import trimmed_or_null
+from vacancylens.models.features import Fitted, is_held_out, title_features, with_hashed_features
 from vacancylens.operators.selection import drop_untitled
 from vacancylens.sources.scratch import checkpointed
 
@@ -49,7 +49,6 @@ def estimate_salaries(jobs: DataFrame, limits: SalaryLimits = PLAUSIBLE_PAY) ->
 
 
 def _with_features(jobs: DataFrame) -> DataFrame:
-    title = F.col("job_title")
     categories = (F.concat(F.lit(f"{name}="), trimmed_or_null(F.col(name).cast("string"))) for name in _CATEGORIES)
-    tokens = F.array_union(words(F.lower(title)), phrases(post_name(title)))
-    return with_hashed_features(jobs, F.concat(tokens, F.array_compact(F.array(*categories))), FEATURES)
+    tokens = F.concat(title_features(F.col("job_title")), F.array_compact(F.array(*categories)))
+    return with_hashed_features(jobs, tokens, FEATURES)

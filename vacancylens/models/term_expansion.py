@@ -1,16 +1,19 @@
-"""New search terms, found by relevance feedback (Rocchio, 1971) on the adverts' descriptions.
+"""New search terms, found by relevance feedback on the adverts' descriptions.
 
-Each pass learns which description words are typical of a topic's matched adverts, scores the other adverts
-by those words, and adopts the title phrases whose adverts score like the matched ones. The adopted terms match
-more adverts, from which the next pass learns. All topics advance together.
+Each pass learns which description words are typical of a topic's matched adverts, marks the adverts that read
+alike, and adopts the title phrases whose adverts do so about as often as the matched ones. The adopted terms
+match more adverts, from which the next pass learns. All topics advance together.
 """
 
+import math
+from collections import defaultdict
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import SmallLookup, join_lookup
+from vacancylens.distributed.joins import SmallLookup
 from vacancylens.functions.columns import constant
 from vacancylens.functions.text import phrases, words
 from vacancylens.functions.titles import Topics, topics_of
@@ -19,19 +22,21 @@ from vacancylens.operators.selection import drop_untitled
 from vacancylens.sources.scratch import checkpointed
 
 MAX_PASSES = 3
-TERMS_PER_PASS = 5
+TERMS_PER_PASS = 20
 PROFILE_WORDS = 100
 
 # A word is typical of a topic if it is this many times as common there as elsewhere.
 MIN_LIFT = 2.0
-# Words and phrases must stand this many standard errors above chance, as thousands of them are tested.
-MIN_Z_SCORE = 4.0
-# Likeness is 0 for adverts that read like the unmatched ones and 1 for those that read like the matched ones.
-MIN_LIKENESS = 0.6
-MIN_ADVERTS = 4
+# Words and phrases must stand this many standard errors above chance, as very many of them are tested.
+MIN_Z_SCORE = 4.5
+# Likeness is 0 if a phrase's adverts read alike as rarely as the unmatched ones, and 1 if as often as the
+# matched ones. Far above 1, they are another kind of job from which the topic merely borrows some words.
+LIKENESS_RANGE = (0.5, 2.0)
 # Terms also match inside words, which shorter ones would do by accident.
 MIN_TERM_LENGTH = 3
 
+Profiles = dict[str, list[Row]]
+
 _TERM_TYPE = "struct<topic: string, term: string, added_in_pass: int, likeness: double, z_score: double>"
 
 
@@ -43,117 +48,116 @@ def expand_terms(
     ``matched_adverts`` counts the adverts that the term picks for its topic, and ``new_adverts`` those of them
     that the given terms miss. ``likeness`` and ``z_score`` are the evidence on which a term was adopted.
     """
+    if any(rule.regex for rule in topics.values()):
+        raise ValueError("Only lists of plain terms can be grown")
     parsed = drop_untitled(extract_fields(advert_pages(pages), ["job_title", "description"], keep=[]))
     adverts = checkpointed(parsed.select("job_title", F.array_distinct(words(F.col("description"))).alias("words")))
-    terms = [
-        {"topic": topic, "term": term, "added_in_pass": 0} for topic, rule in topics.items() for term in rule.include
-    ]
-    growing = dict(topics)
+    terms = {name: [{"term": term, "added_in_pass": 0} for term in rule.include] for name, rule in topics.items()}
+    growing = topics
     for pass_no in range(1, max_passes + 1):
         profiles = _word_profiles(adverts, growing) if growing else {}
         if not profiles:
             break
-        adopted = [row.asDict() for row in _best_phrases(adverts, growing, profiles, terms_per_pass).collect()]
-        terms += [{**found, "added_in_pass": pass_no} for found in adopted]
-        growing = {
-            topic: replace(topics[topic], include=[entry["term"] for entry in terms if entry["topic"] == topic])
-            for topic in {found["topic"] for found in adopted}
-        }
-    return _with_advert_counts(terms, adverts, topics)
-
-
-def _word_profiles(adverts: DataFrame, topics: Topics) -> dict[str, dict[str, float]]:
-    """For each topic that has any, its ``PROFILE_WORDS`` most typical words, weighted by their log lift."""
-    # The null topic stands for all adverts, and the empty word, which every advert gets, counts the adverts.
-    counts = checkpointed(
-        adverts.withColumn("topic", F.explode(F.array_append(topics_of(F.col("job_title"), topics), None)))
-        .select("topic", F.explode(F.array_append("words", "")).alias("word"))
+        adopted = _strongest(_alike_phrases(adverts, growing, profiles), "term", terms_per_pass)
+        for name, candidates in adopted.items():
+            terms[name] += [{**row.asDict(), "added_in_pass": pass_no} for row in _without_overlaps(candidates)]
+        growing = {name: replace(topics[name], include=[entry["term"] for entry in terms[name]]) for name in adopted}
+    return _with_advert_counts([{**entry, "topic": name} for name in terms for entry in terms[name]], adverts, topics)
+
+
+def _word_profiles(adverts: DataFrame, topics: Topics) -> Profiles:
+    """For each topic that has any, its most typical words with their rates ``inside`` and ``outside`` it."""
+    # The null topic stands for all adverts.
+    listed = adverts.withColumn("topic", F.explode(F.array_append(topics_of(F.col("job_title"), topics), None)))
+    sizes = dict(listed.groupBy("topic").count().collect())
+    total = sizes.pop(None, 0)
+    size = constant(sizes, "map<string, bigint>")[F.col("topic")]
+    everywhere = F.max("count").over(Window.partitionBy("word"))
+    rates = (
+        listed.select("topic", F.explode("words").alias("word"))
         .groupBy("topic", "word")
         .count()
-        .withColumn("everywhere", F.max("count").over(Window.partitionBy("word")))
-        .where(F.col("topic").isNotNull())
-    )
-    sizes = counts.where(F.col("word") == "").select(
-        "topic", F.col("count").alias("matched"), (F.col("everywhere") - F.col("count")).alias("others")
-    )
-    inside = F.col("count") / F.col("matched")
-    outside = (F.col("everywhere") - F.col("count") + 0.5) / (F.col("others") + 1)
-    z_score = (inside - outside) / F.sqrt(outside * (1 - outside) / F.col("matched"))
-    typical = (
-        SmallLookup(sizes, ["topic"])
-        .join_to(counts)
-        .where((F.col("count") >= MIN_ADVERTS) & (inside >= MIN_LIFT * outside) & (z_score >= MIN_Z_SCORE))
-        .select("topic", "word", F.ln(inside / outside).alias("weight"), z_score.alias("z_score"))
+        .withColumns({"inside": F.col("count") / size, "outside": _rate(everywhere - F.col("count"), total - size)})
+        .where(F.col("inside") >= MIN_LIFT * F.col("outside"))
+        .withColumn("z_score", _z_score(F.col("inside"), size, F.col("outside")))
     )
-    profiles = {}
-    for row in _strongest(typical, "word", PROFILE_WORDS).collect():
-        profiles.setdefault(row.topic, {})[row.word] = row.weight
-    return profiles
+    return _strongest(rates, "word", PROFILE_WORDS)
 
 
-def _title_scores(adverts: DataFrame, topics: Topics, profiles: dict[str, dict[str, float]]) -> DataFrame:
-    """Per topic and title that the topic does not exclude: its adverts, and the sums of their scores."""
-    title = F.col("job_title")
-
-    def scored(topic: str) -> Column:
-        weights = constant(profiles[topic], "map<string, double>")
-        present = F.array_intersect(F.map_keys(weights), "words")
-        score = F.aggregate(present, F.lit(0.0), lambda total, word: total + weights[word])
-        entry = F.struct(F.lit(topic).alias("topic"), topics[topic].wanted(title).alias("matched"), score.alias("score"))
-        return F.when(~topics[topic].unwanted(title), entry)
+def _reads_alike(profile: list[Row]) -> Column:
+    """Whether an advert's words, weighted by their log lift, score nearer the matched adverts than the others."""
+    weights = {row.word: row.inside / row.outside for row in profile}
+    lifts = constant(weights, "map<string, double>")
+    present = F.array_intersect(F.map_keys(lifts), "words")
+    score = F.aggregate(present, F.lit(0.0), lambda total, word: total + F.ln(lifts[word]))
+    return score > sum(math.log(weights[row.word]) * (row.inside + row.outside) / 2 for row in profile)
 
-    return (
-        adverts.select(title, F.inline(F.array_compact(F.array(*map(scored, profiles)))))
-        .groupBy("topic", "matched", title)
-        .agg(F.count("*").alias("adverts"), F.sum("score").alias("scores"), F.sum(F.col("score") ** 2).alias("squares"))
-    )
 
+def _alike_phrases(adverts: DataFrame, topics: Topics, profiles: Profiles) -> DataFrame:
+    """Per topic, the phrases of unmatched titles whose adverts read alike about as often as the matched ones."""
+    title, matched, term = F.col("job_title"), F.col("matched"), F.col("term")
 
-def _best_phrases(adverts: DataFrame, topics: Topics, profiles: dict[str, dict[str, float]], limit: int) -> DataFrame:
-    """Per topic, at most ``limit`` phrases of unmatched titles whose adverts read like the matched ones."""
-    titles = checkpointed(_title_scores(adverts, topics, profiles))
-    matched, term = F.col("matched"), F.col("term")
+    def verdict(name: str) -> Column:
+        found = {"topic": F.lit(name), "matched": topics[name].wanted(title), "alike": _reads_alike(profiles[name])}
+        return F.when(~topics[name].unwanted(title), F.struct(*(value.alias(key) for key, value in found.items())))
 
-    def mean(column: str, among: Column) -> Column:
-        return F.sum(F.when(among, F.col(column))) / F.sum(F.when(among, F.col("adverts")))
+    def rate_among(rows: Column) -> Column:
+        return _rate(F.sum(F.when(rows, F.col("alike"))), F.sum(F.when(rows, F.col("adverts"))))
 
-    scales = titles.groupBy("topic").agg(
-        mean("scores", ~matched).alias("usual"),
-        (mean("scores", matched) - mean("scores", ~matched)).alias("gap"),
-        F.sqrt(F.greatest(mean("squares", ~matched) - mean("scores", ~matched) ** 2, F.lit(0.0))).alias("spread"),
+    titles = checkpointed(
+        adverts.select(title, F.inline(F.array_compact(F.array(*map(verdict, profiles)))))
+        .groupBy("topic", matched, title)
+        .agg(F.count("*").alias("adverts"), F.count_if("alike").alias("alike"))
     )
-    offers = (
+    scales = titles.groupBy("topic").agg(rate_among(matched).alias("typical"), rate_among(~matched).alias("usual"))
+    stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
+    counts = (
         titles.where(~matched)
-        .withColumn("term", F.explode(phrases(F.col("job_title"))))
-        .where(F.col("job_title").contains(term) & (F.length(term) >= MIN_TERM_LENGTH))
-    )
-    sums = offers.groupBy("topic", term).agg(F.sum("adverts").alias("adverts"), F.sum("scores").alias("scores"))
-    excess = F.col("scores") / F.col("adverts") - F.col("usual")
-    candidates = (
-        SmallLookup(scales, ["topic"])
-        .join_to(sums.where(F.col("adverts") >= MIN_ADVERTS))
-        .select(
-            "topic",
-            term,
-            F.round(F.try_divide(excess, "gap"), 6).alias("likeness"),
-            F.round(F.try_divide(excess * F.sqrt("adverts"), "spread"), 6).alias("z_score"),
-        )
-        .where((F.col("likeness") >= MIN_LIKENESS) & (F.col("z_score") >= MIN_Z_SCORE))
+        .withColumn("term", F.explode(phrases(title)))
+        .where(title.contains(term) & (F.length(term) >= MIN_TERM_LENGTH))
+        .where(~F.arrays_overlap(F.split(term, " "), stop_words))
+        .groupBy("topic", term)
+        .agg(F.sum("adverts").alias("adverts"), (F.sum("alike") / F.sum("adverts")).alias("rate"))
     )
-    # Overlapping phrases such as "web" and "web developer" catch the same titles, so each title backs only one.
-    backed = (
-        join_lookup(offers.select("topic", "job_title", term), candidates, ["topic", "term"])
-        .groupBy("topic", "job_title")
-        .agg(F.max(F.struct("z_score", F.length(term), term, "likeness")).alias("best"))
-        .select("topic", "best.term", "best.likeness", "best.z_score")
-        .distinct()
-    )
-    return _strongest(backed, "term", limit)
-
-
-def _strongest(rows: DataFrame, name: str, limit: int) -> DataFrame:
-    order = Window.partitionBy("topic").orderBy(F.desc("z_score"), name)
-    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit).drop("place")
+    rate, usual = F.col("rate"), F.col("usual")
+    evidence = {
+        "likeness": F.try_divide(rate - usual, F.col("typical") - usual),
+        "z_score": _z_score(rate, F.col("adverts"), usual),
+    }
+    scored = SmallLookup(scales, ["topic"]).join_to(counts).where(rate > usual).withColumns(evidence)
+    return scored.where(F.col("likeness").between(*LIKENESS_RANGE)).select("topic", term, *evidence)
+
+
+def _rate(hits: Column, trials: Column) -> Column:
+    """An estimated proportion that is never exactly 0 or 1."""
+    return (hits + 0.5) / (trials + 1)
+
+
+def _z_score(rate: Column, trials: Column, chance: Column) -> Column:
+    """The root of the log-likelihood ratio (Dunning, 1993), which unlike a normal test holds for few trials."""
+    outcomes = ((rate, chance), (1 - rate, 1 - chance))
+    divergence = sum(F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in outcomes)
+    return F.sqrt(F.abs(2 * trials * divergence))
+
+
+def _strongest(rows: DataFrame, text: str, limit: int) -> dict[str, list[Row]]:
+    """Per topic, up to ``limit`` rows that stand above chance, the most certain first."""
+    order = Window.partitionBy("topic").orderBy(F.desc("z_score"), F.length(text).desc(), text)
+    placed = rows.where(F.col("z_score") >= MIN_Z_SCORE).withColumn("place", F.row_number().over(order))
+    by_topic = defaultdict(list)
+    for row in sorted(placed.where(F.col("place") <= limit).collect(), key=lambda row: row.place):
+        by_topic[row.topic].append(row)
+    return by_topic
+
+
+def _without_overlaps(candidates: list[Row]) -> list[Row]:
+    """Phrases that share a word mostly catch the same titles. The first is taken; a later pass can add others."""
+    kept, used_words = [], set()
+    for row in candidates:
+        if used_words.isdisjoint(row.term.split()):
+            kept.append(row)
+            used_words.update(row.term.split())
+    return kept
 
 
 def _with_advert_counts(terms: list[dict], adverts: DataFrame, topics: Topics) -> DataFrame:

@@ -1,7 +1,7 @@
 """Families of similar job titles, found without labels by spherical k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.joins import SmallLookup
@@ -14,6 +14,8 @@ from vacancylens.sources.scratch import checkpointed
 
 FAMILIES = 40
 FEATURES = 2**12
+ITERATIONS = 8
+WEIGHT_ROWS = 20_000
 
 
 def cluster_titles(
@@ -24,35 +26,46 @@ def cluster_titles(
     A family is named after its most advertised post. ``covered_pct`` is the share of its jobs that the rule
     picks, so a large family near 0 is a kind of job that the terms do not reach.
     """
-    titles = checkpointed(_with_features(drop_untitled(jobs).groupBy("job_title").agg(F.count("*").alias("job_count"))))
-    if titles.isEmpty():
+    counts = drop_untitled(jobs).groupBy("job_title").agg(F.count("*").alias("job_count"))
+    titles = checkpointed(counts.withColumn("post", words(post_name(F.col("job_title")))))
+    all_jobs = titles.agg(F.sum("job_count")).first()[0]
+    if all_jobs is None:
         members = titles.withColumn("family_id", F.lit(0))
     else:
-        learner = KMeans(
-            k=families, distanceMeasure="cosine", weightCol="job_count", predictionCol="family_id", maxIter=8, seed=seed
-        )
-        members = learner.fit(titles).transform(titles)
+        learner = KMeans(k=families, distanceMeasure="cosine", weightCol="weight", maxIter=ITERATIONS, seed=seed)
+        model = learner.fit(checkpointed(_training_posts(titles, all_jobs))).setPredictionCol("family_id")
+        whole_titles = _with_features(titles, words(F.lower("job_title")))
+        members = checkpointed(model.transform(whole_titles).drop("features"))
 
     posts = members.groupBy("family_id", "post").agg(
         F.sum("job_count").alias("jobs"),
         F.sum(F.when(of_interest(rule), F.col("job_count")).otherwise(0)).alias("matched_jobs"),
     )
     profiles = posts.groupBy("family_id").agg(
-        F.min(F.struct(-F.col("jobs"), "post"))["post"].alias("family_name"),
+        F.array_join(F.min(F.struct(-F.col("jobs"), "post"))["post"], " ").alias("family_name"),
         F.sum("jobs").alias("family_jobs"),
         percentage(F.sum("matched_jobs"), F.sum("jobs")).alias("covered_pct"),
     )
     return SmallLookup(profiles, ["family_id"]).join_to(members).select("job_title", "job_count", *profiles.columns)
 
 
-def _with_features(titles: DataFrame) -> DataFrame:
-    """Every word counts once, those that name the post twice more, and the last of those, its noun, twice again.
+def _training_posts(titles: DataFrame, all_jobs: int) -> DataFrame:
+    """The distinct posts, weighted by their jobs.
 
-    Families thus form around "technician" and "librarian" rather than around "senior" or "physics".
+    K-means picks its starting points without regard to weights, and would spend them on rare misspellings.
+    Common posts are therefore split over several rows.
     """
-    named = titles.withColumn("post_words", words(post_name(F.col("job_title"))))
-    noun = F.coalesce(F.try_element_at("post_words", F.lit(-1)), F.lit(""))
-    stressed = F.flatten(F.array_repeat(F.array_append("post_words", noun), 2))
-    tokens = F.concat(F.array_distinct(words(F.lower("job_title"))), stressed)
-    featured = with_hashed_features(named, tokens, FEATURES)
-    return featured.withColumn("post", F.array_join("post_words", " ")).drop("post_words")
+    posts = titles.groupBy("post").agg(F.sum("job_count").alias("jobs"))
+    rows = F.ceil(F.col("jobs") / all_jobs * WEIGHT_ROWS)
+    split = posts.select("post", (F.col("jobs") / rows).alias("weight"), F.explode(F.sequence(F.lit(1), rows)))
+    return _with_features(split, F.col("post")).select("features", "weight")
+
+
+def _with_features(rows: DataFrame, all_words: Column) -> DataFrame:
+    """Every word counts once, and the last two of the ``post``, its noun and what qualifies it, several times.
+
+    Families thus form around "laboratory technician" rather than around "senior" or "physics".
+    """
+    noun = F.coalesce(F.try_element_at("post", F.lit(-1)), F.lit(""))
+    stressed = F.concat(F.array_repeat(noun, 4), F.array_compact(F.array_repeat(F.try_element_at("post", F.lit(-2)), 2)))
+    return with_hashed_features(rows, F.concat(F.array_distinct(all_words), stressed), FEATURES)
