@@ -79,7 +79,8 @@ class Page(HTMLParser):
         return label and label.sibling_text("td") or ""
 
     def cells(self):
-        return [(cell.name, cell.text(), cell.sibling_text("td")) for cell in self.elements if cell.name in ("td", "th")]
+        cells = [element for element in self.elements if element.name in ("td", "th")]
+        return [(cell.name, cell.text(), cell.sibling_text("td")) for cell in cells]
 
     def role_box(self, label):
         box = label and self.first("div", label, lambda div: div.attributes.get("class") == "j-form-input ie-11-width")

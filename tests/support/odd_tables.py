@@ -101,7 +101,7 @@ def odd_adverts(chance):
     pages = [None, "", "<p>Closed</p>", "<h1>Cut</h1><script>var a", "<h1>Cut</h1><!-- off"]
     pages += [odd_page(chance) for _ in range(900)]
     rows = [{"filename": f"ABC{number:03d}", "html": html} for number, html in enumerate(pages)]
-    names = ["notes.txt", "AB-123", "ABC12x", "é_9١٢٣ (1)", "1234567.html", " ABC123", "e\N{COMBINING ACUTE ACCENT}x123"]
+    names = ["notes.txt", "AB-123", "ABC12x", "é_9١٢٣ (1)", "123456.html", " ABC123", "e\N{COMBINING TILDE}x123"]
     rows += [{"filename": name, "html": plain_page("Data Scientist")} for name in names]
     return [{**row, "saved_at": datetime(2022, 12, 1) + timedelta(days=chance.randrange(62))} for row in rows]
 
@@ -152,7 +152,8 @@ def odd_snapshots(chance, jobs):
 
     usual = list(JOB_HEADERS)
     numbers = ["2019.0", "2019.", "2019.5", "+7", "99999999999", "1e3", "0x10", "3d", "Infinity", "1e999", "tbc", '""']
-    stray = "filename,job title,year,salary\n" + "".join(f'NUM{at:03d},5" disk,{n},{n}\n' for at, n in enumerate(numbers))
+    stray = "filename,job title,year,salary\n"
+    stray += "".join(f'NUM{at:03d},5" disk,{number},{number}\n' for at, number in enumerate(numbers))
     files = {
         "1_processed_jobs_2021-01-01.csv": [chunk(usual, "\n"), chunk(usual[::-1], "\r\n"), None, ""],
         "1_processed_jobs_2022-01-01.csv": [chunk(usual, "\n"), chunk([*usual[:4], "checked"], "\n"), stray],
@@ -217,7 +218,7 @@ def odd_tables(seed=0):
             for kind, listed in zip(("include", "exclude"), lists)
             for term in listed
         ],
-        "pages": [{"page_id": number, "url": None, "html": odd_page(chance) if number else None} for number in range(60)],
+        "pages": [{"page_id": at, "url": None, "html": odd_page(chance) if at else None} for at in range(60)],
     }
 
 

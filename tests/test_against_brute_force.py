@@ -167,8 +167,9 @@ def pay_index(rows):
         design[at, [columns[post], columns[year]]] = 1, year != base
     inverse = np.linalg.pinv(design, rcond=1e-10)
     effects, identified = inverse @ [log for _, _, log in repeated], np.isclose(np.diag(inverse @ design), 1)
+    index = {year: 100 * math.exp(effects[columns[year]]) for year in years}
     return [
-        (year, n, year == base, 100 * math.exp(effects[columns[year]]) if year == base or identified[columns[year]] else None)
+        (year, n, year == base, index[year] if year == base or identified[columns[year]] else None)
         for year, n in years.items()
     ]
 
@@ -200,7 +201,8 @@ def test_estimated_quartiles(spark, folder):
         groups["all", year] = finite_salaries(rows)
         groups["interest", year] = finite_salaries(row for row in rows if of_interest(row["job_title"]))
     actual = estimates.approx_salary_quartiles(spark, folder).collect()
-    assert_same_rows([row[:3] for row in actual], [(*key, len(values)) for key, values in groups.items() if len(values)])
+    sizes = [(*key, len(values)) for key, values in groups.items() if len(values)]
+    assert_same_rows([row[:3] for row in actual], sizes)
     for row in actual:
         values = groups[row[:2]]
         for fraction, estimate in zip((0.25, 0.5, 0.75), row[3:6]):
@@ -247,7 +249,7 @@ def test_frequent_titles(spark, folder):
 
 def test_frequent_titles_among_a_flood_of_rare_ones(spark):
     number = F.col("id")
-    title = F.when(number < 2000, "one in a hundred").when(number >= 199_001, "too rare").otherwise(number.cast("string"))
+    title = F.when(number < 2000, "just common").when(number > 199_000, "too rare").otherwise(number.cast("string"))
     jobs = spark.range(200_000, numPartitions=3).select(title.alias("job_title"), F.lit(2020).alias("job_year"))
     check_frequent_titles(sketches.approx_frequent_titles(jobs), jobs.toArrow().to_pylist())
 

@@ -142,12 +142,15 @@ def test_compaction_keeps_every_byte(spark, folder):
     def described(page):
         return (None, None) if page is None else (len(page.encode()), hashlib.sha256(page.encode()).hexdigest())
 
-    expected = [(r["filename"], is_advert(r["filename"]), r["saved_at"], *described(r["html"])) for r in files_in(folder)]
+    expected = [
+        (row["filename"], is_advert(row["filename"]), row["saved_at"], *described(row["html"]))
+        for row in files_in(folder)
+    ]
     assert_same_rows(pages.compact_advert_folder(spark, folder), expected)
 
 
 def test_both_layouts_by_hand(spark):
-    older = """<h1>Research Software Engineer</h1><h3>Northfield University - Physics</h3>
+    older = """<h1>Research Engineer</h1><h3>Velwick College - Physics</h3>
         <table><tr><td>Location:</td><td> Leeds </td></tr><tr><td>Salary:</td><td>£30,000</td></tr>
         <tr><td>Placed on:</td><td>21st August 2015</td></tr></table><p>Type / Role:</p><p>Academic</p>"""
     newer = f"""<h1>Data <b>Scientist</b> (R&amp;D)</h1><h3>Stow-on-Sea College</h3>
@@ -156,7 +159,7 @@ def test_both_layouts_by_hand(spark):
     assert_same_rows(
         parse(spark, ABC123=older, DEF456=newer, GHI789="<p>Expired</p>", notes="<h1>Ignored</h1>"),
         [
-            ("ABC123", "research software engineer", "21 August 2015", 2015, None, "academic", "northfield university ", "leeds"),
+            ("ABC123", "research engineer", "21 August 2015", 2015, None, "academic", "velwick college ", "leeds"),
             ("DEF456", "data scientist (r&d)", "2019-03-04", 2019, 35000.0, "clerical", "stow", "bath"),
             job("GHI789"),
             job("notes"),
@@ -198,7 +201,7 @@ def test_prose_leaves_out_headings_labels_and_menus(spark):
 
 def test_huge_and_broken_pages_take_linear_time(spark):
     # Deliberately corrupted pages, made up for the test.
-    fillers = ["<b>x</b>", "<", "<a b='", "<!--", "<script>", "&amp;", "<td>x:", "<th>x:", "<table><td>", "<div>", "<p>"]
+    fillers = "<b>x</b>|<|<a b='|<!--|<script>|&amp;|<td>x:|<th>x:|<table><td>|<div>|<p>|<b>".split("|")
     broken = {f"BAD{at:03d}": f"<h1>Title</h1><p>Type / Role:</p>{part * 40_000}" for at, part in enumerate(fillers)}
     started = time.monotonic()
     assert [row.job_title for row in parse(spark, **broken).collect()] == ["title"] * len(fillers)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests.support.odd_tables import plain_page
 from tests.support.tables import assert_same_rows, frame, job, physical_plan, read_csv_parts, read_log, read_rows
 from vacancylens import cli
+from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.plans import end_to_end, ingest, merge, quality
 from vacancylens.schemas import JOB_COLUMNS
 from vacancylens.sources.adverts import scan_advert_folder
 from vacancylens.sources.jobs_csv import JOB_HEADERS, read_jobs
-from vacancylens.sources.snapshots import Snapshot, SnapshotFolder
+from vacancylens.sources.snapshots import SnapshotFolder
 from vacancylens.sources.tables import read_table
 
 DAY = date(2025, 3, 1)
@@ -140,7 +141,7 @@ def test_merge_by_hand(spark, results):
     first = [job("AAA001", "a", 2018), job("AAA002", None, 2018), job("AAA003", "c", 2018), job("AAA004", "d", 2020)]
     second = [job("AAA001", "changed", 2018), job("AAA002", "b", 2018), job("AAA003", "c", 2021), job("AAA006", "f")]
     repeated = [job("AAA005", "e", 2021)] * 2
-    reordered = frame(spark, "jobs", second + repeated).select(*reversed(JOB_COLUMNS))
+    reordered = frame(spark, "jobs", second + repeated).select(*reversed(JOB_COLUMNS)).drop("salary")
     merged = merge.merge_job_snapshots(spark, [frame(spark, "jobs", first), reordered], str(results), DAY)
     expected = [first[0], second[1], first[2], first[3], *repeated]
     assert_same_rows(merged, expected)
@@ -214,7 +215,8 @@ def test_upsert_is_all_or_nothing_and_repeatable(spark, results):
 
 def test_validation_splits_the_input_without_loss(spark, odd_folder, results):
     quarantined = quality.validate_jobs(spark, read_table(spark, odd_folder, "jobs"), str(results)).collect()
-    assert_same_rows(read_rows(results, "clean_jobs") + [row[:-1] for row in quarantined], read_rows(odd_folder, "jobs"))
+    both_tables = read_rows(results, "clean_jobs") + [row[:-1] for row in quarantined]
+    assert_same_rows(both_tables, read_rows(odd_folder, "jobs"))
     assert read_log(results, "validate_jobs")["no_title"] == sum(row.job_title is None for row in quarantined)
 
 
@@ -229,4 +231,5 @@ def test_quarantine_keeps_the_content(spark, adverts, results):
     run("quarantine", adverts, results)
     kept = {row["reason"]: row["html"] for row in read_rows(results, "quarantined_adverts")}
     assert kept == {"not_advert": plain_page("Stray"), "no_title_no_date": "<p>Closed</p>\r\n"}
-    assert {"not_advert": 1, "no_title_no_date": 1, "no_title": 0}.items() <= read_log(results, "quarantine_adverts").items()
+    counts = {"not_advert": 1, "no_title_no_date": 1, "no_title": 0}
+    assert counts.items() <= read_log(results, "quarantine_adverts").items()

@@ -42,7 +42,8 @@ def test_title_classifier_beats_the_terms(spark, sample_folder, tmp_path):
 
 
 def test_every_title_gets_a_score(spark, folder):
-    counts = Counter({row["job_title"]: 0 for row in read_rows(folder, "title_reviews") if row["job_title"] is not None})
+    reviewed = {row["job_title"] for row in read_rows(folder, "title_reviews")} - {None}
+    counts = Counter(dict.fromkeys(reviewed, 0))
     counts.update(row["job_title"] for row in titled(folder))
     actual = learning.classify_software_titles(spark, folder).collect()
     assert_same_rows([row[:2] for row in actual], counts.items())
@@ -56,7 +57,8 @@ def test_held_out_verdicts_do_not_reach_the_classifier(spark, odd_folder):
 
 
 def test_role_model_beats_the_commonest_role(spark, sample_folder, tmp_path):
-    rows = [row for row in learning.predict_missing_role(spark, sample_folder, str(tmp_path)).collect() if row.known_role]
+    predicted = learning.predict_missing_role(spark, sample_folder, str(tmp_path))
+    rows = [row for row in predicted.collect() if row.known_role]
     commonest = statistics.mode(row.known_role for row in rows if not row.held_out)
     accuracy = statistics.mean(row.known_role == row.predicted_role for row in rows if row.held_out)
     baseline = statistics.mean(row.known_role == commonest for row in rows if row.held_out)
@@ -85,9 +87,12 @@ def test_salary_model_beats_the_median(spark, sample_folder, tmp_path):
 
 
 def test_every_titled_job_gets_a_plausible_salary(spark, folder):
+    def plausible(salary):
+        return salary if 12000 < (salary or 0) <= 500000 else None
+
     actual = learning.estimate_missing_salary(spark, folder).collect()
     expected = [
-        (row["filename"], row["job_title"], row["job_year"], pay if 12000 < (pay := row["salary"] or 0) <= 500000 else None)
+        (row["filename"], row["job_title"], row["job_year"], plausible(row["salary"]))
         for row in titled(folder)
     ]
     assert_same_rows([row[:4] for row in actual], expected)
@@ -96,7 +101,10 @@ def test_every_titled_job_gets_a_plausible_salary(spark, folder):
 
 @pytest.mark.parametrize(
     "fit, target, decoy, output",
-    [(predict_roles, "job_role", "decoy", "predicted_role"), (estimate_salaries, "salary", 400000.0, "estimated_salary")],
+    [
+        (predict_roles, "job_role", "decoy", "predicted_role"),
+        (estimate_salaries, "salary", 400000.0, "estimated_salary"),
+    ],
 )
 def test_held_out_jobs_do_not_reach_the_model(spark, odd_folder, fit, target, decoy, output):
     def outputs(jobs):
@@ -136,6 +144,11 @@ def test_forecast_continues_a_trend_and_never_sees_the_backtest(spark):
     assert [row.predicted_jobs for row in collapsed[:12]] == pytest.approx(rising[24:])
 
 
+def test_forecast_is_not_misled_by_one_bulk_upload(spark):
+    counts = [10] * 40 + [5000] + [10] * 19
+    assert all(9 < row.predicted_jobs < 14 for row in forecast_monthly_jobs(monthly_jobs(spark, counts)).collect())
+
+
 def test_forecast_needs_three_years_and_is_never_negative(spark):
     assert forecast_monthly_jobs(monthly_jobs(spark, [])).isEmpty()
     assert forecast_monthly_jobs(monthly_jobs(spark, [1] * 35)).isEmpty()
@@ -164,7 +177,8 @@ def test_families_form_around_the_post_and_not_its_subject(spark):
     posts, subjects = ("librarian", "data scientist", "porter"), ("", " in law", " in physics", " (2 posts)")
     jobs = frame(spark, "jobs", [job(None, post + subject) for post in posts for subject in subjects])
     actual = cluster_titles(jobs, families=3).select("job_title", "family_name", "covered_pct")
-    assert_same_rows(actual, [(post + subject, post, 100.0 * ("data" in post)) for post in posts for subject in subjects])
+    expected = [(post + subject, post, 100.0 * ("data" in post)) for post in posts for subject in subjects]
+    assert_same_rows(actual, expected)
 
 
 def test_terms_grow_pass_by_pass(spark):
@@ -198,4 +212,5 @@ def test_adopted_terms_agree_with_hand_verdicts(spark, large_folder):
 
 def test_given_terms_are_always_listed(spark, folder):
     given = {(row["topic"], row["term"]) for row in read_rows(folder, "search_terms") if row["term_kind"] == "include"}
-    assert_same_rows(learning.expand_search_terms(spark, folder).where("added_in_pass = 0").select("topic", "term"), given)
+    listed = learning.expand_search_terms(spark, folder).where("added_in_pass = 0")
+    assert_same_rows(listed.select("topic", "term"), given)

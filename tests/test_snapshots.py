@@ -14,10 +14,11 @@ import pytest
 from tests.support.tables import assert_same_rows, frame, job, read_csv_parts, read_log, read_rows
 from vacancylens import SOFTWARE_JOBS
 from vacancylens.functions.csv_text import MISSING_MARKERS
+from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.operators.history import snapshot_catalogue
 from vacancylens.queries import estimates, snapshots
 from vacancylens.sources.jobs_csv import JOB_HEADERS, read_jobs, rejected
-from vacancylens.sources.snapshots import Snapshot, SnapshotFolder, SnapshotTable
+from vacancylens.sources.snapshots import SnapshotFolder, SnapshotTable
 
 PLAIN = Snapshot(is_merged=False, day=date(2025, 3, 1))
 
@@ -68,7 +69,7 @@ def summary(rows):
 
     titled = [(row[3], row[1]) for row in rows if None not in (row[1], row[3])]
     totals, matches = Counter(year for year, _ in titled), Counter(year for year, title in titled if of_interest(title))
-    return [(year, totals[year], count, round(100_000 * count / totals[year]) / 1000) for year, count in matches.items()]
+    return [(year, totals[year], n, round(100_000 * n / totals[year]) / 1000) for year, n in matches.items()]
 
 
 def after_round_trip(row):
@@ -149,7 +150,8 @@ def test_written_snapshots_read_back_exactly(spark, folder):
 def test_every_short_mix_of_awkward_characters_survives(spark, tmp_path):
     alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "é", "\N{BYTE ORDER MARK}", "\0"]
     texts = ["".join(letters) for length in range(1, 5) for letters in product(alphabet, repeat=length)]
-    rows = [job(text, "x", 1, salary=1 / (at + 3) * 10.0 ** (at % 40 - 20), job_location=text) for at, text in enumerate(texts)]
+    salaries = (10.0 ** (at % 40 - 20) / (at + 3) for at in range(len(texts)))
+    rows = [job(text, "x", 1, salary=salary, job_location=text) for text, salary in zip(texts, salaries)]
     expected = Counter(map(after_round_trip, rows))
     folder = SnapshotFolder(spark, str(tmp_path))
     folder.write(frame(spark, "jobs", rows), PLAIN)

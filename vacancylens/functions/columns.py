@@ -1,10 +1,8 @@
 """Small expression builders shared by the other functions."""
 
 import json
-import operator
 import sys
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,9 +22,12 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Logical OR of the conditions; false if there are none."""
+    """Logical OR of the conditions, false if there are none. The tree is balanced, so the list may be long."""
     conditions = list(conditions)
-    return reduce(operator.or_, conditions) if conditions else F.lit(False)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
 def is_finite(number: Column) -> Column:

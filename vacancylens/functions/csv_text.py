@@ -47,7 +47,8 @@ def csv_fields(record: Column) -> Column:
     """All fields of one record, unquoted. Unlike ``from_csv`` this also shows how many there are."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     unquoted = F.transform(
-        quoted, lambda field: F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+        quoted,
+        lambda field: F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field),
     )
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 

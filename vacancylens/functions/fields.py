@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vacancylens.functions import markup
 from vacancylens.functions.cells import first_label, labelled_cell
 from vacancylens.functions.columns import let
-from vacancylens.functions.dates import strip_ordinals
+from vacancylens.functions.dates import derive_year, strip_ordinals
 from vacancylens.functions.text import clean_location, clean_organisation, clean_text, delete_newlines, null_if_empty
 
 # The labels on advert pages, as (tag, exact text). The older layout uses td labels and is tried first.
@@ -36,6 +36,11 @@ def date_text(labels: Column) -> Column:
     return F.coalesce(*(let(labelled_cell(labels, *label), strip_ordinals) for label in DATE_LABELS))
 
 
+def job_year(labels: Column) -> Column:
+    """The year cut from the posting date's text."""
+    return let(date_text(labels), derive_year)
+
+
 def job_location(labels: Column) -> Column:
     """The first location cell that holds any character, even if only a space."""
     cells = (let(labelled_cell(labels, *label), null_if_empty) for label in LOCATION_LABELS)

@@ -14,6 +14,9 @@ FITTED_MONTHS = 60
 # A month's factor is pulled towards 1 as if this many more jobs had fallen exactly on the trend.
 SEASON_PRIOR_JOBS = 30
 
+# In the fit, a month counts for at most this many busy ones, so that one bulk upload does not tilt the trend.
+SPIKE_FACTOR = 2
+
 
 def forecast_monthly_jobs(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """The "forecast" for the next twelve months, and a "backtest" of the last twelve from the months before them.
@@ -41,12 +44,14 @@ def forecast_monthly_jobs(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> D
         .where(ahead.between(1 - FITTED_MONTHS, HORIZON_MONTHS))
     )
     phase, season = Window.partitionBy("phase"), Window.partitionBy("phase", F.month(month))
-    known = F.when(ahead <= 0, actual)
+    ceiling = SPIKE_FACTOR * F.percentile(F.when(ahead <= 0, actual), 0.9).over(phase) + 1
+    known = F.col("known")
     line = F.regr_intercept(known, ahead).over(phase) + F.regr_slope(known, ahead).over(phase) * ahead
     expected = F.when(ahead <= 0, F.col("trend"))
     factor = (F.sum(known).over(season) + SEASON_PRIOR_JOBS) / (F.sum(expected).over(season) + SEASON_PRIOR_JOBS)
     return (
-        phases.withColumn("trend", F.greatest(line, F.lit(0.0)))
+        phases.withColumn("known", F.when(ahead <= 0, F.least(actual, ceiling)))
+        .withColumn("trend", F.greatest(line, F.lit(0.0)))
         .withColumn("predicted_jobs", F.col("trend") * factor)
         .where(ahead > 0)
         .select(month, "phase", actual, "predicted_jobs")

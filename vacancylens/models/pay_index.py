@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.components import connected_components
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.functions.columns import constant
 from vacancylens.functions.salary import PLAUSIBLE_PAY, SalaryLimits
 from vacancylens.functions.text import trimmed_or_null
@@ -40,10 +41,10 @@ def like_for_like_index(jobs: DataFrame, limits: SalaryLimits = PLAUSIBLE_PAY) -
 def _post_years(jobs: DataFrame, limits: SalaryLimits) -> DataFrame:
     """One row per post and year: its salaries, how far their mean log lies from the post's, and the post's years."""
     post = {"employer": employer(), "title": trimmed_or_null(F.col("job_title"))}
+    priced = jobs.where(limits.admit(F.col("salary")) & F.col("job_year").isNotNull())
     sums = (
-        jobs.where(limits.admit(F.col("salary")) & F.col("job_year").isNotNull())
-        .withColumns(post)
-        .dropna(subset=list(post))
+        computed_once(priced, ["job_year", "salary"], post)
+        .dropna()
         .groupBy(*post, "job_year")
         .agg(F.count("*").alias("salaries"), F.sum(F.ln("salary")).alias("log_sum"))
     )
@@ -62,9 +63,8 @@ def _years_linked_to(base_year: int | None, cells: DataFrame) -> list[int]:
     """The other years that shared posts connect to the base year, ascending."""
     links = cells.select(F.col("job_year").alias("source"), F.array_min(F.map_keys("post_years")).alias("target"))
     component_of = dict(connected_components(links).collect())
-    return sorted(
-        year for year, component in component_of.items() if year != base_year and component == component_of.get(base_year)
-    )
+    own = component_of.pop(base_year, None)
+    return sorted(year for year, component in component_of.items() if component == own)
 
 
 def _year_effects(cells: DataFrame, base_year: int, others: list[int]) -> list[float]:

@@ -164,7 +164,7 @@ def _with_advert_counts(terms: list[dict], adverts: DataFrame, topics: Topics) -
     title = F.col("job_title")
     listed = constant(terms, f"array<{_TERM_TYPE}>")
     open_to = topics_of(title, {name: replace(rule, include=[""]) for name, rule in topics.items()})
-    picking = F.filter(listed, lambda entry: title.contains(entry["term"]) & F.array_contains("open_to", entry["topic"]))
+    picking = F.filter(listed, lambda own: title.contains(own["term"]) & F.array_contains("open_to", own["topic"]))
     hits = (
         adverts.groupBy(title)
         .count()

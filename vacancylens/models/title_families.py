@@ -67,5 +67,6 @@ def _with_features(rows: DataFrame, all_words: Column) -> DataFrame:
     Families thus form around "laboratory technician" rather than around "senior" or "physics".
     """
     noun = F.coalesce(F.try_element_at("post", F.lit(-1)), F.lit(""))
-    stressed = F.concat(F.array_repeat(noun, 4), F.array_compact(F.array_repeat(F.try_element_at("post", F.lit(-2)), 2)))
+    qualifier = F.try_element_at("post", F.lit(-2))
+    stressed = F.array_compact(F.concat(F.array_repeat(noun, 4), F.array_repeat(qualifier, 2)))
     return with_hashed_features(rows, F.concat(F.array_distinct(all_words), stressed), FEATURES)

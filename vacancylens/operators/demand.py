@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.functions.columns import finite, percentage, published_percentage
 from vacancylens.functions.dates import parse_mixed_date
 from vacancylens.functions.text import trimmed_or_null
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
-from vacancylens.operators.extraction import computed_once
 from vacancylens.operators.periods import fill_gaps, in_calendar_order
 from vacancylens.operators.selection import (
     ALL_JOBS,

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.components import connected_components
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.distributed.joins import SmallLookup, join_lookup
 from vacancylens.functions.columns import percentage
 from vacancylens.functions.text import null_if_empty, squeeze_space, trim_space
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
-from vacancylens.operators.extraction import computed_once
 from vacancylens.operators.periods import fill_gaps, in_calendar_order
 from vacancylens.operators.selection import employer, of_interest
 from vacancylens.sources.scratch import checkpointed

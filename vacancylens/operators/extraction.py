@@ -1,11 +1,13 @@
 """From a table of ``(filename, html)`` pages to fields. Every operator works page by page, without a shuffle."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.functions import fields
 from vacancylens.functions.cells import label_values
 from vacancylens.functions.columns import let
@@ -15,18 +17,26 @@ from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, Sa
 from vacancylens.functions.text import clean_location, clean_organisation, clean_text, is_advert_file, trim_space
 from vacancylens.schemas import JOB_FIELDS
 
+_FROM_HTML = {
+    "job_title": fields.job_title,
+    "job_role": fields.job_role,
+    "organisation": fields.organisation,
+    "page_text": lambda html: F.lower(body_text(html)),
+    "description": lambda html: F.lower(prose_text(html)),
+    "labels": label_values,
+}
+_FROM_LABELS = {
+    "date_text": fields.date_text,
+    "job_year": fields.job_year,
+    "salary_text": fields.salary_text,
+    "job_location": fields.job_location,
+    "page_layout": fields.page_layout,
+}
+
 # The word that a loose label reads, and the strictly labelled field for which it can stand in.
 LOOSE_LABELS = {"salary": fields.salary_text, "placed on": fields.date_text, "location": fields.job_location}
 
 
-def computed_once(rows: DataFrame, keep: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
-    """Select ``keep`` and some costly columns, in such a way that a later filter reuses their values.
-
-    Below a plain projection, Spark would push a copy of the whole expression into the filter.
-    """
-    return rows.select(*keep, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
 def advert_pages(pages: DataFrame) -> DataFrame:
     """The pages whose file name is that of an advert."""
     return pages.where(is_advert_file(F.col("filename")))
@@ -43,27 +53,21 @@ def extract_fields(
 
     The names are those of the jobs table, ``salary_text``, ``page_layout``, ``page_text`` and ``description``.
     """
-    from_html = {
-        "job_title": fields.job_title,
-        "job_role": fields.job_role,
-        "organisation": fields.organisation,
-        "page_text": lambda html: F.lower(body_text(html)),
-        "description": lambda html: F.lower(prose_text(html)),
-    }
-    from_labels = {
-        "date_text": fields.date_text,
-        "job_year": lambda labels: let(fields.date_text(labels), derive_year),
-        "salary_text": fields.salary_text,
-        "salary": lambda labels: salary_gbp(fields.salary_text(labels), rates, limits),
-        "job_location": fields.job_location,
-        "page_layout": fields.page_layout,
-    }
-    html, labels = F.col("advert_html"), F.col("labels")
+    spark, rates = pages.sparkSession, tuple(rates)
     adverts = pages.select(*keep, F.when(is_advert_file(F.col("filename")), F.col("html")).alias("advert_html"))
-    if from_labels.keys() & set(names):
-        adverts = adverts.withColumn("labels", label_values(html))
-    columns = {name: from_html[name](html) if name in from_html else from_labels[name](labels) for name in names}
-    return computed_once(adverts, keep, columns)
+    if not _FROM_HTML.keys() >= set(names):
+        adverts = adverts.withColumn("labels", _field(spark, "labels", rates, limits))
+    return computed_once(adverts, keep, {name: _field(spark, name, rates, limits) for name in names})
+
+
+@lru_cache(maxsize=64)
+def _field(spark: SparkSession, name: str, rates: Rates, limits: SalaryLimits) -> Column:
+    """The expression for one field. It takes hundreds of calls into the JVM to build, so a session reuses it."""
+    if name in _FROM_HTML:
+        return _FROM_HTML[name](F.col("advert_html"))
+    if name == "salary":
+        return salary_gbp(fields.salary_text(F.col("labels")), rates, limits)
+    return _FROM_LABELS[name](F.col("labels"))
 
 
 def parse_adverts(pages: DataFrame, rates: Rates = DEFAULT_RATES, limits: SalaryLimits = PLAUSIBLE_PAY) -> DataFrame:

@@ -1,22 +1,22 @@
 """How adverts change over time: across snapshots, across downloads, and when they are placed again."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.distributed.joins import join_lookup
 from vacancylens.distributed.ordering import sliced, with_previous, with_running_total
 from vacancylens.functions.columns import constant
 from vacancylens.functions.dates import parse_mixed_date
 from vacancylens.functions.salary import DEFAULT_RATES, Rates
+from vacancylens.functions.snapshot_names import Snapshot, is_merged, snapshot_date, snapshot_priority
 from vacancylens.functions.text import trimmed_or_null
-from vacancylens.operators.extraction import computed_once, extract_fields
+from vacancylens.operators.extraction import extract_fields
 from vacancylens.operators.selection import drop_incomplete, employer
 from vacancylens.schemas import JOB_COLUMNS
 from vacancylens.sources.scratch import checkpointed
-from vacancylens.sources.snapshots import Snapshot, is_merged, snapshot_date, snapshot_priority
 
 READVERTISING_GAP_DAYS = 90
 
@@ -55,8 +55,8 @@ def merge_history(snapshot_rows: DataFrame) -> DataFrame:
 
 def snapshot_changes(snapshot_rows: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     """The filenames added, removed, changed and unchanged from each of the ``snapshots`` to the next."""
-    names = F.lit([snapshot.name for snapshot in snapshots]).cast("array<string>")
-    days = constant([date.isoformat(snapshot.day) for snapshot in snapshots], "array<string>").cast("array<date>")
+    names = constant([snapshot.name for snapshot in snapshots], "array<string>")
+    days = constant([snapshot.day.isoformat() for snapshot in snapshots], "array<date>")
     step, position = F.col("step"), F.col("position")
     # Step n leads to snapshot n, so each row is the "after" of its own step and the "before" of the next.
     sides = (

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.distributed.joins import SmallLookup
 from vacancylens.distributed.quantiles import interquartile_mean, mean_value, quantile, ranked_values
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
@@ -84,7 +85,7 @@ def extreme_jobs(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
 
 def premium_within_employer(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """The median pay of jobs of interest against that of other jobs, per employer and year that has both."""
-    rows = salaried(jobs).withColumns({"employer": employer(), "matched": of_interest(rule)})
+    rows = computed_once(salaried(jobs), ["job_year", "salary"], {"employer": employer(), "matched": of_interest(rule)})
     group = ["employer", "job_year", "matched"]
     medians = (
         ranked_values(rows.where(F.col("employer").isNotNull()), group, "salary")
@@ -112,21 +113,17 @@ def clip_until_stable(jobs: DataFrame, fence_width: float = FENCE_WIDTH) -> Data
     """
     if fence_width < 1:
         raise ValueError("Fences closer than one interquartile range could leave a year without any salary")
-    ranked = checkpointed(ranked_values(salaried(jobs), ["job_year"], "salary"))
-    remaining = ranked.withColumnsRenamed({"group_size": "salaried_jobs"}).withColumn("rounds", F.lit(0))
-    all_values = remaining.drop("rounds")
-    remaining = remaining.withColumns({"group_size": F.col("salaried_jobs"), "start": F.lit(0)})
-    settled = None
+    ranked = ranked_values(salaried(jobs), ["job_year"], "salary")
+    values = checkpointed(ranked.withColumnRenamed("group_size", "salaried_jobs"))
+    remaining = values.withColumns({"rounds": F.lit(0), "start": F.lit(0), "group_size": F.col("salaried_jobs")})
     while True:
         years = SmallLookup(_within_fences(remaining, fence_width), ["job_year"]).rows
-        stable, shrunk = years.where(~F.col("shrunk")), years.where("shrunk")
-        settled = stable if settled is None else SmallLookup(settled.unionByName(stable), ["job_year"]).rows
-        if shrunk.isEmpty():
-            return settled.drop("start", "shrunk")
-        stretches = shrunk.select("job_year", "rounds", "start", F.col("kept_jobs").alias("group_size"))
+        if years.where("shrunk").isEmpty():
+            return years.drop("start", "shrunk")
+        stretches = years.select("job_year", "rounds", "start", F.col("kept_jobs").alias("group_size"))
         remaining = (
             SmallLookup(stretches, ["job_year"])
-            .join_to(all_values)
+            .join_to(values)
             .withColumn("below", F.col("below") - F.col("start"))
             .where(F.col("below").between(0, F.col("group_size") - 1))
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.functions.columns import percentage
 from vacancylens.functions.salary import (
     DEFAULT_RATES,
@@ -18,7 +19,6 @@ from vacancylens.functions.salary import (
     symbols_in,
 )
 from vacancylens.functions.text import squeeze_space, trim_space
-from vacancylens.operators.extraction import computed_once
 
 # Two prices of one advert count as the same if they are within a penny.
 PRICE_TOLERANCE = 0.01

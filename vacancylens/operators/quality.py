@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.distributed.joins import join_lookup
 from vacancylens.functions.columns import finite
 from vacancylens.functions.dates import parse_mixed_date
 from vacancylens.functions.salary import PLAUSIBLE_PAY, SalaryLimits
 from vacancylens.functions.text import is_advert_file, null_if_empty
-from vacancylens.operators.extraction import advert_pages, computed_once, extract_fields
+from vacancylens.operators.extraction import advert_pages, extract_fields
 from vacancylens.schemas import JOB_COLUMNS, JOBS, conform
 
 JOB_RULES = ("no_filename", "not_advert", "no_title", "no_year", "bad_date", "bad_salary", "repeated_filename")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.distributed.joins import SmallLookup
 from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, SalaryLimits
+from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.functions.text import is_advert_file
 from vacancylens.operators.extraction import parse_adverts
 from vacancylens.operators.quality import ingest_totals
@@ -15,7 +16,7 @@ from vacancylens.schemas import ADVERTS, JOBS, conform
 from vacancylens.sources.adverts import PageSource, read_pages
 from vacancylens.sources.filesystem import child, publish_table
 from vacancylens.sources.scratch import checkpointed
-from vacancylens.sources.snapshots import Snapshot, SnapshotFolder
+from vacancylens.sources.snapshots import SnapshotFolder
 from vacancylens.sources.stored_table import StoredTable
 
 

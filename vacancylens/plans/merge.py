@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.operators import history, reconcile
 from vacancylens.operators.selection import drop_incomplete
 from vacancylens.plans.running import describe, load_jobs, only_row, run_log, set_aside_rejects, side_by_side
@@ -13,7 +14,7 @@ from vacancylens.schemas import JOB_COLUMNS, JOBS, TEXT, schema_of
 from vacancylens.sources.filesystem import child, publish_table
 from vacancylens.sources.jobs_csv import JobSource, write_report
 from vacancylens.sources.scratch import checkpointed
-from vacancylens.sources.snapshots import Snapshot, SnapshotArchive, SnapshotFolder
+from vacancylens.sources.snapshots import SnapshotArchive, SnapshotFolder
 from vacancylens.sources.stored_table import StoredTable
 
 CHANGE_KINDS = ("inserted", "replaced", "kept")

@@ -7,7 +7,7 @@ from vacancylens.operators.quality import JOB_RULES, PAGE_FAULTS, faulty_pages,
 from vacancylens.plans.running import describe, load_jobs, run_log, side_by_side
 from vacancylens.sources.adverts import PageSource, read_pages
 from vacancylens.sources.filesystem import child, publish_table
-from vacancylens.sources.jobs_csv import JOB_HEADERS, JobSource, is_csv, read_header
+from vacancylens.sources.jobs_csv import JobSource, require_all_columns
 from vacancylens.sources.scratch import checkpointed
 
 
@@ -16,10 +16,7 @@ def validate_jobs(spark: SparkSession, source: JobSource, results_folder: str) -
 
     An input that lacks any of the eight columns is refused.
     """
-    if is_csv(source):
-        missing = sorted(set(JOB_HEADERS.values()) - set(read_header(spark, source)))
-        if missing:
-            raise ValueError(f"The input lacks the column(s) {', '.join(missing)}")
+    require_all_columns(spark, source)
     with run_log(spark, results_folder, "validate_jobs") as log:
         judged = checkpointed(with_broken_rules(load_jobs(spark, source, results_folder, "validate_jobs")))
         passes = F.col("reasons").isNull()

@@ -20,13 +20,15 @@ def classify_software_titles(spark: SparkSession, data_folder: str, results_fold
 
 def predict_missing_role(spark: SparkSession, data_folder: str, results_folder: str | None = None) -> DataFrame:
     """Learn job families from the adverts that state one, and predict them for every titled job."""
-    jobs, results_folder = read_table(spark, data_folder, "jobs"), results_folder or new_folder(spark, "results")
+    jobs = read_table(spark, data_folder, "jobs")
+    results_folder = results_folder or new_folder(spark, "results")
     return fit_and_report(spark, results_folder, "predict_missing_role", lambda: roles.predict_roles(jobs))
 
 
 def estimate_missing_salary(spark: SparkSession, data_folder: str, results_folder: str | None = None) -> DataFrame:
     """Learn pay from the adverts that state it, and estimate it for every titled job."""
-    jobs, results_folder = read_for_parsing(spark, data_folder, "jobs"), results_folder or new_folder(spark, "results")
+    jobs = read_for_parsing(spark, data_folder, "jobs")
+    results_folder = results_folder or new_folder(spark, "results")
     return fit_and_report(spark, results_folder, "estimate_missing_salary", lambda: salaries.estimate_salaries(jobs))
 
 

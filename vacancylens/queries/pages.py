@@ -126,7 +126,8 @@ def extract_page_headings(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def advert_version_history(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each advert's changes of title, date and salary, with the time for which each version held."""
-    return history.version_history(read_for_parsing(spark, data_folder, "advert_fetches"), read_rates(spark, data_folder))
+    fetches = read_for_parsing(spark, data_folder, "advert_fetches")
+    return history.version_history(fetches, read_rates(spark, data_folder))
 
 
 def _pages(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -32,7 +32,8 @@ def layout_drift_by_month(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def quarantine_adverts(spark: SparkSession, data_folder: str, results_folder: str | None = None) -> DataFrame:
     """Set aside the files whose rows a merge would silently drop, and list them for fetching again."""
-    pages, results_folder = read_for_parsing(spark, data_folder, "adverts"), results_folder or new_folder(spark, "results")
+    pages = read_for_parsing(spark, data_folder, "adverts")
+    results_folder = results_folder or new_folder(spark, "results")
     return quarantining.quarantine_adverts(spark, pages, results_folder).drop("html")
 
 

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylens.functions.snapshot_names import Snapshot, snapshot_date
 from vacancylens.operators import history
 from vacancylens.plans import analyse, merge
 from vacancylens.plans.running import set_aside_rejects
 from vacancylens.schemas import JOB_COLUMNS
 from vacancylens.sources.scratch import new_folder
-from vacancylens.sources.snapshots import Snapshot, SnapshotFolder, SnapshotTable, snapshot_date
+from vacancylens.sources.snapshots import SnapshotFolder, SnapshotTable
 from vacancylens.sources.tables import read_for_parsing, read_table
 
 

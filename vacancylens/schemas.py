@@ -1,6 +1,6 @@
 """Declared schemas of the tables that the library reads and writes."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ JOBS = schema_of(
 )
 JOB_COLUMNS = tuple(JOBS.names)
 JOB_FIELDS = JOB_COLUMNS[1:]
+OPTIONAL_JOB_COLUMNS = ("date_text", "salary", "job_role", "organisation", "job_location")
 
 ADVERTS = schema_of(filename=TEXT, html=TEXT, saved_at=TIMESTAMP)
 ADVERT_FETCHES = schema_of(fetch_id=LONG, filename=TEXT, fetched_at=TIMESTAMP, arrived_at=TIMESTAMP, html=TEXT)
@@ -63,9 +64,18 @@ TABLE_SCHEMAS = {
 }
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Pick the schema's columns by name and give them their declared types; refuse a table that lacks one."""
-    missing = [name for name in schema.names if name not in rows.columns]
+def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """Pick the schema's columns by name and give them their declared types.
+
+    A table that lacks one is refused, unless the column is ``optional``; it is then null.
+    """
+    present = rows.columns
+    require_columns(present, [name for name in schema.names if name not in optional])
+    values = {name: F.col(name) if name in present else F.lit(None) for name in schema.names}
+    return rows.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in schema))
+
+
+def require_columns(present: Collection[str], needed: Iterable[str]) -> None:
+    missing = [name for name in needed if name not in present]
     if missing:
         raise ValueError(f"The input lacks the column(s) {', '.join(missing)}")
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))

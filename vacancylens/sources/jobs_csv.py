@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions.csv_text import MISSING_MARKERS, csv_fields, csv_records, csv_value
-from vacancylens.schemas import JOBS, TEXT, conform, schema_of
+from vacancylens.schemas import JOBS, OPTIONAL_JOB_COLUMNS, TEXT, conform, require_columns, schema_of
 from vacancylens.sources.filesystem import escape_glob, publish
 
 JobSource = DataFrame | str
@@ -134,4 +134,16 @@ def read_jobs(spark: SparkSession, source: JobSource) -> DataFrame:
     """The eight typed job columns from a DataFrame, a Parquet table (``*.parquet``) or any other path as CSV."""
     if is_csv(source):
         return conform(loaded(read_job_records(spark, source)), JOBS)
-    return conform(source if isinstance(source, DataFrame) else spark.read.parquet(escape_glob(source)), JOBS)
+    return conform(_as_table(spark, source), JOBS, OPTIONAL_JOB_COLUMNS)
+
+
+def require_all_columns(spark: SparkSession, source: JobSource) -> None:
+    """Refuse an input that lacks any of the eight columns, which ``read_jobs`` would fill with nulls."""
+    if is_csv(source):
+        require_columns(read_header(spark, source), JOB_HEADERS.values())
+    else:
+        require_columns(_as_table(spark, source).columns, JOBS.names)
+
+
+def _as_table(spark: SparkSession, source: JobSource) -> DataFrame:
+    return source if isinstance(source, DataFrame) else spark.read.parquet(escape_glob(source))

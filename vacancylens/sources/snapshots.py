@@ -1,61 +1,19 @@
 """Dated snapshots of the jobs table, and the two places where they can be kept."""
 
-import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import date
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions.columns import constant
+from vacancylens.functions.snapshot_names import SNAPSHOT_NAME, Snapshot, snapshot_date
 from vacancylens.schemas import JOBS, conform
 from vacancylens.sources.filesystem import child, find, finished_folders, qualified
 from vacancylens.sources.jobs_csv import chunk_records, file_records, loaded, read_header, write_csv
 
-# How the names of plain and merged snapshots begin; the date and ".csv" follow.
-PLAIN_PREFIX = "1_processed_jobs_"
-MERGED_PREFIX = "1_processed_merged_jobs_"
-
-_NAME = rf"(?:{PLAIN_PREFIX}|{MERGED_PREFIX})((?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv"
-
-
-class Snapshot(NamedTuple):
-    """The kind and date of a snapshot. The greatest is the current one: merged beats plain, then newer older."""
-
-    is_merged: bool
-    day: date
-
-    @property
-    def name(self) -> str:
-        return f"{MERGED_PREFIX if self.is_merged else PLAIN_PREFIX}{self.day.isoformat()}.csv"
-
-    @classmethod
-    def named(cls, name: str) -> "Snapshot | None":
-        """The snapshot with exactly this file name; ``None`` for backups, notes and impossible dates."""
-        match = re.fullmatch(_NAME, name)
-        try:
-            return match and cls(name.startswith(MERGED_PREFIX), date.fromisoformat(match[1]))
-        except ValueError:
-            return None
-
-
-def snapshot_date(name: Column) -> Column:
-    """The date in a snapshot's name; null if the name is not a snapshot's."""
-    return F.when(name.rlike(rf"\A{_NAME}\z"), F.regexp_extract(name, _NAME, 1).try_cast("date"))
-
-
-def is_merged(name: Column) -> Column:
-    return name.startswith(MERGED_PREFIX)
-
-
-def snapshot_priority(name: Column) -> Column:
-    """A number that orders snapshots as ``Snapshot`` does."""
-    return is_merged(name).cast("int") * date.max.toordinal() + F.unix_date(snapshot_date(name))
-
 
 class SnapshotArchive(ABC):
     """A collection of snapshots, each made of one or more chunks of CSV."""
@@ -143,5 +101,5 @@ class SnapshotFolder(SnapshotArchive):
             no_chunks = constant([], "array<struct<snapshot_name: string, csv_text: string>>")
             return chunk_records(self.spark.tvf.inline(no_chunks), keep=["snapshot_name"])
         scans = [file_records(self.spark, paths, header) for header, paths in paths_by_header.items()]
-        name = F.regexp_extract("path", rf"/({_NAME})(?:/[^/]+)?\z", 1)
+        name = F.regexp_extract("path", rf"/({SNAPSHOT_NAME})(?:/[^/]+)?\z", 1)
         return reduce(DataFrame.unionByName, scans).select(name.alias("snapshot_name"), "*").drop("path")

@@ -31,7 +31,8 @@ def merge_first_wins(archive: DataFrame, arrivals: DataFrame, folder: str, every
         batch = checkpointed(batch)
         # Looking up the batch's names means that the archive's are scanned, but not shuffled, for a small batch.
         names = SmallLookup(batch.select("filename").distinct(), ["filename"])
-        known = names.join_to(table.read().where(F.col("taken_from") == reconcile.FIRST).select("filename"), "left_semi")
+        archived = table.read().where(F.col("taken_from") == reconcile.FIRST).select("filename")
+        known = names.join_to(archived, "left_semi")
         table.add(reconcile.not_among(batch, known).withColumn("taken_from", F.lit(reconcile.SECOND)), number)
         return True
 

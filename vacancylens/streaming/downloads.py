@@ -23,7 +23,9 @@ DAILY_HEALTH = schema_of(
 )
 
 
-def ingest_adverts(fetches: DataFrame, folder: str, rates: Rates = DEFAULT_RATES, every: str | None = None) -> StreamJob:
+def ingest_adverts(
+    fetches: DataFrame, folder: str, rates: Rates = DEFAULT_RATES, every: str | None = None
+) -> StreamJob:
     """Append each download, parsed, to a stored table once, however often or late it is delivered."""
     table = StoredTable(fetches.sparkSession, folder, PARSED_FETCHES)
     return start(first_arrivals(_parsed(fetches, rates), ["fetch_id"]), table, table.add, every)
