@@ -69,7 +69,8 @@ def until(stop: str) -> str:
 
 def element_with_text(name: str, text: str, end: str) -> str:
     """A regex for an element whose whole text is ``text``, whatever inner tags or entities spell it."""
-    inner_markup = rf"(?:(?=<)(?!{end}){MARKUP})*+"
+    # Stopping at the next element of the same name keeps a long run of unclosed ones from being read again and again.
+    inner_markup = rf"(?:(?=<)(?!{end}|{opening(name)}){MARKUP})*+"
     return start_tag(name) + inner_markup.join(["", *map(spellings_of, text), ""]) + rf"(?={end}|\z)"
 
 
