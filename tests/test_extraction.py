@@ -14,7 +14,7 @@ from tests.support.dom import Page, is_advert
 from tests.support.odd_tables import BOX
 from tests.support.tables import assert_same_rows, evaluate, frame, job, physical_plan, read_rows
 from vacancylens.functions import fields
-from vacancylens.functions.markup import prose_text, text_of
+from vacancylens.functions.markup import text_of
 from vacancylens.functions.salary import salary_gbp
 from vacancylens.functions.text import WHITE_SPACE
 from vacancylens.functions.titles import SOFTWARE_JOBS
@@ -193,10 +193,10 @@ def test_entities_decode_as_the_standard_says(spark):
     assert evaluate(spark, text_of, texts) == list(map(html.unescape, texts))
 
 
-def test_prose_leaves_out_headings_labels_and_menus(spark):
-    page = """<h1>A title of five words</h1><p>Type / Role:<p>You <b>run</b> our caf&eacute; rota.
-        <ul><li>Home<li>It is open all week.</ul><script>"<p>five words in a script"</script>"""
-    assert evaluate(spark, prose_text, [page])[0].split() == "You run our café rota. It is open all week.".split()
+def test_description_leaves_out_headings_menus_and_the_role(spark):
+    page = """<a>Home</a><h1>Title</h1><p>You <b>run</b> our caf&eacute;.<ul><li>Python<li>SQL</ul>
+        <p>Type / Role:<p>Technical</p><script>"<p>in a script"</script>"""
+    assert evaluate(spark, fields.description, [page]) == ["you run our café. python sql"]
 
 
 def test_huge_and_broken_pages_take_linear_time(spark):

@@ -182,21 +182,21 @@ def test_families_form_around_the_post_and_not_its_subject(spark):
 
 
 def test_terms_grow_pass_by_pass(spark):
-    # Made-up adverts: coders share one skill with the matched engineers, and testers share one with coders only.
+    # Made-up adverts: coders share one skill with the matched engineers, and testers share some with coders only.
     chance = random.Random(0)
     filler = "team site budget visitors rota records seminars stores".split()
-    kinds = [("software engineer", "python", 20), ("coder", "python linting", 200), ("tester", "linting", 20)]
+    kinds = [("software engineer", "python", 20), ("coder", "python git linting", 200), ("tester", "git linting", 20)]
     kinds += [("student coder", "python", 20), ("porter", "", 2000), ("senior porter", "", 500)]
     texts = [(title, " ".join([skills, *chance.sample(filler, 3)])) for title, skills, n in kinds for _ in range(n)]
     rows = [{"filename": f"ABC{at:04d}", "html": f"<h1>{t}</h1><p>{text}</p>"} for at, (t, text) in enumerate(texts)]
     topics = {"software": TitleRule(["software engineer"], ["student"]), "glass": TitleRule(["glassblow"])}
-    actual = expand_terms(frame(spark, "adverts", rows), topics).drop("likeness", "z_score")
-    assert {tuple(row) for row in actual.where("added_in_pass < 2").collect()} == {
+    expected = [
         ("software", "software engineer", 0, 20, 0),
         ("software", "coder", 1, 200, 200),
+        ("software", "tester", 2, 20, 20),
         ("glass", "glassblow", 0, 0, 0),
-    }
-    assert actual.where(F.col("term").contains("porter")).isEmpty()
+    ]
+    assert_same_rows(expand_terms(frame(spark, "adverts", rows), topics).drop("likeness", "z_score"), expected)
 
 
 def test_adopted_terms_agree_with_hand_verdicts(spark, large_folder):

@@ -39,8 +39,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     if not salts_by_hash:
         return rows.join(lookup, list(key), how)
     key_hash = F.xxhash64(*key)
-    hot_salts = constant(salts_by_hash, "map<string, int>").cast("map<bigint, int>")
-    salts = F.when(key_hash.isin(list(salts_by_hash)), hot_salts[key_hash]).otherwise(1)
+    hot_salts = constant(salts_by_hash, "map<string, int>")[key_hash.cast("string")]
+    salts = F.when(key_hash.isin(list(salts_by_hash)), hot_salts).otherwise(1)
     salt = F.when(salts > 1, F.pmod(row_hash(), salts)).otherwise(0)
     copies = lookup.withColumn("key_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("key_salt", salt).join(copies, [*key, "key_salt"], how).drop("key_salt")

@@ -87,6 +87,20 @@ def job_role(html: Column) -> Column:
     return let(F.get(found, 0), clean_text)
 
 
+def description(html: Column) -> Column:
+    """The running text in lower case: all paragraphs and list items but those that label and state the role."""
+
+    def without(role: Column) -> Column:
+        return F.filter(markup.passages(html), lambda text: (text != ROLE_LABEL) & ~clean_text(text).eqNullSafe(role))
+
+    return F.lower(F.array_join(let(job_role(html), without), " "))
+
+
+def page_text(html: Column) -> Column:
+    """All text outside the page's head, in lower case."""
+    return F.lower(markup.body_text(html))
+
+
 def _role_box_value(from_label: Column) -> Column:
     from_box = markup.from_first(from_label, markup.opening_with_attribute("div", "class", ROLE_BOX_CLASS))
     return markup.first_attribute(from_box, "input", "value")

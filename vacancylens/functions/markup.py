@@ -134,11 +134,10 @@ def body_text(html: Column) -> Column:
     return text_of(F.regexp_replace(html, rf"\A({before_head}){head}", "$1"))
 
 
-def prose_text(html: Column, min_words: int = 5) -> Column:
-    """A page's running text: its paragraphs and list items, less the short ones that are labels or menu entries."""
-    passage = rf"\G{until(opening('p|li'))}(?:{MARKUP}({until(PARAGRAPH_END)})|\z)"
-    texts = F.transform(F.regexp_extract_all(html, F.lit(passage), 1), text_of)
-    return F.array_join(F.filter(texts, lambda text: text.rlike(rf"\A(?>\s*\S+){{{min_words}}}")), " ")
+def passages(html: Column) -> Column:
+    """The texts of a page's paragraphs and list items, in order."""
+    passage = rf"\G{until(opening('p|li'))}{MARKUP}({until(PARAGRAPH_END)})"
+    return F.transform(F.regexp_extract_all(html, F.lit(passage), 1), text_of)
 
 
 def next_sibling_paragraph(from_paragraph: Column) -> Column:

@@ -12,7 +12,6 @@ from vacancylens.functions import fields
 from vacancylens.functions.cells import label_values
 from vacancylens.functions.columns import let
 from vacancylens.functions.dates import derive_year, strip_ordinals
-from vacancylens.functions.markup import body_text, prose_text
 from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, SalaryLimits, salary_gbp
 from vacancylens.functions.text import clean_location, clean_organisation, clean_text, is_advert_file, trim_space
 from vacancylens.schemas import JOB_FIELDS
@@ -21,8 +20,8 @@ _FROM_HTML = {
     "job_title": fields.job_title,
     "job_role": fields.job_role,
     "organisation": fields.organisation,
-    "page_text": lambda html: F.lower(body_text(html)),
-    "description": lambda html: F.lower(prose_text(html)),
+    "page_text": fields.page_text,
+    "description": fields.description,
     "labels": label_values,
 }
 _FROM_LABELS = {
