@@ -117,13 +117,16 @@ def test_salary_series_by_hand(spark):
     assert_same_rows(actual, [(cohort, *year) for cohort in ("all", "interest") for year in series])
 
 
+def spelling(organisation):
+    return re.sub(f"[{WHITE_SPACE}]+", " ", organisation.lower()).strip(" ").removeprefix("the ")
+
+
 def spelling_groups(rows):
     def one_edit_apart(short, long):
         at = next((at for at, pair in enumerate(zip(short, long)) if pair[0] != pair[1]), len(short))
         return long[at + 1 :] in (short[at:], short[at + 1 :])
 
-    names = (re.sub(f"[{WHITE_SPACE}]+", " ", (row["organisation"] or "").lower()).strip(" ") for row in rows)
-    counts = Counter(name.removeprefix("the ") for name in names if name)
+    counts = Counter(filter(None, (spelling(row["organisation"] or "") for row in rows)))
     groups = {name: {name} for name in counts}
     for short, long in combinations(sorted(counts, key=len), 2):
         if len(long) - len(short) <= 1 and one_edit_apart(short, long):
@@ -135,7 +138,15 @@ def spelling_groups(rows):
 
 
 def test_employer_spellings(spark, folder):
-    assert_same_rows(employers.group_employer_spellings(spark, folder), spelling_groups(read_rows(folder, "jobs")))
+    rows = read_rows(folder, "jobs")
+    groups = list(spelling_groups(rows))
+    assert_same_rows(employers.group_employer_spellings(spark, folder), groups)
+
+    canonical, expected = {name: chosen for name, _, chosen, *_ in groups}, []
+    for year, own in by_year(rows).items():
+        if names := {trimmed(row["organisation"]) for row in own if of_interest(row["job_title"])} - {None}:
+            expected.append((year, len(names), len({canonical[spelling(name)] for name in names})))
+    assert_same_rows(employers.grouped_employers_per_year(spark, folder), expected)
 
 
 def test_long_chains_crowded_patterns_and_long_names(spark, as_if_large):

@@ -205,6 +205,8 @@ def test_huge_and_broken_pages_take_linear_time(spark):
     broken = {f"BAD{at:03d}": f"<h1>Title</h1><p>Type / Role:</p>{part * 40_000}" for at, part in enumerate(fillers)}
     started = time.monotonic()
     assert [row.job_title for row in parse(spark, **broken).collect()] == ["title"] * len(fillers)
+    many_labels = [{"filename": "BIG000", "html": "".join(f"<tr><th>{at}:<td>x" for at in range(40_000))}]
+    assert extraction.labelled_cells(frame(spark, "adverts", many_labels)).count() == 40_000
     assert time.monotonic() - started < 60
 
 

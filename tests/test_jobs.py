@@ -137,6 +137,14 @@ def test_a_rerun_replaces_one_snapshot_and_a_failed_one_replaces_nothing(spark,
     assert [record[1] for record in read_csv_parts(replaced)[1]] == ["old", "old"]
 
 
+def test_a_half_written_snapshot_is_refused_even_when_named(spark, results):
+    unfinished = results / Snapshot(False, DAY).name
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="not written to the end"):
+        run("analyse", results, "--jobs", unfinished)
+
+
 def test_merge_by_hand(spark, results):
     first = [job("AAA001", "a", 2018), job("AAA002", None, 2018), job("AAA003", "c", 2018), job("AAA004", "d", 2020)]
     second = [job("AAA001", "changed", 2018), job("AAA002", "b", 2018), job("AAA003", "c", 2021), job("AAA006", "f")]

@@ -1,11 +1,15 @@
-"""The cells of a page's tables, and the values that stand beside their labels."""
+"""The cells of a page's tables, and the values that stand beside their labels.
+
+``table_cells`` reads a page once; the other functions take its result.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancylens.functions.columns import let
-from vacancylens.functions.markup import MARKUP, after, closing, opening, opening_or_closing, start_tag, text_of, until
+from vacancylens.functions.markup import MARKUP, closing, opening, opening_or_closing, start_tag, text_of, until
 
+_CELL_START = opening("t[dh]")
 _ROW_TAG = opening_or_closing("t(?:r|able|body|head|foot)")
 _TABLE_TAG = opening_or_closing("t(?:[dhr]|able|body|head|foot)")
 
@@ -21,47 +25,60 @@ def _content(stop: str, levels: int) -> str:
     return rf"(?:{until(stop)}(?:{inner_table})?+)*+"
 
 
-def _cell_sources(html: Column) -> Column:
-    """The HTML of every cell from its start tag on, found in one pass. An empty string marks the end of a row."""
-    cell = start_tag("td|th") + _content(_TABLE_TAG, _INNER_TABLE_LEVELS)
-    between = until(rf"{opening('t[dh]')}|{_ROW_TAG}")
-    return F.regexp_extract_all(html, F.lit(rf"\G{between}(?:(?=({cell})){MARKUP}|{MARKUP}|\z)"), 1)
+def table_cells(html: Column) -> Column:
+    """The page's cells in order, each as its tag followed by its text, such as "thSalary:". Null ends a row.
+
+    A cell without an end tag stops at the next cell or at the row's end.
+    """
+    cell = start_tag("t[dh]") + _content(_TABLE_TAG, _INNER_TABLE_LEVELS)
+    # A cell is captured without being consumed, so that the cells of a table inside it are found as well.
+    entry = rf"\G{until(f'{_CELL_START}|{_ROW_TAG}')}(?:(?=({cell})){MARKUP}|{MARKUP}{until(_CELL_START)})"
+
+    def tagged_text(source: Column) -> Column:
+        tag = F.when(F.substring(source, 3, 1).isin("d", "D"), "td").otherwise("th")
+        return F.when(source != "", F.concat(tag, text_of(source)))
+
+    return F.transform(F.regexp_extract_all(html, F.lit(entry), 1), tagged_text)
+
 
+def has_label(cells: Column, tag: str, text: str) -> Column:
+    """Whether a cell has exactly this tag and text."""
+    return F.exists(cells, lambda cell: cell.eqNullSafe(tag + text))
 
-def label_values(html: Column) -> Column:
-    """Every ``td`` and ``th`` of the page in order, read as a label.
 
-    Each element has ``label_tag``, ``label_text`` and ``cell_text``: the text of the nearest later ``td`` of
-    the same row, or null if there is none. A cell without an end tag stops at the next cell or the row's end.
+def labelled_cell(cells: Column, tag: str, text: str) -> Column:
+    """The text of the nearest ``td`` after the first cell with exactly this tag and text, if it is in the same row.
+
+    A later cell with the same label never stands in.
     """
 
-    def described(source: Column) -> Column:
-        tag = F.when(F.substring(source, 3, 1).isin("d", "D"), "td").otherwise("th")
-        text = text_of(after(source, start_tag("td|th")))
-        return F.when(source != "", F.struct(tag.alias("tag"), text.alias("text")))
+    def value_after(index: Column) -> Column:
+        return _text(F.get(F.filter(F.slice(cells, index + 2, F.size(cells)), _is_value_or_row_end), 0))
 
-    def label(cell: Column, value: Column) -> Column:
-        fields = {"label_tag": cell["tag"], "label_text": cell["text"], "cell_text": value}
-        return F.when(cell.isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
+    # Outside generated code, array_position throws an exception for every hit, which costs more than this search.
+    return let(F.array_min(F.transform(cells, lambda cell, index: F.when(cell == tag + text, index))), value_after)
 
-    cells = F.transform(_cell_sources(html), described)
-    return F.array_compact(let(cells, lambda cells: F.zip_with(cells, _next_values(cells), label)))
 
+def label_values(cells: Column) -> Column:
+    """Every cell read as a label: its ``label_tag``, its ``label_text`` and the ``cell_text`` beside it, if any."""
+    # Spelt with one letter each, the entries fall into runs of th that end with the entry which they all need.
+    spelling = F.array_join(F.transform(cells, lambda cell: F.when(_is_value_or_row_end(cell), "-").otherwise("h")), "")
+    runs = F.zip_with(
+        F.split(spelling, "-"),
+        F.filter(cells, _is_value_or_row_end),
+        lambda run, end: F.array_repeat(_text(end), F.length(run) + 1),
+    )
+
+    def label(cell: Column, value: Column) -> Column:
+        fields = {"label_tag": F.substring(cell, 1, 2), "label_text": _text(cell), "cell_text": value}
+        return F.when(cell.isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
 
-def _next_values(cells: Column) -> Column:
-    """For each cell, the text of the first later entry that is no ``th``; null where that is the end of a row."""
-    # Spelt with one letter per entry, the cells fall into runs of th that each end with the entry they all need.
-    spelling = F.array_join(F.transform(cells, lambda cell: F.when(cell["tag"] == "th", "h").otherwise("-")), "")
-    run_ends = F.filter(cells, lambda cell: ~cell["tag"].eqNullSafe("th"))["text"]
-    runs = F.zip_with(F.split(spelling, "-"), run_ends, lambda run, text: F.array_repeat(text, F.length(run) + 1))
-    return F.slice(F.flatten(runs), 2, F.size(cells))
+    return F.array_compact(F.zip_with(cells, F.slice(F.flatten(runs), 2, F.size(cells)), label))
 
 
-def first_label(labels: Column, tag: str, text: str) -> Column:
-    """The first element of ``label_values`` with exactly this tag and text; null if there is none."""
-    return F.get(F.filter(labels, lambda label: (label["label_text"] == text) & (label["label_tag"] == tag)), 0)
+def _is_value_or_row_end(cell: Column) -> Column:
+    return cell.isNull() | cell.startswith("td")
 
 
-def labelled_cell(labels: Column, tag: str, text: str) -> Column:
-    """The value beside the first label with exactly this tag and text. A later label never stands in."""
-    return first_label(labels, tag, text)["cell_text"]
+def _text(cell: Column) -> Column:
+    return F.substr(cell, F.lit(3))

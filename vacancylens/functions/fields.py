@@ -1,6 +1,6 @@
 """Where each field of an advert stands on its page.
 
-Functions that take ``labels`` expect the result of ``cells.label_values``, so that one pass over a page's
+Functions that take ``cells`` expect the result of ``table_cells``, so that one pass over a page's
 tables serves all of them. A field that is absent or empty is null; no page is too broken to be read.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancylens.functions import markup
-from vacancylens.functions.cells import first_label, labelled_cell
+from vacancylens.functions.cells import has_label, labelled_cell
 from vacancylens.functions.columns import let
 from vacancylens.functions.dates import derive_year, strip_ordinals
 from vacancylens.functions.text import clean_location, clean_organisation, clean_text, delete_newlines, null_if_empty
@@ -31,30 +31,30 @@ def organisation(html: Column) -> Column:
     return let(markup.heading_text(html, "h3"), clean_organisation)
 
 
-def date_text(labels: Column) -> Column:
+def date_text(cells: Column) -> Column:
     """The posting date as written, less its ordinal endings."""
-    return F.coalesce(*(let(labelled_cell(labels, *label), strip_ordinals) for label in DATE_LABELS))
+    return F.coalesce(*(let(labelled_cell(cells, *label), strip_ordinals) for label in DATE_LABELS))
 
 
-def job_year(labels: Column) -> Column:
+def job_year(cells: Column) -> Column:
     """The year cut from the posting date's text."""
-    return let(date_text(labels), derive_year)
+    return let(date_text(cells), derive_year)
 
 
-def job_location(labels: Column) -> Column:
+def job_location(cells: Column) -> Column:
     """The first location cell that holds any character, even if only a space."""
-    cells = (let(labelled_cell(labels, *label), null_if_empty) for label in LOCATION_LABELS)
-    return let(F.coalesce(*cells), clean_location)
+    texts = (let(labelled_cell(cells, *label), null_if_empty) for label in LOCATION_LABELS)
+    return let(F.coalesce(*texts), clean_location)
 
 
-def salary_text(labels: Column) -> Column:
+def salary_text(cells: Column) -> Column:
     """The pay wording, unchanged. Only the newer layout counts."""
-    return let(labelled_cell(labels, *SALARY_LABEL), null_if_empty)
+    return let(labelled_cell(cells, *SALARY_LABEL), null_if_empty)
 
 
-def page_layout(labels: Column) -> Column:
+def page_layout(cells: Column) -> Column:
     """``td`` or ``th`` after the page's date label, or ``unknown`` if it has neither."""
-    layouts = (F.when(first_label(labels, tag, text).isNotNull(), tag) for tag, text in DATE_LABELS)
+    layouts = (F.when(has_label(cells, tag, text), tag) for tag, text in DATE_LABELS)
     return F.coalesce(*layouts, F.lit("unknown"))
 
 
@@ -71,7 +71,7 @@ def job_role(html: Column) -> Column:
         return let(
             markup.from_first(from_label, paragraph_label),
             lambda from_paragraph: F.array(
-                markup.next_sibling_paragraph(from_paragraph),
+                F.when(from_paragraph != "", markup.next_sibling_paragraph(from_paragraph)),
                 markup.first_content(from_paragraph, "a", markup.opening_or_closing("a")),
                 _role_box_value(markup.from_first(from_label, bold_label)),
                 _role_box_value(from_paragraph),

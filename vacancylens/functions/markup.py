@@ -85,14 +85,14 @@ def opening_with_attribute(name: str, attribute: str, value: str) -> str:
     return rf"""{opening(name)}{_up_to_value_of(attribute)}(?:"{spelled}"|'{spelled}')"""
 
 
-def after(html: Column, start: str) -> Column:
+def _after(html: Column, start: str) -> Column:
     """What is left of the HTML once the ``start`` regex has been taken off its front."""
     return F.regexp_replace(html, rf"\A{start}", "")
 
 
 def from_first(html: Column, element: str) -> Column:
     """The page from the first tag at which the ``element`` regex matches; empty if there is none."""
-    return after(html, until(element))
+    return _after(html, until(element))
 
 
 def first_content(html: Column, name: str, end: str) -> Column:
@@ -108,30 +108,26 @@ def first_attribute(html: Column, name: str, attribute: str) -> Column:
 
 
 def text_of(fragment: Column) -> Column:
-    """The text of a piece of HTML: markup removed, entities decoded once, CRLF and CR read as newline."""
+    """The text of a piece of HTML: markup removed, entities decoded once, CRLF and CR read as newline.
 
-    def text(source: Column) -> Column:
-        lines = F.when(source.contains("\r"), F.regexp_replace(source, r"\r\n?", "\n")).otherwise(source)
-        tokens = F.regexp_extract_all(lines, F.lit(rf"(?:{MARKUP})*+([^<&]+|{ENTITY}|[<&]|\z)"), 1)
-        return (
-            F.when(source.contains("&"), F.array_join(F.transform(tokens, decode_entity), ""))
-            .when(source.contains("<"), F.regexp_replace(lines, MARKUP, ""))
-            .otherwise(lines)
-        )
-
-    return let(fragment, text)
+    ``fragment`` is read several times; pass a costly one through ``let``.
+    """
+    lines = F.when(fragment.contains("\r"), F.regexp_replace(fragment, r"\r\n?", "\n")).otherwise(fragment)
+    tokens = F.regexp_extract_all(lines, F.lit(rf"(?:{MARKUP})*+([^<&]+|{ENTITY}|[<&]|\z)"), 1)
+    decoded = F.array_join(F.transform(tokens, decode_entity), "")
+    return F.when(fragment.contains("&"), decoded).otherwise(F.regexp_replace(lines, MARKUP, ""))
 
 
 def heading_text(html: Column, name: str) -> Column:
     """The text of the first heading of one level, such as ``"h1"``; empty if there is none."""
-    return text_of(first_content(html, name, closing(name)))
+    return let(first_content(html, name, closing(name)), text_of)
 
 
 def body_text(html: Column) -> Column:
     """All the text of a page outside its ``head``."""
     before_head = until(opening("head|body"))
     head = start_tag("head") + until(f"{closing('head')}|{opening('body')}")
-    return text_of(F.regexp_replace(html, rf"\A({before_head}){head}", "$1"))
+    return let(F.regexp_replace(html, rf"\A({before_head}){head}", "$1"), text_of)
 
 
 def passages(html: Column) -> Column:
@@ -142,7 +138,7 @@ def passages(html: Column) -> Column:
 
 def next_sibling_paragraph(from_paragraph: Column) -> Column:
     """Given HTML that starts with a ``p``, the inner HTML of that paragraph's nearest later sibling ``p``."""
-    rest = after(from_paragraph, start_tag("p") + until(PARAGRAPH_END))
+    rest = _after(from_paragraph, start_tag("p") + until(PARAGRAPH_END))
     steps = F.regexp_extract_all(rest, F.lit(rf"(?:{MARKUP}|<)[^<]*"), 0)
 
     def from_sibling(tags: Column) -> Column:

@@ -119,3 +119,13 @@ def group_spellings(jobs: DataFrame) -> DataFrame:
         F.sum("job_count").alias("group_jobs"),
     )
     return join_lookup(members, groups, ["component"]).drop("component")
+
+
+def grouped_employers_per_year(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
+    """Per year: the ``employers`` of jobs of interest as spelt, and the ``grouped_employers`` that they come to."""
+    named = checkpointed(employers_by_year(jobs, rule).withColumn("spelling", spelling_of(F.col("employer"))))
+    return (
+        join_lookup(named, group_spellings(jobs).select("spelling", "canonical_name"), ["spelling"])
+        .groupBy("job_year")
+        .agg(F.count("*").alias("employers"), F.count_distinct("canonical_name").alias("grouped_employers"))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.distributed.evaluation import computed_once
 from vacancylens.functions import fields
-from vacancylens.functions.cells import label_values
+from vacancylens.functions.cells import label_values, table_cells
 from vacancylens.functions.columns import let
 from vacancylens.functions.dates import derive_year, strip_ordinals
 from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, SalaryLimits, salary_gbp
@@ -22,9 +22,9 @@ _FROM_HTML = {
     "organisation": fields.organisation,
     "page_text": fields.page_text,
     "description": fields.description,
-    "labels": label_values,
+    "cells": table_cells,
 }
-_FROM_LABELS = {
+_FROM_CELLS = {
     "date_text": fields.date_text,
     "job_year": fields.job_year,
     "salary_text": fields.salary_text,
@@ -50,12 +50,13 @@ def extract_fields(
 ) -> DataFrame:
     """One row per page with the ``keep`` columns and the named fields. Stray files are not parsed.
 
-    The names are those of the jobs table, ``salary_text``, ``page_layout``, ``page_text`` and ``description``.
+    The names are those of the jobs table, ``salary_text``, ``page_layout``, ``page_text``, ``description``
+    and ``cells``.
     """
     spark, rates = pages.sparkSession, tuple(rates)
     adverts = pages.select(*keep, F.when(is_advert_file(F.col("filename")), F.col("html")).alias("advert_html"))
     if not _FROM_HTML.keys() >= set(names):
-        adverts = adverts.withColumn("labels", _field(spark, "labels", rates, limits))
+        adverts = adverts.withColumn("cells", _field(spark, "cells", rates, limits))
     return computed_once(adverts, keep, {name: _field(spark, name, rates, limits) for name in names})
 
 
@@ -65,8 +66,8 @@ def _field(spark: SparkSession, name: str, rates: Rates, limits: SalaryLimits) -
     if name in _FROM_HTML:
         return _FROM_HTML[name](F.col("advert_html"))
     if name == "salary":
-        return salary_gbp(fields.salary_text(F.col("labels")), rates, limits)
-    return _FROM_LABELS[name](F.col("labels"))
+        return salary_gbp(fields.salary_text(F.col("cells")), rates, limits)
+    return _FROM_CELLS[name](F.col("cells"))
 
 
 def parse_adverts(pages: DataFrame, rates: Rates = DEFAULT_RATES, limits: SalaryLimits = PLAUSIBLE_PAY) -> DataFrame:
@@ -81,11 +82,19 @@ def labelled_cells(pages: DataFrame) -> DataFrame:
     """
 
     def first_occurrences(labels: Column) -> Column:
-        keys = F.transform(labels, lambda label: F.concat(label["label_tag"], label["label_text"]))
-        return let(keys, lambda keys: F.filter(labels, lambda _, at: F.array_position(keys, keys[at]) == at + 1))
+        # Once they are sorted by label and position, a repeat is one that follows its like.
+        keyed = F.transform(
+            labels,
+            lambda label, at: F.struct(F.concat(label["label_tag"], label["label_text"]).alias("key"), at.alias("at")),
+        )
+        firsts = let(
+            F.sort_array(keyed),
+            lambda keys: F.filter(keys, lambda own, at: ~own["key"].eqNullSafe(F.get(keys, at - 1)["key"])),
+        )
+        return F.transform(firsts, lambda first: labels[first["at"]])
 
-    labels = F.filter(label_values(F.col("html")), lambda label: label["label_text"].endswith(":"))
-    cells = advert_pages(pages).select("filename", F.inline(let(labels, first_occurrences)))
+    labels = F.filter(label_values(F.col("cells")), lambda label: label["label_text"].endswith(":"))
+    cells = extract_fields(advert_pages(pages), ["cells"]).select("filename", F.inline(let(labels, first_occurrences)))
     return cells.where(F.col("cell_text").isNotNull())
 
 
@@ -99,12 +108,12 @@ def salvage_missed_cells(pages: DataFrame) -> DataFrame:
     def first_value(name: str) -> Column:
         return F.get(F.filter("loose", lambda cell: (cell["field_name"] == name) & (cell["cell_text"] != "")), 0)
 
-    labels = F.col("labels")
-    salvaged = [F.when(strict(labels).isNull(), first_value(name)) for name, strict in LOOSE_LABELS.items()]
+    cells, missed = F.col("cells"), F.col("missed")
+    salvaged = [F.when(missed[at], first_value(name)) for at, name in enumerate(LOOSE_LABELS)]
     return (
-        advert_pages(pages)
-        .select("filename", label_values(F.col("html")).alias("labels"))
-        .withColumn("loose", F.transform(labels, loosened))
+        extract_fields(advert_pages(pages), ["cells"])
+        .withColumn("missed", F.array(*(strict(cells).isNull() for strict in LOOSE_LABELS.values())))
+        .withColumn("loose", F.when(F.array_max(missed), F.transform(label_values(cells), loosened)))
         .select("filename", F.inline(F.array_compact(F.array(*salvaged))))
     )
 
@@ -114,12 +123,14 @@ def search_bodies(pages: DataFrame, terms: Sequence[str]) -> DataFrame:
 
     In the text, any run of white space counts as the space between a term's words.
     """
+    text = F.col("page_text")
 
     def finding(term: str) -> Column:
-        pattern = r"(?U)" + r"\s+".join(map(re.escape, term.split(" ")))
+        parts = term.split(" ")
+        mentions = F.regexp_count(text, F.lit("(?U)" + r"\s+".join(map(re.escape, parts))))
         return F.struct(
             F.lit(term).alias("term"),
-            F.regexp_count("page_text", F.lit(pattern)).alias("mentions"),
+            F.when(text.contains(max(parts, key=len)), mentions).alias("mentions"),
             F.coalesce(F.col("job_title").contains(term), F.lit(False)).alias("in_title"),
         )
 

@@ -55,3 +55,8 @@ GROUP BY job_year"""
 def group_employer_spellings(spark: SparkSession, data_folder: str) -> DataFrame:
     """The misspelt and variant names of each employer as one group, so that it is not counted several times."""
     return employers.group_spellings(read_table(spark, data_folder, "jobs"))
+
+
+def grouped_employers_per_year(spark: SparkSession, data_folder: str, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
+    """The employer indicator beside what it would be with spellings grouped: how far misspellings inflate it."""
+    return employers.grouped_employers_per_year(read_table(spark, data_folder, "jobs"), rule)

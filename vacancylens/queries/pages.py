@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions import fields
-from vacancylens.functions.cells import label_values, labelled_cell
+from vacancylens.functions.cells import labelled_cell
 from vacancylens.functions.titles import SOFTWARE_JOBS
 from vacancylens.operators import extraction, history
 from vacancylens.plans import end_to_end, ingest
@@ -99,8 +99,8 @@ def extract_salary_text(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def extract_labelled_cell(spark: SparkSession, data_folder: str, tag: str = "th", label: str = "Closes:") -> DataFrame:
     """Each advert's value beside one chosen label, by default its closing date."""
-    value = labelled_cell(label_values(F.col("html")), tag, label)
-    return extraction.advert_pages(_pages(spark, data_folder)).select("filename", value.alias("cell_text"))
+    value = labelled_cell(F.col("cells"), tag, label)
+    return _advert_fields(spark, data_folder, "cells").select("filename", value.alias("cell_text"))
 
 
 def extract_labelled_cells(spark: SparkSession, data_folder: str) -> DataFrame:

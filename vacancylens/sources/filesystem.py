@@ -66,6 +66,11 @@ def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[Ent
     return [Entry(posixpath.dirname(marker.path), is_file=False) for marker in markers]
 
 
+def is_unfinished_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location) and not exists(spark, child(path, SUCCESS_MARKER))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)

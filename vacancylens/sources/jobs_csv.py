@@ -5,14 +5,16 @@ the text of a record with more fields than its header, and is null for every rec
 """
 
 import csv
+import posixpath
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions.csv_text import MISSING_MARKERS, csv_fields, csv_records, csv_value
+from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.schemas import JOBS, OPTIONAL_JOB_COLUMNS, TEXT, conform, require_columns, schema_of
-from vacancylens.sources.filesystem import escape_glob, publish
+from vacancylens.sources.filesystem import escape_glob, is_unfinished_folder, publish
 
 JobSource = DataFrame | str
 
@@ -126,7 +128,9 @@ def is_csv(source: JobSource) -> bool:
 
 
 def read_job_records(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """The records of one CSV file or folder of parts."""
+    """The records of one CSV file or folder of parts. A snapshot whose writing was stopped is refused."""
+    if Snapshot.named(posixpath.basename(path.rstrip("/"))) and is_unfinished_folder(spark, path):
+        raise ValueError(f"The snapshot {path} was not written to the end")
     return file_records(spark, [path], read_header(spark, path), markers)
 
 
