@@ -63,6 +63,11 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def estimated_bytes(rows):
+    """The planner's size estimate. If a loop lets it compound, planning takes twice as long with every pass."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def assert_same_rows(actual, expected):
     """Compare two bags of rows. Floats may differ in their last digits, as sums depend on their order."""
     actual, expected = (sorted(_tuples(rows), key=_sort_key) for rows in (actual, expected))

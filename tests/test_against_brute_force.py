@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.fetches import parsed_fetches
-from tests.support.tables import assert_same_rows, frame, job, physical_plan, read_rows
+from tests.support.tables import assert_same_rows, estimated_bytes, frame, job, physical_plan, read_rows
 from vacancylens import SOFTWARE_JOBS
 from vacancylens.functions.text import WHITE_SPACE
 from vacancylens.models.pay_index import like_for_like_index
@@ -101,7 +101,9 @@ def test_clipping_takes_as_many_passes_as_it_needs(spark, either_size):
     rows += [job("AAA001", "porter", year, salary=pay) for year in (2021, 2022) for pay in (1.0, 5.0, 5.0, 5.0, 6.0)]
     expected = list(clipped(rows))
     assert expected[0][2] > 8
-    assert_same_rows(clip_until_stable(frame(spark, "jobs", rows)), expected)
+    actual = clip_until_stable(frame(spark, "jobs", rows))
+    assert_same_rows(actual, expected)
+    assert estimated_bytes(actual) < 2**30
 
 
 def test_salary_series_by_hand(spark):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, physical_plan
+from tests.support.tables import assert_same_rows, estimated_bytes, physical_plan
 from vacancylens.distributed import joins
 from vacancylens.distributed.components import connected_components
 from vacancylens.distributed.ordering import SLICE, sliced, with_row_numbers
@@ -45,7 +45,7 @@ def test_exact_copies_are_spread_over_the_tasks_of_a_join(spark, skewed):
 @pytest.mark.parametrize("limit, broadcast", [(997, True), (996, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed, monkeypatch, limit, broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-    joined = joins.SmallLookup(spark.range(997).toDF("key"), ["key"]).join_to(skewed)
+    joined = joins.join_small(skewed, spark.range(997).toDF("key"), ["key"])
     assert ("Broadcast" in physical_plan(joined)) == broadcast
     assert joined.count() == ROWS
 
@@ -72,7 +72,9 @@ def test_components(spark, max_edges_in_memory):
     chain, star, pairs = nodes[:300], nodes[300:500], list(zip(nodes[500::2], nodes[501::2]))
     edges = [*zip(chain, chain[1:]), *((node, star[0]) for node in star), *pairs, *pairs, (-1, -1)]
     graph = spark.createDataFrame(pa.table(list(zip(*edges)), names=["source", "target"]))
-    found = connected_components(graph, max_edges_in_memory).groupBy("component").agg(F.collect_list("node")).collect()
+    components = connected_components(graph, max_edges_in_memory)
+    assert estimated_bytes(components) < 2**30
+    found = components.groupBy("component").agg(F.collect_list("node")).collect()
     assert all(name in members for name, members in found)
     assert sorted(sorted(members) for _, members in found) == sorted(map(sorted, [chain, star, *pairs]))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.distributed.joins import join_lookup
 from vacancylens.schemas import schema_of
-from vacancylens.sources.scratch import checkpointed
+from vacancylens.sources.scratch import staged
 
 # Once a graph has shrunk to this many edges, another distributed step costs more than finishing in memory.
 MAX_EDGES_IN_MEMORY = 100_000
@@ -24,18 +24,18 @@ def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_
     merges = []
     edges = _simple_graph(edges)
     while edges.count() > max_edges_in_memory:
-        merge = checkpointed(_least_neighbours(edges, seed=len(merges)))
+        merge = staged(_least_neighbours(edges, seed=len(merges)))
         edges = _simple_graph(_renamed(_renamed(edges, "source", merge), "target", merge))
         merges.append(merge)
     components = _union_find(edges)
     for merge in reversed(merges):
-        components = checkpointed(_renamed(merge, "component", components))
+        components = staged(_renamed(merge, "component", components))
     return components
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-    return checkpointed(ends.where(F.col("source") != F.col("target")).distinct())
+    return staged(ends.where(F.col("source") != F.col("target")).distinct())
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins of a large table with a lookup that has one row per key.
 
 A plain shuffle join sends all rows of a key to one task. Adaptive execution can split such a task, but not
-when the lookup comes straight out of an aggregation, as it always does here.
+when the lookup comes straight out of an aggregation, as it mostly does here.
 """
 
 import math
@@ -58,19 +58,14 @@ def _salts_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     return {key_hash: math.ceil(count / piece_rows) for key_hash, count in frequent if count >= hot_from}
 
 
-class SmallLookup:
-    """A lookup that is expected to be small, such as one row of numbers per year, computed once.
+def join_small(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join with a lookup that is expected to be small, such as one row per year. It is computed once and counted."""
+    lookup = checkpointed(lookup)
+    return join_counted(rows, lookup, key, lookup.count(), how)
 
-    It is broadcast after its size has been checked. If it proves large, it is joined like any other lookup.
-    """
-
-    def __init__(self, lookup: DataFrame, key: Sequence[str]) -> None:
-        head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        self.key = list(key)
-        self.is_small = head.num_rows <= MAX_BROADCAST_ROWS
-        self.rows = lookup.sparkSession.createDataFrame(head, lookup.schema) if self.is_small else checkpointed(lookup)
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), self.key, how)
-        return join_lookup(rows, self.rows, self.key, how)
+def join_counted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], size: int, how: str = "inner") -> DataFrame:
+    """A join with a lookup of ``size`` short rows at most, which is broadcast only if that is few enough."""
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return join_lookup(rows, lookup, key, how)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import SmallLookup, row_hash, shuffle_partitions
+from vacancylens.distributed.joins import join_small, row_hash, shuffle_partitions
 from vacancylens.sources.scratch import checkpointed
 
 SLICE = "slice_no"
@@ -72,5 +72,5 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> Dat
     # Serials are consecutive within a slice, so one shift per slice turns them into row numbers.
     sizes = slices.groupBy(SLICE).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     shifts = sizes.select(SLICE, (F.sum("size").over(Window.orderBy(SLICE)) - F.col("last_serial")).alias("shift"))
-    numbered = SmallLookup(shifts, [SLICE]).join_to(slices)
+    numbered = join_small(slices, shifts, [SLICE])
     return numbered.select((F.col("serial") + F.col("shift")).alias(name), *rows.columns)

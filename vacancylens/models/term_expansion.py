@@ -13,7 +13,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import SmallLookup
+from vacancylens.distributed.joins import join_small
 from vacancylens.functions.columns import constant
 from vacancylens.functions.text import phrases, words
 from vacancylens.functions.titles import Topics, topics_of
@@ -124,7 +124,7 @@ def _alike_phrases(adverts: DataFrame, topics: Topics, profiles: Profiles) -> Da
         "likeness": F.try_divide(rate - usual, F.col("typical") - usual),
         "z_score": _z_score(rate, F.col("adverts"), usual),
     }
-    scored = SmallLookup(scales, ["topic"]).join_to(counts).where(rate > usual).withColumns(evidence)
+    scored = join_small(counts, scales, ["topic"]).where(rate > usual).withColumns(evidence)
     return scored.where(F.col("likeness").between(*LIKENESS_RANGE)).select("topic", term, *evidence)
 
 

@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import SmallLookup
+from vacancylens.distributed.joins import join_small
 from vacancylens.functions.columns import percentage
 from vacancylens.functions.text import words
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
@@ -46,7 +46,7 @@ def cluster_titles(
         F.sum("jobs").alias("family_jobs"),
         percentage(F.sum("matched_jobs"), F.sum("jobs")).alias("covered_pct"),
     )
-    return SmallLookup(profiles, ["family_id"]).join_to(members).select("job_title", "job_count", *profiles.columns)
+    return join_small(members, profiles, ["family_id"]).select("job_title", "job_count", *profiles.columns)
 
 
 def _training_posts(titles: DataFrame, all_jobs: int) -> DataFrame:

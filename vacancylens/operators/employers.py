@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.distributed.components import connected_components
 from vacancylens.distributed.evaluation import computed_once
-from vacancylens.distributed.joins import SmallLookup, join_lookup
+from vacancylens.distributed.joins import join_small, join_lookup
 from vacancylens.functions.columns import percentage
 from vacancylens.functions.text import null_if_empty, squeeze_space, trim_space
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
@@ -41,7 +41,7 @@ def top_employers(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS, top: int = L
         )
         .where(F.col("employer_rank") <= top)
     )
-    leaders = SmallLookup(ranks, ["job_year", "matched_jobs"]).join_to(employers)
+    leaders = join_small(employers, ranks, ["job_year", "matched_jobs"])
     return leaders.select("job_year", "employer", jobs_each, F.col("employer_rank").cast("int"), "share_pct")
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.evaluation import computed_once
-from vacancylens.distributed.joins import SmallLookup
+from vacancylens.distributed.joins import join_counted, join_small
 from vacancylens.distributed.quantiles import interquartile_mean, mean_value, quantile, ranked_values
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators.periods import year_range
 from vacancylens.operators.selection import ALL_JOBS, JOBS_OF_INTEREST, employer, in_cohorts, of_interest, salaried
-from vacancylens.sources.scratch import checkpointed
+from vacancylens.sources.scratch import checkpointed, staged
 
 COHORT_YEAR = ["cohort", "job_year"]
 
@@ -50,7 +50,7 @@ def years_of_interest(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataF
 
 def salaried_in_years(jobs: DataFrame, years: DataFrame) -> DataFrame:
     """The salaried rows whose year is in the ``job_year`` table."""
-    return SmallLookup(years, ["job_year"]).join_to(salaried(jobs), "left_semi").select(*jobs.columns)
+    return join_small(salaried(jobs), years, ["job_year"], "left_semi").select(*jobs.columns)
 
 
 def compare_salaries(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
@@ -67,13 +67,13 @@ def quartile_bands(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFram
     quartiles = ranked_values(rows, ["job_year"], "salary").groupBy("job_year").agg(*_quartiles())
     salary = F.col("salary")
     band = F.when(salary < F.col("q1_salary"), "below").when(salary > F.col("q3_salary"), "above").otherwise("within")
-    placed = SmallLookup(quartiles, ["job_year"]).join_to(rows.where(of_interest(rule)))
+    placed = join_small(rows.where(of_interest(rule)), quartiles, ["job_year"])
     return placed.select(*rows.columns, "q1_salary", "q3_salary", band.alias("band"))
 
 
 def extreme_jobs(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """The adverts with the highest and the lowest salary of each cohort and year, all ties included."""
-    rows = SmallLookup(salary_stats(jobs, rule), COHORT_YEAR).join_to(in_cohorts(salaried(jobs), rule))
+    rows = join_small(in_cohorts(salaried(jobs), rule), salary_stats(jobs, rule), COHORT_YEAR)
     extremes = F.array(*(F.when(F.col("salary") == F.col(f"{end}_salary"), end) for end in ("max", "min")))
     return (
         rows.withColumn("extreme", F.explode(extremes))
@@ -113,31 +113,32 @@ def clip_until_stable(jobs: DataFrame, fence_width: float = FENCE_WIDTH) -> Data
     """
     if fence_width < 1:
         raise ValueError("Fences closer than one interquartile range could leave a year without any salary")
-    ranked = ranked_values(salaried(jobs), ["job_year"], "salary")
-    values = checkpointed(ranked.withColumnRenamed("group_size", "salaried_jobs"))
-    remaining = values.withColumns({"rounds": F.lit(0), "start": F.lit(0), "group_size": F.col("salaried_jobs")})
+    ranked = checkpointed(ranked_values(salaried(jobs), ["job_year"], "salary"))
+    years = ranked.select("job_year").distinct().count()
+
+    def with_own_year(rows: DataFrame, per_year: DataFrame) -> DataFrame:
+        return join_counted(rows, per_year, ["job_year"], years)
+
+    remaining = ranked.withColumns({"salaried_jobs": F.col("group_size"), "rounds": F.lit(0), "start": F.lit(0)})
     while True:
-        years = SmallLookup(_within_fences(remaining, fence_width), ["job_year"]).rows
-        if years.where("shrunk").isEmpty():
-            return years.drop("start", "shrunk")
-        stretches = years.select("job_year", "rounds", "start", F.col("kept_jobs").alias("group_size"))
+        quartiles = remaining.groupBy("job_year").agg(*_quartiles())
+        stretches = staged(_within_fences(with_own_year(remaining, quartiles), fence_width))
+        if stretches.where("shrunk").isEmpty():
+            return stretches.drop("start", "shrunk")
         remaining = (
-            SmallLookup(stretches, ["job_year"])
-            .join_to(values)
-            .withColumn("below", F.col("below") - F.col("start"))
+            with_own_year(ranked, stretches)
+            .withColumns({"below": F.col("below") - F.col("start"), "group_size": F.col("kept_jobs")})
             .where(F.col("below").between(0, F.col("group_size") - 1))
         )
 
 
 def _within_fences(remaining: DataFrame, fence_width: float) -> DataFrame:
-    """One row per year that describes the remaining salaries that are not outliers among them."""
-    quartiles = SmallLookup(remaining.groupBy("job_year").agg(*_quartiles()), ["job_year"])
+    """One row per year that describes the remaining salaries which their year's quartiles do not make outliers."""
     low, high = F.col("q1_salary"), F.col("q3_salary")
     inside = F.col("value").between(low - fence_width * (high - low), high + fence_width * (high - low))
     shrunk = F.sum("copies") < F.max("group_size")
     return (
-        quartiles.join_to(remaining)
-        .where(inside)
+        remaining.where(inside)
         .groupBy("job_year")
         .agg(
             F.max("salaried_jobs").alias("salaried_jobs"),

@@ -6,7 +6,7 @@ Every task summarises its own rows, and only the summaries are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import SmallLookup
+from vacancylens.distributed.joins import join_small
 from vacancylens.functions.text import trimmed_or_null
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators.pay import COHORT_YEAR
@@ -34,8 +34,7 @@ def approx_salary_quartiles(
     estimates = salaries.groupBy(*COHORT_YEAR).agg(*(sketch[at].alias(name) for at, name in enumerate(quantiles)))
     middle = F.when(F.col("salary").between(F.col("q1_salary"), F.col("q3_salary")), F.col("salary"))
     return (
-        SmallLookup(estimates, COHORT_YEAR)
-        .join_to(salaries)
+        join_small(salaries, estimates, COHORT_YEAR)
         .groupBy(*COHORT_YEAR)
         .agg(
             F.count("*").alias("salaried_jobs"),

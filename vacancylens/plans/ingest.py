@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import SmallLookup
+from vacancylens.distributed.joins import join_small
 from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, SalaryLimits
 from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.functions.text import is_advert_file
@@ -67,7 +67,7 @@ def ingest_new_files(
         )
         if counts["files_skipped"]:
             recent = read_pages(spark, adverts, saved_since=counts["oldest_added"])
-            pages = SmallLookup(listing.where(is_new).select("filename"), ["filename"]).join_to(recent, "left_semi")
+            pages = join_small(recent, listing.where(is_new).select("filename"), ["filename"], "left_semi")
         if counts["files_added"] or last_run == 0:
             table.add(parse_adverts(pages, rates), last_run + 1)
         log.update(input=describe(adverts), **counts)

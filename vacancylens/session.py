@@ -9,8 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hashing instead of sorting whenever the measured partitions of one side are this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # A page can run to hundreds of kilobytes, which makes the usual batch of 4096 rows too large.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -41,5 +41,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows now into a Parquet table, for wide rows of which later steps read few columns."""
+    """Compute the rows now into a Parquet table, from which later steps can read single columns.
+
+    Loops need this too. A checkpoint inherits the size estimate of its source, and joins multiply estimates, so
+    after some twenty passes the planner would be busy with numbers of millions of digits.
+    """
     return publish_table(rows, new_folder(rows.sparkSession, "staged"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import SmallLookup
+from vacancylens.distributed.joins import join_small
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators import demand, reconcile
 from vacancylens.operators.selection import drop_incomplete
@@ -30,9 +30,8 @@ def merge_first_wins(archive: DataFrame, arrivals: DataFrame, folder: str, every
     def append_unknown(batch: DataFrame, number: int) -> bool:
         batch = checkpointed(batch)
         # Looking up the batch's names means that the archive's are scanned, but not shuffled, for a small batch.
-        names = SmallLookup(batch.select("filename").distinct(), ["filename"])
         archived = table.read().where(F.col("taken_from") == reconcile.FIRST).select("filename")
-        known = names.join_to(archived, "left_semi")
+        known = join_small(archived, batch.select("filename").distinct(), ["filename"], "left_semi")
         table.add(reconcile.not_among(batch, known).withColumn("taken_from", F.lit(reconcile.SECOND)), number)
         return True
 
