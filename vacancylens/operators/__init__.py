@@ -1 +1,4 @@
-"""``DataFrame -> DataFrame`` operators. None of them reads an input path or writes a result."""
+"""``DataFrame -> DataFrame`` operators. None of them reads an input path or publishes a result.
+
+Most are lazy. Those that look for hot keys, rank a large group or iterate run their first steps when called.
+"""
