@@ -36,12 +36,15 @@ def predict_roles(jobs: DataFrame) -> Fitted:
     commonest, share = _commonest_role(examples, []).first()
 
     rules = _commonest_role(examples.withColumn("phrase", F.explode("phrases")), ["phrase"])
+    # Titles travel as hashes; a long one would otherwise be shuffled once for each of its phrases.
+    title_hash = F.xxhash64("job_title").alias("title_hash")
+    title_phrases = titles.select(title_hash, "phrases").select("title_hash", F.explode("phrases").alias("phrase"))
     best_rules = checkpointed(
-        join_lookup(titles.select("job_title", F.explode("phrases").alias("phrase")), rules, ["phrase"])
-        .groupBy("job_title")
+        join_lookup(title_phrases, rules, ["phrase"])
+        .groupBy("title_hash")
         .agg(F.max(F.struct("confidence", "role")).alias("rule"))
     )
-    predictions = join_lookup(rows, best_rules, ["job_title"], "left").select(
+    predictions = join_lookup(rows.select("*", title_hash), best_rules, ["title_hash"], "left").select(
         *rows.columns,
         F.coalesce("rule.role", F.lit(commonest)).alias("predicted_role"),
         F.coalesce("rule.confidence", F.lit(share)).alias("confidence"),

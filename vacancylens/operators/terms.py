@@ -96,7 +96,8 @@ def exclusion_impact(jobs: DataFrame, topics: Topics) -> DataFrame:
 
     verdicts = F.array(*(verdict(name, rule) for name, rule in topics.items()))
     outcomes = (
-        jobs.select(F.inline(F.array_compact(verdicts.cast("array<struct<topic: string, found: array<string>>>"))))
+        jobs.select(F.inline(verdicts.cast("array<struct<topic: string, found: array<string>>>")))
+        .where(F.col("topic").isNotNull())
         .groupBy("topic", "found")
         .count()
     )
@@ -179,8 +180,8 @@ def sample_titles(
 ) -> DataFrame:
     """A random sample of the distinct matched and unmatched titles of each year, the same for the same seed.
 
-    The titles with the least seeded hashes are drawn. Spark keeps only each task's best few before it
-    shuffles, so no task receives a whole stratum.
+    The titles with the least seeded hashes are drawn. For samples of up to a thousand, Spark keeps only each
+    task's best before it shuffles, so no task receives a whole stratum.
     """
     stratum = ["job_year", "of_interest"]
     titles = titled_with_year(jobs).select("job_year", "job_title").distinct()

@@ -65,7 +65,7 @@ def ingest_new_files(
                 F.min(F.when(is_new, F.col("saved_at"))).alias("oldest_added"),
             )
         )
-        if counts["files_skipped"]:
+        if counts["files_added"] and counts["files_skipped"]:
             recent = read_pages(spark, adverts, saved_since=counts["oldest_added"])
             pages = join_small(recent, listing.where(is_new).select("filename"), ["filename"], "left_semi")
         if counts["files_added"] or last_run == 0:
