@@ -185,6 +185,12 @@ def test_detail_table_inside_a_layout_table(spark):
     assert parse(spark, ABC123=page).first().salary == 30000
 
 
+def test_half_a_tag_at_the_end_of_a_page_is_not_text(spark):
+    # Deliberately cut-off pages, made up for the test.
+    cut_off = ["<h1>Porter</h", "<h1>Porter<span class='a>b", "<h1 cla"]
+    assert evaluate(spark, fields.job_title, cut_off) == ["porter", "porter", None]
+
+
 def test_entities_decode_as_the_standard_says(spark):
     named = [f"a&{name}{tail}" for name in html5 for tail in ("", "z;")]
     numbers = [0, 9, 38, 128, 129, 150, 233, 0xD800, 0xFEFF, 0x1F600, 0x110000, 10**30]
