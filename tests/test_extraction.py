@@ -193,7 +193,7 @@ def test_half_a_tag_at_the_end_of_a_page_is_not_text(spark):
 
 def test_entities_decode_as_the_standard_says(spark):
     named = [f"a&{name}{tail}" for name in html5 for tail in ("", "z;")]
-    numbers = [0, 9, 38, 128, 129, 150, 233, 0xD800, 0xFEFF, 0x1F600, 0x110000, 10**30]
+    numbers = [0, 9, 13, 16, 38, 127, 128, 129, 150, 233, 0xD800, 0xFEFF, 0x1F600, 0x110000, 10**30]
     numeric = [form.format(number) for number in numbers for form in ("&#{};", "&#000{}z", "&#x{:x};", "&#X{:X} ")]
     texts = [*named, *numeric, "&", "&;", "&#;", "&#x;", "&&amp;", "&amp;lt;", "&unknown;", "R&D"]
     assert evaluate(spark, text_of, texts) == list(map(html.unescape, texts))

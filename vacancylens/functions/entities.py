@@ -16,9 +16,9 @@ _NAMED = {f"&{name}": text for name, text in sorted(html5.items(), key=lambda it
 _WITHOUT_SEMICOLON = {entity: text for entity, text in _NAMED.items() if not entity.endswith(";")}
 _LONGEST_WITHOUT_SEMICOLON = rf"\A(?:{'|'.join(sorted(_WITHOUT_SEMICOLON, key=len, reverse=True))})"
 
-# The standard reads the numbers 128 to 159 as Windows-1252, so that &#150; is an en dash.
-_WINDOWS_RANGE = range(0x80, 0xA0)
-_WINDOWS_CHARACTERS = "".join(html.unescape(f"&#{number};") for number in _WINDOWS_RANGE)
+# Low numbers need a table: 128 to 159 are read as Windows-1252, so that &#150; is an en dash, and control
+# characters are dropped.
+_LOW_NUMBERS = [html.unescape(f"&#{number};") for number in range(0xA0)]
 
 
 def spellings_of(character: str) -> str:
@@ -58,11 +58,10 @@ def _code_point(token: Column) -> Column:
 
 
 def _character(number: Column) -> Column:
-    windows = number.between(_WINDOWS_RANGE[0], _WINDOWS_RANGE[-1])
     encodable = (number <= sys.maxunicode) & ~number.between(0xD800, 0xDFFF)
     utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(number), 8, "0")))
     return (
-        F.when(windows, F.substr(F.lit(_WINDOWS_CHARACTERS), number - _WINDOWS_RANGE[0] + 1, F.lit(1)))
+        F.when(number < len(_LOW_NUMBERS), F.get(constant(_LOW_NUMBERS, "array<string>"), number))
         .when(encodable, F.decode(utf32, "UTF-32"))
         .otherwise("\N{REPLACEMENT CHARACTER}")
     )
