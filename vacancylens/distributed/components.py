@@ -1,36 +1,34 @@
 """Connected components of a graph, by randomised contraction (Bögeholz, Brand and Todor, 2018).
 
-Each step merges every node into the neighbour with the least hash, which shrinks the graph by a constant
-factor on average. The number of steps is thus logarithmic even for one long chain.
+Each step merges every node into the first of its neighbours in a random order, which shrinks the graph by a
+constant factor on average. The number of steps is thus logarithmic even for one long chain.
 """
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import join_lookup
-from vacancylens.schemas import schema_of
+from vacancylens.distributed.joins import join_counted
 from vacancylens.sources.scratch import staged
 
-# Once a graph has shrunk to this many edges, another distributed step costs more than finishing in memory.
-MAX_EDGES_IN_MEMORY = 100_000
+# A star of any size is gone after two steps in the same order, while a new order at each step would only halve it.
+STEPS_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node linked to another by the ``(source, target)`` edges.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. The graph is contracted on the executors until no edge is left.
     """
     merges = []
     edges = _simple_graph(edges)
-    while edges.count() > max_edges_in_memory:
-        merge = staged(_least_neighbours(edges, seed=len(merges)))
-        edges = _simple_graph(_renamed(_renamed(edges, "source", merge), "target", merge))
-        merges.append(merge)
-    components = _union_find(edges)
-    for merge in reversed(merges):
-        components = staged(_renamed(merge, "component", components))
-    return components
+    while most_nodes := 2 * edges.count():
+        merge = staged(_first_neighbours(edges, order=len(merges) // STEPS_PER_ORDER))
+        edges = _simple_graph(_renamed(_renamed(edges, "source", merge, most_nodes), "target", merge, most_nodes))
+        merges.append((merge, most_nodes))
+    components, size = edges.toDF("node", "component"), 0
+    for merge, most_nodes in reversed(merges):
+        components, size = _renamed(merge, "component", components, size), most_nodes
+    return staged(components)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -38,34 +36,21 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return staged(ends.where(F.col("source") != F.col("target")).distinct())
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
-    source_wins = F.xxhash64(F.lit(seed), "source") <= F.xxhash64(F.lit(seed), "target")
+def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours comes first. Order 0 is that of the nodes' values."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(order), node) if order else F.col(node)
+
     offers = edges.select(
         F.explode(F.array("source", "target")).alias("node"),
-        F.when(source_wins, F.col("source")).otherwise(F.col("target")).alias("offer"),
+        F.when(rank("source") <= rank("target"), F.col("source")).otherwise(F.col("target")).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its component, if it has one."""
+def _renamed(rows: DataFrame, column: str, components: DataFrame, size: int) -> DataFrame:
+    """Replace each node in ``column`` by its component, if it is among the at most ``size`` that have one."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    joined = join_lookup(rows, names, [column], "left")
+    joined = join_counted(rows, names, [column], size, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for source, target in zip(*edges.toArrow().to_pydict().values()):
-        parent[root(target)] = root(source)
-    node_type = edges.schema["source"].dataType
-    components = pa.table({"node": list(parent), "component": [root(node) for node in parent]})
-    return edges.sparkSession.createDataFrame(components, schema_of(node=node_type, component=node_type))

@@ -1,4 +1,4 @@
-"""Joins of a large table with a lookup that has one row per key.
+"""Joins of a large table with a lookup that has one row, or a few, per key.
 
 A plain shuffle join sends all rows of a key to one task. Adaptive execution can split such a task, but not
 when the lookup comes straight out of an aggregation, as it mostly does here.
@@ -35,10 +35,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
     One pass over the key columns finds the hot keys first, so ``rows`` should be cheap to read twice.
     """
-    salts_by_hash = _salts_of_hot_keys(rows, key)
+    # Equal keys of different types hash differently, so both sides hash them in the type that holds either.
+    common = rows.select(*key).union(lookup.select(*key)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    salts_by_hash = _salts_of_hot_keys(rows, key_hash)
     if not salts_by_hash:
         return rows.join(lookup, list(key), how)
-    key_hash = F.xxhash64(*key)
     hot_salts = constant(salts_by_hash, "map<string, int>")[key_hash.cast("string")]
     salts = F.when(key_hash.isin(list(salts_by_hash)), hot_salts).otherwise(1)
     salt = F.when(salts > 1, F.pmod(row_hash(), salts)).otherwise(0)
@@ -46,12 +48,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.withColumn("key_salt", salt).join(copies, [*key, "key_salt"], how).drop("key_salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """True on the rows whose key is too frequent for one task. At most ``HOT_KEYS_TRACKED`` keys are."""
+    key_hash = F.xxhash64(*key)
+    return key_hash.isin(list(_salts_of_hot_keys(rows, key_hash)))
+
+
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces to cut each hot key, by its hash. They are in proportion to its share of the rows.
 
     The counts come from a fixed-size sketch. A wrong guess costs time and never changes a result.
     """
-    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(HOT_KEYS_TRACKED), F.lit(HOT_KEYS_TRACKED))
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS_TRACKED), F.lit(HOT_KEYS_TRACKED))
     frequent, total = rows.agg(sketch, F.count("*")).first()
     piece_rows = total / shuffle_partitions(rows) / PIECES_PER_PARTITION
     hot_from = max(MIN_HOT_KEY_ROWS, 2 * piece_rows)

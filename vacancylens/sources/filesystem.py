@@ -81,13 +81,17 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Publish a small text file, which appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Publish a small file, which appears whole or not at all."""
 
     def write(target: str) -> None:
         system, location = _locate(spark, target)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -26,10 +26,14 @@ def read_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse. It is shuffled only if too small to give every core a split."""
-    rows = read_table(spark, data_folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    too_small = size_in_bytes(spark, table_path(data_folder, name)) < cores * SMALLEST_SPLIT_BYTES
+    """A table whose rows are costly to parse, spread over all cores."""
+    return spread_over_cores(read_table(spark, data_folder, name), table_path(data_folder, name))
+
+
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """The rows read from ``path``, shuffled only if it is too small to give every core a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    too_small = size_in_bytes(rows.sparkSession, path) < cores * SMALLEST_SPLIT_BYTES
     return rows.repartition(cores) if too_small else rows
 
 
