@@ -36,6 +36,16 @@ def test_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(joins.join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("row_type, lookup_type", [("int", "bigint"), ("bigint", "smallint")])
+def test_salted_join_matches_keys_of_different_types(spark, skewed, how, row_type, lookup_type):
+    rows = skewed.select(F.col("key").cast(row_type))
+    lookup = spark.range(0, 900, 2).select(F.col("id").cast(lookup_type).alias("key"), F.col("id").alias("found"))
+    salted, plain = joins.join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
+    assert salted.schema == plain.schema
+    assert_same_rows(salted.groupBy(plain.columns).count(), plain.groupBy(plain.columns).count())
+
+
 def test_exact_copies_are_spread_over_the_tasks_of_a_join(spark, skewed):
     copies, lookup = skewed.select("key"), spark.range(997).toDF("key")
     assert largest_share(copies.join(lookup, "key")) > 1 / 3
@@ -66,19 +76,22 @@ def test_exact_copies_are_spread_over_the_tasks_of_a_sort(skewed):
     assert numbers == tuple(range(1, ROWS + 1)) and list(keys) == sorted(keys)
 
 
-@pytest.mark.parametrize("max_edges_in_memory", [0, 100, 10_000])
-def test_components(spark, max_edges_in_memory):
+def test_components(spark):
     nodes = random.Random(0).sample(range(10**6), 600)
     chain, star, pairs = nodes[:300], nodes[300:500], list(zip(nodes[500::2], nodes[501::2]))
     edges = [*zip(chain, chain[1:]), *((node, star[0]) for node in star), *pairs, *pairs, (-1, -1)]
     graph = spark.createDataFrame(pa.table(list(zip(*edges)), names=["source", "target"]))
-    components = connected_components(graph, max_edges_in_memory)
+    components = connected_components(graph)
     assert estimated_bytes(components) < 2**30
     found = components.groupBy("component").agg(F.collect_list("node")).collect()
     assert all(name in members for name, members in found)
     assert sorted(sorted(members) for _, members in found) == sorted(map(sorted, [chain, star, *pairs]))
 
 
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(spark.range(3).selectExpr("id AS source", "id AS target")).isEmpty()
+
+
 def test_working_space_is_the_folder_that_the_session_names(spark):
     assert scratch.new_folder(spark, "results").startswith(spark.conf.get("spark.checkpoint.dir"))
 
