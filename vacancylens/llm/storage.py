@@ -1,0 +1,21 @@
+"""Access from inside tasks to token files, which Spark has no reader or writer for."""
+
+import os
+import re
+
+from pyarrow.fs import FileSystem, LocalFileSystem
+
+_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
+
+# Hadoop's names for stores that Arrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def locate(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location as Spark prints it, that is, without percent escapes."""
+    uri = _URI.fullmatch(location)
+    if not uri or uri["scheme"] == "file":
+        return LocalFileSystem(use_mmap=True), os.path.abspath(uri["path"] if uri else location)
+    scheme = _ARROW_SCHEMES.get(uri["scheme"], uri["scheme"])
+    system, root = FileSystem.from_uri(f"{scheme}://{uri['authority'] or ''}/")
+    return system, root.rstrip("/") + uri["path"]
