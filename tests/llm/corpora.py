@@ -20,7 +20,8 @@ BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 # Names that the operators give to their results and to their intermediate columns.
 CLASHING_NAMES = """score lang_pred spans kept n_words words token position row_no node component_id document
-    document_key label length start offset piece ids sequence_id key window license prediction text_hash count""".split()
+    document_key label length start offset piece ids sequence_id key window license prediction
+    text_hash count""".split()
 
 
 def prose(n_words, seed, language="aa"):

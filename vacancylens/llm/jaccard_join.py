@@ -24,9 +24,10 @@ from xxhash import xxh3_128_digest
 
 from vacancylens.distributed.components import connected_components
 from vacancylens.distributed.joins import has_hot_key, join_counted
+from vacancylens.distributed.workers import map_batches, record_batch
 from vacancylens.llm.documents import document_key, whole_text
 from vacancylens.llm.shingle_sets import Similarity, Tile, tile_keys
-from vacancylens.llm.workers import annotate, chunks, map_batches, record_batch
+from vacancylens.llm.text_functions import annotate, chunks
 from vacancylens.session import session_settings
 from vacancylens.sources.scratch import staged
 

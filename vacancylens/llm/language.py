@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from vacancylens.llm.byte_network import ByteNetwork
 from vacancylens.llm.documents import whole_text
 from vacancylens.llm.sampling import SampleBounds, balanced, bounded, class_sizes
-from vacancylens.llm.workers import annotate, text_function
+from vacancylens.llm.text_functions import annotate, text_function
 from vacancylens.schemas import DOUBLE, TEXT, schema_of
 
 UNDETERMINED = "und"

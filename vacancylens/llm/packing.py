@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from vacancylens.distributed.workers import map_batches
 from vacancylens.llm.documents import doc_id, whole_text
 from vacancylens.llm.tokenizing import DocumentEncoder, as_binary
-from vacancylens.llm.workers import map_batches
 from vacancylens.sources.scratch import staged
 
 SEQUENCE_LENGTH = 2048

@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.llm.workers import annotate, text_function
+from vacancylens.llm.text_functions import annotate, text_function
 
 MIN_SCORE = 0.5
 CONTEXT_CHARACTERS = 40

@@ -1,9 +1,6 @@
-"""Running this package's Python code on the executors, in batches of bounded size."""
+"""Applying Python functions to the texts of a corpus, in chunks of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from vacancylens.distributed.workers import ship_library
 from vacancylens.llm.documents import whole_text, with_fields
-from vacancylens.sources.filesystem import qualified, write_bytes
-from vacancylens.sources.scratch import new_folder
 
 # Text that a task works on at once. A longer document is still taken whole.
 CHUNK_BYTES = 4 * 2**20
 
-_applications_with_library: set[str] = set()
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema
-) -> DataFrame:
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
-
 
 def text_function(spark: SparkSession, function: Callable[[list[str]], Iterable[tuple]], schema: pa.Schema) -> Column:
     """A struct column computed from ``text`` by a function that gives one tuple for each text of a list."""
@@ -52,22 +39,3 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     chunk_no = np.cumsum(pc.binary_length(texts).to_numpy()) // size
     starts = np.flatnonzero(np.diff(chunk_no, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
-
-
-def record_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the application's Python workers import the library, unless it came to them as an archive already."""
-    context, root = spark.sparkContext, Path(__file__).parents[1]
-    if context.applicationId in _applications_with_library or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in root.rglob("*.py"):
-            archive.write(module, module.relative_to(root.parent))
-    path = qualified(spark, f"{new_folder(spark, root.name)}.zip")
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _applications_with_library.add(context.applicationId)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from vacancylens.distributed.joins import join_small, shuffle_partitions
 from vacancylens.distributed.ordering import sliced, with_previous, with_running_total
-from vacancylens.llm.storage import locate
-from vacancylens.llm.workers import map_batches
+from vacancylens.distributed.workers import map_batches
 from vacancylens.sources.filesystem import escape_glob
 from vacancylens.sources.scratch import staged
+from vacancylens.sources.task_files import locate
 
 BLOCK_TOKENS = 2**22
 

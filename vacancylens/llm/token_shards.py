@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.joins import row_hash, shuffle_partitions
+from vacancylens.distributed.workers import map_batches, record_batch
 from vacancylens.llm.documents import doc_id, whole_text
-from vacancylens.llm.storage import locate
 from vacancylens.llm.tokenizing import ID_TYPE, DocumentEncoder, as_binary
-from vacancylens.llm.workers import map_batches, record_batch
 from vacancylens.sources.filesystem import child, escape_glob, qualified
+from vacancylens.sources.task_files import locate
 
 SEQUENCE_LENGTH = 2048
 PADDING_ID = 0

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from vacancylens.llm.workers import chunks
+from vacancylens.llm.text_functions import chunks
 
 ID_TYPE = np.dtype("<u4")
 

@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.workers import map_batches
 from vacancylens.llm.documents import doc_id, whole_text
 from vacancylens.llm.optimizer import Adam
 from vacancylens.llm.sampling import SampleBounds, balanced, bounded, class_sizes
-from vacancylens.llm.workers import annotate, chunks, map_batches
+from vacancylens.llm.text_functions import annotate, chunks
 
 TRAINING_SAMPLE = SampleBounds(documents=12_000, characters=40_000_000)
 STEM_LENGTHS = range(3, 9)
