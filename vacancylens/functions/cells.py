@@ -3,6 +3,8 @@
 ``table_cells`` reads a page once; the other functions take its result.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,32 +15,87 @@ _CELL_START = opening("t[dh]")
 _ROW_TAG = opening_or_closing("t(?:r|able|body|head|foot)")
 _TABLE_TAG = opening_or_closing("t(?:[dhr]|able|body|head|foot)")
 
-# How many levels of tables inside one cell count towards that cell's own text. Cells are found at any depth.
-_INNER_TABLE_LEVELS = 3
-
-
-def _content(stop: str, levels: int) -> str:
-    """A regex for the content up to ``stop``, stepping over whole inner tables."""
-    if levels == 0:
-        return until(stop)
-    inner_table = start_tag("table") + _content(opening_or_closing("table"), levels - 1) + rf"{closing('table')}[^>]*+>"
-    return rf"(?:{until(stop)}(?:{inner_table})?+)*+"
+# Stands in for the source of a cell that holds a table. A regex cannot count how deeply tables are nested.
+_HOLDS_TABLE = "<"
 
 
 def table_cells(html: Column) -> Column:
     """The page's cells in order, each as its tag followed by its text, such as "thSalary:". Null ends a row.
 
-    A cell without an end tag stops at the next cell or at the row's end.
+    A cell's text includes that of the tables inside it, to any depth. A cell without an end tag stops at the next
+    cell, at the row's end, or at an inner table that is never closed.
+    """
+    start = start_tag("t[dh]")
+    cell = rf"{start}{until(_TABLE_TAG)}(?!{opening('table')})|(?={start}){_HOLDS_TABLE}"
+    entry = rf"\G{until(f'{_CELL_START}|{_ROW_TAG}')}(?:({cell})|{MARKUP}{until(_CELL_START)})"
+
+    def from_sources(sources: Column) -> Column:
+        flat = F.transform(sources, lambda source: F.when(source != "", _tagged(source, text_of(source))))
+        steps = F.regexp_extract_all(html, F.lit(rf"\G{until(_TABLE_TAG)}({MARKUP}{until(_TABLE_TAG)})"), 1)
+        return F.when(F.array_contains(sources, _HOLDS_TABLE), let(steps, _nested_cells)).otherwise(flat)
+
+    return let(F.regexp_extract_all(html, F.lit(entry), 1), from_sources)
+
+
+def _tagged(source: Column, text: Column) -> Column:
+    return F.concat(F.when(F.substring(source, 3, 1).isin("d", "D"), "td").otherwise("th"), text)
+
+
+def _nested_cells(steps: Column) -> Column:
+    """``table_cells`` from the page's steps, each a table tag with all that follows it up to the next."""
+
+    def entries(pieces: Column, pieces_so_far: Column) -> Column:
+        def entry(span: Column) -> Column:
+            first = F.coalesce(F.get(pieces_so_far, span["first"] - 1), F.lit(0))
+            own = F.transform(F.array_repeat(first, pieces_so_far[span["last"]] - first), lambda at, n: pieces[at + n])
+            step = steps[span["first"]]
+            return F.when(step.rlike(rf"\A{start_tag('t[dh]')}"), _tagged(step, F.array_join(own, "")))
+
+        spans = F.filter(_spans(steps), lambda span: ~steps[span["first"]].rlike(rf"\A{closing('t[dh]')}"))
+        return F.transform(spans, entry)
+
+    def from_texts(texts: Column) -> Column:
+        so_far = _running_count(texts, lambda text: text != "")
+        return let(F.array_remove(texts, ""), lambda pieces: let(so_far, lambda counts: entries(pieces, counts)))
+
+    return let(F.transform(steps, text_of), from_texts)
+
+
+def _spans(steps: Column) -> Column:
+    """For each step in order, ``(first, last)``: its own index, and that of the end of the last table inside it.
+
+    Once steps are sorted by the depth at which their text lies, a cell is followed by the ends of its inner tables.
     """
-    cell = start_tag("t[dh]") + _content(_TABLE_TAG, _INNER_TABLE_LEVELS)
-    # A cell is captured without being consumed, so that the cells of a table inside it are found as well.
-    entry = rf"\G{until(f'{_CELL_START}|{_ROW_TAG}')}(?:(?=({cell})){MARKUP}|{MARKUP}{until(_CELL_START)})"
 
-    def tagged_text(source: Column) -> Column:
-        tag = F.when(F.substring(source, 3, 1).isin("d", "D"), "td").otherwise("th")
-        return F.when(source != "", F.concat(tag, text_of(source)))
+    def tables(tag: str) -> Column:
+        return _running_count(steps, lambda step: step.rlike(rf"\A{tag}"))
+
+    def placed(depth: Column, at: Column) -> Column:
+        resumes = steps[at].rlike(rf"\A{closing('table')}")
+        return F.struct(depth.alias("depth"), at.alias("at"), resumes.alias("resumes"))
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first["at"].alias("first"), last["at"].alias("last"))
+
+    def from_sorted(order: Column) -> Column:
+        def head_rank(step: Column, rank: Column) -> Column:
+            return F.when(~step["resumes"] | ~step["depth"].eqNullSafe(F.get(order, rank - 1)["depth"]), rank)
+
+        def runs(heads: Column) -> Column:
+            ends = F.array_append(F.slice(heads, 2, F.size(heads)), F.size(order))
+            return F.zip_with(heads, ends, lambda head, end: span(order[head], order[end - 1]))
+
+        table_ends = F.transform(F.filter(order, lambda step: step["resumes"]), lambda step: span(step, step))
+        return F.sort_array(F.concat(let(F.array_compact(F.transform(order, head_rank)), runs), table_ends))
+
+    depths = F.zip_with(tables(opening("table")), tables(closing("table")), lambda opened, closed: opened - closed)
+    return let(F.sort_array(F.transform(depths, placed)), from_sorted)
+
 
-    return F.transform(F.regexp_extract_all(html, F.lit(entry), 1), tagged_text)
+def _running_count(values: Column, counts: Callable[[Column], Column]) -> Column:
+    """For each value, how many up to and including it count. Appending to an array in a fold would be quadratic."""
+    spelling = F.array_join(F.transform(values, lambda value: F.when(counts(value), ",x").otherwise("x")), "")
+    return F.flatten(F.transform(F.split(spelling, ","), lambda run, count: F.array_repeat(count, F.length(run))))
 
 
 def has_label(cells: Column, tag: str, text: str) -> Column:
