@@ -1,5 +1,6 @@
-"""Features and the held-out split that the models share."""
+"""Features, the held-out split and the convergence check that the models share."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml.feature import HashingTF
@@ -11,6 +12,11 @@ from vacancylens.functions.text import phrases, words
 # Where a title turns from naming the post to qualifying it: "lecturer in physics", "analyst (2 posts)".
 _QUALIFIER = r"(?s)(?: in | - |[(:,]).*"
 
+# Fits end by their tolerance. This only stops one that does not converge, which is then reported.
+ITERATION_GUARD = 1_000
+
+logger = logging.getLogger(__name__)
+
 
 class Fitted(NamedTuple):
     """A model's output, and a small table that compares it with a simple baseline on held-out rows."""
@@ -19,6 +25,13 @@ class Fitted(NamedTuple):
     report: DataFrame
 
 
+def log_iterations(name: str, iterations: int) -> None:
+    if iterations < ITERATION_GUARD:
+        logger.info("The %s converged after %d iterations", name, iterations)
+    else:
+        logger.warning("The %s had not converged after %d iterations", name, iterations)
+
+
 def is_held_out(filename: Column) -> Column:
     """Whether the sixth character is 0 or 5. That is a fifth of the adverts, with all their copies and versions."""
     return F.coalesce(F.substring(filename, 6, 1).isin("0", "5"), F.lit(False))

@@ -1,6 +1,6 @@
 """A twelve-month forecast of the jobs of interest: a straight-line trend times a month-of-year factor."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
@@ -9,7 +9,9 @@ from vacancylens.operators.periods import in_calendar_order
 
 HORIZON_MONTHS = 12
 MIN_MONTHS = 36
-FITTED_MONTHS = 60
+
+# Every earlier month takes part in the fit, with a weight that halves this often.
+HALF_LIFE_MONTHS = 24
 
 # A month's factor is pulled towards 1 as if this many more jobs had fallen exactly on the trend.
 SEASON_PRIOR_JOBS = 30
@@ -18,7 +20,9 @@ SEASON_PRIOR_JOBS = 30
 SPIKE_FACTOR = 2
 
 
-def forecast_monthly_jobs(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
+def forecast_monthly_jobs(
+    jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS, half_life_months: float = HALF_LIFE_MONTHS
+) -> DataFrame:
     """The "forecast" for the next twelve months, and a "backtest" of the last twelve from the months before them.
 
     A series shorter than three years gives no rows.
@@ -41,16 +45,23 @@ def forecast_monthly_jobs(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> D
     phases = (
         extended.withColumn("phase", F.explode(F.lit(["backtest", "forecast"])))
         .withColumn("months_ahead", F.months_between(month, "last_month") + hidden_months)
-        .where(ahead.between(1 - FITTED_MONTHS, HORIZON_MONTHS))
+        .where(ahead <= HORIZON_MONTHS)
     )
     phase, season = Window.partitionBy("phase"), Window.partitionBy("phase", F.month(month))
     ceiling = SPIKE_FACTOR * F.percentile(F.when(ahead <= 0, actual), 0.9).over(phase) + 1
-    known = F.col("known")
-    line = F.regr_intercept(known, ahead).over(phase) + F.regr_slope(known, ahead).over(phase) * ahead
-    expected = F.when(ahead <= 0, F.col("trend"))
-    factor = (F.sum(known).over(season) + SEASON_PRIOR_JOBS) / (F.sum(expected).over(season) + SEASON_PRIOR_JOBS)
+    known, weight = F.col("known"), F.when(ahead <= 0, F.pow(2.0, ahead / half_life_months))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(phase) / F.sum(weight).over(phase)
+
+    def in_season(value: Column) -> Column:
+        return F.sum(weight * value).over(season) + SEASON_PRIOR_JOBS
+
+    centred = F.col("centred")
+    line = mean(known) + centred * mean(centred * known) / mean(centred * centred)
+    factor = in_season(known) / in_season(F.col("trend"))
     return (
-        phases.withColumn("known", F.when(ahead <= 0, F.least(actual, ceiling)))
+        phases.withColumns({"known": F.when(ahead <= 0, F.least(actual, ceiling)), "centred": ahead - mean(ahead)})
         .withColumn("trend", F.greatest(line, F.lit(0.0)))
         .withColumn("predicted_jobs", F.col("trend") * factor)
         .where(ahead > 0)

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from vacancylens.functions.salary import PLAUSIBLE_PAY, SalaryLimits
 from vacancylens.functions.text import trimmed_or_null
-from vacancylens.models.features import Fitted, is_held_out, title_features, with_hashed_features
+from vacancylens.models.features import (
+    ITERATION_GUARD,
+    Fitted,
+    is_held_out,
+    log_iterations,
+    title_features,
+    with_hashed_features,
+)
 from vacancylens.operators.selection import drop_untitled
 from vacancylens.sources.scratch import checkpointed
 
@@ -34,8 +41,10 @@ def estimate_salaries(jobs: DataFrame, limits: SalaryLimits = PLAUSIBLE_PAY) ->
     median, is_varied = examples.agg(F.percentile_approx(known, 0.5), F.min(known) < F.max(known)).first()
 
     if is_varied:
-        learner = LinearRegression(regParam=2e-4, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4)
-        rows = learner.fit(examples).transform(rows)
+        learner = LinearRegression(regParam=2e-4, standardization=False, solver="l-bfgs", tol=1e-4)
+        model = learner.setMaxIter(ITERATION_GUARD).fit(examples)
+        log_iterations("salary model", model.summary.totalIterations)
+        rows = model.transform(rows)
         estimate = F.least(F.greatest(F.exp("prediction"), F.lit(limits.low)), F.lit(limits.high))
     else:
         estimate = F.lit(median).cast("double")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
-from vacancylens.models.features import Fitted, title_features, with_hashed_features
+from vacancylens.models.features import ITERATION_GUARD, Fitted, log_iterations, title_features, with_hashed_features
 from vacancylens.operators.selection import drop_untitled, of_interest
 from vacancylens.operators.terms import score_rules, usable_verdicts
 from vacancylens.sources.scratch import checkpointed, new_folder
@@ -47,11 +47,13 @@ def _fit(verdicts: DataFrame) -> Callable[[DataFrame], DataFrame]:
     labels = [row.label for row in examples.select("label").distinct().collect()]
     if len(labels) < 2:
         return lambda titles: titles.withColumn("score", F.lit(max(labels, default=0.0)))
-    learner = LogisticRegression(weightCol="count", regParam=3e-4, standardization=False, maxIter=25, tol=1e-4)
+    learner = LogisticRegression(weightCol="count", regParam=3e-4, standardization=False, tol=1e-4)
+    fitted = learner.setMaxIter(ITERATION_GUARD).fit(examples)
+    log_iterations("title classifier", fitted.summary.totalIterations)
     # A freshly fitted model holds on to its session, which cannot be sent to executors once it has observed
     # metrics. A model loaded from storage does not.
     path = new_folder(verdicts.sparkSession, "title_model")
-    learner.fit(examples).save(path)
+    fitted.save(path)
     model = LogisticRegressionModel.load(path)
     score = vector_to_array(F.col("probability"))[1].alias("score")
     return lambda titles: model.transform(_with_features(titles)).select(*titles.columns, score)

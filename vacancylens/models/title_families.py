@@ -8,13 +8,12 @@ from vacancylens.distributed.joins import join_small
 from vacancylens.functions.columns import percentage
 from vacancylens.functions.text import words
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
-from vacancylens.models.features import post_name, with_hashed_features
+from vacancylens.models.features import ITERATION_GUARD, log_iterations, post_name, with_hashed_features
 from vacancylens.operators.selection import drop_untitled, of_interest
 from vacancylens.sources.scratch import checkpointed
 
 FAMILIES = 40
 FEATURES = 2**12
-ITERATIONS = 8
 WEIGHT_ROWS = 20_000
 
 
@@ -32,8 +31,9 @@ def cluster_titles(
     if all_jobs is None:
         members = titles.withColumn("family_id", F.lit(0))
     else:
-        learner = KMeans(k=families, distanceMeasure="cosine", weightCol="weight", maxIter=ITERATIONS, seed=seed)
+        learner = KMeans(k=families, distanceMeasure="cosine", weightCol="weight", maxIter=ITERATION_GUARD, seed=seed)
         model = learner.fit(checkpointed(_training_posts(titles, all_jobs))).setPredictionCol("family_id")
+        log_iterations("clustering of titles", model.summary.numIter)
         whole_titles = _with_features(titles, words(F.lower("job_title")))
         members = checkpointed(model.transform(whole_titles).drop("features"))
 
