@@ -3,6 +3,8 @@
 Every task summarises its own rows, and only the summaries are shuffled.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,17 @@ from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators.pay import COHORT_YEAR
 from vacancylens.operators.periods import in_calendar_order
 from vacancylens.operators.selection import drop_incomplete, employer, in_cohorts, salaried, titled_with_year
-from vacancylens.sources.scratch import checkpointed
+from vacancylens.sources.scratch import staged
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
-# Sketch sizes as powers of two: standard errors of 0.8% for HyperLogLog and 0.4% for theta sketches.
+# Sketch sizes as powers of two: a standard error of 0.8% for both HyperLogLog and theta sketches.
 HLL_SIZE_BITS = 14
-THETA_SIZE_BITS = 16
+THETA_SIZE_BITS = 14
+
+# Sketches are compared block against block, so each is shuffled once per block and not once per partner.
+SKETCHES_PER_BLOCK = 32
 
 FREQUENT_SHARE = 0.01
 
@@ -85,14 +90,18 @@ def approx_snapshot_overlap(snapshot_rows: DataFrame) -> DataFrame:
     The rows are read once into one theta sketch per snapshot; only sketches are ever compared.
     """
     sketch = F.theta_sketch_agg(_hashed(F.col("filename")), THETA_SIZE_BITS)
-    sketches = checkpointed(drop_incomplete(snapshot_rows).groupBy("snapshot_name").agg(sketch.alias("sketch")))
-    # Snapshots are named after days, so the calendar limits this list.
-    names = F.lit([row.snapshot_name for row in sketches.select("snapshot_name").collect()]).cast("array<string>")
-    later = F.explode(F.filter(names, lambda name: name > F.col("snapshot_a")))
+    sketches = staged(drop_incomplete(snapshot_rows).groupBy("snapshot_name").agg(sketch.alias("sketch")))
+    n_blocks = max(1, math.ceil(sketches.count() / SKETCHES_PER_BLOCK))
+    block, other = F.pmod(F.hash("snapshot_name"), n_blocks), F.col("other_block")
+    tiles = (
+        sketches.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .groupBy(F.least(block, other), F.greatest(block, other))
+        .agg(F.collect_list(F.struct("snapshot_name", "sketch", block, other)).alias("members"))
+    )
     return (
-        sketches.toDF("snapshot_a", "sketch_a")
-        .withColumn("snapshot_b", later)
-        .join(sketches.toDF("snapshot_b", "sketch_b"), "snapshot_b")
+        tiles.select("members", F.inline("members").alias("snapshot_a", "sketch_a", "block_a", "wanted_by_a"))
+        .select("*", F.inline("members").alias("snapshot_b", "sketch_b", "block_b", "wanted_by_b"))
+        .where((F.col("snapshot_a") < F.col("snapshot_b")) & (F.col("block_b") == F.col("wanted_by_a")))
         .select(
             "snapshot_a",
             "snapshot_b",
