@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.support.tables import assert_same_rows, physical_plan
 from vacancylens.operators import extraction, history, reconcile
 from vacancylens.operators.selection import drop_incomplete
+from vacancylens.operators.terms import exclusion_impact, topic_overlap, topic_yearly_share
+from vacancylens.operators.topics import Topics
 from vacancylens.queries import demand, employers, estimates, learning, merging, pay, terms
 from vacancylens.sources import tables
 from vacancylens.sources.tables import read_table
@@ -50,6 +52,16 @@ def test_summaries_scan_once_and_only_what_they_need(spark, sample_folder, query
     assert scans_of(query(spark, sample_folder)) == [COLUMNS_READ[query]]
 
 
+@pytest.mark.parametrize("operator", [topic_yearly_share, topic_overlap, exclusion_impact])
+def test_topic_plans_do_not_grow_with_the_terms(spark, first, operator):
+    def plan(n_terms):
+        kind = "if(id % 5 = 0, 'exclude', 'include') AS term_kind"
+        topics = Topics(spark.range(n_terms).selectExpr("id div 10 AS topic", kind, "left(md5(hex(id)), 9) AS term"))
+        return re.sub(r"\d+", "", operator(first, topics)._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan(50) == plan(20_000)
+
+
 def test_comparing_collectors_reads_keys_and_needs_no_join(spark, sample_folder):
     differences = merging.diff_by_year(spark, sample_folder)
     assert scans_of(differences) == ["filename job_title job_year"] * 2

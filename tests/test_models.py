@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, frame, job, read_log, read_rows
-from vacancylens import TitleRule
 from vacancylens.models.features import is_held_out
 from vacancylens.models.forecast import forecast_monthly_jobs
 from vacancylens.models.roles import predict_roles
@@ -19,6 +18,7 @@ from vacancylens.models.software_titles import classify_titles
 from vacancylens.models.term_expansion import expand_terms
 from vacancylens.models.title_families import cluster_titles
 from vacancylens.operators.demand import monthly_matches
+from vacancylens.operators.topics import Topics
 from vacancylens.queries import learning
 from vacancylens.sources.tables import read_table
 
@@ -144,6 +144,13 @@ def test_forecast_continues_a_trend_and_never_sees_the_backtest(spark):
     assert [row.predicted_jobs for row in collapsed[:12]] == pytest.approx(rising[24:])
 
 
+def test_forecast_learns_from_every_earlier_month(spark):
+    def predictions(first_month):
+        return sorted(forecast_monthly_jobs(monthly_jobs(spark, [first_month] + [10] * 95)).collect())
+
+    assert all(one.predicted_jobs != other.predicted_jobs for one, other in zip(predictions(10), predictions(1)))
+
+
 def test_forecast_is_not_misled_by_one_bulk_upload(spark):
     counts = [10] * 40 + [5000] + [10] * 19
     assert all(9 < row.predicted_jobs < 14 for row in forecast_monthly_jobs(monthly_jobs(spark, counts)).collect())
@@ -173,12 +180,14 @@ def test_families_predict_roles_that_they_never_saw(spark, sample_folder):
     assert purity > max(everything.values()) / everything.total() + 0.25
 
 
-def test_families_form_around_the_post_and_not_its_subject(spark):
+def test_families_form_around_the_post_and_not_its_subject(spark, caplog):
+    caplog.set_level("INFO", "vacancylens")
     posts, subjects = ("librarian", "data scientist", "porter"), ("", " in law", " in physics", " (2 posts)")
     jobs = frame(spark, "jobs", [job(None, post + subject) for post in posts for subject in subjects])
     actual = cluster_titles(jobs, families=3).select("job_title", "family_name", "covered_pct")
     expected = [(post + subject, post, 100.0 * ("data" in post)) for post in posts for subject in subjects]
     assert_same_rows(actual, expected)
+    assert "clustering of titles converged" in caplog.text
 
 
 def test_terms_grow_pass_by_pass(spark):
@@ -189,7 +198,8 @@ def test_terms_grow_pass_by_pass(spark):
     kinds += [("student coder", "python", 20), ("porter", "", 2000), ("senior porter", "", 500)]
     texts = [(title, " ".join([skills, *chance.sample(filler, 3)])) for title, skills, n in kinds for _ in range(n)]
     rows = [{"filename": f"ABC{at:04d}", "html": f"<h1>{t}</h1><p>{text}</p>"} for at, (t, text) in enumerate(texts)]
-    topics = {"software": TitleRule(["software engineer"], ["student"]), "glass": TitleRule(["glassblow"])}
+    terms = [("software", "include", "software engineer"), ("software", "exclude", "student")]
+    topics = Topics(spark.createDataFrame([*terms, ("glass", "include", "glassblow")], ["topic", "term_kind", "term"]))
     expected = [
         ("software", "software engineer", 0, 20, 0),
         ("software", "coder", 1, 200, 200),
@@ -199,9 +209,25 @@ def test_terms_grow_pass_by_pass(spark):
     assert_same_rows(expand_terms(frame(spark, "adverts", rows), topics).drop("likeness", "z_score"), expected)
 
 
-def test_adopted_terms_agree_with_hand_verdicts(spark, large_folder):
-    adopted = learning.expand_search_terms(spark, large_folder).where("topic = 'software' AND added_in_pass > 0")
-    terms = [row.term for row in adopted.collect()]
+@pytest.fixture(scope="module")
+def adopted_terms(spark, large_folder):
+    adopted = defaultdict(set)
+    for row in learning.expand_search_terms(spark, large_folder).collect():
+        adopted[row.topic] |= {row.term} if row.added_in_pass else set()
+    return adopted
+
+
+def test_no_topic_drifts_towards_one_that_it_overlaps(adopted_terms, large_folder):
+    # Only software posts have telling descriptions, and make up two topics. Statistics holds a few of them.
+    assert adopted_terms.keys() == {row["topic"] for row in read_rows(large_folder, "search_terms")}
+    assert {topic for topic, terms in adopted_terms.items() if terms} == {"software", "computing"}
+    assert {"web developer", "scientific programmer"} <= adopted_terms["software"]
+    assert set().union(*adopted_terms.values()).isdisjoint({"data", "engineer", "machine"})
+
+
+@pytest.mark.parametrize("topic", ["software", "computing"])
+def test_adopted_terms_agree_with_hand_verdicts(adopted_terms, large_folder, topic):
+    terms = adopted_terms[topic]
     verdicts = [
         row["is_software"]
         for row in read_rows(large_folder, "title_reviews")

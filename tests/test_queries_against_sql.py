@@ -82,6 +82,8 @@ SIZE_DEPENDENT = [
     pay.salary_quartile_bands,
     pay.salary_extreme_jobs,
     pay.salary_premium_within_employer,
+    terms.topic_yearly_share,
+    terms.exclusion_impact,
     employers.top_employers_per_year,
     streams.stream_merge_first_wins,
 ]

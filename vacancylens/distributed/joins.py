@@ -33,8 +33,11 @@ def row_hash() -> Column:
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join with a lookup of any size, in which hot keys are salted.
 
-    One pass over the key columns finds the hot keys first, so ``rows`` should be cheap to read twice.
+    One pass over the key columns finds the hot keys first, so ``rows`` should be cheap to read twice. A stream
+    cannot be, and is joined plainly.
     """
+    if rows.isStreaming:
+        return rows.join(lookup, list(key), how)
     # Equal keys of different types hash differently, so both sides hash them in the type that holds either.
     common = rows.select(*key).union(lookup.select(*key)).schema
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))

@@ -58,13 +58,6 @@ SOFTWARE_JOBS = TitleRule(
     exclude=("fellow", "lecturer", "student", "tutor", "profess"),
 )
 
-Topics = Mapping[str, TitleRule]
-
-
-def topics_of(title: Column, topics: Topics) -> Column:
-    """The names of the topics to which the title belongs, as a sorted array."""
-    return _names_where({name: topics[name].matches(title) for name in sorted(topics)})
-
 
 def _names_where(conditions: Mapping[str, Column]) -> Column:
     """Built without a lambda, which would take the whole projection out of generated code."""

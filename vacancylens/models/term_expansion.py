@@ -2,130 +2,181 @@
 
 Each pass learns which description words are typical of a topic's matched adverts, marks the adverts that read
 alike, and adopts the title phrases whose adverts do so about as often as the matched ones. The adopted terms
-match more adverts, from which the next pass learns. All topics advance together.
+match more adverts, from which the next pass learns, until one adopts nothing. All topics advance together.
+
+A topic that merely overlaps another would drift towards it, as the shared adverts lend it the other's vocabulary. A
+topic therefore grows only if its typical words are its own: taken together, no other topics use them clearly more.
 """
 
-import math
-from collections import defaultdict
-from dataclasses import replace
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import join_small
+from vacancylens.distributed.joins import join_counted, join_small
 from vacancylens.functions.columns import constant
 from vacancylens.functions.text import phrases, words
-from vacancylens.functions.titles import Topics, topics_of
 from vacancylens.operators.extraction import advert_pages, extract_fields
 from vacancylens.operators.selection import drop_untitled
-from vacancylens.sources.scratch import checkpointed
-
-MAX_PASSES = 3
-TERMS_PER_PASS = 20
-PROFILE_WORDS = 100
+from vacancylens.operators.topics import INCLUDE, Topics
+from vacancylens.sources.scratch import staged
 
 # A word is typical of a topic if it is this many times as common there as elsewhere.
 MIN_LIFT = 2.0
+# A topic owns its typical words if it uses them at least this share as often as the topics that use each most.
+MIN_OWNERSHIP = 0.9
 # Words and phrases must stand this many standard errors above chance, as very many of them are tested.
 MIN_Z_SCORE = 4.5
 # Likeness is 0 if a phrase's adverts read alike as rarely as the unmatched ones, and 1 if as often as the
 # matched ones. Far above 1, they are another kind of job from which the topic merely borrows some words.
 LIKENESS_RANGE = (0.5, 2.0)
+# A word gives way to a word pair that accounts for this share of its alike adverts.
+PAIR_SHARE = 0.5
 # Terms also match inside words, which shorter ones would do by accident.
 MIN_TERM_LENGTH = 3
 
-Profiles = dict[str, list[Row]]
 
-_TERM_TYPE = "struct<topic: string, term: string, added_in_pass: int, likeness: double, z_score: double>"
+class _Corpus(NamedTuple):
+    """The tables that every pass reads."""
 
+    adverts: DataFrame
+    titles: DataFrame
+    title_words: DataFrame
+    size: int
 
-def expand_terms(
-    pages: DataFrame, topics: Topics, max_passes: int = MAX_PASSES, terms_per_pass: int = TERMS_PER_PASS
-) -> DataFrame:
+
+def expand_terms(pages: DataFrame, topics: Topics) -> DataFrame:
     """Every topic's include terms, the given ones (``added_in_pass`` 0) and the adopted ones.
 
     ``matched_adverts`` counts the adverts that the term picks for its topic, and ``new_adverts`` those of them
     that the given terms miss. ``likeness`` and ``z_score`` are the evidence on which a term was adopted.
     """
-    if any(rule.regex for rule in topics.values()):
-        raise ValueError("Only lists of plain terms can be grown")
-    parsed = drop_untitled(extract_fields(advert_pages(pages), ["job_title", "description"], keep=[]))
-    adverts = checkpointed(parsed.select("job_title", F.array_distinct(words(F.col("description"))).alias("words")))
-    terms = {name: [{"term": term, "added_in_pass": 0} for term in rule.include] for name, rule in topics.items()}
-    growing = topics
-    for pass_no in range(1, max_passes + 1):
-        profiles = _word_profiles(adverts, growing) if growing else {}
-        if not profiles:
+    corpus, grown, no_evidence = _read_corpus(pages), topics, F.lit(None).cast("double")
+    terms = topics.terms.withColumns({"added_in_pass": F.lit(0), "likeness": no_evidence, "z_score": no_evidence})
+    for pass_no in count(1):
+        decided = staged(_decided_titles(corpus, grown))
+        profiles = staged(_word_profiles(corpus, decided))
+        if profiles.isEmpty():
             break
-        adopted = _strongest(_alike_phrases(adverts, growing, profiles), "term", terms_per_pass)
-        for name, candidates in adopted.items():
-            terms[name] += [{**row.asDict(), "added_in_pass": pass_no} for row in _without_overlaps(candidates)]
-        growing = {name: replace(topics[name], include=[entry["term"] for entry in terms[name]]) for name in adopted}
-    return _with_advert_counts([{**entry, "topic": name} for name in terms for entry in terms[name]], adverts, topics)
+        adopted = staged(_without_overlaps(_alike_phrases(corpus, decided, profiles)))
+        if adopted.isEmpty():
+            break
+        terms = terms.unionByName(adopted.withColumns({"term_kind": F.lit(INCLUDE), "added_in_pass": F.lit(pass_no)}))
+        grown = Topics(terms)
+    return _with_advert_counts(terms.where(F.col("term_kind") == INCLUDE).drop("term_kind"), corpus, grown)
 
 
-def _word_profiles(adverts: DataFrame, topics: Topics) -> Profiles:
-    """For each topic that has any, its most typical words with their rates ``inside`` and ``outside`` it."""
-    # The null topic stands for all adverts.
-    listed = adverts.withColumn("topic", F.explode(F.array_append(topics_of(F.col("job_title"), topics), None)))
-    sizes = dict(listed.groupBy("topic").count().collect())
-    total = sizes.pop(None, 0)
-    size = constant(sizes, "map<string, bigint>")[F.col("topic")]
-    everywhere = F.max("count").over(Window.partitionBy("word"))
-    rates = (
-        listed.select("topic", F.explode("words").alias("word"))
-        .groupBy("topic", "word")
-        .count()
-        .withColumns({"inside": F.col("count") / size, "outside": _rate(everywhere - F.col("count"), total - size)})
-        .where(F.col("inside") >= MIN_LIFT * F.col("outside"))
-        .withColumn("z_score", _z_score(F.col("inside"), size, F.col("outside")))
-    )
-    return _strongest(rates, "word", PROFILE_WORDS)
+def _read_corpus(pages: DataFrame) -> _Corpus:
+    parsed = drop_untitled(extract_fields(advert_pages(pages), ["job_title", "description"], keep=[]))
+    distinct_words = F.array_distinct(words(F.col("description"))).alias("words")
+    adverts = staged(parsed.select(F.monotonically_increasing_id().alias("advert_no"), "job_title", distinct_words))
+    titles = adverts.groupBy("job_title").agg(F.count("*").alias("adverts"))
+    title_words = adverts.select("job_title", F.explode("words").alias("word")).groupBy("job_title", "word").count()
+    return _Corpus(adverts, staged(titles), staged(title_words), adverts.count())
 
 
-def _reads_alike(profile: list[Row]) -> Column:
-    """Whether an advert's words, weighted by their log lift, score nearer the matched adverts than the others."""
-    weights = {row.word: row.inside / row.outside for row in profile}
-    lifts = constant(weights, "map<string, double>")
-    present = F.array_intersect(F.map_keys(lifts), "words")
-    score = F.aggregate(present, F.lit(0.0), lambda total, word: total + F.ln(lifts[word]))
-    return score > sum(math.log(weights[row.word]) * (row.inside + row.outside) / 2 for row in profile)
+def _decided_titles(corpus: _Corpus, topics: Topics) -> DataFrame:
+    """Per topic, the titles that hold any of its terms, and whether they are ``matched`` rather than excluded."""
+    matched = F.every(F.col("term_kind") == INCLUDE).alias("matched")
+    return topics.terms_in(corpus.titles).groupBy("topic", "job_title", "adverts").agg(matched)
 
 
-def _alike_phrases(adverts: DataFrame, topics: Topics, profiles: Profiles) -> DataFrame:
-    """Per topic, the phrases of unmatched titles whose adverts read alike about as often as the matched ones."""
-    title, matched, term = F.col("job_title"), F.col("matched"), F.col("term")
+def _word_profiles(corpus: _Corpus, decided: DataFrame) -> DataFrame:
+    """Each topic's typical words, with a ``weight`` and the ``threshold`` that an advert's weights must exceed.
 
-    def verdict(name: str) -> Column:
-        found = {"topic": F.lit(name), "matched": topics[name].wanted(title), "alike": _reads_alike(profiles[name])}
-        return F.when(~topics[name].unwanted(title), F.struct(*(value.alias(key) for key, value in found.items())))
+    The threshold lies halfway between the mean scores of the matched adverts and of the others.
+    """
+    inside, outside, size = F.col("inside"), F.col("outside"), F.col("size")
+    matched = decided.where("matched")
+    # The null topic stands for all adverts.
+    uses = corpus.title_words.join(matched.select("topic", "job_title"), "job_title")
+    uses = uses.unionByName(corpus.title_words, allowMissingColumns=True)
+    counts = uses.groupBy("topic", "word").agg(F.sum("count").alias("count"))
+    same_word, same_topic = Window.partitionBy("word"), Window.partitionBy("topic")
+    elsewhere = F.max("count").over(same_word) - F.col("count")
+    return (
+        join_small(counts, matched.groupBy("topic").agg(F.sum("adverts").alias("size")), ["topic"], "left")
+        .withColumns({"inside": F.col("count") / size, "outside": _rate(elsewhere, corpus.size - size)})
+        .where((inside >= MIN_LIFT * outside) & (_z_score(inside, size, outside) >= MIN_Z_SCORE))
+        .withColumn("best", F.max(inside).over(same_word))
+        .withColumn("ownership", F.sum(inside).over(same_topic) / F.sum("best").over(same_topic))
+        .where(F.col("ownership") >= MIN_OWNERSHIP)
+        .withColumn("weight", F.ln(inside / outside))
+        .withColumn("threshold", F.sum(F.col("weight") * (inside + outside) / 2).over(same_topic))
+        .select("topic", "word", "weight", "threshold")
+    )
 
-    def rate_among(rows: Column) -> Column:
-        return _rate(F.sum(F.when(rows, F.col("alike"))), F.sum(F.when(rows, F.col("adverts"))))
 
-    titles = checkpointed(
-        adverts.select(title, F.inline(F.array_compact(F.array(*map(verdict, profiles)))))
-        .groupBy("topic", matched, title)
-        .agg(F.count("*").alias("adverts"), F.count_if("alike").alias("alike"))
+def _alike_phrases(corpus: _Corpus, decided: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per topic, the phrases of undecided titles whose adverts read alike about as often as the matched ones."""
+    advert_words = corpus.adverts.select("advert_no", "job_title", F.explode("words").alias("word"))
+    alike = (
+        join_counted(advert_words, profiles, ["word"], profiles.count())
+        .groupBy("topic", "job_title", "advert_no")
+        .agg((F.sum("weight") > F.max("threshold")).alias("reads_alike"))
+        .where("reads_alike")
+        .groupBy("topic", "job_title")
+        .agg(F.count("*").alias("alike"))
     )
-    scales = titles.groupBy("topic").agg(rate_among(matched).alias("typical"), rate_among(~matched).alias("usual"))
+    # Most titles are neither decided nor alike for a topic. They are counted by subtraction rather than listed.
+    titles = staged(decided.join(alike, ["topic", "job_title"], "full").fillna(0))
+    matched = F.col("matched")
+    scales = titles.groupBy("topic").agg(
+        _rate(_sum_if(matched, "alike"), _sum_if(matched, "adverts")).alias("typical"),
+        _rate(_sum_if(matched.isNull(), "alike"), corpus.size - F.sum("adverts")).alias("usual"),
+    )
+    totals = _by_phrase(corpus.titles).groupBy("term").agg(F.sum("adverts").alias("total"))
+    sums = F.sum("adverts").alias("decided"), _sum_if(matched.isNull(), "alike").alias("alike_undecided")
+    counts = _by_phrase(titles).groupBy("topic", "term").agg(*sums).join(totals, "term")
+    undecided, usual = F.col("total") - F.col("decided"), F.col("usual")
+    rate = F.try_divide("alike_undecided", undecided)
+    likeness, z_score = F.try_divide(rate - usual, F.col("typical") - usual), _z_score(rate, undecided, usual)
+    return (
+        join_small(counts, scales, ["topic"])
+        .where((rate > usual) & likeness.between(*LIKENESS_RANGE) & (z_score >= MIN_Z_SCORE))
+        .select("topic", "term", "alike_undecided", likeness.alias("likeness"), z_score.alias("z_score"))
+    )
+
+
+def _by_phrase(titles: DataFrame) -> DataFrame:
+    """Each row once for every phrase of its title that could serve as a ``term``."""
+    title, term = F.col("job_title"), F.col("term")
     stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
-    counts = (
-        titles.where(~matched)
-        .withColumn("term", F.explode(phrases(title)))
-        .where(title.contains(term) & (F.length(term) >= MIN_TERM_LENGTH))
-        .where(~F.arrays_overlap(F.split(term, " "), stop_words))
-        .groupBy("topic", term)
-        .agg(F.sum("adverts").alias("adverts"), (F.sum("alike") / F.sum("adverts")).alias("rate"))
+    return titles.withColumn("term", F.explode(phrases(title))).where(
+        title.contains(term) & (F.length(term) >= MIN_TERM_LENGTH) & ~F.arrays_overlap(F.split(term, " "), stop_words)
+    )
+
+
+def _without_overlaps(candidates: DataFrame) -> DataFrame:
+    """Phrases that share a word mostly catch the same titles. The best is taken; a later pass can add others."""
+    same_word, is_pair = Window.partitionBy("topic", "word"), F.col("term").contains(" ")
+    explains_word = F.col("alike_undecided") >= PAIR_SHARE * F.max("alike_undecided").over(same_word)
+    order = same_word.orderBy(F.desc("preferred"), F.desc("z_score"), "term")
+    return (
+        candidates.withColumn("word", F.explode(F.array_distinct(F.split("term", " "))))
+        .withColumn("explains_word", explains_word)
+        .withColumn("preferred", is_pair & F.bool_or("explains_word").over(Window.partitionBy("topic", "term")))
+        .withColumn("place", F.row_number().over(order))
+        .groupBy("topic", "term", "likeness", "z_score")
+        .agg(F.max("place").alias("place"))
+        .where(F.col("place") == 1)
+        .drop("place")
+    )
+
+
+def _with_advert_counts(terms: DataFrame, corpus: _Corpus, grown: Topics) -> DataFrame:
+    is_new = F.min("added_in_pass").over(Window.partitionBy("topic", "job_title")) > 0
+    picks = join_small(grown.picked(corpus.titles), terms, ["topic", "term"]).withColumn("is_new", is_new)
+    counts = picks.groupBy("topic", "term").agg(
+        F.sum("adverts").alias("matched_adverts"), _sum_if(F.col("is_new"), "adverts").alias("new_adverts")
     )
-    rate, usual = F.col("rate"), F.col("usual")
-    evidence = {
-        "likeness": F.try_divide(rate - usual, F.col("typical") - usual),
-        "z_score": _z_score(rate, F.col("adverts"), usual),
-    }
-    scored = join_small(counts, scales, ["topic"]).where(rate > usual).withColumns(evidence)
-    return scored.where(F.col("likeness").between(*LIKENESS_RANGE)).select("topic", term, *evidence)
+    return terms.join(counts, ["topic", "term"], "left").fillna(0, ["matched_adverts", "new_adverts"])
+
+
+def _sum_if(condition: Column, name: str) -> Column:
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
 
 def _rate(hits: Column, trials: Column) -> Column:
@@ -138,46 +189,3 @@ def _z_score(rate: Column, trials: Column, chance: Column) -> Column:
     outcomes = ((rate, chance), (1 - rate, 1 - chance))
     divergence = sum(F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in outcomes)
     return F.sqrt(F.abs(2 * trials * divergence))
-
-
-def _strongest(rows: DataFrame, text: str, limit: int) -> dict[str, list[Row]]:
-    """Per topic, up to ``limit`` rows that stand above chance, the most certain first."""
-    order = Window.partitionBy("topic").orderBy(F.desc("z_score"), F.length(text).desc(), text)
-    placed = rows.where(F.col("z_score") >= MIN_Z_SCORE).withColumn("place", F.row_number().over(order))
-    by_topic = defaultdict(list)
-    for row in sorted(placed.where(F.col("place") <= limit).collect(), key=lambda row: row.place):
-        by_topic[row.topic].append(row)
-    return by_topic
-
-
-def _without_overlaps(candidates: list[Row]) -> list[Row]:
-    """Phrases that share a word mostly catch the same titles. The first is taken; a later pass can add others."""
-    kept, used_words = [], set()
-    for row in candidates:
-        if used_words.isdisjoint(row.term.split()):
-            kept.append(row)
-            used_words.update(row.term.split())
-    return kept
-
-
-def _with_advert_counts(terms: list[dict], adverts: DataFrame, topics: Topics) -> DataFrame:
-    title = F.col("job_title")
-    listed = constant(terms, f"array<{_TERM_TYPE}>")
-    open_to = topics_of(title, {name: replace(rule, include=[""]) for name, rule in topics.items()})
-    picking = F.filter(listed, lambda own: title.contains(own["term"]) & F.array_contains("open_to", own["topic"]))
-    hits = (
-        adverts.groupBy(title)
-        .count()
-        .withColumns({"open_to": open_to, "given": topics_of(title, topics)})
-        .select("count", "given", F.inline(picking))
-    )
-    every_term = adverts.sparkSession.tvf.inline(listed)
-    is_new = ~F.array_contains("given", F.col("topic"))
-    return (
-        every_term.unionByName(hits, allowMissingColumns=True)
-        .groupBy(*every_term.columns)
-        .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("matched_adverts"),
-            F.sum(F.when(is_new, F.col("count")).otherwise(0)).alias("new_adverts"),
-        )
-    )

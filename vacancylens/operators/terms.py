@@ -4,16 +4,16 @@ Titles are first reduced to the terms or topics that they match and counted by t
 that step is as large as the term lists allow, whatever the number of jobs.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylens.functions.columns import constant, finite
+from vacancylens.distributed.joins import shuffle_partitions
+from vacancylens.functions.columns import finite
 from vacancylens.functions.text import phrases
-from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule, Topics, topics_of
+from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators.demand import with_share
 from vacancylens.operators.selection import drop_untitled, of_interest, titled_with_year
+from vacancylens.operators.topics import EXCLUDE, Topics
 
 TITLES_PER_STRATUM = 25
 WHOLE_RULE = "any"
@@ -42,14 +42,18 @@ def term_trends(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
 def topic_yearly_share(jobs: DataFrame, topics: Topics) -> DataFrame:
     """The yearly summary and mean salary of every topic, from one scan of the jobs."""
     salary = finite(F.col("salary"))
-    outcomes = (
+    titles = (
         titled_with_year(jobs)
-        .groupBy("job_year", topics_of(F.col("job_title"), topics).alias("topics"))
+        .groupBy("job_title", "job_year")
         .agg(F.count("*").alias("jobs"), F.count(salary).alias("salaries"), F.sum(salary).alias("salary_sum"))
+        .groupBy("job_title")
+        .agg(F.collect_list(F.struct("job_year", "jobs", "salaries", "salary_sum")).alias("years"))
     )
-    # Every outcome also counts under a null topic, whose sum is the year's total.
+    # Every title also counts under a null topic, whose sum is the year's total.
     sums = (
-        outcomes.withColumn("topic", F.explode(F.array_append("topics", F.lit(None).cast("string"))))
+        topics.with_topics(titles)
+        .withColumn("topic", F.explode(F.array_append("topics", F.lit(None).cast("string"))))
+        .select("topic", F.inline("years"))
         .groupBy("topic", "job_year")
         .agg(
             F.sum("jobs").alias("matched_jobs"),
@@ -63,63 +67,45 @@ def topic_yearly_share(jobs: DataFrame, topics: Topics) -> DataFrame:
 
 def topic_overlap(jobs: DataFrame, topics: Topics) -> DataFrame:
     """For every two topics: the jobs in each, the jobs in both, and those as a fraction of the jobs in either."""
-    outcomes = drop_untitled(jobs).groupBy(topics_of(F.col("job_title"), topics).alias("topics")).count()
-    names = F.lit(sorted(topics)).cast("array<string>")
-    own, other = F.col("own"), F.col("other")
-    # An outcome adds its jobs to one side of each pair of topics in which one of its own takes part.
-    sides = (
-        outcomes.withColumn("own", F.explode_outer("topics"))
-        .withColumn("other", F.explode(F.array_remove(names, own)))
-        .select(
-            F.least(own, other).alias("topic_a"),
-            F.greatest(own, other).alias("topic_b"),
-            F.when(own < other, F.col("count")).alias("jobs_a"),
-            F.when(own > other, F.col("count")).alias("jobs_b"),
-            F.when((own < other) & F.array_contains("topics", other), F.col("count")).alias("shared_jobs"),
-        )
-    )
-    pairs = [{"topic_a": a, "topic_b": b} for a, b in combinations(sorted(topics), 2)]
-    either = F.col("jobs_a") + F.col("jobs_b") - F.col("shared_jobs")
-    return _sums_for_every(sides, ["topic_a", "topic_b"], pairs).withColumn(
-        "overlap", F.try_divide("shared_jobs", either)
+    outcomes = topics.with_topics(_title_counts(jobs)).groupBy("topics").agg(F.sum("count").alias("count"))
+    # An outcome of all topics and no jobs brings every pair into being. A topic paired with itself has all its jobs.
+    everything = topics.terms.agg(F.sort_array(F.collect_set("topic")), F.lit(0))
+    shared, first, second = F.col("shared_jobs"), F.col("topic_a"), F.col("topic_b")
+    own_jobs = F.max(F.when(first == second, shared))
+    return (
+        outcomes.union(everything)
+        .select("*", F.posexplode("topics").alias("at", "topic_a"))
+        .withColumn("topic_b", F.explode(F.slice("topics", F.col("at") + 1, F.size("topics"))))
+        .groupBy(first, second)
+        .agg(F.sum("count").alias("shared_jobs"))
+        .withColumn("jobs_a", own_jobs.over(Window.partitionBy(first)))
+        .withColumn("jobs_b", own_jobs.over(Window.partitionBy(second)))
+        .where(first != second)
+        .select(first, second, "jobs_a", "jobs_b", shared)
+        .withColumn("overlap", F.try_divide(shared, F.col("jobs_a") + F.col("jobs_b") - shared))
     )
 
 
 def exclusion_impact(jobs: DataFrame, topics: Topics) -> DataFrame:
     """Per topic and exclude term: the topic's candidates, those the term removes and those it alone removes."""
-    title = F.col("job_title")
-    topics = {name: rule for name, rule in topics.items() if rule.exclude}
-
-    def verdict(name: str, rule: TitleRule) -> Column:
-        found = rule.terms_in(title, rule.exclude)
-        return F.when(rule.wanted(title), F.struct(F.lit(name).alias("topic"), found.alias("found")))
-
-    verdicts = F.array(*(verdict(name, rule) for name, rule in topics.items()))
-    outcomes = (
-        jobs.select(F.inline(verdicts.cast("array<struct<topic: string, found: array<string>>>")))
-        .where(F.col("topic").isNotNull())
-        .groupBy("topic", "found")
-        .count()
-    )
-    excluded = constant({name: rule.exclude for name, rule in topics.items()}, "map<string, array<string>>")
-    removes = F.array_contains("found", F.col("term"))
-    effects = outcomes.withColumn("term", F.explode(excluded[F.col("topic")])).select(
-        "topic",
-        "term",
-        F.col("count").alias("candidate_jobs"),
-        F.when(removes, F.col("count")).alias("removed_jobs"),
-        F.when(removes & (F.size("found") == 1), F.col("count")).alias("sole_reason_jobs"),
+    # Every candidate also counts under a null term, whose sum is the topic's total.
+    effects = (
+        topics.with_topics(_title_counts(jobs))
+        .select("count", F.inline("candidacies"))
+        .withColumn("term", F.explode(F.array_append("excluded_by", F.lit(None).cast("string"))))
+        .unionByName(topics.of_kind(EXCLUDE).withColumn("count", F.lit(0)), allowMissingColumns=True)
+        .groupBy("topic", "term")
+        .agg(
+            F.sum("count").alias("removed_jobs"),
+            F.sum(F.when(F.size("excluded_by") == 1, F.col("count")).otherwise(0)).alias("sole_reason_jobs"),
+        )
     )
-    every_term = [{"topic": name, "term": term} for name, rule in topics.items() for term in rule.exclude]
-    return _sums_for_every(effects, ["topic", "term"], every_term)
+    candidates = F.max("removed_jobs").over(Window.partitionBy("topic")).alias("candidate_jobs")
+    return effects.select("topic", "term", candidates, "removed_jobs", "sole_reason_jobs").dropna(subset="term")
 
 
-def _sums_for_every(counts: DataFrame, key: list[str], listed: list[dict[str, str]]) -> DataFrame:
-    """Sum the counts by their text key, with zeros for the ``listed`` keys that have none."""
-    key_type = ", ".join(f"{name}: string" for name in key)
-    blanks = counts.sparkSession.tvf.inline(constant(listed, f"array<struct<{key_type}>>"))
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns if name not in key)
-    return counts.unionByName(blanks, allowMissingColumns=True).groupBy(*key).agg(*sums)
+def _title_counts(jobs: DataFrame) -> DataFrame:
+    return drop_untitled(jobs).groupBy("job_title").count()
 
 
 def candidate_phrases(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
@@ -180,13 +166,17 @@ def sample_titles(
 ) -> DataFrame:
     """A random sample of the distinct matched and unmatched titles of each year, the same for the same seed.
 
-    The titles with the least seeded hashes are drawn. For samples of up to a thousand, Spark keeps only each
-    task's best before it shuffles, so no task receives a whole stratum.
+    The titles with the least seeded hashes are drawn, first within each of several buckets and then among the
+    buckets' best, so no task receives a whole stratum.
     """
     stratum = ["job_year", "of_interest"]
     titles = titled_with_year(jobs).select("job_year", "job_title").distinct()
     titles = titles.withColumn("of_interest", of_interest(rule))
-    draw = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "job_year", "job_title"), "job_title")
-    picks = titles.withColumn("pick_no", F.row_number().over(draw)).where(F.col("pick_no") <= size)
+
+    def best(rows: DataFrame, *group: str | Column) -> DataFrame:
+        draw = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), "job_year", "job_title"), "job_title")
+        return rows.withColumn("pick_no", F.row_number().over(draw)).where(F.col("pick_no") <= size)
+
+    picks = best(best(titles, *stratum, F.pmod(F.hash("job_title"), shuffle_partitions(jobs))), *stratum)
     sizes = titles.groupBy(*stratum).agg(F.count("*").alias("stratum_titles"))
     return picks.join(sizes, stratum).select(*stratum, "pick_no", "job_title", "stratum_titles")

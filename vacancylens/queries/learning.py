@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.models import forecast, pay_index, roles, salaries, software_titles, term_expansion, title_families
 from vacancylens.plans.learning import fit_and_report
+from vacancylens.queries.terms import read_topics
 from vacancylens.sources.scratch import new_folder
-from vacancylens.sources.tables import read_for_parsing, read_table, read_topics
+from vacancylens.sources.tables import read_for_parsing, read_table
 
 
 def classify_software_titles(spark: SparkSession, data_folder: str, results_folder: str | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ Run again with the same ``table_folder``, a query takes up only the files that h
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.queries import sql_parts as sql
+from vacancylens.queries.terms import read_topics
 from vacancylens.schemas import TABLE_SCHEMAS
 from vacancylens.sources.scratch import new_folder
-from vacancylens.sources.tables import read_rates, read_table, read_topics, table_path
+from vacancylens.sources.tables import read_rates, read_table, table_path
 from vacancylens.streaming import collectors, downloads
 from vacancylens.streaming.feed import read_feed
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators import terms
+from vacancylens.operators.topics import Topics
 from vacancylens.queries import sql_parts as sql
-from vacancylens.sources.tables import read_table, read_topics
+from vacancylens.sources.tables import read_table
 
 # Each distinct title under each topic for which it has an include term, with the exclude terms that it has.
 _CANDIDATES = """(
@@ -15,6 +16,10 @@ _CANDIDATES = """(
 _TITLE_TOPICS = f"(SELECT job_title, topic FROM {_CANDIDATES} WHERE len(excluded_by) = 0)"
 
 
+def read_topics(spark: SparkSession, data_folder: str) -> Topics:
+    return Topics(read_table(spark, data_folder, "search_terms"))
+
+
 def term_trends(spark: SparkSession, data_folder: str, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """The jobs of interest by search term and year, to show which titles drive the growth."""
     return terms.term_trends(read_table(spark, data_folder, "jobs"), rule)

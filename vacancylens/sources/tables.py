@@ -1,18 +1,15 @@
 """A data folder: one Parquet table per name, stored as ``<name>.parquet`` (a file or a folder of files)."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from vacancylens.functions.salary import CurrencySymbol, Rates
-from vacancylens.functions.titles import TitleRule, Topics
-from vacancylens.schemas import CURRENCY_RATES, SEARCH_TERMS, TABLE_SCHEMAS, conform
+from vacancylens.schemas import CURRENCY_RATES, TABLE_SCHEMAS, conform
 from vacancylens.sources.filesystem import child, escape_glob, size_in_bytes
 
 # Spark does not split a scan more finely than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
-# Rates and search terms are hand-kept settings that become part of the query plan.
+# Currency symbols are a hand-kept setting that becomes part of the query plan.
 MAX_SETTING_ROWS = 10_000
 
 
@@ -42,22 +39,10 @@ def rates_from(table: DataFrame) -> Rates:
     return tuple(sorted(CurrencySymbol(*row) for row in _setting_rows(conform(table, CURRENCY_RATES))))
 
 
-def topics_from(table: DataFrame) -> Topics:
-    """One rule per topic of a ``search_terms`` DataFrame. A term listed twice counts once."""
-    terms = defaultdict(lambda: defaultdict(list))
-    for topic, kind, term in sorted(_setting_rows(conform(table, SEARCH_TERMS).distinct())):
-        terms[topic][kind].append(term)
-    return {topic: TitleRule(kinds["include"], kinds["exclude"]) for topic, kinds in terms.items()}
-
-
 def read_rates(spark: SparkSession, data_folder: str) -> Rates:
     return rates_from(read_table(spark, data_folder, "currency_rates"))
 
 
-def read_topics(spark: SparkSession, data_folder: str) -> Topics:
-    return topics_from(read_table(spark, data_folder, "search_terms"))
-
-
 def _setting_rows(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_SETTING_ROWS + 1)
     if len(rows) > MAX_SETTING_ROWS:

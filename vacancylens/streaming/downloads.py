@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from vacancylens.functions.salary import DEFAULT_RATES, Rates
-from vacancylens.functions.titles import Topics, topics_of
 from vacancylens.operators.extraction import advert_pages, extract_fields
 from vacancylens.operators.quality import parse_failures
 from vacancylens.operators.selection import drop_incomplete
+from vacancylens.operators.topics import Topics
 from vacancylens.schemas import JOB_FIELDS, JOBS, LONG, TEXT, TIMESTAMP, schema_of
 from vacancylens.sources.stored_table import StoredTable
 from vacancylens.streaming.feed import StreamJob, first_arrivals, start
@@ -49,7 +49,7 @@ def topic_alerts(fetches: DataFrame, folder: str, topics: Topics, every: str | N
     """Append one alert per advert and topic, as soon as any of its downloads has a title of that topic."""
     table = StoredTable(fetches.sparkSession, folder, ALERTS)
     titles = extract_fields(advert_pages(fetches), ["job_title"], keep=["filename", "fetch_id"])
-    matches = titles.withColumn("topic", F.explode(topics_of(F.col("job_title"), topics)))
+    matches = topics.picked(titles).drop("term")
     return start(first_arrivals(matches, ["filename", "topic"]), table, table.add, every)
 
 
