@@ -9,10 +9,9 @@ import pytest
 
 from tests.support.dom import is_advert
 from tests.support.fetches import parsed_fetches
-from tests.support.tables import arrow_table, assert_same_rows, job, read_rows
+from tests.support.tables import arrow_table, assert_same_rows, frame, job, read_rows
 from vacancylens.queries import streams
 from vacancylens.schemas import JOBS
-from vacancylens.sources.tables import read_topics
 from vacancylens.streaming import collectors, downloads
 from vacancylens.streaming.feed import STATE_SETTINGS, read_feed
 
@@ -57,14 +56,16 @@ def test_daily_health(spark, folder):
 
 
 def test_one_alert_per_advert_and_topic(spark, folder):
-    topics = read_topics(spark, folder)
+    topics = defaultdict(lambda: defaultdict(list))
+    for row in read_rows(folder, "search_terms"):
+        topics[row["topic"]][row["term_kind"]].append(row["term"])
     possible = {
         (row["filename"], topic, row["fetch_id"], title)
         for row in parsed_fetches(spark, folder)
         for topic, rule in topics.items()
         if (title := row["job_title"])
-        and any(term in title for term in rule.include)
-        and not any(term in title for term in rule.exclude)
+        and any(term in title for term in rule["include"])
+        and not any(term in title for term in rule["exclude"])
     }
     alerts = streams.stream_topic_alerts(spark, folder).collect()
     assert set(alerts) <= possible
@@ -92,6 +93,23 @@ def test_order_batches_and_restarts_do_not_matter(spark, odd_folder, tmp_path, q
     assert_same_rows(result.drop(*open_columns), query(spark, odd_folder).drop(*open_columns))
 
 
+def test_a_later_micro_batch_costs_only_what_it_holds(spark, tmp_path):
+    many = [job(f"AAA{n:03d}", "data scientist", 2020, organisation=f"employer {n}") for n in range(200)]
+
+    def rows_handled():
+        feed = read_feed(spark, str(tmp_path / "jobs.parquet"), JOBS)
+        merging = collectors.merge_first_wins(frame(spark, "jobs", many), feed, str(tmp_path / "merged"))
+        started = [merging, collectors.yearly_indicators(feed, str(tmp_path / "indicators"))]
+        sizes = [each.finish().count() for each in started]
+        reports = [each.query.lastProgress for each in started]
+        return sizes, [(report.numInputRows, report.stateOperators[0].numRowsUpdated) for report in reports]
+
+    deliver(tmp_path, "jobs", many[:100])
+    assert rows_handled()[0] == [200, 1]
+    deliver(tmp_path, "jobs", [many[150], job("BBB001", "porter", 2020)])
+    assert rows_handled() == ([201, 1], [(2, 4), (2, 2)])
+
+
 def test_a_running_stream_keeps_its_table_current_and_compacts_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("vacancylens.sources.stored_table.MIN_COMMITS_TO_COMPACT", 2)
     names = ("jobs", "jobs_second")

@@ -1,6 +1,8 @@
 """A Parquet table that jobs add to or update from run to run."""
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,19 +11,44 @@ from pyspark.sql.types import StructType
 
 from vacancylens.distributed.joins import join_lookup
 from vacancylens.schemas import INT, conform, schema_of
-from vacancylens.sources.filesystem import child, escape_glob, finished_folders, publish, size_in_bytes
+from vacancylens.sources import filesystem
+from vacancylens.sources.filesystem import SUCCESS_MARKER, child, escape_glob
 
-# Updates are folded into a new base once there are this many and they have grown as large as the old base.
+# Beyond this many live commits, the later ones are folded into any earlier one that they have outgrown together.
+# Their number thus grows with the logarithm of the table's size, and so does how often a row is rewritten.
 MIN_COMMITS_TO_COMPACT = 8
 
+# Names the live commits and the one begun last, which spares listing all that were ever made.
+INDEX_FILE = "_commits.json"
+
 
 class Commit(NamedTuple):
+    """A folder with the outcome of the commits from ``since`` to ``number``; of all up to it if ``since`` is -1."""
+
     number: int
-    is_base: bool
+    since: int
+
+    @classmethod
+    def base(cls, number: int) -> "Commit":
+        return cls(number, -1)
+
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        number, kind, since = re.fullmatch(r"(\d+)-(base|change|since)-?(\d*)", name).groups()
+        return cls.base(int(number)) if kind == "base" else cls(int(number), int(since or number))
 
     @property
     def name(self) -> str:
-        return f"{self.number:09d}-{'base' if self.is_base else 'change'}"
+        kind = {-1: "base", self.number: "change"}.get(self.since, f"since-{self.since:09d}")
+        return f"{self.number:09d}-{kind}"
+
+
+def _not_superseded(commits: Iterable[Commit]) -> list[Commit]:
+    live = []
+    for commit in sorted(commits, key=lambda commit: (-commit.number, commit.since)):
+        if not live or commit.number < live[0].since:
+            live.insert(0, commit)
+    return live
 
 
 class StoredTable:
@@ -53,14 +80,13 @@ class StoredTable:
 
     def add(self, rows: DataFrame, number: int) -> bool:
         """Append the rows, or upsert them if the table has a key. False if that commit was already made."""
-        written = self._commit(rows, Commit(number, is_base=False))
-        if self.key and self._worth_compacting():
-            self.compact()
+        written = self._commit(rows, Commit(number, since=number))
+        self._fold_outgrown()
         return written
 
     def replace(self, rows: DataFrame, number: int) -> bool:
         """Make the rows the whole table. False if that commit was already made."""
-        return self._commit(rows, Commit(number, is_base=True))
+        return self._commit(rows, Commit.base(number))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -68,8 +94,7 @@ class StoredTable:
 
     def read_with_commits(self) -> DataFrame:
         """The current rows, each with the ``commit_no`` that wrote it."""
-        commits = self._live_commits()
-        rows = self._newest_per_key(commits) if self.key and len(commits) > 1 else self._scan(commits)
+        rows = self._outcome(self._live_commits())
         return rows if self.deleted is None else rows.where(~self.deleted)
 
     def read_all_versions(self) -> DataFrame:
@@ -80,23 +105,34 @@ class StoredTable:
         """Write the current rows as a new base. Older commit folders are no longer read after that."""
         commits = self._live_commits()
         if len(commits) > 1:
-            self._write(self.read_with_commits(), Commit(commits[-1].number, is_base=True))
+            self._write(self.read_with_commits(), Commit.base(commits[-1].number), commits)
 
     def _commit(self, rows: DataFrame, commit: Commit) -> bool:
-        last = self.last_commit()
-        if last is not None and commit.number <= last:
+        live = self._live_commits()
+        if live and commit.number <= live[-1].number:
             return False
-        self._write(conform(rows, self.schema).withColumn("commit_no", F.lit(commit.number)), commit)
+        self._write(conform(rows, self.schema).withColumn("commit_no", F.lit(commit.number)), commit, live)
         return True
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        publish(self.spark, rows.write.format("parquet"), child(self.folder, commit.name))
+    def _write(self, rows: DataFrame, commit: Commit, live: Sequence[Commit]) -> None:
+        names = [each.name for each in (*live, commit)]
+        filesystem.write_text(self.spark, child(self.folder, INDEX_FILE), json.dumps(names))
+        filesystem.publish(self.spark, rows.write.format("parquet"), child(self.folder, commit.name))
 
     def _live_commits(self) -> list[Commit]:
-        """The newest base and the changes after it, in order."""
-        names = (entry.name.split("-") for entry in finished_folders(self.spark, self.folder, "[0-9]*-{base,change}"))
-        commits = sorted(Commit(int(number), kind == "base") for number, kind in names)
-        return commits[max((index for index, commit in enumerate(commits) if commit.is_base), default=0) :]
+        """The complete commits that no later one covers, in order. Only a table without its index is listed."""
+        index = child(self.folder, INDEX_FILE)
+        if filesystem.exists(self.spark, index):
+            *names, begun = json.loads(filesystem.read_bytes(self.spark, index))
+            names += [begun] if filesystem.exists(self.spark, child(self.folder, begun, SUCCESS_MARKER)) else []
+        else:
+            finished = filesystem.finished_folders(self.spark, self.folder, "[0-9]*-{base,change,since-[0-9]*}")
+            names = [entry.name for entry in finished]
+        return _not_superseded(map(Commit.named, names))
+
+    def _outcome(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that a run of commits leaves, those that delete a key included."""
+        return self._newest_per_key(commits) if self.key and len(commits) > 1 else self._scan(commits)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         paths = [escape_glob(child(self.folder, commit.name)) for commit in commits]
@@ -109,9 +145,13 @@ class StoredTable:
         kept = earlier.where(F.col("newest_no").isNull() | (F.col("newest_no") == F.col("commit_no")))
         return self._scan(commits[-1:]).unionByName(kept.drop("newest_no"))
 
-    def _worth_compacting(self) -> bool:
+    def _fold_outgrown(self) -> None:
         commits = self._live_commits()
         if len(commits) <= MIN_COMMITS_TO_COMPACT:
-            return False
-        base, *changes = (size_in_bytes(self.spark, child(self.folder, commit.name)) for commit in commits)
-        return sum(changes) >= base
+            return
+        sizes = [filesystem.size_in_bytes(self.spark, child(self.folder, commit.name)) for commit in commits]
+        first = next((at for at in range(len(sizes) - 1) if sum(sizes[at + 1 :]) >= sizes[at]), None)
+        if first == 0:
+            self.compact()
+        elif first is not None:
+            self._write(self._outcome(commits[first:]), Commit(commits[-1].number, commits[first].since), commits)

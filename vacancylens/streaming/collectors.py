@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import join_small
+from vacancylens.functions.columns import finite
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators import demand, reconcile
-from vacancylens.operators.selection import drop_incomplete
-from vacancylens.schemas import DOUBLE, INT, JOB_COLUMNS, JOBS, LONG, TEXT, schema_of
+from vacancylens.operators.selection import drop_incomplete, employer, of_interest, titled_with_year
+from vacancylens.schemas import DOUBLE, INT, JOB_COLUMNS, JOB_FIELDS, JOBS, LONG, TEXT, schema_of
+from vacancylens.sources.filesystem import SUCCESS_MARKER, child, escape_glob, exists, publish_table
 from vacancylens.sources.scratch import checkpointed
 from vacancylens.sources.stored_table import StoredTable
-from vacancylens.streaming.feed import StreamJob, first_arrivals, start
+from vacancylens.streaming.feed import StreamJob, aggregate_marking_new, start
 
 MERGED_JOBS = schema_of(JOBS, taken_from=TEXT)
 GAPS = schema_of(filename=TEXT, found_in=TEXT, row_count=LONG, earliest_year=INT)
@@ -22,20 +23,31 @@ INDICATORS = schema_of(
 def merge_first_wins(archive: DataFrame, arrivals: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Start a stored table with the archive, and append the arriving rows whose filename the archive lacks.
 
-    Different versions of a new filename all stay, and exact copies are added once.
+    Different versions of a new filename all stay, and exact copies are added once. The archive's names enter the
+    stream's state with its first micro-batch, so no later one reads the archive.
     """
-    table = StoredTable(arrivals.sparkSession, folder, MERGED_JOBS)
+    spark, names_path = arrivals.sparkSession, child(folder, "archived_names")
+    table = StoredTable(spark, folder, MERGED_JOBS)
     table.replace(drop_incomplete(archive).withColumn("taken_from", F.lit(reconcile.FIRST)), 0)
+    if not exists(spark, child(names_path, SUCCESS_MARKER)):
+        publish_table(table.read().where(F.col("taken_from") == reconcile.FIRST).select("filename"), names_path)
+    archived = spark.readStream.schema(schema_of(filename=TEXT)).parquet(escape_glob(names_path))
+    # An arrival touches two keys: its version, to learn whether it is a copy, and its bare name, which has no version.
+    touched = drop_incomplete(arrivals).select(
+        "filename", F.explode(F.array(F.struct(*JOB_FIELDS), F.lit(None))).alias("version")
+    )
+    events = touched.select("filename", "version.*").unionByName(
+        archived.withColumn("is_archived", F.lit(True)), allowMissingColumns=True
+    )
+    states = aggregate_marking_new(events, JOB_COLUMNS, [F.max("is_archived").alias("is_archived")])
 
     def append_unknown(batch: DataFrame, number: int) -> bool:
         batch = checkpointed(batch)
-        # Looking up the batch's names means that the archive's are scanned, but not shuffled, for a small batch.
-        archived = table.read().where(F.col("taken_from") == reconcile.FIRST).select("filename")
-        known = join_small(archived, batch.select("filename").distinct(), ["filename"], "left_semi")
-        table.add(reconcile.not_among(batch, known).withColumn("taken_from", F.lit(reconcile.SECOND)), number)
+        unknown = reconcile.not_among(drop_incomplete(batch.where("is_new")), batch.where("is_archived"))
+        table.add(unknown.withColumn("taken_from", F.lit(reconcile.SECOND)), number)
         return True
 
-    return start(first_arrivals(drop_incomplete(arrivals), JOB_COLUMNS), table, append_unknown, every)
+    return start(states, table, append_unknown, every)
 
 
 def yearly_indicators(
@@ -43,14 +55,35 @@ def yearly_indicators(
 ) -> StreamJob:
     """Keep the yearly share, exact employer count and mean salary of jobs of interest current.
 
-    The state is one row of sums per year and employer, not per advert, and no year ever closes.
+    The state has each year's sums and a mark per year and employer. A micro-batch hands on only those that it touches,
+    and no year ever closes.
     """
     table = StoredTable(jobs.sparkSession, folder, INDICATORS)
+    matched, own_employer = F.col("matched"), F.when(F.col("matched"), employer())
+    # A job counts under its whole year, which has a null employer, and under its employer if it is of interest.
+    events = (
+        titled_with_year(jobs)
+        .withColumn("matched", of_interest(rule))
+        .withColumn("employer", F.explode(F.array_distinct(F.array(F.lit(None), own_employer))))
+    )
+    sums = F.struct(
+        F.count("*").alias("all_jobs"),
+        F.count_if(matched).alias("matched_jobs"),
+        F.avg(F.when(matched, finite(F.col("salary")))).alias("mean_salary"),
+    )
+    changes = aggregate_marking_new(events, ["job_year", "employer"], [sums.alias("sums")]).select(
+        "job_year",
+        F.when(F.col("employer").isNull(), F.col("sums")).alias("sums"),
+        (F.col("employer").isNotNull() & F.col("is_new")).cast("long").alias("employers"),
+    )
 
-    def summarise(tallies: DataFrame, number: int) -> bool:
-        return table.replace(demand.yearly_indicators(tallies), number)
+    def apply_changes(batch: DataFrame, number: int) -> bool:
+        stored = table.read().select("job_year", F.struct("all_jobs", "matched_jobs", "mean_salary"), "employers")
+        years = batch.union(stored).groupBy("job_year")
+        latest = years.agg(F.max("sums").alias("sums"), F.sum("employers").alias("employers"))
+        return table.replace(demand.with_share(latest.select("job_year", "sums.*", "employers")), number)
 
-    return start(demand.employer_tallies(jobs, rule), table, summarise, every, output_mode="complete")
+    return start(changes, table, apply_changes, every)
 
 
 def collector_gaps(first: DataFrame, second: DataFrame, folder: str, every: str | None = None) -> StreamJob:

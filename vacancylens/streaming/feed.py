@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -45,28 +45,25 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, in the micro-batch in which the key first arrives. Needs the update output mode.
+    """One row per key, in the micro-batch in which the key first arrives.
 
     ``dropDuplicates`` would shuffle every copy of a key to one task; an aggregation combines them first. It
     emits a key again whenever it is touched, so rows seen at more than one batch time are held back.
     """
     others = [name for name in stream.columns if name not in key]
     least_row = [F.min(F.struct(*others)).alias("others")] if others else []
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *least_row)
-        .where("is_new")
-        .select(*(name if name in key else f"others.{name}" for name in stream.columns))
-    )
+    firsts = aggregate_marking_new(stream, key, least_row).where("is_new")
+    return firsts.select(*(name if name in key else f"others.{name}" for name in stream.columns))
+
+
+def aggregate_marking_new(stream: DataFrame, key: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """The running aggregates of the keys that a micro-batch touches, with ``is_new`` if no earlier one did."""
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(is_new, *aggregates)
 
 
 def start(
-    stream: DataFrame,
-    table: StoredTable,
-    commit: Callable[[DataFrame, int], bool],
-    every: str | None,
-    output_mode: str = "update",
+    stream: DataFrame, table: StoredTable, commit: Callable[[DataFrame, int], bool], every: str | None
 ) -> StreamJob:
     """Start a stream whose micro-batch n becomes commit n + 1 of the table, and whose checkpoint lies inside it.
 
@@ -80,7 +77,7 @@ def start(
             batch.write.format("noop").mode("append").save()
 
     writer = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", child(table.folder, "_stream"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(store)
