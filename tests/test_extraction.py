@@ -2,24 +2,33 @@
 
 import hashlib
 import html
+import random
 import re
 import time
 from collections import Counter, defaultdict
+from datetime import date
 from functools import cache
 from html.entities import html5
 
+import duckdb
 import pytest
 
 from tests.support.dom import Page, is_advert
 from tests.support.odd_tables import BOX
 from tests.support.tables import assert_same_rows, evaluate, frame, job, physical_plan, read_rows
 from vacancylens.functions import fields
+from vacancylens.functions.cells import label_values, table_cells
+from vacancylens.functions.dates import parse_mixed_date, strip_ordinals
 from vacancylens.functions.markup import text_of
-from vacancylens.functions.salary import salary_gbp
+from vacancylens.functions.salary import SalaryLimits, salary_gbp
 from vacancylens.functions.text import WHITE_SPACE
 from vacancylens.functions.titles import SOFTWARE_JOBS
 from vacancylens.operators import extraction
+from vacancylens.operators.demand import date_histogram
+from vacancylens.operators.pay import compare_salaries
 from vacancylens.queries import pages, quality
+from vacancylens.queries.demand import YEARLY_INDICATORS_SQL
+from vacancylens.queries.sql_parts import complete
 from vacancylens.schemas import JOB_COLUMNS
 from vacancylens.sources.tables import read_table
 
@@ -69,6 +78,54 @@ def test_whole_rows(spark, folder, query):
     assert_same_rows(query(spark, folder).select(*JOB_COLUMNS), expected)
 
 
+def test_the_backlog_is_the_files_saved_before_2023(spark, folder):
+    expected = [(row["filename"], 1 if row["saved_at"].year < 2023 else 2) for row in files_in(folder)]
+    assert_same_rows(pages.ingest_new_files(spark, folder).select("filename", "run_no"), expected)
+
+
+def test_indicators_of_the_whole_chain(spark, sample_folder):
+    database = duckdb.connect()
+    database.register("parsed", pages.parse_adverts(spark, sample_folder).toArrow())
+    database.read_parquet(f"{sample_folder}/jobs.parquet").create_view("archive")
+    parsed, archive = complete("parsed"), complete("archive")
+    database.sql(f"{parsed} UNION ALL FROM {archive} ANTI JOIN {parsed} USING (filename)").create_view("jobs")
+    assert_same_rows(pages.adverts_to_indicators(spark, sample_folder), database.sql(YEARLY_INDICATORS_SQL).fetchall())
+
+
+def test_a_restated_run_equals_a_fresh_one(spark, sample_folder):
+    expected = []
+    for settings, limits, bin_days in (("old", SalaryLimits(), 28), ("new", SalaryLimits(20_000, 150_000), 7)):
+        jobs = extraction.parse_adverts(read_table(spark, sample_folder, "adverts"), limits=limits)
+        for row in compare_salaries(jobs).collect():
+            expected += [(settings, row.cohort, name, row.job_year, row[name]) for name in row.__fields__[2:]]
+        bins = date_histogram(jobs, bin_days=bin_days).collect()
+        expected += [(settings, row.cohort, "job_count", row.bin_no, float(row.job_count)) for row in bins]
+    assert_same_rows(pages.restate_analysis(spark, sample_folder), expected)
+
+
+def test_open_vacancies(spark, folder):
+    def closing_text(page):
+        cells = {(tag, label): value for tag, label, value in reversed(list(page.cells()))}
+        return cells.get(("td", "Closes:")) or cells.get(("th", "Closes:"))
+
+    adverts = [row for row in adverts_in(folder) if row["job_title"] is not None]
+    closing_texts = [closing_text(row["page"]) for row in adverts]
+    spans = zip(
+        evaluate(spark, parse_mixed_date, [row["date_text"] for row in adverts]),
+        evaluate(spark, lambda text: parse_mixed_date(strip_ordinals(text)), closing_texts),
+        evaluate(spark, SOFTWARE_JOBS.matches, [row["job_title"] for row in adverts]),
+        [(row["organisation"] or "").strip(WHITE_SPACE) for row in adverts],
+    )
+    spans = [(a.toordinal(), b.toordinal(), *rest) for a, b, *rest in spans if a and b and a <= b]
+    expected = []
+    for day in range(min((span[0] for span in spans), default=1), max((span[1] for span in spans), default=0) + 1):
+        running = [span for span in spans if span[0] <= day <= span[1]]
+        employers = [employer for *_, matched, employer in running if matched]
+        events = (sum(span[end] == day for span in running) for end in (0, 1))
+        expected.append((date.fromordinal(day), *events, len(running), len(employers), len(set(employers) - {""})))
+    assert_same_rows(pages.open_vacancies_by_day(spark, folder), expected)
+
+
 def test_labelled_cells(spark, folder):
     first = {}
     for row in adverts_in(folder):
@@ -185,6 +242,34 @@ def test_detail_table_inside_a_layout_table(spark):
     assert parse(spark, ABC123=page).first().salary == 30000
 
 
+@pytest.mark.parametrize("depth", [1, 4, 50, 2_000])
+def test_cells_hold_tables_of_any_depth(spark, depth):
+    def row(label, before, inner, after):
+        tables = f"{'<table><tr><td>' * depth}{inner}{'</td></tr></table>' * depth}"
+        return f"<tr><th>{label}</th><td>{before}{tables}{after}</td></tr>"
+
+    cells = [("Salary:", "from ", "£40,000", " a year"), ("Placed On:", "4th ", "May", " 2019"), ("Location:", *"Ely")]
+    page = f"<table>{''.join(row(*cell) for cell in cells)}</table>"
+    expected = job("ABC123", None, 2019, date_text="4 May 2019", salary=40000.0, job_location="ely")
+    assert_same_rows(parse(spark, ABC123=page), [expected])
+
+
+def test_cells_of_random_nested_tables(spark):
+    draw = random.Random(0)
+
+    def content(depth):
+        return "".join(draw.choice(["a", "&amp;", "<b>b</b>", "", table(depth)]) for _ in range(draw.randint(0, 2)))
+
+    def table(depth):
+        tags = draw.choices(["td", "th", "TD"], k=draw.randint(0, 3) if depth else 0)
+        cells = (f"<{tag}>{content(depth - 1)}{draw.choice(['', f'</{tag}>', '</tr><tr>'])}" for tag in tags)
+        return f"<table><tr>{''.join(cells)}</table>"
+
+    made = [table(5) + table(2) for _ in range(60)]
+    found = evaluate(spark, lambda page: label_values(table_cells(page)), made)
+    assert [[cell[:2] for cell in cells] for cells in found] == [[c[:2] for c in Page(page).cells()] for page in made]
+
+
 def test_half_a_tag_at_the_end_of_a_page_is_not_text(spark):
     # Deliberately cut-off pages, made up for the test.
     cut_off = ["<h1>Porter</h", "<h1>Porter<span class='a>b", "<h1 cla"]

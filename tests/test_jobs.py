@@ -1,18 +1,20 @@
 """Whole jobs on real folders: what they write and log, and how they behave on reruns and after a stop."""
 
+import math
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.odd_tables import plain_page
 from tests.support.tables import assert_same_rows, frame, job, physical_plan, read_csv_parts, read_log, read_rows
-from vacancylens import cli
+from vacancylens import SOFTWARE_JOBS, TitleRule, cli
 from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.plans import end_to_end, ingest, merge, quality
 from vacancylens.schemas import JOB_COLUMNS
-from vacancylens.sources.adverts import scan_advert_folder
+from vacancylens.sources import filesystem
+from vacancylens.sources.adverts import list_pages, scan_advert_folder, with_contents
 from vacancylens.sources.jobs_csv import JOB_HEADERS, read_jobs
 from vacancylens.sources.snapshots import SnapshotFolder
 from vacancylens.sources.tables import read_table
@@ -62,22 +64,39 @@ def test_folder_scan_reads_files_whole_and_skips_subfolders(spark, adverts):
     os.utime(adverts / "AAA004", (0, 86_400))
     pages = {row.filename: row for row in scan_advert_folder(spark, f"{adverts}/").collect()}
     assert pages.keys() == {path.name for path in adverts.iterdir() if path.is_file()}
-    assert pages["AAA004"][1:] == ("<p>Closed</p>\r\n", datetime(1970, 1, 2))
-
-
-def test_empty_and_underscored_files_get_a_row(spark, adverts):
-    (adverts / "EMP001").touch()
-    (adverts / "_AB123").write_text(plain_page("Porter"))
-    pages = {row.filename: row.html for row in scan_advert_folder(spark, str(adverts)).collect()}
-    assert (pages["EMP001"], pages["_AB123"], len(pages)) == ("", plain_page("Porter"), 7)
-
-
-def test_older_files_are_skipped_before_they_are_opened(spark, adverts):
-    os.utime(adverts / "AAA001", (0, 86_399))
-    os.utime(adverts / "AAA004", (0, 86_400))
-    recent = scan_advert_folder(spark, str(adverts), saved_since=datetime(1970, 1, 2))
-    assert "GreaterThanOrEqual(modificationTime" in physical_plan(recent)
-    assert {"AAA001", "AAA004"} & {row.filename for row in recent.collect()} == {"AAA004"}
+    assert pages["AAA004"][1:] == (datetime(1970, 1, 2), 15, True, "<p>Closed</p>\r\n")
+
+
+def test_every_odd_file_gets_a_row_with_its_true_time(spark, tmp_path, results):
+    folder, page = tmp_path / "odd", plain_page("Porter")
+    folder.mkdir()
+    adverts = {"EMP001": "", "_AB123": page, "ABC125._COPYING_": page}
+    files = {**adverts, "notes 12:30.txt": "x", ".DS_Store": "x", "_backup.zip": "x" * 40 * 2**20}
+    days = {name: datetime(1970, 1, day) for day, name in enumerate(files, start=1)}
+    for name, content in files.items():
+        (folder / name).write_text(content)
+        os.utime(folder / name, (0, 86_400 * (days[name].day - 1)))
+    rows = [(name, days[name], len(text.encode()), name in adverts, adverts.get(name)) for name, text in files.items()]
+    scan = scan_advert_folder(spark, str(folder), include_hidden=True)
+    assert_same_rows(scan, rows)
+    assert "LocalTableScan" not in physical_plan(scan)
+    assert_same_rows(scan_advert_folder(spark, str(folder)), [row for row in rows if row[0] != ".DS_Store"])
+    stored = ingest.compact_advert_folder(spark, str(folder), str(results))
+    assert_same_rows(stored.select("filename", "saved_at", "html_bytes"), [row[:3] for row in rows])
+    for source in (str(folder), scan):
+        titles = ingest.ingest_advert_folder(spark, source, str(results), DAY).select("filename", "job_title")
+        assert_same_rows(titles, [(name, "porter" if adverts.get(name) else None) for name in files])
+
+
+def test_only_chosen_files_are_opened_and_a_vanished_one_keeps_its_row(spark, adverts):
+    chosen = list_pages(spark, str(adverts)).where("filename IN ('AAA003', 'AAA004', 'notes 50%.txt')")
+    for name in ("AAA001", "AAA003", "notes 50%.txt"):
+        (adverts / name).unlink()
+    # Opening either of these would now fail.
+    (adverts / "AAA001").mkdir()
+    (adverts / "notes 50%.txt").mkdir()
+    expected = [("AAA003", None), ("AAA004", "<p>Closed</p>\r\n"), ("notes 50%.txt", None)]
+    assert_same_rows(with_contents(chosen, str(adverts)).select("filename", "html"), expected)
 
 
 def test_bytes_that_are_not_utf8_are_kept_and_do_not_stop_the_ingest(spark, adverts, results):
@@ -110,8 +129,20 @@ def test_ingest_merge_and_analyse_from_the_command_line(spark, adverts, archive,
     summary = (SUMMARY_HEADER, [["2019", "2", "1", "50.0"], ["2021", "1", "1", "100.0"]])
     assert read_csv_parts(results / f"4_summary_identified_jobs_{DAY}.csv") == summary
     assert read_csv_parts(results / f"jobs_by_year{DAY}.csv") == summary
-    sizes = {"2_named_processed_jobs": 3, "3_identified_jobs": 2, "date_histogram": 2 * 28, "salaries_by_year": 2 * 3}
-    assert {name: len(read_csv_parts(results / f"{name}_{DAY}.csv")[1]) for name in sizes} == sizes
+    flagged, identified, bins, salaries = (
+        sorted(read_csv_parts(results / f"{name}_{DAY}.csv")[1])
+        for name in ("2_named_processed_jobs", "3_identified_jobs", "date_histogram", "salaries_by_year")
+    )
+    merged = sorted(read_csv_parts(results / f"1_processed_merged_jobs_{DAY}.csv")[1])
+    days, terms = ("2019-03-04", "2019-06-01", "2021-05-01"), SOFTWARE_JOBS.include
+    assert flagged == [[*row, day, *(str(term in row[1]).lower() for term in terms)] for row, day in zip(merged, days)]
+    assert identified == [[*row, "true", "false", "true"] for row in flagged[::2]]
+    starts = [str(date(2019, 3, 4) + timedelta(math.ceil(789 * at / 28))) for at in range(28)]
+    filled = {"all": (0, 3, 27), "interest": (0, 27)}
+    assert bins == sorted([key, str(at), starts[at], str(int(at in filled[key]))] for key in filled for at in range(28))
+    pay = {"2019": "30000.0", "2020": "", "2021": "50000.0"}
+    assert salaries[0] == ["all", "2019", "29000.0", "", "30000.0", str(400_000 * 0.07)]
+    assert salaries[1:] == [[cohort, year, *[figure] * 4] for cohort in filled for year, figure in pay.items()][1:]
     funnel = {"input": f"1_processed_merged_jobs_{DAY}.csv", "loaded_jobs": 3, "titled_jobs": 3, "matched_jobs": 2}
     assert funnel.items() <= read_log(results, f"analysis_{DAY}").items()
 
@@ -137,6 +168,22 @@ def test_a_rerun_replaces_one_snapshot_and_a_failed_one_replaces_nothing(spark,
     assert [record[1] for record in read_csv_parts(replaced)[1]] == ["old", "old"]
 
 
+def test_a_stop_between_the_two_renames_loses_no_snapshot(spark, results, monkeypatch):
+    folder, snapshot, move = SnapshotFolder(spark, str(results)), Snapshot(False, DAY), filesystem.move
+
+    def stop_before_the_last_rename(spark, source, target):
+        if target == folder.path(snapshot):
+            raise InterruptedError
+        move(spark, source, target)
+
+    folder.write(frame(spark, "jobs", [job("AAA001", "old")]), snapshot)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move", stop_before_the_last_rename)
+        folder.write(frame(spark, "jobs", [job("AAA001", "new")]), snapshot)
+    assert not (results / snapshot.name).exists()
+    assert folder.latest() == snapshot and folder.rows().first().job_title == "new"
+
+
 def test_a_half_written_snapshot_is_refused_even_when_named(spark, results):
     unfinished = results / Snapshot(False, DAY).name
     unfinished.mkdir(parents=True)
@@ -182,10 +229,36 @@ def test_whole_chain_resumes_at_the_first_unfinished_stage(spark, adverts, archi
     monkeypatch.setattr(end_to_end, "merge_job_snapshots", stop)
     # The advert titled "N/A" still counts in 2021, as stages do not hand over through CSV.
     assert_same_rows(chain(), [(2019, 2, 1, 50.0, 1, 30000.0), (2021, 2, 1, 50.0, 1, 50000.0)])
+    assert_same_rows(chain(rule=TitleRule(["librar"])), [(2019, 2, 1, 50.0, 1, 44000.0)])
+    archive.write_text(HEADER)
+    with pytest.raises(InterruptedError):
+        chain()
+    monkeypatch.setattr(end_to_end, "merge_job_snapshots", merge.merge_job_snapshots)
     with pytest.raises(InterruptedError):
         chain(resume=False)
 
 
+def test_salary_bounds_and_bin_width_from_the_command_line(spark, adverts, archive, results):
+    def salaries_and_bins():
+        salaries = sorted(row[4] for row in read_csv_parts(results / f"1_processed_jobs_{DAY}.csv")[1] if row[4])
+        return salaries, len(read_csv_parts(results / f"date_histogram_{DAY}.csv")[1]) // 2
+
+    run("ingest", adverts, results, "--date", DAY, "--salary-above", 30000)
+    run("analyse", results, "--bin-days", 10)
+    assert salaries_and_bins() == (["44000.0"], 8)
+    run("ingest-new", adverts, results, "--salary-up-to", 29999)
+    assert ingest.ingest_new_files(spark, str(adverts), str(results)).dropna(subset="salary").isEmpty()
+
+    run("run", adverts, archive, results, "--date", DAY, "--salary-up-to", 30000, "--bin-days", 100)
+    assert salaries_and_bins() == (["30000.0"] * 2, 7)
+    ingest_log = read_log(results, f"ingest_{DAY}")
+    assert ingest_log["salary_limits"] == {"low": 12000, "high": 30000}
+    run("restate", adverts, results, "--archive", archive, "--date", DAY, "--salary-up-to", 30000, "--bin-days", 200)
+    assert salaries_and_bins() == (["30000.0"] * 2, 3) and read_log(results, f"ingest_{DAY}") == ingest_log
+    compared = [row["settings"] for row in read_rows(results, f"restatement_{DAY}") if row["measure"] == "job_count"]
+    assert (compared.count("old"), compared.count("new")) == (14, 6)
+
+
 def test_only_new_files_are_parsed(spark, adverts, results):
     def titles_and_runs():
         table = ingest.ingest_new_files(spark, str(adverts), str(results))

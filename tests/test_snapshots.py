@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date
@@ -16,6 +17,7 @@ from vacancylens import SOFTWARE_JOBS
 from vacancylens.functions.csv_text import MISSING_MARKERS
 from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.operators.history import snapshot_catalogue
+from vacancylens.plans.archives import import_archive_files
 from vacancylens.queries import estimates, snapshots
 from vacancylens.sources.jobs_csv import JOB_HEADERS, read_jobs, rejected
 from vacancylens.sources.snapshots import SnapshotFolder, SnapshotTable
@@ -131,7 +133,8 @@ def test_changes_between_runs(spark, folder):
     assert_same_rows(snapshots.snapshot_changes(spark, folder), expected)
 
 
-def test_estimated_overlap(spark, folder):
+def test_estimated_overlap(spark, folder, monkeypatch):
+    monkeypatch.setattr("vacancylens.operators.sketches.SKETCHES_PER_BLOCK", 3)
     names = {key.name: set(by_filename(rows)) for key, rows in rows_in(folder).items() if by_filename(rows)}
     actual = {row[:2]: row[2:] for row in estimates.approx_snapshot_overlap(spark, folder).collect()}
     assert actual.keys() == set(combinations(names, 2))
@@ -178,9 +181,57 @@ def test_files_and_chunks_are_read_alike(spark, odd_folder, tmp_path):
     assert files.snapshots() == table.snapshots()
     assert_same_rows(rejected(files.records()), rejected(table.records()))
     assert_same_rows(*(snapshot_catalogue(archive.chunk_counts(), archive.records()) for archive in (files, table)))
-    # The one known difference: from a file with CRLF line ends, Spark reads quoted ones as newlines too.
-    with_crlf = {name: text.replace("\r\n", "\n") for name, text in texts.items() if re.match(".*\r\n", text)}
-    assert_same_rows(files.rows(), as_table(texts | with_crlf).rows())
+    assert_same_rows(files.rows(), table.rows())
+
+
+def test_one_file_is_read_by_many_tasks_and_imported_in_order(spark, configure, tmp_path):
+    # Made-up fields with every awkward mix of quotes and line breaks, and one that is longer than several splits.
+    draw, table = random.Random(0), str(tmp_path / "table")
+    values = ["".join(draw.choices(['""', ",", "\n", "\r\n", "a", "é"], k=draw.randint(0, 6))) for _ in range(300)]
+    fields = [*(f'"{value}"' for value in values), *['5" disk', "plain"] * 40, '"' + "long,\n" * 900 + '"']
+    records = [",".join([field, *draw.choices(fields[:-1], k=draw.randint(1, 3))]) for field in fields]
+    draw.shuffle(records)
+    header = "filename,job title,location\n"
+    path, other = tmp_path / "archive 100%.csv", tmp_path / "other.csv"
+    path.write_bytes((header + "".join(each + draw.choice(["\n", "\r\n", "\n\n"]) for each in records)).encode())
+    other.write_text("filename\nAAA001")
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
+
+    def imported(record_no, record):
+        rows, _ = parse(header + record)
+        return path.name, record_no, not rows, *(rows[0] if rows else [None] * 8), None if rows else record
+
+    expected = [imported(*numbered) for numbered in enumerate(records, start=1)]
+    other_row = ("other.csv", 1, False, "AAA001", *[None] * 8)
+    assert_same_rows(import_archive_files(spark, [str(path), str(other)], table), [*expected, other_row])
+    path.write_text(header)
+    assert_same_rows(import_archive_files(spark, [str(path)], table), [other_row])
+
+
+def test_revisions_between_releases(spark, folder, tmp_path):
+    def counts(rows):
+        kept = [row for row in rows if None not in (row[1], row[3])]
+        return {row[0] for row in kept}, Counter((row[3], row[0]) for row in kept if summary([row]))
+
+    archive, expected, net = rows_in(folder), [], Counter()
+    releases = [key for key in archive if key.is_merged or not any(k.is_merged and k.day <= key.day for k in archive)]
+    for older, newer in pairwise(releases):
+        (old_names, old), (new_names, new) = counts(archive[older]), counts(archive[newer])
+        for year, name in (old - new) + (new - old):
+            causes = {
+                "unnamed": name is None,
+                "added": name not in old_names,
+                "removed": name not in new_names,
+                "retitled": any(key[1] == name for key in old) != any(key[1] == name for key in new),
+                "redated": 0 in (old[year, name], new[year, name]),
+                "repeats": True,
+            }
+            cause = next(filter(causes.get, causes))
+            expected.append((newer.name, older.name, year, name, old[year, name], new[year, name], cause))
+            net[newer.name, older.name, str(year), cause] += new[year, name] - old[year, name]
+    assert_same_rows(snapshots.explain_indicator_revisions(spark, folder, str(tmp_path)), expected)
+    assert_same_rows(read_csv_parts(tmp_path / "net_revisions.csv")[1], [(*key, str(n)) for key, n in net.items()])
 
 
 def test_an_index_column_is_ignored(spark, tmp_path):

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from vacancylens.functions.salary import DEFAULT_RATES, Rates, legacy_rates
+from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, SalaryLimits, legacy_rates
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
-from vacancylens.plans import analyse, end_to_end, ingest, merge, publish, quality
+from vacancylens.operators.demand import HISTOGRAM_BIN_DAYS
+from vacancylens.plans import analyse, archives, end_to_end, ingest, merge, publish, quality
 from vacancylens.schemas import ADVERT_FETCHES
 from vacancylens.session import build_session
 from vacancylens.sources.tables import rates_from
@@ -24,6 +25,7 @@ _ARGUMENTS = {
     "jobs": {"help": _JOBS_TABLE},
     "first": {"help": f"the input that wins: {_JOBS_TABLE}"},
     "second": {"help": _JOBS_TABLE},
+    "files": {"nargs": "+", "help": "archives, each a single jobs CSV file"},
     "feed": {"help": "the folder in which downloads arrive as Parquet files"},
     "results": {"help": "the results folder"},
     "table": {"help": "the folder of the stored table"},
@@ -31,6 +33,10 @@ _ARGUMENTS = {
     "--date": {"type": date.fromisoformat, "help": "the date in the outputs' names (default: today)"},
     "--rates": {"help": "a Parquet table of currency symbols and rates (default: the built-in ones)"},
     "--legacy-rates": {"action": "store_true", "help": "match six currency codes by letter, as old snapshots did"},
+    "--salary-above": {"type": float, "default": PLAUSIBLE_PAY.low, "help": "believe only amounts above this"},
+    "--salary-up-to": {"type": float, "default": PLAUSIBLE_PAY.high, "help": "believe only amounts up to this"},
+    "--bin-days": {"type": int, "default": HISTOGRAM_BIN_DAYS, "help": "the days in a bin of the date histograms"},
+    "--archive": {"dest": "jobs", "help": f"what the run merged the adverts with, if anything: {_JOBS_TABLE}"},
     "--include": {"nargs": "+", "default": SOFTWARE_JOBS.include, "metavar": "TERM", "help": "wanted title terms"},
     "--exclude": {"nargs": "*", "default": SOFTWARE_JOBS.exclude, "metavar": "TERM", "help": "unwanted title terms"},
     "--regex": {"action": "store_true", "help": "read the terms as regular expressions"},
@@ -40,17 +46,18 @@ _ARGUMENTS = {
     "--every": {"help": 'keep running at this interval, such as "5 minutes" (default: stop when caught up)'},
 }
 _RATES = ("--rates", "--legacy-rates")
+_PAY = (*_RATES, "--salary-above", "--salary-up-to")
 _TERMS = ("--include", "--exclude", "--regex")
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Parse saved adverts into a dated snapshot."""
-    ingest.ingest_advert_folder(spark, args.adverts, args.results, _date(args), _rates(spark, args))
+    ingest.ingest_advert_folder(spark, args.adverts, args.results, _date(args), _rates(spark, args), _limits(args))
 
 
 def _ingest_new(spark: SparkSession, args: Arguments) -> None:
     """Add the adverts that are not yet in the stored table of parsed jobs."""
-    ingest.ingest_new_files(spark, args.adverts, args.results, _rates(spark, args))
+    ingest.ingest_new_files(spark, args.adverts, args.results, _rates(spark, args), _limits(args))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -87,9 +94,9 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Find the jobs of interest and write their yearly share, histograms and salary trends."""
     if args.jobs:
-        analyse.analyse_jobs(spark, args.jobs, args.results, _date(args), _rule(args))
+        analyse.analyse_jobs(spark, args.jobs, args.results, _date(args), _rule(args), args.bin_days)
     else:
-        analyse.analyse_latest_snapshot(spark, args.results, _rule(args))
+        analyse.analyse_latest_snapshot(spark, args.results, _rule(args), args.bin_days)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -104,11 +111,27 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Ingest, merge with an archive of jobs, analyse and publish, resuming after a stop."""
+    settings = _rule(args), _rates(spark, args), _limits(args), args.bin_days
     end_to_end.adverts_to_indicators(
-        spark, args.adverts, args.jobs, args.results, _date(args), _rule(args), _rates(spark, args), not args.restart
+        spark, args.adverts, args.jobs, args.results, _date(args), *settings, resume=not args.restart
     )
 
 
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Redo what changed settings affect in a finished run, and keep its earlier figures beside the new ones."""
+    end_to_end.restate(spark, args.results, _date(args), lambda: _run(spark, args))
+
+
+def _revisions(spark: SparkSession, args: Arguments) -> None:
+    """Explain the changes in the yearly counts from each release to the next."""
+    analyse.explain_indicator_revisions(spark, args.results, _rule(args))
+
+
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Move large CSV archives into one typed table that numbers their records."""
+    archives.import_archive_files(spark, args.files, args.table)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the download feed: store all downloads, each advert's latest, or daily health counts."""
     fetches = read_feed(spark, args.feed, ADVERT_FETCHES)
@@ -121,18 +144,21 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
-    "ingest": (_ingest, ("adverts", "results", "--date", *_RATES)),
-    "ingest-new": (_ingest_new, ("adverts", "results", *_RATES)),
+    "ingest": (_ingest, ("adverts", "results", "--date", *_PAY)),
+    "ingest-new": (_ingest_new, ("adverts", "results", *_PAY)),
     "compact": (_compact, ("adverts", "results")),
     "quarantine": (_quarantine, ("adverts", "results")),
     "validate": (_validate, ("jobs", "results")),
     "merge": (_merge, ("first", "second", "results", "--date", "--unique")),
     "merge-history": (_merge_history, ("results", "--date")),
     "upsert": (_upsert, ("jobs", "results")),
-    "analyse": (_analyse, ("results", "--jobs", "--date", *_TERMS)),
+    "analyse": (_analyse, ("results", "--jobs", "--date", "--bin-days", *_TERMS)),
     "backfill": (_backfill, ("results", *_TERMS)),
     "publish": (_publish, ("jobs", "results", "--date", *_TERMS)),
-    "run": (_run, ("adverts", "jobs", "results", "--date", "--restart", *_TERMS, *_RATES)),
+    "run": (_run, ("adverts", "jobs", "results", "--date", "--restart", "--bin-days", *_TERMS, *_PAY)),
+    "restate": (_restate, ("adverts", "results", "--archive", "--date", "--restart", "--bin-days", *_TERMS, *_PAY)),
+    "revisions": (_revisions, ("results", *_TERMS)),
+    "import": (_import, ("files", "table")),
     "stream": (_stream, ("feed", "table", "--keep", "--every", *_RATES)),
 }
 
@@ -145,6 +171,10 @@ def _rule(args: Arguments) -> TitleRule:
     return TitleRule(args.include, args.exclude, args.regex)
 
 
+def _limits(args: Arguments) -> SalaryLimits:
+    return SalaryLimits(args.salary_above, args.salary_up_to)
+
+
 def _rates(spark: SparkSession, args: Arguments) -> Rates:
     rates = rates_from(spark.read.parquet(args.rates)) if args.rates else DEFAULT_RATES
     return legacy_rates(rates) if args.legacy_rates else rates

@@ -14,8 +14,8 @@ from vacancylens.distributed.ordering import sliced, with_running_total
 
 def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct ``value``, with its ``copies``, the number of values ``below`` it and
-    the ``group_size``. Neither the group columns nor the values may be null."""
-    counts = rows.groupBy(*group, F.col(value).alias("value")).agg(F.count("*").alias("copies"))
+    the ``group_size``. Group columns must not be null. A null value has no copies, but keeps its group listed."""
+    counts = rows.groupBy(*group, F.col(value).alias("value")).agg(F.count(value).alias("copies"))
     totals = with_running_total(sliced(counts, group, ["value"]), group, ["value"], F.col("copies"))
     return totals.select(
         *group,
@@ -44,7 +44,7 @@ def interquartile_mean() -> Column:
 
 
 def _weighted_mean(weight: Column) -> Column:
-    return F.sum(F.col("value") * weight) / F.sum(weight)
+    return F.try_divide(F.sum(F.col("value") * weight), F.sum(weight))
 
 
 def _position(fraction: float) -> Column:

@@ -43,6 +43,14 @@ def csv_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of one line, so that its record goes on."""
+    quoted = r'"(?:[^"]+|"")*+'
+    whole = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    is_open = whole.rlike(rf'\A(?:(?:{quoted}"|(?!"))(?>[^,]*),)*+{quoted}\z')
+    return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
+
+
 def csv_fields(record: Column) -> Column:
     """All fields of one record, unquoted. Unlike ``from_csv`` this also shows how many there are."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

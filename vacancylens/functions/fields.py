@@ -15,6 +15,7 @@ from vacancylens.functions.text import clean_location, clean_organisation, clean
 
 # The labels on advert pages, as (tag, exact text). The older layout uses td labels and is tried first.
 DATE_LABELS = (("td", "Placed on:"), ("th", "Placed On:"))
+CLOSING_LABELS = (("td", "Closes:"), ("th", "Closes:"))
 LOCATION_LABELS = (("td", "Location:"), ("th", "Location:"))
 SALARY_LABEL = ("th", "Salary:")
 ROLE_LABEL = "Type / Role:"
@@ -36,6 +37,11 @@ def date_text(cells: Column) -> Column:
     return F.coalesce(*(let(labelled_cell(cells, *label), strip_ordinals) for label in DATE_LABELS))
 
 
+def closing_text(cells: Column) -> Column:
+    """The closing date, found and cleaned like the posting date."""
+    return F.coalesce(*(let(labelled_cell(cells, *label), strip_ordinals) for label in CLOSING_LABELS))
+
+
 def job_year(cells: Column) -> Column:
     """The year cut from the posting date's text."""
     return let(date_text(cells), derive_year)

@@ -52,7 +52,7 @@ def with_share(counts: DataFrame) -> DataFrame:
 def employer_tallies(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """Sums per year and employer of jobs of interest; all other jobs of a year fall under a null employer.
 
-    The yearly indicators follow from these alone. The input may be a stream.
+    The yearly indicators follow from these alone.
     """
     marked = titled_with_year(jobs).withColumn("matched", of_interest(rule))
     matched_salary = F.when(F.col("matched"), finite(F.col("salary")))
@@ -75,23 +75,39 @@ def yearly_indicators(tallies: DataFrame) -> DataFrame:
     )
 
 
+def posting_counts(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS, within: Sequence[str] = ()) -> DataFrame:
+    """The jobs loaded, titled and of interest for each way of writing a date, with the day ``placed_on``.
+
+    Counting comes before parsing, so that each spelling is parsed only once. Every series by date follows from this.
+    """
+    counts = jobs.groupBy(*within, "date_text").agg(F.count("*").alias("loaded_jobs"), *_job_counts(rule))
+    return computed_once(counts, counts.columns, {"placed_on": parse_mixed_date(F.col("date_text"))})
+
+
+def share_from_counts(counts: DataFrame) -> DataFrame:
+    """``yearly_share`` from ``posting_counts`` within ``job_year``."""
+    return with_share(counts.dropna(subset="job_year").groupBy("job_year").agg(*_sums("all_jobs", "matched_jobs")))
+
+
 def daily_counts(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """``all_jobs`` and ``matched_jobs`` for each day on which a titled job was placed."""
-    dated = _counts_by_date_text(drop_untitled(jobs), rule).where(F.col("placed_on").isNotNull())
-    return dated.groupBy("placed_on").agg(*_sums("all_jobs", "matched_jobs"))
+    return _by_day(posting_counts(drop_untitled(jobs), rule))
 
 
-def _counts_by_date_text(jobs: DataFrame, rule: TitleRule) -> DataFrame:
-    """Counting comes before parsing, so that each way of writing a date is parsed only once."""
-    counts = jobs.groupBy("date_text").agg(F.count("*").alias("loaded_jobs"), *_job_counts(rule))
-    return computed_once(counts, counts.columns, {"placed_on": parse_mixed_date(F.col("date_text"))})
+def _by_day(counts: DataFrame) -> DataFrame:
+    dated = counts.where(F.col("placed_on").isNotNull() & (F.col("all_jobs") > 0))
+    return dated.groupBy("placed_on").agg(*_sums("all_jobs", "matched_jobs"))
 
 
 def analysis_funnel(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """One row: how many jobs were loaded, titled and of interest, and the dates that the titled ones span."""
+    return funnel_from_counts(posting_counts(jobs, rule))
+
+
+def funnel_from_counts(counts: DataFrame) -> DataFrame:
     titled_day = F.when(F.col("all_jobs") > 0, F.col("placed_on"))
     stages = {"loaded_jobs": "loaded_jobs", "titled_jobs": "all_jobs", "matched_jobs": "matched_jobs"}
-    totals = _counts_by_date_text(jobs, rule).agg(
+    totals = counts.agg(
         *(F.coalesce(F.sum(count), F.lit(0)).alias(stage) for stage, count in stages.items()),
         F.min(titled_day).alias("first_placed"),
         F.max(titled_day).alias("last_placed"),
@@ -111,6 +127,10 @@ def date_histogram(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS, bin_days: i
 
     The span of all jobs sets the number of bins; each cohort divides its own span into that many.
     """
+    return histogram_from_counts(posting_counts(drop_untitled(jobs), rule), bin_days)
+
+
+def histogram_from_counts(counts: DataFrame, bin_days: int = HISTOGRAM_BIN_DAYS) -> DataFrame:
     day, first, span, bins = F.col("placed_on"), F.col("first_day"), F.col("span"), F.col("bins")
     every_day = in_calendar_order("placed_on").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -126,7 +146,7 @@ def date_histogram(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS, bin_days: i
 
     cohorts = F.array(cohort(ALL_JOBS, "all_jobs"), cohort(JOBS_OF_INTEREST, "matched_jobs"))
     days = (
-        daily_counts(jobs, rule)
+        _by_day(counts)
         .select(day, cohorts.alias("cohorts"))
         .select(day, bin_count(F.col("cohorts")[0]["span"], bin_days).alias("bins"), F.inline("cohorts"))
         .where(F.col("jobs") > 0)

@@ -26,6 +26,7 @@ _FROM_HTML = {
 }
 _FROM_CELLS = {
     "date_text": fields.date_text,
+    "closing_text": fields.closing_text,
     "job_year": fields.job_year,
     "salary_text": fields.salary_text,
     "job_location": fields.job_location,
@@ -50,8 +51,8 @@ def extract_fields(
 ) -> DataFrame:
     """One row per page with the ``keep`` columns and the named fields. Stray files are not parsed.
 
-    The names are those of the jobs table, ``salary_text``, ``page_layout``, ``page_text``, ``description``
-    and ``cells``.
+    The names are those of the jobs table, ``salary_text``, ``closing_text``, ``page_layout``, ``page_text``,
+    ``description`` and ``cells``.
     """
     spark, rates = pages.sparkSession, tuple(rates)
     adverts = pages.select(*keep, F.when(is_advert_file(F.col("filename")), F.col("html")).alias("advert_html"))

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from vacancylens.distributed.evaluation import computed_once
 from vacancylens.distributed.joins import join_counted, join_small
 from vacancylens.distributed.quantiles import interquartile_mean, mean_value, quantile, ranked_values
+from vacancylens.functions.columns import finite
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators.periods import year_range
-from vacancylens.operators.selection import ALL_JOBS, JOBS_OF_INTEREST, employer, in_cohorts, of_interest, salaried
+from vacancylens.operators.selection import (
+    ALL_JOBS,
+    JOBS_OF_INTEREST,
+    employer,
+    in_cohorts,
+    of_interest,
+    salaried,
+    titled_with_year,
+)
 from vacancylens.sources.scratch import checkpointed, staged
 
 COHORT_YEAR = ["cohort", "job_year"]
@@ -32,7 +41,11 @@ def salary_stats(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
 
 def salary_distribution(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """``salary_stats`` with the number of salaries, their quartiles and the mean between the quartiles."""
-    ranked = ranked_values(in_cohorts(salaried(jobs), rule), COHORT_YEAR, "salary")
+    return _distribution(salaried(jobs), rule)
+
+
+def _distribution(jobs: DataFrame, rule: TitleRule) -> DataFrame:
+    ranked = ranked_values(in_cohorts(jobs, rule), COHORT_YEAR, "salary")
     return ranked.groupBy(*COHORT_YEAR).agg(
         F.sum("copies").alias("salaried_jobs"),
         *_quartiles(),
@@ -55,9 +68,18 @@ def salaried_in_years(jobs: DataFrame, years: DataFrame) -> DataFrame:
 
 def compare_salaries(jobs: DataFrame, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """Both cohorts' salary series over the years of the jobs of interest; a year without salaries has nulls."""
-    grid = years_of_interest(jobs, rule).withColumn("cohort", F.explode(F.lit([ALL_JOBS, JOBS_OF_INTEREST])))
-    return grid.join(salary_distribution(jobs, rule), COHORT_YEAR, "left").select(
-        *COHORT_YEAR, "mean_salary", "clipped_mean_salary", "max_salary", "min_salary"
+    measures = F.struct("mean_salary", "clipped_mean_salary", "max_salary", "min_salary")
+    own_year = F.when(F.col("cohort") == JOBS_OF_INTEREST, F.col("job_year"))
+    # Unsalaried jobs come along, so that the same scan tells the range of years.
+    series = _distribution(titled_with_year(jobs).withColumn("salary", finite(F.col("salary"))), rule).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.struct(*COHORT_YEAR), measures))).alias("figures"),
+        F.sequence(F.min(own_year), F.max(own_year)).alias("years"),
+    )
+    return (
+        series.withColumn("job_year", F.explode("years"))
+        .withColumn("cohort", F.explode(F.lit([ALL_JOBS, JOBS_OF_INTEREST])))
+        .withColumn("own", F.try_element_at("figures", F.struct(*COHORT_YEAR)))
+        .select(*COHORT_YEAR, "own.*")
     )
 
 

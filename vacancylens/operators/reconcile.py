@@ -53,10 +53,12 @@ def key_differences(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def diff_counts(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: how many filenames each table has that the other lacks, and how many rows their merge has."""
+    return _presence(first, second, ["filename"]).agg(*_one_sided_counts(), _merged_rows())
+
+
+def _merged_rows() -> Column:
     winning_rows = F.when(F.col("first_rows") > 0, F.col("first_rows")).otherwise(F.col("second_rows"))
-    return _presence(first, second, ["filename"]).agg(
-        *_one_sided_counts(), F.coalesce(F.sum(winning_rows), F.lit(0)).alias("merged_rows")
-    )
+    return F.coalesce(F.sum(winning_rows), F.lit(0)).alias("merged_rows")
 
 
 def diff_by_year(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -65,6 +67,14 @@ def diff_by_year(first: DataFrame, second: DataFrame) -> DataFrame:
     return fill_gaps(counts, "job_year")
 
 
+def difference_report(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Both comparisons from one scan: the counts of ``diff_by_year`` for each year with rows, and under a null year
+    those of ``diff_counts``."""
+    levels = [["filename", "job_year"], ["filename"]]
+    presence = stacked(first, second).groupingSets(levels, "filename", "job_year").agg(*rows_per_input())
+    return presence.groupBy("job_year").agg(*_one_sided_counts(), _merged_rows())
+
+
 def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows whose filename does not occur in ``known``."""
     return join_lookup(rows, known.select("filename").distinct(), ["filename"], "left_anti").select(*rows.columns)

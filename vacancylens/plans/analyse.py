@@ -1,16 +1,19 @@
 """The analysis of a jobs table: flagged and identified jobs, yearly share, date histograms and salary trends."""
 
+from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
-from vacancylens.operators.demand import analysis_funnel, date_histogram, yearly_share
+from vacancylens.operators import demand, revisions
+from vacancylens.operators.demand import HISTOGRAM_BIN_DAYS, yearly_share
 from vacancylens.operators.pay import compare_salaries
 from vacancylens.operators.selection import flag_title_terms, identify_jobs
 from vacancylens.plans.running import describe, load_jobs, only_row, run_log, set_aside_rejects, side_by_side
-from vacancylens.sources.filesystem import child
+from vacancylens.sources.filesystem import child, escape_glob, publish_table
 from vacancylens.sources.jobs_csv import JobSource, write_csv, write_report
 from vacancylens.sources.scratch import checkpointed
 from vacancylens.sources.snapshots import SnapshotArchive, SnapshotFolder
@@ -37,38 +40,63 @@ def analyse_jobs(
     results_folder: str,
     run_date: date,
     rule: TitleRule = SOFTWARE_JOBS,
+    bin_days: int = HISTOGRAM_BIN_DAYS,
     source_name: str | None = None,
 ) -> DataFrame:
-    """Write all outputs of the analysis under ``run_date``, and return the yearly summary."""
-    name = f"analysis_{run_date}"
-
-    def output(prefix: str) -> str:
-        return child(results_folder, f"{prefix}{run_date}.csv")
+    """Write all outputs of the analysis under ``run_date``, and return the yearly summary.
 
+    The jobs are scanned four times: for each of the two tables of rows, for the salaries, and for all counts together.
+    """
+    name = f"analysis_{run_date}"
+    output = partial(_output, results_folder, run_date)
     with run_log(spark, results_folder, name) as log:
         jobs = load_jobs(spark, source, results_folder, name)
 
-        def write_summary() -> DataFrame:
-            summary = checkpointed(yearly_share(jobs, rule))
-            for prefix in SUMMARY_PREFIXES:
-                write_report(summary, output(prefix), ["job_year"], SUMMARY_HEADERS)
-            return summary
-
-        summary, funnel, *_ = side_by_side(
+        def write_counts() -> tuple[DataFrame, dict]:
+            counts = checkpointed(demand.posting_counts(jobs, rule, within=["job_year"]))
+            summary, histogram = demand.share_from_counts(counts), demand.histogram_from_counts(counts, bin_days)
+            write_summary = partial(write_report, summary, order=["job_year"], headers=SUMMARY_HEADERS)
+            funnel, *_ = side_by_side(
+                spark,
+                lambda: only_row(demand.funnel_from_counts(counts)),
+                lambda: write_report(histogram, output(HISTOGRAM_PREFIX), ["cohort", "bin_no"]),
+                *(partial(write_summary, output(prefix)) for prefix in SUMMARY_PREFIXES),
+            )
+            return summary, funnel
+
+        (summary, funnel), *_ = side_by_side(
             spark,
-            write_summary,
-            lambda: only_row(analysis_funnel(jobs, rule)),
+            write_counts,
             lambda: write_csv(flag_title_terms(jobs, rule), output(FLAGGED_PREFIX)),
             lambda: write_csv(identify_jobs(jobs, rule), output(IDENTIFIED_PREFIX)),
-            lambda: write_report(date_histogram(jobs, rule), output(HISTOGRAM_PREFIX), ["cohort", "bin_no"]),
             lambda: write_report(compare_salaries(jobs, rule), output(SALARIES_PREFIX), ["cohort", "job_year"]),
         )
-        log.update(input=source_name or describe(source), include=rule.include, exclude=rule.exclude, **funnel)
+        log.update(input=source_name or describe(source), **asdict(rule), bin_days=bin_days, **funnel)
     return summary
 
 
+def written_series(spark: SparkSession, results_folder: str, run_date: date) -> DataFrame:
+    """A finished analysis's salary series and histograms, read back as ``(cohort, measure, period_no, figure)``."""
+
+    def figures(prefix: str, period: str) -> DataFrame:
+        series = spark.read.csv(escape_glob(_output(results_folder, run_date, prefix)), header=True).drop("bin_start")
+        return series.unpivot(["cohort", period], None, "measure", "figure").select(
+            "cohort", "measure", F.col(period).cast("int").alias("period_no"), F.col("figure").cast("double")
+        )
+
+    return figures(SALARIES_PREFIX, "job_year").union(figures(HISTOGRAM_PREFIX, "bin_no"))
+
+
+def _output(results_folder: str, run_date: date, prefix: str) -> str:
+    return child(results_folder, f"{prefix}{run_date}.csv")
+
+
 def analyse_latest_snapshot(
-    spark: SparkSession, results_folder: str, rule: TitleRule = SOFTWARE_JOBS, archive: SnapshotArchive | None = None
+    spark: SparkSession,
+    results_folder: str,
+    rule: TitleRule = SOFTWARE_JOBS,
+    bin_days: int = HISTOGRAM_BIN_DAYS,
+    archive: SnapshotArchive | None = None,
 ) -> DataFrame:
     """Analyse the current snapshot of the results folder, or of another ``archive``, under that snapshot's date.
 
@@ -81,7 +109,7 @@ def analyse_latest_snapshot(
     else:
         name, day = latest.name, latest.day
         jobs = set_aside_rejects(archive.records([latest]), results_folder, f"analysis_{day}")
-        summary = analyse_jobs(spark, jobs, results_folder, day, rule, source_name=name)
+        summary = analyse_jobs(spark, jobs, results_folder, day, rule, bin_days, source_name=name)
     return summary.select(
         F.lit(name).cast("string").alias("snapshot_name"), F.lit(day).cast("date").alias("snapshot_date"), "*"
     )
@@ -98,3 +126,21 @@ def backfill_snapshot_summaries(
         write_csv(in_order, child(results_folder, "snapshot_summaries"), SUMMARY_HEADERS, ["snapshot_name"])
         log.update(include=rule.include, exclude=rule.exclude)
     return summaries
+
+
+def explain_indicator_revisions(
+    spark: SparkSession, results_folder: str, rule: TitleRule = SOFTWARE_JOBS, archive: SnapshotArchive | None = None
+) -> DataFrame:
+    """Name the adverts behind each change in a yearly count between releases of the results folder, or of ``archive``.
+
+    They are stored as ``indicator_revisions.parquet``, and their net effect by cause as ``net_revisions.csv``.
+    """
+    archive = archive or SnapshotFolder(spark, results_folder)
+    with run_log(spark, results_folder, "explain_indicator_revisions") as log:
+        releases = revisions.releases_among(archive.snapshots())
+        changes = revisions.revised_counts(archive.rows(releases), releases, rule)
+        changes = publish_table(changes, child(results_folder, "indicator_revisions.parquet"))
+        net = revisions.net_revisions(changes)
+        write_report(net, child(results_folder, "net_revisions.csv"), ["snapshot_name", "job_year", "cause"])
+        log.update(releases=[release.name for release in releases], **asdict(rule))
+    return changes

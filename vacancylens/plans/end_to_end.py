@@ -1,55 +1,70 @@
-"""The whole chain in one run: ingest, merge with the archive, analyse and publish."""
+"""Whole runs from saved adverts to published figures, and restating a run under other settings."""
 
-import json
+from collections.abc import Callable
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vacancylens.functions.salary import DEFAULT_RATES, Rates
+from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, SalaryLimits
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
-from vacancylens.plans.analyse import analyse_jobs
+from vacancylens.operators.demand import HISTOGRAM_BIN_DAYS
+from vacancylens.plans.analyse import analyse_jobs, written_series
 from vacancylens.plans.ingest import ingest_advert_folder
 from vacancylens.plans.merge import merge_job_snapshots
 from vacancylens.plans.publish import publish_yearly_indicators
-from vacancylens.plans.running import logger
+from vacancylens.plans.stages import Stage, identity_of, run_stages
 from vacancylens.sources.adverts import PageSource
-from vacancylens.sources.filesystem import child, escape_glob, exists, read_bytes, write_text
+from vacancylens.sources.filesystem import child, escape_glob, publish_table
 from vacancylens.sources.jobs_csv import JobSource
+from vacancylens.sources.scratch import staged
 
 
 def adverts_to_indicators(
     spark: SparkSession,
     adverts: PageSource,
-    archive: JobSource,
+    archive: JobSource | None,
     results_folder: str,
     run_date: date,
     rule: TitleRule = SOFTWARE_JOBS,
     rates: Rates = DEFAULT_RATES,
+    limits: SalaryLimits = PLAUSIBLE_PAY,
+    bin_days: int = HISTOGRAM_BIN_DAYS,
     resume: bool = True,
 ) -> DataFrame:
-    """Run every stage that has not finished for ``run_date`` yet, and return the yearly indicators.
+    """Ingest, merge with the archive if there is one, analyse and publish; return the yearly indicators.
 
-    Freshly parsed adverts win over the archive. Stages hand over Parquet tables under ``stages/<run_date>``,
-    as CSV would turn a title such as "n/a" into null. A stage is recorded as finished only after all its
-    outputs are whole. Pass ``resume=False`` to start again, for instance after the inputs have changed.
+    Freshly parsed adverts win over the archive. Stages hand over Parquet tables under ``stages/<run_date>``, as CSV
+    would turn a title such as "n/a" into null. A stage is skipped if it has finished for that date with the same
+    inputs and settings. Pass ``resume=False`` to run all again, for instance after editing files in place.
     """
-    stage_folder = child(results_folder, "stages", run_date.isoformat())
-    progress = child(stage_folder, "finished.json")
-    parsed, merged, indicators = (child(stage_folder, f"{name}.parquet") for name in ("parsed", "merged", "indicators"))
-    stages = {
-        "ingest": lambda: ingest_advert_folder(spark, adverts, results_folder, run_date, rates, typed_copy=parsed),
-        "merge": lambda: merge_job_snapshots(spark, [parsed, archive], results_folder, run_date, typed_copy=merged),
-        "analyse": lambda: analyse_jobs(spark, merged, results_folder, run_date, rule),
-        "publish": lambda: publish_yearly_indicators(spark, merged, results_folder, run_date, rule, indicators),
-    }
-    if not resume and exists(spark, progress):
-        write_text(spark, progress, json.dumps([]))
-    finished = json.loads(read_bytes(spark, progress)) if exists(spark, progress) else []
-    for name, run in stages.items():
-        if name in finished:
-            logger.info("Stage %s has already finished for %s", name, run_date)
-            continue
-        run()
-        finished.append(name)
-        write_text(spark, progress, json.dumps(finished))
+    folder = child(results_folder, "stages", run_date.isoformat())
+    parsed, merged, indicators = (child(folder, f"{name}.parquet") for name in ("parsed", "merged", "indicators"))
+    place, jobs = (results_folder, run_date), parsed if archive is None else merged
+
+    inputs = {"adverts": identity_of(spark, adverts), "rates": rates, "salary_limits": limits}
+    stages = {"ingest": Stage(inputs, lambda: ingest_advert_folder(spark, adverts, *place, rates, limits, parsed))}
+    if archive is not None:
+        inputs = {**inputs, "archive": identity_of(spark, archive)}
+        stages["merge"] = Stage(inputs, lambda: merge_job_snapshots(spark, [parsed, archive], *place, merged))
+    search = {**inputs, **asdict(rule)}
+    binned = {**search, "bin_days": bin_days}
+    stages["analyse"] = Stage(binned, lambda: analyse_jobs(spark, jobs, *place, rule, bin_days))
+    stages["publish"] = Stage(search, lambda: publish_yearly_indicators(spark, jobs, *place, rule, indicators))
+    run_stages(spark, stages, child(folder, "finished_stages.json"), resume)
     return spark.read.parquet(escape_glob(indicators))
+
+
+def restate(spark: SparkSession, results_folder: str, run_date: date, run_again: Callable[[], object]) -> DataFrame:
+    """Let ``run_again`` replace a finished run's outputs, and keep its series before and after for comparison.
+
+    The comparison is returned, and stored as ``restatement_<run_date>.parquet``; ``settings`` is "old" or "new".
+    """
+
+    def series(settings: str) -> DataFrame:
+        return written_series(spark, results_folder, run_date).select(F.lit(settings).alias("settings"), "*")
+
+    earlier = staged(series("old"))
+    run_again()
+    return publish_table(earlier.union(series("new")), child(results_folder, f"restatement_{run_date}.parquet"))

@@ -1,6 +1,6 @@
 """From saved pages to jobs tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from vacancylens.operators.extraction import parse_adverts
 from vacancylens.operators.quality import ingest_totals
 from vacancylens.plans.running import describe, only_row, run_log
 from vacancylens.schemas import ADVERTS, JOBS, conform
-from vacancylens.sources.adverts import PageSource, read_pages
+from vacancylens.sources.adverts import PageSource, clock_time, list_pages, read_pages, with_contents
 from vacancylens.sources.filesystem import child, publish_table
 from vacancylens.sources.scratch import checkpointed
 from vacancylens.sources.snapshots import SnapshotFolder
@@ -38,19 +38,23 @@ def ingest_advert_folder(
         jobs = publish_table(parsed, typed_copy) if typed_copy else checkpointed(parsed)
         snapshot, totals = Snapshot(is_merged=False, day=run_date), Observation()
         SnapshotFolder(spark, results_folder).write(jobs.observe(totals, *ingest_totals()), snapshot)
-        log.update(input=describe(adverts), snapshot=snapshot.name, **totals.get)
+        log.update(input=describe(adverts), snapshot=snapshot.name, salary_limits=limits._asdict(), **totals.get)
     return jobs
 
 
 def ingest_new_files(
-    spark: SparkSession, adverts: PageSource, results_folder: str, rates: Rates = DEFAULT_RATES
+    spark: SparkSession,
+    adverts: PageSource,
+    results_folder: str,
+    rates: Rates = DEFAULT_RATES,
+    limits: SalaryLimits = PLAUSIBLE_PAY,
 ) -> DataFrame:
     """Add the files that the stored table ``parsed_jobs`` lacks, and return the table with each row's ``run_no``.
 
     New files are found by name alone, and pages saved before the oldest of them are not even read. A run that
     finds nothing new, or is stopped midway, leaves the table as it was.
     """
-    pages = read_pages(spark, adverts)
+    pages = list_pages(spark, adverts)
     table = StoredTable(spark, child(results_folder, "parsed_jobs"), JOBS)
     last_run = table.last_commit() or 0
     with run_log(spark, results_folder, f"ingest_new_files_{last_run + 1}") as log:
@@ -66,11 +70,12 @@ def ingest_new_files(
             )
         )
         if counts["files_added"] and counts["files_skipped"]:
-            recent = read_pages(spark, adverts, saved_since=counts["oldest_added"])
+            oldest = clock_time(counts["oldest_added"] or datetime.max)
+            recent = pages.where(F.col("saved_at").isNull() | (F.col("saved_at") >= oldest))
             pages = join_small(recent, listing.where(is_new).select("filename"), ["filename"], "left_semi")
         if counts["files_added"] or last_run == 0:
-            table.add(parse_adverts(pages, rates), last_run + 1)
-        log.update(input=describe(adverts), **counts)
+            table.add(parse_adverts(with_contents(pages, adverts), rates, limits), last_run + 1)
+        log.update(input=describe(adverts), salary_limits=limits._asdict(), **counts)
     return table.read_with_commits().withColumnRenamed("commit_no", "run_no")
 
 
@@ -78,8 +83,9 @@ def compact_advert_folder(spark: SparkSession, adverts: PageSource, results_fold
     """Store every file unchanged in the page table ``adverts.parquet``, and describe what was stored."""
     with run_log(spark, results_folder, "compact_advert_folder") as log:
         totals = Observation()
-        pages = conform(read_pages(spark, adverts), ADVERTS).observe(totals, F.count("*").alias("files_stored"))
-        stored = publish_table(pages, child(results_folder, "adverts.parquet"))
+        pages = conform(read_pages(spark, adverts, read_strays=True), ADVERTS)
+        counted = pages.observe(totals, F.count("*").alias("files_stored"))
+        stored = publish_table(counted, child(results_folder, "adverts.parquet"))
         log.update(input=describe(adverts), **totals.get)
     return stored.select(
         "filename",

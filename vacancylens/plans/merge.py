@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.operators import history, reconcile
+from vacancylens.operators.periods import fill_gaps
 from vacancylens.operators.selection import drop_incomplete
 from vacancylens.plans.running import describe, load_jobs, only_row, run_log, set_aside_rejects, side_by_side
 from vacancylens.schemas import JOB_COLUMNS, JOBS, TEXT, schema_of
@@ -36,18 +37,21 @@ def merge_job_snapshots(
         first, second = _load_pair(inputs, folder, snapshot)
 
         def write_merged() -> DataFrame:
-            merged = reconcile.merge_jobs(first, second)
-            merged = publish_table(merged, typed_copy) if typed_copy else merged
+            if typed_copy:
+                merged = publish_table(reconcile.merge_jobs(first, second), typed_copy)
+            else:
+                merged = drop_incomplete(first).unionByName(checkpointed(reconcile.new_jobs(first, second)))
             folder.write(merged, snapshot)
             return merged
 
-        yearly_path = child(results_folder, f"diff_by_year_{run_date}.csv")
-        merged, counts, _ = side_by_side(
-            spark,
-            write_merged,
-            lambda: only_row(reconcile.diff_counts(first, second)),
-            lambda: write_report(reconcile.diff_by_year(first, second), yearly_path, ["job_year"]),
-        )
+        def write_differences() -> dict:
+            report = checkpointed(reconcile.difference_report(first, second))
+            yearly = fill_gaps(report.dropna(subset="job_year").drop("merged_rows"), "job_year")
+            write_report(yearly, child(results_folder, f"diff_by_year_{run_date}.csv"), ["job_year"])
+            overall = report.where(F.col("job_year").isNull()).first()
+            return {name: overall[name] if overall else 0 for name in report.columns[1:]}
+
+        merged, counts = side_by_side(spark, write_merged, write_differences)
         log.update(inputs=list(map(describe, inputs)), snapshot=snapshot.name, **counts)
     return merged
 

@@ -38,7 +38,8 @@ def quarantine_adverts(spark: SparkSession, adverts: PageSource, results_folder:
     """Write the pages that a merge would drop, with content and reason, to ``quarantined_adverts.parquet``."""
     with run_log(spark, results_folder, "quarantine_adverts") as log:
         counts = Observation()
-        faulty = faulty_pages(read_pages(spark, adverts)).observe(counts, *reason_counts("reason", PAGE_FAULTS))
+        pages = read_pages(spark, adverts, read_strays=True)
+        faulty = faulty_pages(pages).observe(counts, *reason_counts("reason", PAGE_FAULTS))
         quarantined = publish_table(faulty, child(results_folder, "quarantined_adverts.parquet"))
         log.update(input=describe(adverts), **counts.get)
     return quarantined

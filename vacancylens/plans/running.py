@@ -16,6 +16,8 @@ from vacancylens.sources.filesystem import child, publish_table, write_text
 from vacancylens.sources.jobs_csv import JobSource, is_csv, loaded, read_job_records, read_jobs, rejected
 from vacancylens.sources.scratch import staged
 
+MAX_ACTIONS_AT_ONCE = 8
+
 logger = logging.getLogger("vacancylens")
 
 
@@ -38,7 +40,7 @@ def only_row(figures: DataFrame) -> dict:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that the small last stages of one do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

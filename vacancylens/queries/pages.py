@@ -1,14 +1,16 @@
 """Ingesting saved advert pages, and pulling single fields out of them."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions import fields
 from vacancylens.functions.cells import labelled_cell
+from vacancylens.functions.salary import SalaryLimits
 from vacancylens.functions.titles import SOFTWARE_JOBS
-from vacancylens.operators import extraction, history
+from vacancylens.operators import extraction, history, vacancies
 from vacancylens.plans import end_to_end, ingest
 from vacancylens.sources.adverts import clock_time
 from vacancylens.sources.scratch import new_folder
@@ -42,6 +44,21 @@ def adverts_to_indicators(
     )
 
 
+def restate_analysis(
+    spark: SparkSession,
+    data_folder: str,
+    results_folder: str | None = None,
+    limits: SalaryLimits = SalaryLimits(20_000.0, 150_000.0),
+    bin_days: int = 7,
+) -> DataFrame:
+    """Analyse the adverts with the usual settings, restate that run with others, and compare both runs' series."""
+    results_folder, run_date = results_folder or new_folder(spark, "results"), date.today()
+    pages, rates = _pages(spark, data_folder), read_rates(spark, data_folder)
+    run = partial(end_to_end.adverts_to_indicators, spark, pages, None, results_folder, run_date, rates=rates)
+    run()
+    return end_to_end.restate(spark, results_folder, run_date, lambda: run(limits=limits, bin_days=bin_days))
+
+
 def ingest_new_files(
     spark: SparkSession,
     data_folder: str,
@@ -130,6 +147,11 @@ def advert_version_history(spark: SparkSession, data_folder: str) -> DataFrame:
     return history.version_history(fetches, read_rates(spark, data_folder))
 
 
+def open_vacancies_by_day(spark: SparkSession, data_folder: str) -> DataFrame:
+    """For every day, the vacancies open, those of interest among them, and the employers hiring for those."""
+    return vacancies.open_vacancies_by_day(_pages(spark, data_folder))
+
+
 def _pages(spark: SparkSession, data_folder: str) -> DataFrame:
     return read_for_parsing(spark, data_folder, "adverts")
 

@@ -81,3 +81,9 @@ def backfill_snapshot_summaries(spark: SparkSession, data_folder: str, results_f
     """Recompute and write the yearly summary of every snapshot, as is needed after the term lists change."""
     results_folder = results_folder or new_folder(spark, "results")
     return analyse.backfill_snapshot_summaries(spark, results_folder, archive=read_archive(spark, data_folder))
+
+
+def explain_indicator_revisions(spark: SparkSession, data_folder: str, results_folder: str | None = None) -> DataFrame:
+    """The adverts that changed a year's number of jobs of interest from one release to the next, and how."""
+    results_folder = results_folder or new_folder(spark, "results")
+    return analyse.explain_indicator_revisions(spark, results_folder, archive=read_archive(spark, data_folder))

@@ -1,31 +1,64 @@
-"""Saved advert pages, from a flat folder of files or from a page table."""
+"""Saved advert pages, from a flat folder of files or from a page table.
 
-import posixpath
-from datetime import datetime, timezone
-from urllib.parse import unquote, urlsplit
+Spark's own file scan holds every name in the submitting process, skips empty and underscored files and fails on a
+colon. Here a task streams the folder's listing into a table, and the files that it names are then read in parallel.
+"""
+
+from collections.abc import Iterator
+from datetime import datetime
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.sources.filesystem import child, escape_glob, find, qualified, read_bytes, size_in_bytes
+from vacancylens.distributed.joins import shuffle_partitions
+from vacancylens.distributed.workers import map_batches, record_batch
+from vacancylens.functions.text import is_advert_file
+from vacancylens.sources.filesystem import escape_glob, qualified
+from vacancylens.sources.scratch import staged
+from vacancylens.sources.task_files import FlatFolder
 
 PageSource = DataFrame | str
 
-# Spark hides files whose name starts with an underscore. They are rare, and up to this size are read directly.
-MAX_UNDERSCORED_BYTES = 32 * 2**20
+FILES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 16 * 2**20
+
+# No Spark value can be longer.
+LONGEST_VALUE_BYTES = 2**31 - 2**10
+
+_LISTING = pa.schema({"filename": pa.binary(), "saved_at": pa.timestamp("us"), "file_bytes": pa.int64()})
+_FILES = _LISTING.append(pa.field("html", pa.binary()))
+
+
+def read_pages(spark: SparkSession, source: PageSource, read_strays: bool = False) -> DataFrame:
+    """Pages from a DataFrame, from a page table (a path ending in ``.parquet``) or from every file of a folder."""
+    return with_contents(list_pages(spark, source), source, read_strays)
 
 
-def read_pages(spark: SparkSession, source: PageSource, saved_since: datetime | None = None) -> DataFrame:
-    """Pages from a DataFrame, from a page table (a path ending in ``.parquet``) or from a folder of files.
+def scan_advert_folder(spark: SparkSession, folder: str, include_hidden: bool = False) -> DataFrame:
+    """One ``(filename, saved_at, file_bytes, is_advert, html)`` row per file directly in the folder.
 
-    Pages known to have been saved before ``saved_since`` (UTC) are skipped without being read.
+    Only names that start with a dot are skipped, unless ``include_hidden``. ``html`` has an advert's bytes unchanged;
+    other files are not opened.
     """
-    if isinstance(source, str) and not source.rstrip("/").endswith(".parquet"):
-        return scan_advert_folder(spark, source, saved_since)
-    pages = spark.read.parquet(escape_glob(source)) if isinstance(source, str) else source
-    saved_at = F.col("saved_at")
-    return pages if saved_since is None else pages.where(saved_at.isNull() | (saved_at >= clock_time(saved_since)))
+    listing = list_folder(spark, folder)
+    return _read_files(listing if include_hidden else listing.where(~F.col("filename").startswith(".")), folder, False)
+
+
+def list_pages(spark: SparkSession, source: PageSource) -> DataFrame:
+    """A row with ``filename`` and ``saved_at`` per page. Choose among them, then call ``with_contents``."""
+    if _is_folder(source):
+        return list_folder(spark, source)
+    return spark.read.parquet(escape_glob(source)) if isinstance(source, str) else source
+
+
+def with_contents(listed: DataFrame, source: PageSource, read_strays: bool = False) -> DataFrame:
+    """Rows of ``list_pages`` with their ``html``. No other file is opened, nor a stray one unless ``read_strays``.
+
+    A file that has vanished, may not be read or exceeds two gigabytes keeps its row, with a null ``html``.
+    """
+    return _read_files(listed, source, read_strays) if _is_folder(source) else listed
 
 
 def clock_time(moment: datetime) -> Column:
@@ -33,36 +66,38 @@ def clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def scan_advert_folder(spark: SparkSession, folder: str, saved_since: datetime | None = None) -> DataFrame:
-    """One ``(filename, html, saved_at)`` row per file directly in the folder, with its bytes unchanged.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(filename, saved_at, file_bytes)`` for the files directly in the folder, from one listing. Times are UTC."""
+    location = qualified(spark, folder)
 
-    Names that start with a dot are left out. Empty and underscored files, for which Spark's own scan gives no
-    row, are added with a null ``saved_at``.
-    """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(folder))
-    root, filename = qualified(spark, folder), F.substring_index("path", "/", -1)
-    files = scan.where(F.col("path") == F.concat(F.lit(child(root, "")), filename)).withColumn("filename", filename)
-
-    listing = (posixpath.split(unquote(urlsplit(uri).path)) for uri in scan.inputFiles())
-    listed = _as_table(spark, {name: b"" for parent, name in listing if root.endswith(parent)})
-    empty = listed.join(files, "filename", "left_anti")
-    if saved_since is not None:
-        files = files.where(F.col("modificationTime") >= saved_since.replace(tzinfo=timezone.utc))
-    saved_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), clock_time(datetime(1970, 1, 1)))
-    return (
-        files.unionByName(empty, allowMissingColumns=True)
-        .unionByName(_underscored_files(spark, folder), allowMissingColumns=True)
-        .select("filename", F.col("content").cast("string").alias("html"), saved_at.alias("saved_at"))
-    )
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (record_batch(files, _LISTING) for files in batched(FlatFolder(location).files(), FILES_PER_BATCH))
 
+    listed = map_batches(spark.range(1, numPartitions=1), listing, _LISTING)
+    return staged(listed.withColumn("filename", F.col("filename").cast("string")))
 
-def _underscored_files(spark: SparkSession, folder: str) -> DataFrame:
-    entries = [entry for entry in find(spark, folder, "_*") if entry.is_file]
-    if sum(size_in_bytes(spark, entry.path) for entry in entries) > MAX_UNDERSCORED_BYTES:
-        raise ValueError(f"{folder} has too many files whose name starts with an underscore, which Spark cannot scan")
-    return _as_table(spark, {entry.name: read_bytes(spark, entry.path) for entry in entries})
+
+def _read_files(listed: DataFrame, folder: str, read_strays: bool) -> DataFrame:
+    location = qualified(listed.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, files, size = FlatFolder(location), [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            html = source.read(file["filename"]) if file.pop("wanted") else None
+            files.append((*file.values(), html))
+            size += len(html or b"")
+            if size >= BYTES_PER_BATCH or len(files) == FILES_PER_BATCH:
+                yield record_batch(files, _FILES)
+                files, size = [], 0
+        yield record_batch(files, _FILES)
+
+    name = F.col("filename").cast("string")
+    wanted = (is_advert_file(name) | read_strays) & (F.col("file_bytes") <= LONGEST_VALUE_BYTES)
+    orders = listed.select(name.cast("binary").alias("filename"), "saved_at", "file_bytes", wanted.alias("wanted"))
+    return map_batches(orders.repartition(shuffle_partitions(orders)), read, _FILES).select(
+        name, "saved_at", "file_bytes", is_advert_file(name).alias("is_advert"), F.col("html").cast("string")
+    )
 
 
-def _as_table(spark: SparkSession, contents: dict[str, bytes]) -> DataFrame:
-    columns = {"filename": pa.array(list(contents), pa.string()), "content": pa.array(contents.values(), pa.binary())}
-    return spark.createDataFrame(pa.table(columns))
+def _is_folder(source: PageSource) -> bool:
+    return isinstance(source, str) and not source.rstrip("/").endswith(".parquet")

@@ -8,12 +8,16 @@ import re
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Marks a whole output that is about to take the place of an earlier one.
+READY_PREFIX = "_ready-"
+
 
 class Entry(NamedTuple):
     path: str
@@ -49,6 +53,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """The absolute path with its size and modification time."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getPath().toString()} ({status.getLen()} bytes, modified {status.getModificationTime()})"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
@@ -113,18 +129,30 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def _write_and_swap(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    folder, name = posixpath.split(path.rstrip("/"))
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    incoming = child(folder, f"_incoming-{stamp}-{name}")
-    write(incoming)
-    if exists(spark, path):
-        _move(spark, path, child(folder, "_replaced", f"{stamp}-{name}"))
-    _move(spark, incoming, path)
+def finish_replacements(spark: SparkSession, folder: str) -> None:
+    """Put in place any whole output whose writer was stopped just after it had moved the earlier one away."""
+    for ready in find(spark, folder, f"{READY_PREFIX}*"):
+        path = child(folder, ready.name.removeprefix(READY_PREFIX))
+        if not exists(spark, path):
+            move(spark, ready.path, path)
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. It is no error if another job has just made the same move."""
     system, destination = _locate(spark, target)
     system.mkdirs(destination.getParent())
-    if not system.rename(_locate(spark, source)[1], destination):
+    moved = exists(spark, source) and system.rename(_locate(spark, source)[1], destination)
+    if not moved and (exists(spark, source) or not exists(spark, target)):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def _write_and_swap(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    folder, name = posixpath.split(path.rstrip("/"))
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    incoming, ready = child(folder, f"_incoming-{stamp}-{name}"), child(folder, READY_PREFIX + name)
+    write(incoming)
+    route = [incoming, ready, child(folder, name)] if exists(spark, path) else [incoming, child(folder, name)]
+    for source, target in pairwise(route):
+        if exists(spark, target):
+            move(spark, target, child(folder, "_replaced", f"{stamp}-{posixpath.basename(target)}"))
+        move(spark, source, target)

@@ -1,12 +1,13 @@
 """Jobs tables as CSV, in files or in a table of text chunks.
 
-Both readers give *records*: the eight job columns bound by header name, plus ``rejected_record``. That holds
+All readers give *records*: the eight job columns bound by header name, plus ``rejected_record``. That holds
 the text of a record with more fields than its header, and is null for every record that could be loaded.
 """
 
 import csv
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from vacancylens.functions.csv_text import MISSING_MARKERS, csv_fields, csv_records, csv_value
 from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.schemas import JOBS, OPTIONAL_JOB_COLUMNS, TEXT, conform, require_columns, schema_of
-from vacancylens.sources.filesystem import escape_glob, is_unfinished_folder, publish
+from vacancylens.sources.csv_splits import numbered_records
+from vacancylens.sources.filesystem import escape_glob, is_file, is_unfinished_folder, publish
 
 JobSource = DataFrame | str
 
@@ -83,10 +85,34 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 def file_records(
     spark: SparkSession, paths: Sequence[str], header: Sequence[str], markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
-    """The records of CSV files that share one header, each beside the ``path`` of its file.
+    """The records of CSV files, or folders of parts, that share one header, each beside the ``path`` of its file."""
+    files = [path for path in paths if is_file(spark, path)]
+    folders = [path for path in paths if path not in files]
+    scans = [single_file_records(spark, files, header, markers).drop("record_no")] if files else []
+    scans += [_part_records(spark, folders, header, markers)] if folders else []
+    return reduce(DataFrame.unionByName, scans)
 
-    Files are streamed, so they may be of any size. In a file with CRLF line ends, Spark reads a CRLF inside
-    quotes as a plain newline; the files that ``write_csv`` makes use LF and lose nothing.
+
+def single_file_records(
+    spark: SparkSession, files: Sequence[str], header: Sequence[str], markers: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """The records of files of any size, with their ``path`` and ``record_no`` from 1. Many tasks read each file."""
+    records = numbered_records(spark, files).where(F.col("record_no") > 0)
+    return records.withColumn("fields", F.explode(F.array(csv_fields(F.col("record"))))).select(
+        "path",
+        "record_no",
+        *_columns_under(header, markers),
+        F.when(F.size("fields") > len(header), F.col("record")).alias("rejected_record"),
+    )
+
+
+def _part_records(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], markers: Sequence[str]
+) -> DataFrame:
+    """Folders of parts, each part streamed by one task without a shuffle.
+
+    In a part with CRLF line ends, Spark reads a CRLF inside quotes as a plain newline; the parts that ``write_csv``
+    makes use LF and lose nothing.
     """
     # Spark checks each file against the header only if the names can serve as column names.
     usable = all(header) and 0 < len({name.lower() for name in header}) == len(header)
@@ -104,11 +130,15 @@ def file_records(
     )
     return records.select(
         "path",
-        *_job_columns(lambda name: F.get("fields", header.index(name) if name in header else -1), markers),
+        *_columns_under(header, markers),
         F.when(F.size(csv_fields(F.col(_MISFIT))) > len(header), F.col(_MISFIT)).alias("rejected_record"),
     )
 
 
+def _columns_under(header: Sequence[str], markers: Sequence[str]) -> list[Column]:
+    return _job_columns(lambda name: F.get("fields", header.index(name) if name in header else -1), markers)
+
+
 def _job_columns(field_under: Callable[[str], Column], markers: Sequence[str]) -> list[Column]:
     return [csv_value(field_under(JOB_HEADERS[f.name]), f.dataType, markers).alias(f.name) for f in JOBS]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vacancylens.functions.columns import constant
 from vacancylens.functions.snapshot_names import SNAPSHOT_NAME, Snapshot, snapshot_date
 from vacancylens.schemas import JOBS, conform
-from vacancylens.sources.filesystem import child, find, finished_folders, qualified
+from vacancylens.sources.filesystem import child, find, finish_replacements, finished_folders, qualified
 from vacancylens.sources.jobs_csv import chunk_records, file_records, loaded, read_header, write_csv
 
 
@@ -81,6 +81,7 @@ class SnapshotFolder(SnapshotArchive):
 
     def snapshots(self) -> list[Snapshot]:
         """A folder of parts counts only once it has been written to the end."""
+        finish_replacements(self.spark, self.folder)
         files = [entry for entry in find(self.spark, self.folder, "*.csv") if entry.is_file]
         entries = files + finished_folders(self.spark, self.folder, "*.csv")
         return sorted(filter(None, (Snapshot.named(entry.name) for entry in entries)))
