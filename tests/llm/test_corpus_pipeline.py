@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -36,7 +37,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_folder, t
     assert all(list(rows[0]) == DOCUMENTS.names for rows in stages)
     texts = {row["doc_id"]: row["text"] for row in stages[-1] if row["n_chars"] == len(row["text"])}
     assert texts == {104: f"{prose(100, 'private')} <EMAIL>", **{doc_id: text for doc_id, text, _ in clean}}
-    assert_same_rows(packed.select("doc_id", "length"), zip(texts, map(len, token_ids(BYTE_BPE, texts.values(), 0))))
+    ids = [np.array(own, "<u4").tobytes() for own in token_ids(BYTE_BPE, texts.values(), 0)]
+    assert_same_rows(packed.select("doc_id", "ids"), zip(texts, ids))
 
 
 @pytest.mark.parametrize("stage, dropped", [(0, 5), (1, 1), (2, 0), (3, 0), (4, 0)])

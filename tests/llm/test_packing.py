@@ -77,4 +77,4 @@ def test_odd_rows_packed_by_several_tasks(spark):
 
 
 def test_no_documents_give_no_sequences(spark):
-    assert queries.sequence_layout(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.byte_bpe_pieces(documents(spark, []))).collect() == []

@@ -45,7 +45,7 @@ class LanguageModel:
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
         """For each text, the language with the greatest mean probability over all its windows, and that mean.
 
-        Windows count by how full they are, so the score of a mixed text is about the share of its main language.
+        Windows count by their characters, so the score of a mixed text is about the share of its main language.
         """
         predictions = [(UNDETERMINED, 0.0)] * len(texts)
         readable = [at for at, text in enumerate(texts) if any(map(str.isalpha, text))]
@@ -53,8 +53,8 @@ class LanguageModel:
             return predictions
         by_text = [_windows(_folded(texts[at])) for at in readable]
         windows, firsts = np.concatenate(by_text), np.cumsum([0, *map(len, by_text)])[:-1]
-        filled = np.count_nonzero(windows, axis=1, keepdims=True)
-        votes = np.add.reduceat(self.network.probabilities(windows) * filled, firsts)
+        characters = np.count_nonzero((windows > 0) & (windows >> 6 != 0b10), axis=1, keepdims=True)
+        votes = np.add.reduceat(self.network.probabilities(windows) * characters, firsts)
         for at, best, score in zip(readable, votes.argmax(axis=1), votes.max(axis=1) / votes.sum(axis=1)):
             predictions[at] = self.languages[best], float(score)
         return predictions

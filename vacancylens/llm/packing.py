@@ -49,17 +49,28 @@ def cut_into_pieces(documents: DataFrame, encoder: DocumentEncoder, capacity: in
     return map_batches(documents.select(doc_id(), whole_text()), cut, PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, per_task: int = PIECES_PER_TASK) -> DataFrame:
+def most_pieces(documents: DataFrame, capacity: int = SEQUENCE_LENGTH) -> int:
+    """How many pieces the documents can give at most, if no token is shorter than a byte. Nothing is encoded."""
+    return documents.agg(F.sum(F.floor(F.octet_length(whole_text()) / capacity) + 1)).first()[0] or 0
+
+
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, per_task: int = PIECES_PER_TASK, n_pieces: int | None = None
+) -> DataFrame:
     """Give each row with a ``length`` from 1 to ``capacity`` a ``sequence_id`` and its ``offset`` there.
 
     Any other length is an error. All other columns are carried along, so drop ``ids`` if only the layout is needed.
-    Repeated rows each get a place of their own, and no rows give no sequences.
+    Repeated rows each get a place of their own, and no rows give no sequences. The pieces are first stored and counted,
+    unless an estimate ``n_pieces`` is given; it only sets the number of tasks.
     """
-    pieces = staged(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
+    if n_pieces is None:
+        pieces = staged(pieces)
+        n_pieces = pieces.count()
     # Dealing the pieces out in turn gives each task the same mix of lengths. Ties are sorted too, so that a task that
     # is run again makes the same sequences.
     shares = (
-        pieces.repartition(max(1, math.ceil(pieces.count() / per_task)))
+        pieces.repartition(max(1, math.ceil(n_pieces / per_task)))
         .sortWithinPartitions(F.desc("length"), F.xxhash64(*(pieces[at] for at in range(len(pieces.columns)))))
         .withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), 32))
     )

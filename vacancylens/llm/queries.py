@@ -13,15 +13,14 @@ from vacancylens.sources.scratch import new_folder
 
 
 def packed_pieces(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(read_documents(spark, data_folder))
+    """Where each piece of each document lies in training sequences of 2,048 ids, with a checksum of its ids."""
+    return packing.pack_pieces(byte_bpe_pieces(read_documents(spark, data_folder)).drop("ids"))
 
 
-def sequence_layout(documents: DataFrame, keep_ids: bool = False) -> DataFrame:
-    """Byte-level BPE ids, closed by id 0, packed into sequences of 2,048; per piece, its place and a checksum."""
+def byte_bpe_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as byte-level BPE ids, each closed by id 0, in pieces that fit a sequence."""
     encoder = DocumentEncoder(documents.sparkSession, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    pieces = packing.cut_into_pieces(documents, encoder).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"))
+    return packing.cut_into_pieces(documents, encoder).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def predicted_languages(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -43,13 +43,16 @@ class FitSettings:
     """Candidate cues are the ``max_cues`` most typical of toxic documents, with a G statistic of ``min_evidence``.
 
     Each unit of weight costs ``sparsity``, so a candidate keeps one only if it explains what others leave unexplained.
+    Each step hides a share ``dropout`` of the sentences, so that cues which mostly come together are each learned.
     """
 
     min_evidence: float = 9.0
     max_cues: int = 20_000
-    sparsity: float = 0.3
+    sparsity: float = 0.1
+    dropout: float = 0.3
     steps: int = 400
     learning_rate: float = 0.3
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -182,9 +185,10 @@ def _fit_noisy_or(
     # Sentences without a cue are all but harmless, or else length alone would make a text toxic.
     highest_bias = -14.0
     weights, bias, leak_logit = np.zeros(n_cues), np.array(highest_bias), np.array(-14.0)
-    optimizer = Adam([weights, bias, leak_logit])
+    optimizer, random = Adam([weights, bias, leak_logit]), np.random.default_rng(settings.seed)
     for rate in np.linspace(settings.learning_rate, 0, settings.steps, endpoint=False):
         logits = bias + np.bincount(sentence_of, weights[cue_of], len(by_sentence))
+        logits[random.random(len(logits)) < settings.dropout] = -np.inf
         # The hazard is minus the logarithm of the probability that a document is harmless.
         hazard = np.bincount(document_of, np.logaddexp(0, logits), len(bags)) + (
             n_plain * np.logaddexp(0, bias) + np.logaddexp(0, leak_logit)
