@@ -12,8 +12,9 @@ from vacancylens.llm.decontamination import drop_contaminated
 from vacancylens.llm.documents import as_documents, read_benchmark, read_documents
 from vacancylens.llm.jaccard_join import drop_near_duplicates
 from vacancylens.llm.language import fit_language_model, keep_identified
+from vacancylens.llm.packing import most_pieces, pack_pieces
 from vacancylens.llm.personal_data import mask_personal_data
-from vacancylens.llm.queries import sequence_layout
+from vacancylens.llm.queries import byte_bpe_pieces
 from vacancylens.llm.shingle_sets import Similarity
 from vacancylens.sources.filesystem import child, publish_table
 from vacancylens.sources.scratch import new_folder
@@ -52,8 +53,13 @@ def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2,048 ids. A null text is just the end id."""
-    return sequence_layout(as_documents(docs))
+    """One row per piece of a document, with its ``ids`` and its place in a sequence of at most 2,048.
+
+    Every row is packed, whatever its id, and a null text is just the end id. ``packing.assemble_sequences`` turns the
+    result into one row per sequence.
+    """
+    docs = as_documents(docs)
+    return pack_pieces(byte_bpe_pieces(docs), n_pieces=most_pieces(docs))
 
 
 STAGES = [
