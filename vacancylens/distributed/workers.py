@@ -12,13 +12,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vacancylens.sources.filesystem import qualified, write_bytes
 from vacancylens.sources.scratch import new_folder
 
+# A batch is copied several times on its way to Python, all outside the JVM's heap. At Spark's usual 64 MB, that takes
+# hundreds of megabytes for each core.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 _applications_with_library: set[str] = set()
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema
 ) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
@@ -26,7 +30,14 @@ def record_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the workers, and give the session small Arrow batches unless it has chosen their size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the application's Python workers import the library, unless it came to them as an archive already."""
     context, root = spark.sparkContext, Path(__file__).parents[1]
     if context.applicationId in _applications_with_library or not root.is_dir():
