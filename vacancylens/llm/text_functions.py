@@ -9,16 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vacancylens.distributed.workers import ship_library
+from vacancylens.distributed.workers import BATCH_BYTES, prepare_workers
 from vacancylens.llm.documents import whole_text, with_fields
 
-# Text that a task works on at once. A longer document is still taken whole.
-CHUNK_BYTES = 4 * 2**20
-
 
 def text_function(spark: SparkSession, function: Callable[[list[str]], Iterable[tuple]], schema: pa.Schema) -> Column:
     """A struct column computed from ``text`` by a function that gives one tuple for each text of a list."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(from_arrow_schema(schema))
     def of_texts(texts: pa.Array) -> pa.Array:
@@ -34,8 +31,9 @@ def annotate(documents: DataFrame, function: Callable[[list[str]], Iterable[tupl
     return with_fields(documents, text_function(documents.sparkSession, function, schema))
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive runs of the texts, of about ``size`` bytes each."""
-    chunk_no = np.cumsum(pc.binary_length(texts).to_numpy()) // size
+def chunks(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Consecutive runs of the texts, of about ``size`` bytes each. A longer text is still taken whole."""
+    lengths = pc.binary_length(texts).to_numpy()
+    chunk_no = (np.cumsum(lengths) - lengths) // size
     starts = np.flatnonzero(np.diff(chunk_no, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])

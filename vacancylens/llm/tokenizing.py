@@ -66,6 +66,8 @@ class DocumentEncoder:
             for chunk in chunks(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][chunk])
                 yield batch[chunk], np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        # The worker lives on to serve other tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
