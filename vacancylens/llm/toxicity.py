@@ -40,12 +40,14 @@ _BAGS = pa.schema({"n_plain": pa.int64(), "sentences": pa.list_(pa.list_(pa.int3
 
 @dataclass(frozen=True)
 class FitSettings:
-    """Candidate cues are the ``max_cues`` most typical of toxic documents, with a G statistic of ``min_evidence``.
+    """Candidates are the ``max_cues`` cues with the greatest G statistic, if that is at least ``min_evidence`` and they
+    are ``min_lift`` times as common in toxic documents as in clean ones.
 
     Each unit of weight costs ``sparsity``, so a candidate keeps one only if it explains what others leave unexplained.
     """
 
     min_evidence: float = 9.0
+    min_lift: float = 2.0
     max_cues: int = 20_000
     sparsity: float = 0.3
     steps: int = 400
@@ -152,7 +154,8 @@ def _candidate_cues(texts: DataFrame, n_toxic: int, n_clean: int, settings: FitS
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .withColumn("evidence", 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean)))
-        .where((toxic * n_clean > clean * n_toxic) & (F.col("evidence") >= settings.min_evidence))
+        .where(toxic * n_clean >= settings.min_lift * clean * n_toxic)
+        .where(F.col("evidence") >= settings.min_evidence)
     )
     return [row.cue for row in candidates.orderBy(F.desc("evidence"), "cue").take(settings.max_cues)]
 
