@@ -23,7 +23,7 @@ def assert_same_ids(encoder, tokenizer, texts):
 @pytest.fixture(scope="module", params=[BYTE_BPE, WORD_BPE])
 def encoder_and_tokenizer(request):
     tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
-    return FragmentEncoder(tokenizer, remembered=200), tokenizer
+    return FragmentEncoder(tokenizer, memory_bytes=5_000), tokenizer
 
 
 @settings(max_examples=400, deadline=None, database=None)

@@ -21,8 +21,9 @@ from vacancylens.llm.text_functions import chunks
 
 ID_TYPE = np.dtype("<u4")
 
-# Fragments that a worker remembers, at some 35 bytes each.
-REMEMBERED_FRAGMENTS = 1_500_000
+# What a worker remembers, at some 35 bytes a fragment, and in how many parts it forgets that.
+MEMORY_BYTES = 48 * 2**20
+GENERATIONS = 16
 FRAGMENTS_PER_CALL = 1_000
 
 # A tokenizer that reads this text differently in fragments is given whole texts.
@@ -66,8 +67,8 @@ class DocumentEncoder:
             for chunk in chunks(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][chunk])
                 yield batch[chunk], np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
-        # The worker lives on to serve other tasks.
-        pa.default_memory_pool().release_unused()
+                # Arrow's allocator would otherwise hold on to as much again as the worker uses.
+                pa.default_memory_pool().release_unused()
 
 
 def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -80,13 +81,13 @@ def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class FragmentEncoder:
     """Gives the ids that the tokenizer gives for whole texts, remembering those of the latest fragments."""
 
-    def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED_FRAGMENTS):
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self.cuts_texts = self._reads_fragments_alike()
-        self._remembered = remembered if self.cuts_texts else 0
-        self._known = self._tokenize(pa.array([], pa.string()))
+        self._memory_bytes = memory_bytes
+        self._known = [self._tokenize(pa.array([], pa.string()))]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the non-null texts end to end, and the n + 1 bounds between them."""
@@ -97,14 +98,19 @@ class FragmentEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_fragments].astype(np.int64)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        is_needed = pc.is_in(self._known["fragment"], distinct)
-        old = self._known.filter(is_needed)
+        known = pa.Table.from_batches(self._known)
+        old = known.filter(pc.is_in(known["fragment"], distinct))
         new = self._tokenize(distinct.filter(pc.invert(pc.is_in(distinct, old["fragment"]))))
-        needed = pa.concat_batches([old, new])
-        others = self._known.filter(pc.invert(is_needed))
-        self._known = pa.concat_batches([needed, others])[: self._remembered]
+        self._remember(new)
+        needed = pa.concat_batches([*old.to_batches(), new])
         return needed["ids"].take(pc.index_in(distinct, needed["fragment"]))
 
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """Add to the youngest generation, and forget the oldest when all are full. No other is ever copied."""
+        self._known[-1] = pa.concat_batches([self._known[-1], new])
+        if self._known[-1].nbytes >= self._memory_bytes / GENERATIONS:
+            self._known = [*self._known[1 - GENERATIONS :], new[:0]]
+
     def _tokenize(self, fragments: pa.Array) -> pa.RecordBatch:
         ids, counts = [np.empty(0, ID_TYPE)], [[0]]
         for start in range(0, len(fragments), FRAGMENTS_PER_CALL):
