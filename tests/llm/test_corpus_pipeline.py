@@ -20,13 +20,13 @@ def data_folder(tmp_path):
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_folder, tmp_path):
     clean = [(n, prose(150, n, language), language) for n, language in enumerate(list(SYLLABLES) * 10)]
-    # The address is made up.
+    # The address and the token are made up.
     planted = [
         (100, "404 ... 500", "aa"),
         (101, clean[0][1], "aa"),
         (102, f"{clean[3][1]} thing", "aa"),
         (103, f"{prose(100, 'leak')} {QUESTION}", "aa"),
-        (104, f"{prose(100, 'private')} jo@mail.example.com", None),
+        (104, f"{prose(100, 'private')} jo@mail.example.com token=3f9a1c07be52d846a0c1e97b", None),
     ]
     documents(spark, clean + planted).write.parquet(f"{data_folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, data_folder, str(tmp_path / "out"))
@@ -36,7 +36,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_folder, t
     assert [sorted(row["doc_id"] for row in rows) for rows in stages] == [[*range(30), *ids] for ids in left]
     assert all(list(rows[0]) == DOCUMENTS.names for rows in stages)
     texts = {row["doc_id"]: row["text"] for row in stages[-1] if row["n_chars"] == len(row["text"])}
-    assert texts == {104: f"{prose(100, 'private')} <EMAIL>", **{doc_id: text for doc_id, text, _ in clean}}
+    masked = f"{prose(100, 'private')} <EMAIL> token=<CREDENTIAL>"
+    assert texts == {104: masked, **{doc_id: text for doc_id, text, _ in clean}}
     ids = [np.array(own, "<u4").tobytes() for own in token_ids(BYTE_BPE, texts.values(), 0)]
     assert_same_rows(packed.select("doc_id", "ids"), zip(texts, ids))
 

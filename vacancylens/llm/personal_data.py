@@ -2,6 +2,8 @@
 
 import bisect
 import ipaddress
+import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,6 +19,29 @@ MIN_SCORE = 0.5
 CONTEXT_CHARACTERS = 40
 CONTEXT_WEIGHT = 0.25
 
+# Random hexadecimal text of 20 characters has about 3.4 bits a character; filler such as "xxxx0000" has far fewer.
+MIN_ENTROPY_BITS = 2.75
+
+# The countries whose IBANs have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 
 _LETTERS = regex.compile(r"\p{L}+")
@@ -65,6 +90,22 @@ def is_social_security_number(found: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def looks_random(found: str) -> bool:
+    """Letters and digits, mixed as evenly as in a generated key."""
+    entropy = -sum(count * math.log2(count / len(found)) for count in Counter(found).values()) / len(found)
+    return entropy >= MIN_ENTROPY_BITS and any(map(str.isdigit, found)) and any(map(str.isalpha, found))
+
+
+def _iban_pattern() -> str:
+    """A listed country's number ends at its length, so that a following ``EUR`` or ``BIC`` cannot spoil the check."""
+    listed = (
+        f"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    other = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b[A-Z]{{2}}[0-9]{{2}}(?:{'|'.join(listed)}|{other})\b"
+
+
 @dataclass(frozen=True)
 class Context:
     """Words, separated by blanks, that make a nearby match more or less likely to be personal."""
@@ -107,6 +148,7 @@ _CARD = Context("card visa mastercard amex credit debit karte carte tarjeta", "i
 _CALL = Context("phone tel call mobile cell fax telefon téléphone teléfono", "isbn order invoice serial")
 _IDENTITY = Context("ssn social security")
 _BANK = Context("iban account bank transfer konto compte cuenta")
+_ACCESS = Context("token secret password passwd key apikey auth bearer credential", "checksum digest hash sha commit")
 
 # The guards in front of some patterns only keep the search linear, by not starting again inside a run that failed.
 CORE_RECOGNIZERS = (
@@ -126,12 +168,20 @@ CORE_RECOGNIZERS = (
 # patterns miss because other digits stand right beside them.
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
-    Recognizer("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", 0.875, is_iban, _BANK),
+    Recognizer("iban", _iban_pattern(), 0.875, is_iban, _BANK),
     Recognizer("formatted_card", r"\b[2-6][0-9]{3}([ -]?)(?:[0-9]{4}\1){2}[0-9]{4}\b", 0.625, is_card_number, _CARD),
     Recognizer("formatted_phone", r"(?:\+1 ?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b", 0.625, is_phone_number, _CALL),
     Recognizer("national_phone", r"\b[0-9]{2,5}(?:[ ./-][0-9]{2,8}){1,4}\b", 0.375, is_phone_number, _CALL),
     Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.375, is_social_security_number, _IDENTITY),
     Recognizer("ipv6", r"(?i)(?<![\w:])[23][0-9a-f]{3}(?::[0-9a-f]{0,4}){2,7}\b", 0.625, is_ipv6, _NETWORK, needs=":"),
+    Recognizer(
+        "credential",
+        r"""(?a)[:=] ?["']?(?:Bearer )?\K\w[\w+/-]{19,}+(?:\.[\w+/-]++)*+={0,2}""",
+        0.375,
+        looks_random,
+        _ACCESS,
+        needs=":=",
+    ),
 )
 
 
