@@ -67,7 +67,14 @@ def benchmark(spark):
 
 
 @pytest.mark.parametrize(
-    "rule", [ContaminationRule(), ContaminationRule(token_bits=8), ContaminationRule(min_containment=0.6)], ids=repr
+    "rule",
+    [
+        ContaminationRule(),
+        ContaminationRule(token_bits=8),
+        ContaminationRule(min_containment=0.6),
+        ContaminationRule(min_containment=0.6, token_bits=1),
+    ],
+    ids=repr,
 )
 def test_against_brute_force(spark, benchmark, rule, as_if_large):
     found = find_contamination(with_clashing_columns(documents(spark, ROWS)), benchmark, rule)

@@ -31,8 +31,9 @@ class ContaminationRule:
     ``min_containment`` of its shingles stand at their places; 1 asks for the very same words. A document is
     contaminated if present windows cover at least ``min_hit_share`` of its words, and at least one.
 
-    Shingles are joined by a hash of ``token_bits`` bits, so no broadcast table has more than 2 ** token_bits rows
-    however large the benchmark is. Collisions only add candidates.
+    Shingles are looked up by ``token_bits`` bits of their hash, so no broadcast table has more than 2 ** token_bits
+    rows however large the benchmark is. Each row tells its shingles apart by six more bits. Collisions only add
+    candidates.
     """
 
     window_words: int = 13
@@ -67,7 +68,7 @@ def find_contamination(
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
     candidates = staged(_candidates(_shingles(numbered, widths, rule), prefixes))
 
-    key = ["token", "offset", "length"]
+    key = ["hash", "offset", "length"]
     present = join_counted(candidates.dropna(subset="stretch"), prefixes, key, prefixes.count()).where(_contains(rule))
     hits = (
         join_counted(present.select("row_no", "start", "window"), windows, ["window"], n_windows)
@@ -120,8 +121,17 @@ def _shingle(words: Column, at: Column, width: Column, rule: ContaminationRule)
     return [F.when(width > step, F.get(words, at + step)) for step in range(rule.shingle_words)]
 
 
-def _token(words: Column, at: Column, width: Column, rule: ContaminationRule) -> Column:
-    return F.xxhash64(*_shingle(words, at, width, rule)).bitwiseAND(2**rule.token_bits - 1).alias("token")
+def _hash(words: Column, at: Column, width: Column, rule: ContaminationRule) -> Column:
+    return F.xxhash64(*_shingle(words, at, width, rule))
+
+
+def _token(rule: ContaminationRule) -> Column:
+    return F.col("hash").bitwiseAND(2**rule.token_bits - 1)
+
+
+def _mark() -> Column:
+    """One of 64 bits, chosen by the top of the hash, which the token does not use."""
+    return F.expr("shiftleft(1L, int(shiftrightunsigned(hash, 58)))")
 
 
 def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
@@ -134,23 +144,24 @@ def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
 
 
 def _shingles(texts: DataFrame, widths: list[int], rule: ContaminationRule) -> DataFrame:
-    """A row with ``position`` and ``token`` for each word and shingle width; a null position if there is no word.
+    """A row with ``position, hash, token`` for each word and shingle width; a null position if there is no word.
 
     Generated code hands ``words`` on by reference, so these rows must be narrowed before any shuffle.
     """
     positions = texts.select("*", F.posexplode_outer("words").alias("position", "word"))
-    tokens = [_token(F.col("words"), F.col("position"), F.lit(width), rule) for width in widths]
-    return positions.withColumn("token", F.explode_outer(F.array(*tokens)))
+    hashes = [_hash(F.col("words"), F.col("position"), F.lit(width), rule) for width in widths]
+    return positions.withColumn("hash", F.explode_outer(F.array(*hashes))).withColumn("token", _token(rule))
 
 
 def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """``(window, length, token, offset)`` for the shingles that are rarest in the corpus and benchmark together."""
+    """``(window, length, token, hash, offset)`` for the shingles that are rarest in corpus and benchmark together."""
     width = _shingle_width(F.col("length"), rule)
     shingles = (
         windows.select("window", "length")
         .distinct()
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
-        .withColumn("token", _token(F.split("window", " "), F.col("offset"), width, rule))
+        .withColumn("hash", _hash(F.split("window", " "), F.col("offset"), width, rule))
+        .withColumn("token", _token(rule))
     )
     tokens = shingles.select("token")
     in_corpus = corpus_shingles.select("token").join(F.broadcast(tokens.distinct()), "token")
@@ -158,19 +169,26 @@ def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, rule: Contaminatio
     by_rarity = (
         shingles.join(F.broadcast(frequencies), "token")
         .groupBy("window", "length")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token", "offset"))).alias("shingles"))
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token", "hash", "offset"))).alias("shingles"))
     )
     may_miss = F.size("shingles") - F.ceil(_exactly(rule.min_containment) * F.size("shingles")).cast("int")
     return by_rarity.select("window", "length", F.inline(F.slice("shingles", 1, may_miss + 1))).drop("frequency")
 
 
 def _candidates(corpus_shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The stretches where a prefix token puts a window, and at least one row, without stretch, for any other text."""
-    places = prefixes.groupBy("token").agg(F.collect_set(F.struct("offset", "length")).alias("places"))
+    """The stretches where a prefix token puts a window, and at least one row, without stretch, for any other text.
+
+    A large benchmark takes up many of the tokens. Their ``marks`` turn away nearly all shingles that merely collide
+    with one, before any stretch is cut and stored.
+    """
+    places = prefixes.groupBy("token").agg(
+        F.collect_set(F.struct("offset", "length")).alias("places"), F.bit_or(_mark()).alias("marks")
+    )
     probed = (
         corpus_shingles.join(F.broadcast(places), "token", "left")
+        .withColumn("places", F.when(F.col("marks").bitwiseAND(_mark()) != 0, F.col("places")))
         .where(F.col("places").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
-        .select("row_no", "document_key", "words", "position", "token", F.inline_outer("places"))
+        .select("row_no", "document_key", "words", "position", "hash", F.inline_outer("places"))
     )
     n_words, start = F.size("words"), F.col("position") - F.col("offset")
     within_bounds = (start >= 0) & (start + F.col("length") <= n_words)
