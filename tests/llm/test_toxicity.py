@@ -38,6 +38,12 @@ def test_sentences_combine_by_noisy_or():
     assert score == pytest.approx(1 - 0.9 * 0.7**2) and offences == []
 
 
+def test_a_root_finds_inflected_forms_but_not_long_compounds():
+    model = ToxicityModel({"blork-": 20}, bias=-14, leak=0)
+    verdicts = model.judge(["Blorks", "blorking", "blorkshireman", "bl"])
+    assert [score >= 0.5 for score, _ in verdicts] == [True, True, False, False]
+
+
 def test_odd_rows_are_harmless(spark, model):
     rows = score_toxicity(with_clashing_columns(documents(spark, odd_rows())), model).collect()
     assert len(rows) == len(odd_rows())

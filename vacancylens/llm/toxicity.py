@@ -1,6 +1,6 @@
 """Toxicity by multiple-instance learning: documents are labelled, but what is scored is their sentences.
 
-A sentence offends with probability sigmoid(bias + the weights of its cues), a cue being a word or the start of one.
+A sentence offends with probability sigmoid(bias + the weights of its cues), a cue being a word, its start or its root.
 A document is toxic if any sentence offends (noisy-or), or, with a small probability called the leak, for a reason
 that no cue shows. Fitting that to document labels teaches the model which sentences are to blame.
 """
@@ -27,6 +27,7 @@ from vacancylens.llm.text_functions import annotate, chunks
 
 TRAINING_SAMPLE = SampleBounds(documents=12_000, characters=40_000_000)
 STEM_LENGTHS = range(3, 9)
+ENDING_LENGTHS = range(1, 5)
 OFFENDING_FROM = 0.5
 
 _SENTENCE = re.compile(r"\w(?:[^.!?。\n]++|[.!?]++(?=\w))*+[.!?。]*+")
@@ -46,17 +47,20 @@ class FitSettings:
     Each unit of weight costs ``sparsity``, so a candidate keeps one only if it explains what others leave unexplained.
     """
 
-    min_evidence: float = 9.0
+    min_evidence: float = 6.0
     min_lift: float = 2.0
     max_cues: int = 20_000
-    sparsity: float = 0.3
+    sparsity: float = 0.45
     steps: int = 400
     learning_rate: float = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A cue that ends in a blank is a whole word; any other is the start of a word."""
+    """A cue that ends in a blank is a whole word, and any other the start of one.
+
+    A hyphen marks a root, which only a short ending may follow. It finds inflected forms but not long compounds.
+    """
 
     weights: Mapping[str, float]
     bias: float
@@ -112,7 +116,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _cues_of(word: str) -> list[str]:
-    return [f"{word} ", *(word[:length] for length in STEM_LENGTHS if length <= len(word))]
+    starts = [word[:length] for length in STEM_LENGTHS if length <= len(word)]
+    roots = [f"{word[:-length]}-" for length in ENDING_LENGTHS if len(word) - length >= STEM_LENGTHS[0]]
+    return [f"{word} ", *starts, *roots]
 
 
 def _cue_finder(known: Mapping[str, object]) -> Callable[[str], set[str]]:
