@@ -52,6 +52,25 @@ def test_exact_copies_are_spread_over_the_tasks_of_a_join(spark, skewed):
     assert largest_share(joins.join_lookup(copies, lookup, ["key"])) < 1 / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [1, 997])
+def test_joining_an_own_aggregate_equals_a_plain_join(skewed, monkeypatch, how, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    rows, size = skewed.select(F.nullif("key", F.lit(1)).alias("key")), F.nullif(F.count("*"), F.lit(40))
+    joined = joins.join_own_aggregate(rows, ["key"], "size", size, how)
+    plain = rows.join(rows.groupBy("key").agg(size.alias("size")).dropna(subset="size"), "key", how)
+    assert joined.columns == plain.columns
+    assert_same_rows(joined.groupBy(plain.columns).count(), plain.groupBy(plain.columns).count())
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_an_own_aggregate_spreads_a_hot_key_that_matches_nothing(skewed, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    rows = skewed.select("key").replace(0, hot_key)
+    joined = joins.join_own_aggregate(rows, ["key"], "is_rare", F.when(F.count("*") < 100, True), "left")
+    assert largest_share(joined) < 1 / 5
+
+
 @pytest.mark.parametrize("limit, broadcast", [(997, True), (996, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed, monkeypatch, limit, broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
@@ -76,6 +95,11 @@ def test_exact_copies_are_spread_over_the_tasks_of_a_sort(skewed):
     assert numbers == tuple(range(1, ROWS + 1)) and list(keys) == sorted(keys)
 
 
+def test_tied_rows_get_the_same_numbers_however_they_are_partitioned(skewed):
+    rows = skewed.where("key BETWEEN 1 AND 5")
+    assert_same_rows(*(with_row_numbers(rows.repartition(parts), [F.asc("key")], "row_no") for parts in (1, 7)))
+
+
 def test_components(spark):
     nodes = random.Random(0).sample(range(10**6), 600)
     chain, star, pairs = nodes[:300], nodes[300:500], list(zip(nodes[500::2], nodes[501::2]))

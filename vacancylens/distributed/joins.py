@@ -5,7 +5,7 @@ when the lookup comes straight out of an aggregation, as it mostly does here.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,32 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     # Equal keys of different types hash differently, so both sides hash them in the type that holds either.
     common = rows.select(*key).union(lookup.select(*key)).schema
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
-    salts_by_hash = _salts_of_hot_keys(rows, key_hash)
+    return _salted_join(rows, lookup, key, how, key_hash, _salts_of_hot_keys(rows, key_hash))
+
+
+def join_own_aggregate(
+    rows: DataFrame, key: Sequence[str], name: str, aggregate: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows with ``name``, an aggregate over all rows of their key. Keys for which it is null have no match.
+
+    The aggregation also counts each key's rows, so the hot keys are known without a pass of their own.
+    """
+    key_rows, has_value = F.col("key_rows"), F.col(name).isNotNull()
+    by_key = rows.groupBy(*key).agg(aggregate.alias(name), F.count("*").alias("key_rows"))
+    # The rows of a hot key must be spread even if they match nothing.
+    by_key = checkpointed(by_key.where(has_value | (key_rows >= MIN_HOT_KEY_ROWS)))
+    lookup = by_key.where(has_value).drop("key_rows")
+    size, total = by_key.agg(F.count(name), F.sum(key_rows)).first()
+    if size <= MAX_BROADCAST_ROWS:
+        return join_counted(rows, lookup, key, size, how)
+    key_hash = F.xxhash64(*key)
+    frequent = by_key.select(key_hash, key_rows).orderBy(key_rows.desc()).take(HOT_KEYS_TRACKED)
+    return _salted_join(rows, lookup, key, how, key_hash, _salts(frequent, total, shuffle_partitions(rows)))
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, key_hash: Column, salts_by_hash: Mapping[int, int]
+) -> DataFrame:
     if not salts_by_hash:
         return rows.join(lookup, list(key), how)
     hot_salts = constant(salts_by_hash, "map<string, int>")[key_hash.cast("string")]
@@ -58,13 +83,15 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
 
 
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Into how many pieces to cut each hot key, by its hash. They are in proportion to its share of the rows.
-
-    The counts come from a fixed-size sketch. A wrong guess costs time and never changes a result.
-    """
+    """Salts by the counts of a fixed-size sketch. A wrong guess costs time and never changes a result."""
     sketch = F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS_TRACKED), F.lit(HOT_KEYS_TRACKED))
     frequent, total = rows.agg(sketch, F.count("*")).first()
-    piece_rows = total / shuffle_partitions(rows) / PIECES_PER_PARTITION
+    return _salts(frequent, total, shuffle_partitions(rows))
+
+
+def _salts(frequent: Iterable[tuple[int, int]], total: int, partitions: int) -> dict[int, int]:
+    """Into how many pieces to cut each hot key, by its hash. They are in proportion to its share of the rows."""
+    piece_rows = total / partitions / PIECES_PER_PARTITION
     hot_from = max(MIN_HOT_KEY_ROWS, 2 * piece_rows)
     return {key_hash: math.ceil(count / piece_rows) for key_hash, count in frequent if count >= hot_from}
 

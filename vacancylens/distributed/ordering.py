@@ -57,7 +57,11 @@ def with_previous(slices: DataFrame, group: Sequence[str], order: Sequence[str],
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Sort the whole table and number its rows from 1 without gaps. Equal rows may lie in several slices."""
+    """Sort the whole table and number its rows from 1 without gaps. Equal rows may lie in several slices.
+
+    Ties follow the hash of the whole row, so the numbers depend neither on partitioning nor on which tasks are retried.
+    """
+    order = [*order, F.xxhash64(*(rows[at] for at in range(len(rows.columns))))]
     # The number of slices is fixed because copies compress so well that adaptive execution would merge them again.
     ranges = (
         rows.withColumn("tie_break", row_hash())

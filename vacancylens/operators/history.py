@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.evaluation import computed_once
-from vacancylens.distributed.joins import join_lookup
+from vacancylens.distributed.joins import join_lookup, join_own_aggregate
 from vacancylens.distributed.ordering import sliced, with_previous, with_running_total
 from vacancylens.functions.columns import constant
 from vacancylens.functions.dates import parse_mixed_date
@@ -48,8 +48,7 @@ def merge_history(snapshot_rows: DataFrame) -> DataFrame:
     This equals merging the snapshots two at a time, but takes one aggregation and one join for any number.
     """
     rows = drop_incomplete(snapshot_rows).withColumn("priority", snapshot_priority(F.col("snapshot_name")))
-    best = rows.groupBy("filename").agg(F.max("priority").alias("best_priority"))
-    ranked = join_lookup(rows, best, ["filename"])
+    ranked = join_own_aggregate(rows, ["filename"], "best_priority", F.max("priority"))
     return ranked.where(F.col("priority") >= F.col("best_priority")).select(*JOB_COLUMNS, "snapshot_name")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.evaluation import computed_once
-from vacancylens.distributed.joins import join_lookup
+from vacancylens.distributed.joins import join_own_aggregate
 from vacancylens.functions.columns import finite
 from vacancylens.functions.dates import parse_mixed_date
 from vacancylens.functions.salary import PLAUSIBLE_PAY, SalaryLimits
@@ -72,7 +72,7 @@ def with_broken_rules(jobs: DataFrame, limits: SalaryLimits = PLAUSIBLE_PAY) ->
     """Every row with ``reasons``: the ``JOB_RULES`` that it breaks, joined by commas, or null if it passes."""
     jobs = conform(jobs, JOBS)
     filename, date_text = F.col("filename"), F.col("date_text")
-    repeated = jobs.groupBy(filename).agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
+    marked = join_own_aggregate(jobs, ["filename"], "is_repeated", F.when(F.count("*") > 1, True), "left")
     broken = {
         "no_filename": filename.isNull(),
         "not_advert": ~is_advert_file(filename),
@@ -83,7 +83,7 @@ def with_broken_rules(jobs: DataFrame, limits: SalaryLimits = PLAUSIBLE_PAY) ->
         "repeated_filename": F.col("is_repeated"),
     }
     reasons = F.concat_ws(",", *(F.when(broken[rule], rule) for rule in JOB_RULES))
-    judged = computed_once(join_lookup(jobs, repeated, ["filename"], "left"), JOB_COLUMNS, {"reasons": reasons})
+    judged = computed_once(marked, JOB_COLUMNS, {"reasons": reasons})
     return judged.withColumn("reasons", null_if_empty(F.col("reasons")))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import join_lookup
+from vacancylens.distributed.joins import join_lookup, join_own_aggregate
 from vacancylens.functions.columns import finite
 from vacancylens.operators.periods import fill_gaps
 from vacancylens.operators.selection import drop_incomplete
@@ -115,8 +115,8 @@ def merge_without_duplicates(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def field_conflicts(first: DataFrame, second: DataFrame) -> DataFrame:
     """For filenames in both tables, each field whose sets of non-null values differ between them."""
-    shared = _presence(first, second, ["filename"]).where(F.least("first_rows", "second_rows") > 0)
-    rows = join_lookup(stacked(first, second), shared.select("filename"), ["filename"], "left_semi")
+    in_both = F.when(F.min("in_first") != F.max("in_first"), True)
+    rows = join_own_aggregate(stacked(first, second), ["filename"], "in_both", in_both, "left_semi")
     # Adding zero makes -0.0 and 0.0 the same text.
     texts = rows.withColumn("salary", finite(F.col("salary")) + 0.0).select(
         "filename", "in_first", *(F.col(name).cast("string") for name in JOB_FIELDS)
