@@ -88,6 +88,16 @@ def test_only_contaminated_rows_go(spark, benchmark):
     assert_same_rows(kept.select("doc_id", "text", "document_key"), expected)
 
 
+def test_items_that_share_an_instruction(spark, as_if_large):
+    instruction, questions = prose(40, "instruction"), [prose(15, f"question {n}") for n in range(60)]
+    items = [(n, f"{instruction} {question}" if n % 3 == 0 else question) for n, question in enumerate(questions)]
+    texts = [f"{instruction} {instruction}", f"{instruction} and {questions[1]}", questions[3]]
+    found = find_contamination(documents(spark, enumerate(texts)), spark.createDataFrame(items, ["item_id", "text"]))
+    sharing = sorted(map(str, range(0, 60, 3)))
+    expected = [(0, 80, sharing), (1, 55, sorted([*sharing, "1"])), (2, 15, ["3"])]
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
+
+
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     found = find_contamination(documents(spark, [(1, OTHER)]), benchmark.limit(0))

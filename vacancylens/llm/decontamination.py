@@ -68,12 +68,20 @@ def find_contamination(
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
     candidates = staged(_candidates(_shingles(numbered, widths, rule), prefixes))
 
-    key = ["hash", "offset", "length"]
-    present = join_counted(candidates.dropna(subset="stretch"), prefixes, key, prefixes.count()).where(_contains(rule))
-    hits = (
-        join_counted(present.select("row_no", "start", "window"), windows, ["window"], n_windows)
+    key, n_prefixes = ["hash", "offset", "length"], prefixes.count()
+    hits = staged(
+        join_counted(candidates.dropna(subset="stretch"), prefixes, key, n_prefixes)
+        .where(_contains(rule))
         .groupBy("row_no")
-        .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_set").alias("item_sets"))
+    )
+    # Many items may share a passage, such as an instruction. A document meets them once, not once for each window.
+    members = join_counted(windows, prefixes.select("window", "item_set").distinct(), ["window"], n_prefixes)
+    met = hits.select("row_no", F.explode("item_sets").alias("item_set"))
+    items = (
+        join_counted(met, members.select("item_set", "item_id").distinct(), ["item_set"], n_windows)
+        .groupBy("row_no")
+        .agg(F.collect_set("item_id").alias("item_ids"))
     )
     covered = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.start + span.length - 1)))
     n_hit = F.size("hit_words").cast("long")
@@ -81,6 +89,7 @@ def find_contamination(
         candidates.select("row_no", "document_key", "n_words")
         .distinct()
         .join(hits, "row_no", "left")
+        .join(items, "row_no", "left")
         .withColumn("hit_words", F.coalesce(F.sort_array(F.array_distinct(covered)), F.array()))
         .select(
             "document_key.doc_id",
@@ -154,11 +163,15 @@ def _shingles(texts: DataFrame, widths: list[int], rule: ContaminationRule) -> D
 
 
 def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """``(window, length, token, hash, offset)`` for the shingles that are rarest in corpus and benchmark together."""
+    """``(window, length, item_set, token, hash, offset)`` for the shingles rarest in corpus and benchmark together.
+
+    ``item_set`` is a 128-bit digest of the ids of all items that have the window.
+    """
     width = _shingle_width(F.col("length"), rule)
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
     shingles = (
-        windows.select("window", "length")
-        .distinct()
+        windows.groupBy("window", "length")
+        .agg(F.struct(*halves).alias("item_set"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
         .withColumn("hash", _hash(F.split("window", " "), F.col("offset"), width, rule))
         .withColumn("token", _token(rule))
@@ -168,11 +181,11 @@ def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, rule: Contaminatio
     frequencies = in_corpus.union(tokens).groupBy("token").agg(F.count("*").alias("frequency"))
     by_rarity = (
         shingles.join(F.broadcast(frequencies), "token")
-        .groupBy("window", "length")
+        .groupBy("window", "length", "item_set")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token", "hash", "offset"))).alias("shingles"))
     )
     may_miss = F.size("shingles") - F.ceil(_exactly(rule.min_containment) * F.size("shingles")).cast("int")
-    return by_rarity.select("window", "length", F.inline(F.slice("shingles", 1, may_miss + 1))).drop("frequency")
+    return by_rarity.select("*", F.inline(F.slice("shingles", 1, may_miss + 1))).drop("shingles", "frequency")
 
 
 def _candidates(corpus_shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
