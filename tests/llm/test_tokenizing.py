@@ -1,5 +1,7 @@
 """Encoding in fragments gives exactly the ids of encoding whole texts."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -32,6 +34,11 @@ def test_any_text(encoder_and_tokenizer, texts):
     assert_same_ids(*encoder_and_tokenizer, texts)
 
 
+def test_the_end_of_a_text_is_read_alike_whatever_text_follows(encoder_and_tokenizer):
+    endings, followers = ["\n\n", "1\n\n", "word\n\n", "word ", "word  ", "\xa0 ", ""], ["word", "été", " word", "1", ""]
+    assert_same_ids(*encoder_and_tokenizer, [text for pair in product(endings, followers) for text in pair])
+
+
 def test_a_corpus(encoder_and_tokenizer, sample_folder):
     assert encoder_and_tokenizer[0].cuts_texts
     assert_same_ids(*encoder_and_tokenizer, [row["text"] for row in read_rows(sample_folder, "documents")])

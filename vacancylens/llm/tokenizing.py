@@ -139,6 +139,8 @@ def _fragments(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     offsets = offsets - offsets[0]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = _BLANK[data[:-1]] & _WORD_START[data[1:]]
+    # A blank that ends a text does not lead the first word of the next.
+    is_cut[offsets[offsets > 0] - 1] = False
     is_cut[1:-1] |= _LETTER[data[:-1]] & _WORD_END[data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
