@@ -75,3 +75,30 @@ def test_empty_tables(spark):
     assert scan_licenses(files(spark, [])).collect() == []
     found = scan_licenses(files(spark, [("LICENSE", notice("MIT"))]), built_in_templates(spark).limit(0))
     assert_same_rows(found, [("LICENSE", None, None, None)])
+
+
+def test_every_template_is_found_as_a_header_and_as_a_license_file(spark):
+    tree = [
+        ("near/a.c", "// Available under the GNU LGPL v2.1", "LGPL-2.1"),
+        ("near/b.py", "# Distributed under the GNU GPL v3", "GPL-3.0"),
+        ("near/c.py", "# MIT", "MIT"),
+        ("near/card.md", "license: mit", "MIT"),
+        ("near/german.txt", "Mit freundlichen Grüßen", None),
+    ]
+    for number, (name, text) in enumerate(built_in_templates(spark).collect()):
+        header = f"# {' '.join(text.split())}\nimport os\n"
+        tree += [(f"{number}.py", header, name), (f"{number}/LICENSE", text, name), (f"{number}/a/b.c", "int x;", name)]
+    found = scan_licenses(files(spark, [row[:2] for row in tree]))
+    assert_same_rows(found.select("path", "license"), [(path, name) for path, _, name in tree])
+
+
+@pytest.mark.parametrize("many_templates", [False, True])
+def test_own_templates_need_no_english_keyword(spark, request, many_templates):
+    if many_templates:
+        request.getfixturevalue("as_if_large")
+    # The licence is made up for the test.
+    templates = spark.createDataFrame([("Frei", "Jeder darf dieses Werk frei nutzen")], "license string, text string")
+    rows = [("a.py", "# Jeder darf dieses Werk nutzen"), ("b.py", "# Werk"), ("c.py", "# Nichts")]
+    for min_similarity, expected in [(0.6, ["a.py"]), (0.2, ["a.py", "b.py"])]:
+        found = scan_licenses(files(spark, rows), templates, min_similarity).collect()
+        assert sorted(row.path for row in found if row.license) == expected

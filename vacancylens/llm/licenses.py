@@ -4,11 +4,15 @@ Headers and licence files are matched to templates by the cosine of sparse TF-ID
 file that states no licence inherits that of the licence file in its nearest ancestor directory.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacancylens.distributed import joins
 from vacancylens.distributed.joins import join_counted
-from vacancylens.functions.columns import let
+from vacancylens.functions.columns import constant, let
 from vacancylens.llm.documents import whole_text
 from vacancylens.llm.license_templates import built_in_templates
 from vacancylens.sources.scratch import staged
@@ -20,14 +24,22 @@ UNKNOWN_TERM_IDF = 0.75
 
 LICENSE_FILE = r"(?i)(\A|/)((un)?licen[sc]e|copying|copyright)([-_][^/.]*+(\.\d)?|\.lesser)?(\.(txt|md|rst))?\z"
 
-# Only a passage with one of these can be a notice.
-_MENTIONS_TERMS = r"(?i)licen[sc]|copyright|permission|rights|redistribut|public domain|released under|cc[ -]by"
+# Rounding makes ties independent of the order in which products are added.
+_DECIMALS = 9
 
 # A comment block, a run of comment lines, or any other line. Notices are not always at the top, so all are looked at.
 _PASSAGE = r"""(?sx) /\* .*? (?:\*/|\z) | <!-- .*? (?:-->|\z) | "{3} .*? (?:"{3}|\z)
     | (?: (?:\#|//|--|;|%) [^\n]*+ \n? [\x20\t]*+ )++ | \S [^\n]*+"""
 
 
+class _Index(NamedTuple):
+    """The templates' ``(term, idf)``, and their ``size`` rows ``(template, term, template_weight, template_norm)``."""
+
+    idf: DataFrame
+    vectors: DataFrame
+    size: int
+
+
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -42,10 +54,11 @@ def scan_licenses(
     no rows, and other columns are ignored.
     """
     templates = built_in_templates(files.sparkSession) if templates is None else templates
+    index = _index(templates)
     texts = files.select(F.col("path").cast("string"), whole_text(), F.monotonically_increasing_id().alias("row_no"))
-    listed = staged(texts.select("row_no", "path", _passages().alias("passages")))
+    listed = staged(texts.select("row_no", "path", _passages(_prefilter(index, min_similarity)).alias("passages")))
     passages = listed.select("row_no", "path", F.explode("passages").alias("text")).withColumn("key", F.md5("text"))
-    matches = staged(_closest_templates(passages.select("key", "text").distinct(), templates, min_similarity))
+    matches = staged(_closest_templates(passages.select("key", "text").distinct(), index, min_similarity))
     finding = F.struct("evidence", "license", "similarity", F.col("path").alias("stated_in"))
     matched = join_counted(passages.drop("text"), matches, ["key"], matches.count())
     stated = staged(matched.groupBy("row_no").agg(F.max(finding).alias("own")))
@@ -57,36 +70,51 @@ def scan_licenses(
     return covered.select("path", *(found[name].alias(name) for name in ("license", "similarity", "stated_in")))
 
 
-def _passages() -> Column:
+def _passages(may_match: Callable[[Column], Column]) -> Column:
     """What may be a notice: a licence file as a whole and its paragraphs, or another file's comments and lines."""
     text = F.col("text")
     whole_and_paragraphs = F.array_prepend(F.split(text, r"\n[ \t\r]*+\n"), text)
-    parts = (
-        F.when(F.col("path").rlike(LICENSE_FILE), whole_and_paragraphs)
-        .when(text.rlike(_MENTIONS_TERMS), F.regexp_extract_all(text, F.lit(_PASSAGE), 0))
-        .otherwise(F.array())
+    others = let(
+        F.regexp_extract_all(text, F.lit(_PASSAGE), 0),
+        lambda parts: F.when(may_match(parts), F.filter(parts, lambda part: may_match(F.array(part)))),
     )
-    return F.array_distinct(F.filter(parts, lambda part: part.rlike(_MENTIONS_TERMS)))
+    return F.array_distinct(F.when(F.col("path").rlike(LICENSE_FILE), whole_and_paragraphs).otherwise(others))
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """``(key, term, tf)`` with logarithmic frequencies. Both spellings of licence are one term, as are 2 and 2.0."""
-    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), r"(?<=\d)\.0\b", "")
+def _words(text: Column) -> Column:
+    """Both spellings of licence are one word, as are 2 and 2.0.
 
-    def with_pairs(words: Column) -> Column:
-        return F.concat(words, F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
+    Unless it is in capitals or the text speaks of a licence, "mit" is the German for "with" and not a licence's name.
+    """
+    translated = F.regexp_replace(text, r"[Mm]it(?<!\p{L}...)(?!\p{L})", "with")
+    lower = let(
+        F.lower(text),
+        lambda low: F.when(low.contains("mit") & ~low.contains("licen"), F.lower(translated)).otherwise(low),
+    )
+    plain = F.regexp_replace(F.replace(lower, F.lit("licenc"), F.lit("licens")), r"\.0(?<=\d\.0)\b", "")
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
 
-    terms = let(F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0), with_pairs)
+
+def _with_pairs(words: Column) -> Column:
+    """The words, and each with the next one. The last pair is null."""
+    return F.concat(words, F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
+
+
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """``(key, term, tf)`` with logarithmic frequencies."""
+    terms = let(_words(F.col("text")), _with_pairs)
     counts = texts.select("key", F.explode(terms).alias("term")).dropna().groupBy("key", "term").count()
     return counts.select("key", "term", (1 + F.log("count")).alias("tf"))
 
 
-def _closest_templates(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """``(key, similarity, license, evidence)`` for each passage that is close enough to a template.
+def _vectors(frequencies: DataFrame, idf: DataFrame, size: int) -> DataFrame:
+    weight = F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN_TERM_IDF))
+    weighted = join_counted(frequencies, idf, ["term"], size, "left").select("key", "term", weight.alias("weight"))
+    return weighted.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("key"))))
 
-    A term weighs the more, the fewer licences use it. The evidence is the length of the template's vector along the
-    passage's.
-    """
+
+def _index(templates: DataFrame) -> _Index:
+    """A term weighs the more, the fewer licences use it."""
     templates = templates.select("license", "text").dropna().distinct()
     n_licenses = templates.select("license").distinct().count()
     key = F.struct("license", F.md5("text").alias("digest")).alias("key")
@@ -94,17 +122,50 @@ def _closest_templates(passages: DataFrame, templates: DataFrame, min_similarity
     rarity = F.log((n_licenses + 1) / F.count_distinct("key.license"))
     idf = staged(in_templates.groupBy("term").agg(rarity.alias("idf")))
     size = in_templates.count()
+    vectors = _vectors(in_templates, idf, size).toDF("template", "term", "template_weight", "template_norm")
+    return _Index(idf, staged(vectors), size)
+
+
+def _least_cosine(min_similarity: float) -> float:
+    """A positive bound below every cosine that is a match once it is rounded."""
+    return max(min_similarity - 10**-_DECIMALS, 10 ** -(_DECIMALS + 1))
+
+
+def _prefilter(index: _Index, min_similarity: float) -> Callable[[Column], Column]:
+    """A test of consecutive texts that fails only if no part of them can match a template.
+
+    A cosine is at most the length of the template's unit vector on the shared terms. If the templates are too large
+    for a plan, all texts pass.
+    """
+    if index.size > joins.MAX_BROADCAST_ROWS:
+        return lambda texts: F.lit(True)
+    share = (F.col("template_weight") / F.col("template_norm")) ** 2
+    by_template = index.vectors.groupBy("template").agg(F.collect_list(F.struct("term", share)))
+    shares = [dict(terms) for _, terms in by_template.collect()]
+    vocabulary = constant(sorted({term for terms in shares for term in terms}), "array<string>")
+    templates = constant(shares, "array<map<string, double>>")
 
-    def vectors(frequencies: DataFrame) -> DataFrame:
-        weight = F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN_TERM_IDF))
-        weighted = join_counted(frequencies, idf, ["term"], size, "left").select("key", "term", weight.alias("weight"))
-        return weighted.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("key"))))
+    def covers(known: Column, template: Column) -> Column:
+        shared = F.array_intersect(F.map_keys(template), known)
+        covered = F.aggregate(shared, F.lit(0.0), lambda total, term: total + template[term])
+        return covered >= _least_cosine(min_similarity) ** 2
 
-    index = staged(vectors(in_templates).toDF("template", "term", "template_weight", "template_norm"))
-    # Rounding makes ties independent of the order in which the products are added.
-    cosine = F.round(F.sum(F.col("weight") * F.col("template_weight") / F.col("norm") / F.col("template_norm")), 9)
+    def may_match(texts: Column) -> Column:
+        terms = F.array_intersect(let(F.flatten(F.transform(texts, _words)), _with_pairs), vocabulary)
+        return let(terms, lambda known: F.exists(templates, lambda template: covers(known, template)))
+
+    return may_match
+
+
+def _closest_templates(passages: DataFrame, index: _Index, min_similarity: float) -> DataFrame:
+    """``(key, similarity, license, evidence)`` for each passage that is close enough to a template.
+
+    The evidence is the length of the template's vector along the passage's.
+    """
+    products = F.col("weight") * F.col("template_weight") / F.col("norm") / F.col("template_norm")
+    cosine = F.round(F.sum(products), _DECIMALS)
     scores = (
-        join_counted(vectors(_term_frequencies(passages)), index, ["term"], size)
+        join_counted(_vectors(_term_frequencies(passages), index.idf, index.size), index.vectors, ["term"], index.size)
         .groupBy("key", "template")
         .agg(cosine.alias("similarity"), F.round(cosine * F.max("template_norm"), 6).alias("evidence"))
         .where(F.col("similarity") >= min_similarity)
