@@ -102,3 +102,43 @@ def test_own_templates_need_no_english_keyword(spark, request, many_templates):
     for min_similarity, expected in [(0.6, ["a.py"]), (0.2, ["a.py", "b.py"])]:
         found = scan_licenses(files(spark, rows), templates, min_similarity).collect()
         assert sorted(row.path for row in found if row.license) == expected
+
+
+def test_wrapped_plain_notices_equal_the_best_of_all_runs_of_lines(spark):
+    def counts(text):
+        words = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower()))
+        return Counter([*words, *map(" ".join, zip(words, words[1:]))])
+
+    templates = built_in_templates(spark).collect()
+    users = Counter(term for _, term in {(name, term) for name, text in templates for term in counts(text)})
+    idf = {term: math.log((len(dict(templates)) + 1) / count) for term, count in users.items()}
+
+    def vector(text):
+        weights = {term: (1 + math.log(n)) * idf.get(term, UNKNOWN_TERM_IDF) for term, n in counts(text).items()}
+        return weights, math.hypot(*weights.values())
+
+    vectors = [(name, *vector(text)) for name, text in templates]
+
+    def closest(lines):
+        own, own_norm = vector("\n".join(lines))
+        cosine, name, norm = max(
+            (round(sum(own[term] * other[term] for term in own.keys() & other.keys()) / own_norm / norm, 9), name, norm)
+            for name, other, norm in vectors
+        )
+        return cosine >= 0.6, round(cosine * norm, 6), name, cosine
+
+    texts, interrupted = {}, {}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "ISC", "MPL-2.0", "Unlicense"):
+        lines = notice(name).splitlines()
+        aside = "See the manual for the options of this software."
+        texts[f"{name}/header.txt"] = notice(name)
+        texts[f"{name}/paragraphs.txt"] = "\n\n".join([aside, "====", *lines, aside])
+        interrupted[f"{name}/torn.txt"] = "\n\n".join([*lines[:4], aside, "====", aside, *lines[4:], aside])
+        texts[f"{name}/amid.txt"] = "\n".join([" ".join(prose(5_000, 1).split()), *lines, aside, lines[3]])
+    found = scan_licenses(files(spark, list((texts | interrupted).items()))).collect()
+    names = {row.path: row.license for row in found}
+    assert [names[path] for path in texts] == [path.split("/")[0] for path in texts]
+    for row in found:
+        lines = [line for line in (texts | interrupted)[row.path].splitlines() if counts(line)]
+        best = max(closest(lines[start:end]) for end in range(len(lines) + 1) for start in range(end))
+        assert (row.license, row.similarity) == (best[2], pytest.approx(best[3]))
