@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.tables import assert_same_rows, estimated_bytes, physical_plan
 from vacancylens.distributed import joins
 from vacancylens.distributed.components import connected_components
+from vacancylens.distributed.membership import BitSet
 from vacancylens.distributed.ordering import SLICE, sliced, with_row_numbers
 from vacancylens.distributed.quantiles import quantile, ranked_values
 from vacancylens.sources import scratch
@@ -125,3 +126,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("max_bits, most_strangers", [(28, 200), (14, 4_000), (3, ROWS)])
+def test_a_bit_set_admits_every_member_and_few_strangers(spark, max_bits, most_strangers):
+    rows, hashed = spark.range(ROWS), F.when(F.col("id") > 0, F.xxhash64("id"))
+    members = BitSet.of(rows.where("id <= 1000"), hashed, max_bits)
+    admitted = {number for number, in members.filter(rows, hashed).collect()}
+    assert admitted >= set(range(1, 1001)) and 0 not in admitted and len(admitted) <= 1000 + most_strangers
+    assert members.pages.count() <= 2 ** max(max_bits - 12, 0)
+    assert BitSet.of(rows.limit(0), hashed).filter(rows, hashed).isEmpty()
