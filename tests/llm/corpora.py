@@ -21,7 +21,7 @@ BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 # Names that the operators give to their results and to their intermediate columns.
 CLASHING_NAMES = """score lang_pred spans kept n_words words token position row_no node component_id document
     document_key label length start offset piece ids sequence_id key window license prediction
-    text_hash count""".split()
+    text_hash count weight rank n_features blob secrets version key_salt digest term share block""".split()
 
 
 def prose(n_words, seed, language="aa"):
@@ -48,7 +48,7 @@ def odd_rows():
 
 
 def documents(spark, rows, partitions=3):
-    """A corpus of ``(doc_id, text)`` or ``(doc_id, text, lang)`` rows."""
+    """A corpus of ``(doc_id, text)`` rows, which may go on with ``lang`` and ``source``."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], to_arrow_schema(DOCUMENTS))
     return spark.createDataFrame(table, DOCUMENTS).repartition(partitions)
 

@@ -31,6 +31,11 @@ def annotate(documents: DataFrame, function: Callable[[list[str]], Iterable[tupl
     return with_fields(documents, text_function(documents.sparkSession, function, schema))
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, in runs that hold a bounded amount of ``text``."""
+    return (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
+
+
 def chunks(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive runs of the texts, of about ``size`` bytes each. A longer text is still taken whole."""
     lengths = pc.binary_length(texts).to_numpy()
