@@ -1,12 +1,17 @@
 """Ready-made ``(spark, data_folder)`` reports: each applies one operator to a whole corpus and digests its output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.llm import decontamination, jaccard_join, language, packing, token_shards, toxicity
+from vacancylens.llm import decontamination, jaccard_join, language, packing, resampling, token_shards, toxicity
+from vacancylens.llm.divergence import audit_sources
 from vacancylens.llm.documents import read_benchmark, read_documents, read_labels
 from vacancylens.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
 from vacancylens.llm.quality_rules import judge_quality
+from vacancylens.llm.secret_rules import CORE_RULES
+from vacancylens.llm.secret_scan import BlobLedger
 from vacancylens.llm.shingle_sets import Similarity
 from vacancylens.llm.tokenizing import DocumentEncoder, tokenizer_file
 from vacancylens.sources.scratch import new_folder
@@ -81,20 +86,8 @@ def stored_token_checksums(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of the four core kinds."""
-    kinds = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
-
-    def of_kind(*wanted: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*wanted))
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
-    return find_personal_data(read_documents(spark, data_folder)).select(
-        "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    found = find_personal_data(read_documents(spark, data_folder))
+    return found.select("doc_id", *_span_report(F.col("spans"), [each.kind for each in CORE_RECOGNIZERS]))
 
 
 def quality_verdicts(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -133,6 +126,84 @@ def toxicity_scores(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def resampling_ranks(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's importance weight towards the benchmark, and its rank if it is in the twentieth that is drawn."""
+    ranks = resampling.rank_documents(read_documents(spark, data_folder), read_benchmark(spark, data_folder))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def secret_spans(spark: SparkSession, data_folder: str, ledger_folder: str | None = None) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the three core kinds.
+
+    With the ``ledger_folder`` of an earlier run, only new texts are scanned.
+    """
+    ledger = BlobLedger(spark, ledger_folder or new_folder(spark, "secret-ledger"))
+    found = ledger.scan(read_documents(spark, data_folder).select("doc_id", "text")).versions
+    return found.select("doc_id", *_span_report(F.col("secrets"), [rule.kind for rule in CORE_RULES]))
+
+
+def source_divergence(spark: SparkSession, data_folder: str) -> DataFrame:
+    """For each source of a language, its distance to every other (``pair``) and its fifty most typical terms."""
+    audit = audit_sources(read_documents(spark, data_folder))
+
+    def part(name: str, rows: DataFrame) -> DataFrame:
+        named = rows.toDF("lang", "source", "item", "value", "rank")
+        return named.select("lang", "source", F.lit(name).alias("part"), "item", "value", "rank")
+
+    return part("pair", audit.distances).union(part("term", audit.terms))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), kept AS (
+    SELECT lang, term,
+           1 + 1000000000::HUGEINT * (count(*) + 5) // sum(count(*) + 5) OVER (PARTITION BY lang) AS in_language
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT row_no) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), shares AS (
+    SELECT lang, source, term, n, in_language,
+           1 + 1000000000::HUGEINT * (coalesce(n, 0) + 5)
+               // sum(coalesce(n, 0) + 5) OVER (PARTITION BY lang, source) AS in_source
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)
+), items AS (
+    SELECT one.lang, one.source, 'pair' AS part, other.source AS item,
+           coalesce(sum(abs(own.in_source - theirs.in_source)), 0) AS value
+    FROM sources one JOIN sources other ON one.lang = other.lang AND one.source <> other.source
+    LEFT JOIN shares own ON own.lang = one.lang AND own.source = one.source
+    LEFT JOIN shares theirs ON theirs.lang = one.lang AND theirs.source = other.source AND theirs.term = own.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, in_source - in_language FROM shares WHERE n > 0 AND in_source > in_language
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def _span_report(spans: Column, core_kinds: Sequence[str]) -> list[Column]:
+    """The number of spans of each core kind, a digest of those spans, and all spans as text."""
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter(spans, lambda span: span.kind.isin(*wanted))
+
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return [
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in core_kinds),
+        F.sha2(listed(of_kind(*core_kinds)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    ]
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id puts a row in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
