@@ -1,37 +1,68 @@
-"""Making a local session lose its shuffle output, as a cluster does with an executor."""
+"""Measuring a local session's shuffle output, and making it lose that, as a cluster does with an executor."""
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Event
+from unittest.mock import patch
 
-POLL_SECONDS = 0.005
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 
 @contextmanager
 def losing_shuffle_output(spark):
-    """Within the block, Spark forgets all shuffle output once in each job, while a stage is under way.
+    """Within the block, every collect, write and checkpoint loses all shuffle output halfway through its last stage.
 
-    Tasks that have finished keep their results, and the others read input that is computed anew. Rows go missing or
-    come twice unless that input is dealt out as before. The block fails if no stage had to be run again.
+    Every other task of that stage keeps the result that it gave before the loss, and the rest read input that is
+    computed anew. Rows go missing or come twice unless that input is dealt out as before. The loss comes at a fixed
+    point and depends on no timing. The block fails if no stage had to be run again.
     """
-    status = spark.sparkContext.statusTracker()
     environment = spark.sparkContext._jsc.sc().env()
-    finished, struck_jobs, stages = Event(), set(), set()
-
-    def strike():
-        while not finished.wait(POLL_SECONDS):
-            jobs, active = set(status.getActiveJobsIds()), status.getActiveStageIds()
-            stages.update(active)
-            started = (stage.numActiveTasks for stage in map(status.getStageInfo, active) if stage)
-            if jobs - struck_jobs and any(started):
-                struck_jobs.update(jobs)
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    with ThreadPoolExecutor(1) as pool:
-        striking = pool.submit(strike)
-        try:
-            yield
-        finally:
-            finished.set()
-        striking.result()
-    assert any(stage.currentAttemptId for stage in map(status.getStageInfo, stages) if stage), "Nothing was run again"
+    checkpoint, ran_again = DataFrame.checkpoint, []
+
+    def with_loss(action):
+        def act(rows, *arguments, **options):
+            last_stage = rows._jdf.queryExecution().toRdd()
+            if not (lost_tasks := _map_tasks(spark, last_stage)):
+                return action(rows, *arguments, **options)
+            tasks = DataFrame(spark._jsparkSession.internalCreateDataFrame(last_stage, rows._jdf.schema(), False), spark)
+            is_early = F.spark_partition_id() % 2 == 0
+            finished = checkpoint(tasks.where(is_early))
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            redone = checkpoint(tasks.where(~is_early))
+            ran_again.extend(_map_tasks(spark, last_stage) - lost_tasks)
+            return action(finished.union(redone), *arguments, **options)
+
+        return act
+
+    actions = {name: with_loss(getattr(DataFrame, name)) for name in ("collect", "checkpoint")}
+    with patch.multiple(DataFrame, write=property(with_loss(DataFrame.write.fget)), **actions):
+        yield
+    assert ran_again, "Nothing was run again"
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes the stages that an action starts write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    first_stage = so_far()
+    action()
+    stages = map(context.statusStore().lastStageAttempt, range(first_stage, so_far()))
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def _map_tasks(spark, stage):
+    """The attempts of map tasks whose output an RDD would read now."""
+    context = spark.sparkContext._jsc.sc()
+    known = context.env().mapOutputTracker().shuffleStatuses()
+    inputs = _each(context.dagScheduler().getShuffleDependenciesAndResourceProfiles(stage)._1())
+    started = filter(known.contains, (shuffle.shuffleId() for shuffle in inputs))
+    return {output.mapId() for shuffle in started for output in known.apply(shuffle).mapStatuses() if output}
+
+
+def _each(scala_collection):
+    members = scala_collection.iterator()
+    while members.hasNext():
+        yield members.next()

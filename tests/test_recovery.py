@@ -1,6 +1,7 @@
 """Salts, slices and row numbers give the same results when shuffle output is lost and computed again."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.failures import losing_shuffle_output
 from tests.support.tables import assert_same_rows
@@ -12,10 +13,15 @@ from vacancylens.queries import merging, pay, quality, selection
     [merging.merge_snapshots, quality.validate_jobs, pay.salary_quartiles, selection.sort_by_date],
     ids=lambda query: query.__name__,
 )
-def test_results_survive_the_loss_of_shuffle_output(spark, sample_folder, as_if_large, configure, query):
-    # With more tasks than cores, some have yet to fetch their input when it is lost.
-    configure({"spark.sql.shuffle.partitions": 4 * spark.sparkContext.defaultParallelism})
+def test_results_survive_the_loss_of_shuffle_output(spark, sample_folder, as_if_large, query):
     expected = query(spark, sample_folder).collect()
     with losing_shuffle_output(spark):
         actual = query(spark, sample_folder).collect()
     assert_same_rows(actual, expected)
+
+
+def test_the_loss_exposes_rows_that_are_dealt_out_at_random(spark):
+    dealt = spark.range(1000).withColumn("salt", F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    with losing_shuffle_output(spark):
+        rows = dealt.repartition(8, "salt").collect()
+    assert sorted(row.id for row in rows) != list(range(1000))
