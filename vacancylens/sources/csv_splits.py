@@ -1,96 +1,144 @@
-"""Reading one large CSV file with many tasks, although quoted fields may hold line breaks.
+"""Reading large CSV files with many tasks, although quoted fields may hold line breaks.
 
-A task cannot know whether its split begins inside quotes, so it numbers its records for both cases. One summary row
-per split then settles which case holds. Only the lines of records that have several are brought together.
+A task cannot know whether its split begins inside quotes. A first scan therefore sums up each split for both cases in
+one row, and a file's summaries settle which case holds and how many records come before. The second scan carries that
+state from line to line inside each task. Only the summaries, and records that lie across splits, are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from vacancylens.distributed.joins import join_small
+from vacancylens.distributed import joins
+from vacancylens.distributed.workers import map_batches, record_batch
 from vacancylens.functions.csv_text import ends_in_quotes
 from vacancylens.sources.filesystem import escape_glob
 from vacancylens.sources.scratch import staged
 
-_SPLIT = ["path", "split"]
+_SPLIT = {"path": pa.string(), "split": pa.int64(), "split_bytes": pa.int64()}
 
+# Whether a line, or a whole split, ends inside quotes if it begins outside them, and if it begins inside.
+_EFFECT = {"from_outside": pa.bool_(), "from_inside": pa.bool_()}
 
-def numbered_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """``(path, record_no, record)`` for each non-empty record of the files; a file's header is its record 0."""
-    lines = staged(_lines_under_both_cases(spark, files))
-    case = F.when(F.col("entered_in_quotes"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    placed = (
-        join_small(lines, _split_entries(lines), _SPLIT)
-        .withColumn("record_no", F.col("records_before") + case["ended_before"])
-        .withColumn("is_whole", ~case["starts_inside"] & ~case["ends_inside"])
-    )
-    whole = placed.where(F.col("is_whole") & ~_is_blank()).select("path", "record_no", F.col("line").alias("record"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))["line"]
-    joined = placed.where(~F.col("is_whole")).groupBy("path", "record_no").agg(F.array_join(in_order, "\n"))
-    record = F.col("record")
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return whole.union(joined).withColumn("record", without_return)
-
+_SUMMARIES = pa.schema(_SPLIT | _EFFECT | {"records_from_outside": pa.int64(), "records_from_inside": pa.int64()})
+_STATES = pa.schema(_SPLIT | {"starts_inside": pa.bool_(), "ends_inside": pa.bool_(), "records_before": pa.int64()})
+_PIECES = pa.schema(
+    {"path": pa.string(), "split": pa.int64(), "record_no": pa.int64(), "piece": pa.binary(), "is_whole": pa.bool_()}
+)
 
-def _lines_under_both_cases(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    line = F.col("value")
-    lines = spark.read.text([escape_glob(path) for path in files], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line.alias("line"),
-        ends_in_quotes(line, starts_in_quotes=False).alias("from_outside"),
-        ends_in_quotes(line, starts_in_quotes=True).alias("from_inside"),
-    )
-    earlier = _earlier(_SPLIT, "line_no")
-
-    def case(entered_in_quotes: bool) -> Column:
-        starts = _starts_inside(entered_in_quotes)
-        ends = F.when(starts, F.col("from_inside")).otherwise(F.col("from_outside"))
-        ends_record = ~ends & ~_is_blank()
-        ended_before = F.count_if(ends_record).over(earlier)
-        flags = starts.alias("starts_inside"), ends.alias("ends_inside"), ends_record.alias("ends_record")
-        return F.struct(*flags, ended_before.alias("ended_before"))
-
-    cases = case(False).alias("if_outside"), case(True).alias("if_inside")
-    return _with_effect_of(lines, earlier).select(*_SPLIT, "line_no", "line", *cases)
-
-
-def _split_entries(lines: DataFrame) -> DataFrame:
-    """For each split, whether it begins inside quotes and how many records end before it."""
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(*(F.max_by(case, "line_no").alias(case) for case in ("if_outside", "if_inside")))
-        .withColumns({"from_outside": F.col("if_outside.ends_inside"), "from_inside": F.col("if_inside.ends_inside")})
-    )
-    earlier, entered = _earlier(["path"], "split"), _starts_inside(False)
-    last = F.when(entered, F.col("if_inside")).otherwise(F.col("if_outside"))
-    records_before = F.sum(last["ended_before"] + last["ends_record"].cast("int")).over(earlier)
-    return _with_effect_of(splits, earlier).select(
-        *_SPLIT, entered.alias("entered_in_quotes"), F.coalesce(records_before, F.lit(0)).alias("records_before")
-    )
+_RESPLIT = "A CSV file, or the session's size of splits, has changed since the file was opened. Read it again."
 
 
-def _with_effect_of(steps: DataFrame, earlier: WindowSpec) -> DataFrame:
-    """Sum up what the earlier steps do to the quote state. Each keeps it, flips it, or sets it whatever it was.
+def numbered_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(path, record_no, record)`` for each non-empty record of the files; a file's header is its record 0.
 
-    ``flipped`` is the parity of all flips, and ``reset`` the first state that would explain the latest setting.
+    Line ends may be LF or CRLF, and those inside quotes are kept as they are.
     """
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    flips = steps.withColumn("flipped", F.count_if(outside & ~inside).over(earlier) % 2 == 1)
-    reset = F.when(outside == inside, outside != F.col("flipped"))
-    return flips.withColumn("reset", F.last(reset, ignorenulls=True).over(earlier))
-
-
-def _starts_inside(first_state: bool) -> Column:
-    return F.coalesce("reset", F.lit(first_state)) != F.col("flipped")
-
-
-def _earlier(group: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _is_blank() -> Column:
-    return F.col("line").isin("", "\r")
+    lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_length").alias("split_bytes"),
+        F.col("value").alias("line"),
+    )
+    summaries = map_batches(_with_effects(lines).drop("line"), _summarise, _SUMMARIES)
+    states = staged(summaries.groupBy("path").applyInArrow(_settle, from_arrow_schema(_STATES)))
+    cuts_a_record = F.col("starts_inside") | F.col("ends_inside")
+    n_splits, n_cutting = states.agg(F.count("*"), F.count_if(cuts_a_record)).first()
+
+    records = _pieces(lines, states, n_splits, "left").where("is_whole").select("path", "record_no", "piece")
+    if n_cutting:
+        parts = _pieces(lines, states.where(cuts_a_record), n_cutting, "inner").where(~F.col("is_whole"))
+        in_order = F.sort_array(F.collect_list(F.struct("split", "piece")))["piece"]
+        records = records.union(parts.groupBy("path", "record_no").agg(F.array_join(in_order, "\n")))
+    text = F.col("piece")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select("path", "record_no", without_return.alias("record"))
+
+
+def _with_effects(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    effects = {name: ends_in_quotes(line, starts_inside) for name, starts_inside in zip(_EFFECT, (False, True))}
+    return lines.withColumns({**effects, "is_blank": line.isin("", "\r"), "line": line.cast("binary")})
+
+
+def _pieces(lines: DataFrame, states: DataFrame, n_states: int, how: str) -> DataFrame:
+    """What each split holds of each record. A broadcast leaves the lines in order; a shuffle has to restore it."""
+    if n_states <= joins.MAX_BROADCAST_ROWS:
+        placed = lines.join(F.broadcast(states), list(_SPLIT), how)
+    else:
+        numbered = lines.withColumn("line_no", F.monotonically_increasing_id()).join(states, list(_SPLIT), how)
+        placed = numbered.repartition("path", "split").sortWithinPartitions("path", "split", "line_no")
+    checked = placed.withColumn("starts_inside", F.coalesce("starts_inside", F.raise_error(_RESPLIT)))
+    return map_batches(_with_effects(checked), _assemble, _PIECES).withColumn("piece", F.col("piece").cast("string"))
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, runs in _by_split(batches):
+        inside, n_records = [False, True], [0, 0]
+        for lines in runs:
+            for case in (0, 1):
+                states = _inside_after(lines, inside[case])
+                inside[case] = bool(states[-1])
+                n_records[case] += np.count_nonzero(~states & ~np.asarray(lines["is_blank"]))
+        yield record_batch([(*split, *inside, *n_records)], _SUMMARIES)
+
+
+def _settle(summaries: pa.Table) -> pa.Table:
+    """The true state at both ends of each split of one file."""
+    splits = summaries.sort_by("split")
+    ends_inside = _inside_after(splits, False)
+    starts_inside = np.append(False, ends_inside[:-1])
+    n_records = np.where(starts_inside, splits["records_from_inside"], splits["records_from_outside"])
+    columns = [*(splits[name] for name in _SPLIT), starts_inside, ends_inside, np.cumsum(n_records) - n_records]
+    return pa.table(columns, schema=_STATES)
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return chain.from_iterable(_pieces_of_split(runs) for _, runs in _by_split(batches))
+
+
+def _pieces_of_split(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(runs)
+    inside, record_no = first["starts_inside"][0].as_py(), first["records_before"][0].as_py()
+    first_whole, open_lines = record_no + inside, first["line"][:0]
+
+    def joined(texts: pa.Array, bounds: np.ndarray, ended: bool) -> pa.RecordBatch:
+        numbers = record_no + np.arange(len(bounds) - 1)
+        pieces = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), texts), pa.scalar(b"\n", texts.type))
+        split = (pa.repeat(first[name][0], len(numbers)) for name in ("path", "split"))
+        return pa.record_batch([*split, numbers, pieces, (numbers >= first_whole) & ended], _PIECES)
+
+    for lines in chain([first], runs):
+        states = _inside_after(lines, inside)
+        counts = states | ~np.asarray(lines["is_blank"])
+        texts = pa.concat_arrays([open_lines, lines["line"].filter(counts)])
+        bounds = np.append(0, len(open_lines) + np.flatnonzero(~states[counts]) + 1)
+        yield joined(texts, bounds, ended=True)
+        inside, record_no, open_lines = states[-1], record_no + len(bounds) - 1, texts[bounds[-1] :]
+    if len(open_lines):
+        yield joined(open_lines, np.array([0, len(open_lines)]), ended=False)
+
+
+def _inside_after(steps: pa.RecordBatch | pa.Table, starts_inside: bool) -> np.ndarray:
+    """The quote state after each step. A step keeps the state, flips it, or sets it whatever it was."""
+    from_outside, from_inside = (np.asarray(steps[name]) for name in _EFFECT)
+    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    last_setting = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(steps)), -1))
+    return np.where(last_setting < 0, starts_inside, (from_outside ^ flipped)[last_setting]) ^ flipped
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """The splits that a task reads one after the other, each with its runs of lines."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("path", "split")))
+        return (batch[start:end] for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]))
+
+    every_run = chain.from_iterable(map(runs, filter(len, batches)))
+    return groupby(every_run, lambda lines: tuple(lines[name][0].as_py() for name in _SPLIT))

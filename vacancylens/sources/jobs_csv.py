@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylens.functions.columns import constant
 from vacancylens.functions.csv_text import MISSING_MARKERS, csv_fields, csv_records, csv_value
 from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.schemas import JOBS, OPTIONAL_JOB_COLUMNS, TEXT, conform, require_columns, schema_of
@@ -87,17 +88,32 @@ def file_records(
 ) -> DataFrame:
     """The records of CSV files, or folders of parts, that share one header, each beside the ``path`` of its file."""
     files = [path for path in paths if is_file(spark, path)]
-    folders = [path for path in paths if path not in files]
-    scans = [single_file_records(spark, files, header, markers).drop("record_no")] if files else []
-    scans += [_part_records(spark, folders, header, markers)] if folders else []
-    return reduce(DataFrame.unionByName, scans)
+    plain = [path for path in paths if path not in files and _has_plain_line_ends(spark, path)]
+    others = [path for path in paths if path not in files + plain]
+    scans = [single_file_records(spark, files, header, markers)] if files else []
+    scans += [_plain_part_records(spark, plain, header, markers)] if plain else []
+    scans += [_other_part_records(spark, others, header, markers)] if others else []
+    return reduce(DataFrame.unionByName, (scan.drop("record_no") for scan in scans))
 
 
 def single_file_records(
     spark: SparkSession, files: Sequence[str], header: Sequence[str], markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """The records of files of any size, with their ``path`` and ``record_no`` from 1. Many tasks read each file."""
-    records = numbered_records(spark, files).where(F.col("record_no") > 0)
+    return _bound(numbered_records(spark, files).where(F.col("record_no") > 0), header, markers)
+
+
+def _other_part_records(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], markers: Sequence[str]
+) -> DataFrame:
+    """Folders of parts with any line ends, read like single files. A part with another header is refused."""
+    is_expected = csv_fields(F.col("record")) == constant(header, "array<string>")
+    complaint = F.raise_error(F.concat("path", F.lit(" has another header than the other parts")))
+    is_data = F.when(F.col("record_no") > 0, True).when(is_expected, False).otherwise(complaint)
+    return _bound(numbered_records(spark, paths).where(is_data), header, markers)
+
+
+def _bound(records: DataFrame, header: Sequence[str], markers: Sequence[str]) -> DataFrame:
     return records.withColumn("fields", F.explode(F.array(csv_fields(F.col("record"))))).select(
         "path",
         "record_no",
@@ -106,14 +122,18 @@ def single_file_records(
     )
 
 
-def _part_records(
+def _has_plain_line_ends(spark: SparkSession, folder: str) -> bool:
+    """Whether one Spark job wrote all the parts, so that one header line shows that they end their lines with LF."""
+    if is_unfinished_folder(spark, folder):
+        return False
+    line = spark.read.text(escape_glob(folder), lineSep="\n").first()
+    return not (line and line.value.endswith("\r"))
+
+
+def _plain_part_records(
     spark: SparkSession, paths: Sequence[str], header: Sequence[str], markers: Sequence[str]
 ) -> DataFrame:
-    """Folders of parts, each part streamed by one task without a shuffle.
-
-    In a part with CRLF line ends, Spark reads a CRLF inside quotes as a plain newline; the parts that ``write_csv``
-    makes use LF and lose nothing.
-    """
+    """Folders such as ``write_csv`` makes, in one scan. In CRLF parts, this reader would turn a quoted CRLF into LF."""
     # Spark checks each file against the header only if the names can serve as column names.
     usable = all(header) and 0 < len({name.lower() for name in header}) == len(header)
     names = list(header) if usable else [f"field_{index}" for index in range(len(header) or 1)]
