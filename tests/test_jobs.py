@@ -64,7 +64,7 @@ def test_folder_scan_reads_files_whole_and_skips_subfolders(spark, adverts):
     os.utime(adverts / "AAA004", (0, 86_400))
     pages = {row.filename: row for row in scan_advert_folder(spark, f"{adverts}/").collect()}
     assert pages.keys() == {path.name for path in adverts.iterdir() if path.is_file()}
-    assert pages["AAA004"][1:] == (datetime(1970, 1, 2), 15, True, "<p>Closed</p>\r\n")
+    assert pages["AAA004"][1:] == (datetime(1970, 1, 2), 15, True, "<p>Closed</p>\r\n", None)
 
 
 def test_every_odd_file_gets_a_row_with_its_true_time(spark, tmp_path, results):
@@ -77,10 +77,10 @@ def test_every_odd_file_gets_a_row_with_its_true_time(spark, tmp_path, results):
         (folder / name).write_text(content)
         os.utime(folder / name, (0, 86_400 * (days[name].day - 1)))
     rows = [(name, days[name], len(text.encode()), name in adverts, adverts.get(name)) for name, text in files.items()]
-    scan = scan_advert_folder(spark, str(folder), include_hidden=True)
+    scan = scan_advert_folder(spark, str(folder), include_hidden=True).drop("read_fault")
     assert_same_rows(scan, rows)
     assert "LocalTableScan" not in physical_plan(scan)
-    assert_same_rows(scan_advert_folder(spark, str(folder)), [row for row in rows if row[0] != ".DS_Store"])
+    assert_same_rows(scan_advert_folder(spark, str(folder)), [(*row, None) for row in rows if row[0] != ".DS_Store"])
     stored = ingest.compact_advert_folder(spark, str(folder), str(results))
     assert_same_rows(stored.select("filename", "saved_at", "html_bytes"), [row[:3] for row in rows])
     for source in (str(folder), scan):
@@ -95,8 +95,8 @@ def test_only_chosen_files_are_opened_and_a_vanished_one_keeps_its_row(spark, ad
     # Opening either of these would now fail.
     (adverts / "AAA001").mkdir()
     (adverts / "notes 50%.txt").mkdir()
-    expected = [("AAA003", None), ("AAA004", "<p>Closed</p>\r\n"), ("notes 50%.txt", None)]
-    assert_same_rows(with_contents(chosen, str(adverts)).select("filename", "html"), expected)
+    expected = [("AAA003", None, "vanished"), ("AAA004", "<p>Closed</p>\r\n", None), ("notes 50%.txt", None, None)]
+    assert_same_rows(with_contents(chosen, str(adverts)).select("filename", "html", "read_fault"), expected)
 
 
 def test_bytes_that_are_not_utf8_are_kept_and_do_not_stop_the_ingest(spark, adverts, results):

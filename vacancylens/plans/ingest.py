@@ -11,7 +11,7 @@ from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.functions.text import is_advert_file
 from vacancylens.operators.extraction import parse_adverts
 from vacancylens.operators.quality import ingest_totals
-from vacancylens.plans.running import describe, only_row, run_log
+from vacancylens.plans.running import counting_unread, describe, only_row, run_log
 from vacancylens.schemas import ADVERTS, JOBS, conform
 from vacancylens.sources.adverts import PageSource, clock_time, list_pages, read_pages, with_contents
 from vacancylens.sources.filesystem import child, publish_table
@@ -34,8 +34,9 @@ def ingest_advert_folder(
     With ``typed_copy``, the rows are also kept as a Parquet table at that path.
     """
     with run_log(spark, results_folder, f"ingest_{run_date}") as log:
-        parsed = parse_adverts(read_pages(spark, adverts), rates, limits)
-        jobs = publish_table(parsed, typed_copy) if typed_copy else checkpointed(parsed)
+        with counting_unread(read_pages(spark, adverts), log) as pages:
+            parsed = parse_adverts(pages, rates, limits)
+            jobs = publish_table(parsed, typed_copy) if typed_copy else checkpointed(parsed)
         snapshot, totals = Snapshot(is_merged=False, day=run_date), Observation()
         SnapshotFolder(spark, results_folder).write(jobs.observe(totals, *ingest_totals()), snapshot)
         log.update(input=describe(adverts), snapshot=snapshot.name, salary_limits=limits._asdict(), **totals.get)
@@ -74,7 +75,8 @@ def ingest_new_files(
             recent = pages.where(F.col("saved_at").isNull() | (F.col("saved_at") >= oldest))
             pages = join_small(recent, listing.where(is_new).select("filename"), ["filename"], "left_semi")
         if counts["files_added"] or last_run == 0:
-            table.add(parse_adverts(with_contents(pages, adverts), rates, limits), last_run + 1)
+            with counting_unread(with_contents(pages, adverts), log) as new_pages:
+                table.add(parse_adverts(new_pages, rates, limits), last_run + 1)
         log.update(input=describe(adverts), salary_limits=limits._asdict(), **counts)
     return table.read_with_commits().withColumnRenamed("commit_no", "run_no")
 
@@ -83,9 +85,9 @@ def compact_advert_folder(spark: SparkSession, adverts: PageSource, results_fold
     """Store every file unchanged in the page table ``adverts.parquet``, and describe what was stored."""
     with run_log(spark, results_folder, "compact_advert_folder") as log:
         totals = Observation()
-        pages = conform(read_pages(spark, adverts, read_strays=True), ADVERTS)
-        counted = pages.observe(totals, F.count("*").alias("files_stored"))
-        stored = publish_table(counted, child(results_folder, "adverts.parquet"))
+        with counting_unread(read_pages(spark, adverts, read_strays=True), log) as pages:
+            counted = conform(pages, ADVERTS).observe(totals, F.count("*").alias("files_stored"))
+            stored = publish_table(counted, child(results_folder, "adverts.parquet"))
         log.update(input=describe(adverts), **totals.get)
     return stored.select(
         "filename",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.operators.quality import JOB_RULES, PAGE_FAULTS, faulty_pages, reason_counts, with_broken_rules
-from vacancylens.plans.running import describe, load_jobs, run_log, side_by_side
+from vacancylens.plans.running import counting_unread, describe, load_jobs, run_log, side_by_side
 from vacancylens.sources.adverts import PageSource, read_pages
 from vacancylens.sources.filesystem import child, publish_table
 from vacancylens.sources.jobs_csv import JobSource, require_all_columns
@@ -38,8 +38,8 @@ def quarantine_adverts(spark: SparkSession, adverts: PageSource, results_folder:
     """Write the pages that a merge would drop, with content and reason, to ``quarantined_adverts.parquet``."""
     with run_log(spark, results_folder, "quarantine_adverts") as log:
         counts = Observation()
-        pages = read_pages(spark, adverts, read_strays=True)
-        faulty = faulty_pages(pages).observe(counts, *reason_counts("reason", PAGE_FAULTS))
-        quarantined = publish_table(faulty, child(results_folder, "quarantined_adverts.parquet"))
+        with counting_unread(read_pages(spark, adverts, read_strays=True), log) as pages:
+            faulty = faulty_pages(pages).observe(counts, *reason_counts("reason", PAGE_FAULTS))
+            quarantined = publish_table(faulty, child(results_folder, "quarantined_adverts.parquet"))
         log.update(input=describe(adverts), **counts.get)
     return quarantined

@@ -9,9 +9,11 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vacancylens.schemas import JOBS, conform
+from vacancylens.sources.adverts import READ_FAULTS
 from vacancylens.sources.filesystem import child, publish_table, write_text
 from vacancylens.sources.jobs_csv import JobSource, is_csv, loaded, read_job_records, read_jobs, rejected
 from vacancylens.sources.scratch import staged
@@ -32,6 +34,19 @@ def run_log(spark: SparkSession, results_folder: str, name: str) -> Iterator[dic
     write_text(spark, child(results_folder, "logs", f"{name}.json"), json.dumps(figures, default=str, indent=2))
 
 
+@contextmanager
+def counting_unread(pages: DataFrame, log: dict) -> Iterator[DataFrame]:
+    """Log, by reason, the files of a folder that could not be read. The block must compute the pages it is given."""
+    if "read_fault" not in pages.columns:
+        yield pages
+        return
+    counts = Observation()
+    yield pages.observe(counts, *(F.count_if(F.col("read_fault") == fault).alias(fault) for fault in READ_FAULTS))
+    log["files_unread"] = counts.get
+    if any(log["files_unread"].values()):
+        logger.warning("Some files could not be read: %s", json.dumps(log["files_unread"]))
+
+
 def only_row(figures: DataFrame) -> dict:
     """A one-row aggregate as a dict."""
     (row,) = figures.collect()

@@ -1,7 +1,7 @@
 """Saved advert pages, from a flat folder of files or from a page table.
 
 Spark's own file scan holds every name in the submitting process, skips empty and underscored files and fails on a
-colon. Here a task streams the folder's listing into a table, and the files that it names are then read in parallel.
+colon. Here the folder is first listed into a table, and the files that it names are then read in parallel.
 """
 
 from collections.abc import Iterator
@@ -16,8 +16,8 @@ from vacancylens.distributed.joins import shuffle_partitions
 from vacancylens.distributed.workers import map_batches, record_batch
 from vacancylens.functions.text import is_advert_file
 from vacancylens.sources.filesystem import escape_glob, qualified
-from vacancylens.sources.scratch import staged
-from vacancylens.sources.task_files import FlatFolder
+from vacancylens.sources.flat_folders import FlatFolder, folder_at
+from vacancylens.sources.listing import LISTING, list_files
 
 PageSource = DataFrame | str
 
@@ -27,8 +27,10 @@ BYTES_PER_BATCH = 16 * 2**20
 # No Spark value can be longer.
 LONGEST_VALUE_BYTES = 2**31 - 2**10
 
-_LISTING = pa.schema({"filename": pa.binary(), "saved_at": pa.timestamp("us"), "file_bytes": pa.int64()})
-_FILES = _LISTING.append(pa.field("html", pa.binary()))
+# The values of ``read_fault``: why a file that was wanted has no content.
+VANISHED, FORBIDDEN, TOO_LARGE = READ_FAULTS = ("vanished", "forbidden", "too_large")
+
+_FILES = pa.schema([*LISTING, ("html", pa.binary()), ("read_fault", pa.string())])
 
 
 def read_pages(spark: SparkSession, source: PageSource, read_strays: bool = False) -> DataFrame:
@@ -36,29 +38,31 @@ def read_pages(spark: SparkSession, source: PageSource, read_strays: bool = Fals
     return with_contents(list_pages(spark, source), source, read_strays)
 
 
-def scan_advert_folder(spark: SparkSession, folder: str, include_hidden: bool = False) -> DataFrame:
-    """One ``(filename, saved_at, file_bytes, is_advert, html)`` row per file directly in the folder.
+def scan_advert_folder(spark: SparkSession, folder: FlatFolder | str, include_hidden: bool = False) -> DataFrame:
+    """One ``(filename, saved_at, file_bytes, is_advert, html, read_fault)`` row per file directly in the folder.
 
     Only names that start with a dot are skipped, unless ``include_hidden``. ``html`` has an advert's bytes unchanged;
-    other files are not opened.
+    other files are not opened. See ``with_contents`` for adverts that cannot be read.
     """
-    listing = list_folder(spark, folder)
+    folder = _opened(spark, folder) if isinstance(folder, str) else folder
+    listing = list_files(spark, folder)
     return _read_files(listing if include_hidden else listing.where(~F.col("filename").startswith(".")), folder, False)
 
 
 def list_pages(spark: SparkSession, source: PageSource) -> DataFrame:
     """A row with ``filename`` and ``saved_at`` per page. Choose among them, then call ``with_contents``."""
     if _is_folder(source):
-        return list_folder(spark, source)
+        return list_files(spark, _opened(spark, source))
     return spark.read.parquet(escape_glob(source)) if isinstance(source, str) else source
 
 
 def with_contents(listed: DataFrame, source: PageSource, read_strays: bool = False) -> DataFrame:
     """Rows of ``list_pages`` with their ``html``. No other file is opened, nor a stray one unless ``read_strays``.
 
-    A file that has vanished, may not be read or exceeds two gigabytes keeps its row, with a null ``html``.
+    A file that has vanished, may not be read or exceeds two gigabytes keeps its row, with a null ``html`` and the
+    reason in ``read_fault``. Any other error fails the task, so that Spark tries again.
     """
-    return _read_files(listed, source, read_strays) if _is_folder(source) else listed
+    return _read_files(listed, _opened(listed.sparkSession, source), read_strays) if _is_folder(source) else listed
 
 
 def clock_time(moment: datetime) -> Column:
@@ -66,37 +70,35 @@ def clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(filename, saved_at, file_bytes)`` for the files directly in the folder, from one listing. Times are UTC."""
-    location = qualified(spark, folder)
-
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(files, _LISTING) for files in batched(FlatFolder(location).files(), FILES_PER_BATCH))
-
-    listed = map_batches(spark.range(1, numPartitions=1), listing, _LISTING)
-    return staged(listed.withColumn("filename", F.col("filename").cast("string")))
-
-
-def _read_files(listed: DataFrame, folder: str, read_strays: bool) -> DataFrame:
-    location = qualified(listed.sparkSession, folder)
+def _read_files(listed: DataFrame, folder: FlatFolder, read_strays: bool) -> DataFrame:
+    def content(name: bytes, size: int) -> tuple[bytes | None, str | None]:
+        try:
+            return (folder.read(name), None) if size <= LONGEST_VALUE_BYTES else (None, TOO_LARGE)
+        except FileNotFoundError:
+            return None, VANISHED
+        except PermissionError:
+            return None, FORBIDDEN
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, files, size = FlatFolder(location), [], 0
+        files, size = [], 0
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            html = source.read(file["filename"]) if file.pop("wanted") else None
-            files.append((*file.values(), html))
+            html, fault = content(file["filename"], file["file_bytes"]) if file.pop("wanted") else (None, None)
+            files.append((*file.values(), html, fault))
             size += len(html or b"")
             if size >= BYTES_PER_BATCH or len(files) == FILES_PER_BATCH:
                 yield record_batch(files, _FILES)
                 files, size = [], 0
         yield record_batch(files, _FILES)
 
-    name = F.col("filename").cast("string")
-    wanted = (is_advert_file(name) | read_strays) & (F.col("file_bytes") <= LONGEST_VALUE_BYTES)
-    orders = listed.select(name.cast("binary").alias("filename"), "saved_at", "file_bytes", wanted.alias("wanted"))
-    return map_batches(orders.repartition(shuffle_partitions(orders)), read, _FILES).select(
-        name, "saved_at", "file_bytes", is_advert_file(name).alias("is_advert"), F.col("html").cast("string")
-    )
+    name, html = (F.col(column).cast("string") for column in ("filename", "html"))
+    wanted = (is_advert_file(name) | read_strays).alias("wanted")
+    orders = listed.select(name.cast("binary").alias("filename"), "saved_at", "file_bytes", wanted)
+    files = map_batches(orders.repartition(shuffle_partitions(orders)), read, _FILES)
+    return files.select(name, "saved_at", "file_bytes", is_advert_file(name).alias("is_advert"), html, "read_fault")
+
+
+def _opened(spark: SparkSession, path: str) -> FlatFolder:
+    return folder_at(qualified(spark, path))
 
 
 def _is_folder(source: PageSource) -> bool:

@@ -6,7 +6,7 @@ Nothing here deletes. An output that is written again is moved to a ``_replaced`
 import posixpath
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from itertools import pairwise
 from typing import NamedTuple
@@ -76,6 +76,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return [Entry(status.getPath().toString(), status.isFile()) for status in system.globStatus(location) or ()]
 
 
+def stream_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Name, modification time in microseconds and size of each file directly in a folder, as the store pages them."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if (status := entries.next()).isFile():
+            yield status.getPath().getName(), 1000 * status.getModificationTime(), status.getLen()
+
+
 def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """The matching subfolders that Spark wrote to the end."""
     markers = find(spark, folder, child(pattern, SUCCESS_MARKER))
