@@ -1,8 +1,8 @@
 """How far the sources of a corpus differ in their use of words, and which terms set each one apart.
 
 Within a language, each source has a smoothed distribution over the language's frequent terms. Shares are whole
-numbers, so every figure is exact. All the work is done on digests of the terms (``term_digests``), and their text is
-joined back only for the few that are reported.
+numbers, so every figure is exact. All the work is done on digests of the terms (``term_digests``) and on numbers for the
+sources. Text is joined back only for what is reported.
 """
 
 from dataclasses import dataclass
@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vacancylens.distributed.joins import join_counted
+from vacancylens.distributed.joins import join_counted, join_small
 from vacancylens.llm.documents import whole_text
 from vacancylens.llm.term_digests import DIGEST_BITS, TERM_KEY, count_terms
 from vacancylens.sources.scratch import staged
 
 _GROUP = ["lang", "source"]
-_DISTANCES = pa.schema({"lang": pa.string(), "source": pa.string(), "other": pa.string(), "distance": pa.int64()})
+_DISTANCES = pa.schema({"source": pa.int64(), "other": pa.int64(), "distance": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class AuditSettings:
     top_terms: int = 50
     digest_bits: int = DIGEST_BITS
     block_sources: int = 64
-    slice_terms: int = 4096
+    slice_terms: int = 256
 
     def __post_init__(self):
         if self.smoothing < 1 or not 1 <= self.scale < 10**18 or not 0 <= self.digest_bits <= DIGEST_BITS:
@@ -67,13 +67,15 @@ def audit_sources(documents: DataFrame, settings: AuditSettings = AuditSettings(
     all distances are 0 in a language that keeps none. No rows give no rows, and other columns are ignored.
     """
     names = (F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name) for name in _GROUP)
-    texts = documents.select(*names, whole_text())
-    cells, spellings = count_terms(texts, settings.min_documents, settings.digest_bits)
-    groups = staged(_groups(texts, cells, settings))
-    n_groups = groups.count()
+    texts = documents.select(F.struct(*names).alias("name"), whole_text())
+    sources = _numbered_sources(texts)
+    n_sources = sources.count()
+    numbered = join_counted(texts, sources, ["name"], n_sources).select(*_GROUP, "text")
+    cells, spellings = count_terms(numbered, settings.min_documents, settings.digest_bits)
+    totals = staged(_totals(sources.select(*_GROUP), cells, settings))
     share = _share(F.col("count"), F.col("total"), settings)
     shares = staged(
-        join_counted(cells, groups, _GROUP, n_groups).select(
+        join_counted(cells, totals, _GROUP, n_sources).select(
             *_GROUP,
             "digest",
             "n_blocks",
@@ -82,7 +84,26 @@ def audit_sources(documents: DataFrame, settings: AuditSettings = AuditSettings(
             (share - _share(F.col("lang_count"), F.col("lang_total"), settings)).alias("excess"),
         )
     )
-    return Audit(_distances(shares, groups), _leading_terms(shares, spellings, n_groups, settings.top_terms))
+
+    def ranked(rows: DataFrame, item: str, figure: str) -> DataFrame:
+        named = join_counted(rows.withColumn("rank", _rank(figure, item)), sources.drop("lang"), ["source"], n_sources)
+        return named.select("name.*", item, figure, "rank")
+
+    others = sources.select(F.col("source").alias("other"), F.col("name.source").alias("other_name"))
+    distances = join_counted(_distances(shares, totals), others, ["other"], n_sources)
+    contenders = _contenders(shares, n_sources, settings.top_terms).join(spellings, TERM_KEY)
+    return Audit(
+        ranked(distances.withColumn("other", F.col("other_name")), "other", "distance"),
+        ranked(contenders, "term", "excess").where(F.col("rank") <= settings.top_terms),
+    )
+
+
+def _numbered_sources(texts: DataFrame) -> DataFrame:
+    """A ``source`` number for each ``name``, which is a language and a source, and a ``lang`` number."""
+    names = staged(texts.select("name").distinct().withColumn("source", F.monotonically_increasing_id()))
+    names = names.withColumn("language", F.col("name.lang"))
+    languages = names.groupBy("language").agg(F.min("source").alias("lang"))
+    return staged(join_small(names, languages, ["language"]).drop("language"))
 
 
 def _share(count: Column, total: Column, settings: AuditSettings) -> Column:
@@ -91,9 +112,8 @@ def _share(count: Column, total: Column, settings: AuditSettings) -> Column:
     return 1 + F.call_function("div", scaled, F.greatest(total + settings.smoothing * F.col("n_terms"), F.lit(1)))
 
 
-def _groups(texts: DataFrame, cells: DataFrame, settings: AuditSettings) -> DataFrame:
+def _totals(sources: DataFrame, cells: DataFrame, settings: AuditSettings) -> DataFrame:
     """Each source of each language with its totals, and ``unused_share``, its share of a term that it never uses."""
-    sources = staged(texts.select(*_GROUP).distinct())
     in_source = cells.groupBy(*_GROUP).agg(F.sum("count").alias("total"))
     in_language = cells.groupBy("lang").agg(
         F.count_distinct("digest").alias("n_terms"), F.sum("count").alias("lang_total")
@@ -111,13 +131,13 @@ def _groups(texts: DataFrame, cells: DataFrame, settings: AuditSettings) -> Data
     )
 
 
-def _distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
+def _distances(shares: DataFrame, totals: DataFrame) -> DataFrame:
     """Sum the distances over tiles, each of two blocks of sources and one slice of the terms.
 
     A source enters a tile with the terms that it uses, and with one row without a digest that stands for the rest.
     """
     slices = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
-    unused = groups.select(*_GROUP, "n_blocks", "n_terms", F.col("unused_share").alias("share"), slices)
+    unused = totals.select(*_GROUP, "n_blocks", "n_terms", F.col("unused_share").alias("share"), slices)
     return (
         shares.drop("excess")
         .unionByName(unused, allowMissingColumns=True)
@@ -127,9 +147,8 @@ def _distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
         .drop("n_blocks")
         .groupBy("lang", "slice", "low", "high")
         .applyInArrow(_distances_in_tile, from_arrow_schema(_DISTANCES))
-        .groupBy(*_GROUP, "other")
+        .groupBy("source", "other")
         .agg(F.sum("distance").alias("distance"))
-        .withColumn("rank", _rank("distance", "other"))
     )
 
 
@@ -145,19 +164,16 @@ def _distances_in_tile(tile: pa.Table) -> pa.Table:
     distances = np.array([np.abs(shares - own).sum(axis=1) for own in shares])
     distances += n_unused * np.abs(unused[:, None] - unused)
     ones, others = np.nonzero((partners[:, None] == blocks) & ~np.eye(len(sources), dtype=bool))
-    names = sources["lang"].take(ones), sources["source"].take(ones), sources["source"].take(others)
-    return pa.table([*names, distances[ones, others]], schema=_DISTANCES)
+    return pa.table([*map(sources["source"].take, (ones, others)), distances[ones, others]], schema=_DISTANCES)
 
 
-def _leading_terms(shares: DataFrame, spellings: DataFrame, n_groups: int, top: int) -> DataFrame:
-    """Only the terms that reach or tie with a source's last place get their text, which then settles the ties."""
+def _contenders(shares: DataFrame, n_sources: int, top: int) -> DataFrame:
+    """The terms that reach or tie with a source's last place. Only these need their text, which settles the ties."""
     ahead = shares.where(F.col("excess") > 0).select(*_GROUP, "digest", "excess")
     leaders = ahead.withColumn("rank", _rank("excess")).where(F.col("rank") <= top)
-    last_places = leaders.groupBy(*_GROUP).agg(F.min("excess").alias("last_excess"))
-    contenders = staged(join_counted(ahead, last_places, _GROUP, n_groups).where("excess >= last_excess"))
-    named = contenders.join(spellings, TERM_KEY).select(*_GROUP, "term", "excess")
-    return named.withColumn("rank", _rank("excess", "term")).where(F.col("rank") <= top)
+    last_places = leaders.groupBy("source").agg(F.min("excess").alias("last_excess"))
+    return staged(join_counted(ahead, last_places, ["source"], n_sources).where("excess >= last_excess"))
 
 
 def _rank(figure: str, *tie_breaks: str) -> Column:
-    return F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc(figure), *tie_breaks))
+    return F.row_number().over(Window.partitionBy("source").orderBy(F.desc(figure), *tie_breaks))

@@ -25,9 +25,11 @@ DIGEST_BITS = 63
 
 TERM_KEY = ["digest", "lang"]
 
-_TALLIES = pa.schema(
-    {"lang": pa.string(), "source": pa.string(), "term": pa.string(), "count": pa.int64(), "documents": pa.int64()}
-)
+# A task merges the tallies of its chunks of texts until they have this many rows.
+ROWS_PER_TALLY = 2**20
+
+_CELL = {"lang": pa.int64(), "source": pa.int64(), "term": pa.string()}
+_TALLIES = pa.schema(_CELL | {"count": pa.int64(), "documents": pa.int64()})
 
 
 class TermCounts(NamedTuple):
@@ -40,11 +42,11 @@ class TermCounts(NamedTuple):
 def count_terms(texts: DataFrame, min_documents: int, digest_bits: int = DIGEST_BITS) -> TermCounts:
     """Count the terms that at least ``min_documents`` of a language's ``(lang, source, text)`` rows hold.
 
-    No column may be null. The result is the same for any number of bits.
+    Languages and sources are numbers, and no column may be null. The result is the same for any number of bits.
     """
     cells = staged(_frequent(_tallies(texts, digest_bits), min_documents))
     kept = staged(cells.select(*TERM_KEY).distinct())
-    by_language = _tallies(texts.withColumn("source", F.lit("")), digest_bits)
+    by_language = _tallies(texts.withColumn("source", F.col("lang")), digest_bits)
     bounds = staged(
         BitSet.of(kept, F.col("digest"))
         .filter(by_language, F.col("digest"))
@@ -82,19 +84,35 @@ def _summed(tallies: DataFrame, term: str) -> DataFrame:
 
 
 def _tallies(texts: DataFrame, digest_bits: int) -> DataFrame:
-    """Each term with its digest, its count and its number of documents, by group and chunk of texts."""
+    """Each term with its digest, its count and its number of documents in each source, over some of the texts."""
     return map_batches(texts, _tally, _TALLIES).withColumn("digest", F.xxhash64("term").bitwiseAND(2**digest_bits - 1))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
     for rows in text_chunks(batches):
-        words, owners = split_words(rows["text"].to_pylist(), LETTERS)
-        terms, first_rows = words.dictionary_encode(), {}
-        groups = zip(rows["lang"].to_pylist(), rows["source"].to_pylist())
-        group_of = np.array([first_rows.setdefault(group, at) for at, group in enumerate(groups)])
-        uses = pa.table({"group": group_of[owners], "term": terms.indices, "row": owners})
-        cells = uses.group_by(["group", "term"], use_threads=False)
-        for part in cells.aggregate([("row", "count"), ("row", "count_distinct")]).to_batches():
-            named = rows["lang"].take(part["group"]), rows["source"].take(part["group"])
-            counts = part["row_count"], part["row_count_distinct"]
-            yield pa.record_batch([*named, terms.dictionary.take(part["term"]), *counts], _TALLIES)
+        held.append(_tally_of_chunk(rows))
+        if sum(map(len, held)) >= ROWS_PER_TALLY:
+            yield from _merged(held)
+            held = []
+    if held:
+        yield from _merged(held)
+
+
+def _tally_of_chunk(rows: pa.RecordBatch) -> pa.Table:
+    """Sorting one number per word, made of its term and its row, puts all uses of a term in a source together."""
+    rows = rows.sort_by([("lang", "ascending"), ("source", "ascending")])
+    words, owners = split_words(rows["text"].to_pylist(), LETTERS)
+    coded = words.dictionary_encode()
+    uses, counts = np.unique(coded.indices.to_numpy().astype(np.int64) * len(rows) + owners, return_counts=True)
+    terms, owners = np.divmod(uses, len(rows))
+    languages, sources = (rows[name].to_numpy()[owners] for name in ("lang", "source"))
+    firsts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(languages, prepend=0) | np.diff(sources, prepend=0))
+    cells = languages[firsts], sources[firsts], coded.dictionary.take(terms[firsts])
+    return pa.table([*cells, np.add.reduceat(counts, firsts), np.diff(firsts, append=len(uses))], schema=_TALLIES)
+
+
+def _merged(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+    cells = pa.concat_tables(tallies).group_by(list(_CELL), use_threads=False)
+    sums = cells.aggregate([("count", "sum"), ("documents", "sum")])
+    return sums.select([*_CELL, "count_sum", "documents_sum"]).rename_columns(_TALLIES.names).to_batches()
