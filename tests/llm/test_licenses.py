@@ -2,13 +2,18 @@ import math
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tests.llm.corpora import prose, with_clashing_columns
+from tests.support.failures import shuffled_bytes
 from tests.support.tables import assert_same_rows
+from vacancylens.llm.license_matching import UNKNOWN_TERM_IDF
 from vacancylens.llm.license_templates import ALL_RIGHTS_RESERVED, WORDINGS, built_in_templates
-from vacancylens.llm.licenses import UNKNOWN_TERM_IDF, scan_licenses
+from vacancylens.llm.licenses import scan_licenses
+
+FULL_TEXTS = {path.stem: path.read_text() for path in (Path(__file__).parent / "license_texts").glob("*.txt")}
 
 
 def notice(name, comment=""):
@@ -50,25 +55,55 @@ def test_headers_license_files_and_inheritance(spark, as_if_large):
     assert_same_rows(found.drop("similarity"), [(path, *expected) for path, _, *expected in tree])
 
 
-def test_every_wording_is_recognised_with_the_cosine_of_dense_vectors(spark):
-    def frequencies(text):
-        words = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower()))
-        counts = Counter([*words, *map(" ".join, zip(words, words[1:]))])
-        return {term: 1 + math.log(count) for term, count in counts.items()}
+def test_a_notice_inside_an_ordinary_header_overrides_the_license_file(spark):
+    about = ["Reads the sensor and keeps a running mean.", "Call init() once.", "Author: Ada Example", "See the manual."]
 
-    templates = [(name, frequencies(text)) for name, text in built_in_templates(spark).collect()]
-    users = Counter(term for _, term in {(name, term) for name, terms in templates for term in terms})
-    idf = {term: math.log((len(dict(templates)) + 1) / count) for term, count in users.items()}
+    def header(mark, line, at):
+        return "".join(f"{mark} {each}\n" for each in [*about[:at], line, *about[at:], ""]) + "run()\n"
+
+    tree = [
+        ("r/LICENSE", notice("MIT"), "MIT"),
+        ("r/tag.c", header("//", "SPDX-License-Identifier: GPL-2.0", 0), "GPL-2.0"),
+        ("r/line.py", header("#", "Licensed under the GNU GPL v3", 2), "GPL-3.0"),
+        ("r/block.c", f"/*\n{header(' *', 'License: GPLv3', 3) * 20}*/", "GPL-3.0"),
+        ("r/wrapped.py", header("#", "It comes under the GNU Lesser General\n# Public License v2.1.", 1), "LGPL-2.1"),
+        ("r/README.md", f"{' '.join(about * 9)} It is released under the ISC License. {about[3]}", "ISC"),
+        ("r/doc/README.md", "# Sensors\n\n## License\n\nISC\n", "ISC"),
+        ("r/granted.ts", "// Copyright Example. All rights reserved.\n// Licensed under the ISC License.", "ISC"),
+    ]
+    found = scan_licenses(files(spark, [row[:2] for row in tree]))
+    assert_same_rows(found.drop("similarity"), [(path, name, path) for path, _, name in tree])
+
+
+def test_a_chance_word_states_no_license_but_a_bare_name_in_a_license_file_does(spark):
+    tree = [
+        ("r/LICENSE", notice("GPL-3.0"), "GPL-3.0", "r/LICENSE"),
+        ("r/maths.py", "x = 8\n# divide by 4\nx /= 4\n", "GPL-3.0", "r/LICENSE"),
+        ("r/CHANGES", "v2.1\n\n- Faster start\n\nReleased v2.0\n", "GPL-3.0", "r/LICENSE"),
+        ("r/AUTHORS", "Ada Example\nMIT\n1 Example Street\nCambridge, MA\n", "GPL-3.0", "r/LICENSE"),
+        ("r/brief.txt", "Mit\nfreundlichen Grüßen", "GPL-3.0", "r/LICENSE"),
+        ("r/vendor/LICENSE", "MIT", "MIT", "r/vendor/LICENSE"),
+        ("r/name.txt", "MIT", "GPL-3.0", "r/LICENSE"),
+    ]
+    found = scan_licenses(files(spark, [row[:2] for row in tree]))
+    assert_same_rows(found.drop("similarity"), [(path, *expected) for path, _, *expected in tree])
+
+
+def test_full_license_texts_are_recognised_with_or_without_their_appendix(spark):
+    tree = []
+    for name, text in FULL_TEXTS.items():
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        tree += [(f"{name}/LICENSE", text), (f"{name}/short/COPYING", terms), (f"{name}/legal.txt", text)]
+    found = scan_licenses(files(spark, tree))
+    assert len(tree) == 6
+    assert_same_rows(found.drop("similarity"), [(path, path.split("/")[0], path) for path, _ in tree])
 
-    def cosine(*both):
-        terms = {*both[0], *both[1]}
-        one, other = ([side.get(term, 0) * idf.get(term, UNKNOWN_TERM_IDF) for term in terms] for side in both)
-        return math.sumprod(one, other) / math.hypot(*one) / math.hypot(*other)
 
-    headers = {name: notice(name, "# ") for name in WORDINGS}
-    for row in scan_licenses(files(spark, list(headers.items()))).collect():
-        closest = max(cosine(frequencies(headers[row.path]), terms) for _, terms in templates)
-        assert (row.license, row.similarity) == (row.path, pytest.approx(closest))
+def test_the_work_grows_in_proportion_to_a_file(spark):
+    def shuffled(text):
+        return shuffled_bytes(spark, lambda: scan_licenses(files(spark, [("LICENSE", text)])).collect())
+
+    assert shuffled(FULL_TEXTS["GPL-3.0"] * 4) < 4 * shuffled(FULL_TEXTS["GPL-3.0"])
 
 
 def test_empty_tables(spark):
@@ -81,7 +116,8 @@ def test_every_template_is_found_as_a_header_and_as_a_license_file(spark):
     tree = [
         ("near/a.c", "// Available under the GNU LGPL v2.1", "LGPL-2.1"),
         ("near/b.py", "# Distributed under the GNU GPL v3", "GPL-3.0"),
-        ("near/c.py", "# MIT", "MIT"),
+        ("near/c.py", "# MIT licence", "MIT"),
+        ("near/bare.py", "# MIT", None),
         ("near/card.md", "license: mit", "MIT"),
         ("near/german.txt", "Mit freundlichen Grüßen", None),
     ]
@@ -104,30 +140,36 @@ def test_own_templates_need_no_english_keyword(spark, request, many_templates):
         assert sorted(row.path for row in found if row.license) == expected
 
 
-def test_wrapped_plain_notices_equal_the_best_of_all_runs_of_lines(spark):
-    def counts(text):
-        words = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower()))
-        return Counter([*words, *map(" ".join, zip(words, words[1:]))])
+def test_wrapped_notices_against_every_template_on_every_passage(spark):
+    def words(text):
+        plain = re.sub(r"v(?=\d)", " version ", re.sub(r"(?<=\d)\.0\b", "", text.lower()))
+        return re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", plain)
+
+    def counts(some):
+        return Counter([*some, *map(" ".join, zip(some, some[1:]))])
 
-    templates = built_in_templates(spark).collect()
-    users = Counter(term for _, term in {(name, term) for name, text in templates for term in counts(text)})
+    templates = [(name, words(text)) for name, text in built_in_templates(spark).collect()]
+    users = Counter(term for _, term in {(name, term) for name, some in templates for term in counts(some)})
     idf = {term: math.log((len(dict(templates)) + 1) / count) for term, count in users.items()}
 
-    def vector(text):
-        weights = {term: (1 + math.log(n)) * idf.get(term, UNKNOWN_TERM_IDF) for term, n in counts(text).items()}
+    def vector(some):
+        weights = {term: (1 + math.log(n)) * idf.get(term, UNKNOWN_TERM_IDF) for term, n in counts(some).items()}
         return weights, math.hypot(*weights.values())
 
-    vectors = [(name, *vector(text)) for name, text in templates]
-
-    def closest(lines):
-        own, own_norm = vector("\n".join(lines))
-        cosine, name, norm = max(
-            (round(sum(own[term] * other[term] for term in own.keys() & other.keys()) / own_norm / norm, 9), name, norm)
-            for name, other, norm in vectors
-        )
-        return cosine >= 0.6, round(cosine * norm, 6), name, cosine
-
-    texts, interrupted = {}, {}
+    def matches(text):
+        pieces = list(filter(None, map(words, re.split(r"\n|[.!?]\s+(?=[A-Z])", text))))
+        lines, whole = [vector(sum(pieces[at : at + n], [])) for n in (1, 2) for at in range(len(pieces))], words(text)
+        for name, wanted in templates:
+            (theirs, norm), stride = vector(wanted), math.ceil(2 ** (math.ceil(2 * math.log2(len(wanted) / 3)) / 2))
+            starts = range(0, max(len(whole) - 3 * stride, 1), stride) if len(wanted) > 12 else ()
+            for own, own_norm in [*lines, *(vector(whole[start : start + 4 * stride]) for start in starts)]:
+                shared = [term for term in theirs if term in own]
+                cosine = round(sum(own[term] * theirs[term] for term in shared) / own_norm / norm, 9)
+                if cosine >= 0.6 and len(set(wanted) & set(shared)) >= min(0.7 * len(set(wanted)), 8):
+                    evidence = round(sum(theirs[term] ** 2 for term in shared) ** 2 / norm**2, 6)
+                    yield name != ALL_RIGHTS_RESERVED, evidence, cosine, name
+
+    texts, interrupted = {f"{name}/header.py": notice(name, "# ") for name in WORDINGS}, {}
     for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "ISC", "MPL-2.0", "Unlicense"):
         lines = notice(name).splitlines()
         aside = "See the manual for the options of this software."
@@ -139,6 +181,5 @@ def test_wrapped_plain_notices_equal_the_best_of_all_runs_of_lines(spark):
     names = {row.path: row.license for row in found}
     assert [names[path] for path in texts] == [path.split("/")[0] for path in texts]
     for row in found:
-        lines = [line for line in (texts | interrupted)[row.path].splitlines() if counts(line)]
-        best = max(closest(lines[start:end]) for end in range(len(lines) + 1) for start in range(end))
-        assert (row.license, row.similarity) == (best[2], pytest.approx(best[3]))
+        *_, cosine, name = max(matches((texts | interrupted)[row.path]))
+        assert (row.license, row.similarity) == (name, pytest.approx(cosine))

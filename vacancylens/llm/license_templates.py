@@ -24,16 +24,29 @@ NAMES = {
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
     "EPL-2.0": ("Eclipse Public License 2.0",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
     "Unlicense": ("Unlicense",),
 }
 
+# How the full texts of long licences begin. They go on to name other licences, which must not be taken for theirs.
+HEADINGS = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 _GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
     {kind}General Public License as published by the Free Software Foundation, either version {version} of the
     License, or (at your option) any later version."""
@@ -66,6 +79,7 @@ WORDINGS = {
         the License for the specific language governing permissions and limitations under the License.""",
     "BSD-2-Clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}",
+    "GPL-1.0": _GNU_NOTICE.format(work="program", kind="", version="1"),
     "GPL-2.0": _GNU_NOTICE.format(work="program", kind="", version="2"),
     "GPL-3.0": _GNU_NOTICE.format(work="program", kind="", version="3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
@@ -75,6 +89,7 @@ WORDINGS = {
         DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
         PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
         WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "LGPL-2.0": _GNU_NOTICE.format(work="library", kind="Library ", version="2"),
     "LGPL-2.1": _GNU_NOTICE.format(work="library", kind="Lesser ", version="2.1"),
     "LGPL-3.0": _GNU_NOTICE.format(work="library", kind="Lesser ", version="3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -87,6 +102,11 @@ WORDINGS = {
         NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
         LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
         SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+        may not use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis, WITHOUT
+        WARRANTY OF ANY KIND, either express or implied. See the License for the specific language governing rights and
+        limitations under the License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
@@ -96,13 +116,14 @@ WORDINGS = {
 
 
 def built_in_templates(spark: SparkSession) -> DataFrame:
-    """``(license, text)``: each wording, each name as a title and as a one-line notice, and each SPDX tag."""
+    """``(license, text)``: each wording and heading, each name as a title and as a notice, and each tag."""
     named = [(key, name) for key, names in NAMES.items() for name in names]
     templates = [
         *WORDINGS.items(),
+        *HEADINGS.items(),
         *named,
         *((key, f"{verb} under the {name}") for key, name in named for verb in ("Licensed", "Released")),
-        *((key, f"SPDX-License-Identifier: {key}") for key in NAMES),
+        *((key, f"{tag}: {key}") for key in NAMES for tag in ("SPDX-License-Identifier", "License")),
     ]
     rows = [{"license": key, "text": text} for key, text in templates]
     table = constant(rows, "array<struct<license string, text string>>")

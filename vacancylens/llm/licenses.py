@@ -1,50 +1,22 @@
 """Which licence covers each file of a tree, by built-in functions only.
 
-Runs of lines and comments are matched to templates by the cosine of sparse TF-IDF vectors of words and word pairs. A
-file that states no licence inherits that of the licence file in its nearest ancestor directory.
+Headers and licence files are matched to templates by ``license_matching``. A file that states no licence inherits that
+of the licence file in its nearest ancestor directory.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed import joins
 from vacancylens.distributed.joins import join_counted
-from vacancylens.functions.columns import constant, let
 from vacancylens.llm.documents import whole_text
+from vacancylens.llm.license_matching import TemplateIndex
 from vacancylens.llm.license_templates import built_in_templates
 from vacancylens.sources.scratch import staged
 
 MIN_SIMILARITY = 0.6
 
-# The weight of a term that no template has. It is low because notices come with names and years.
-UNKNOWN_TERM_IDF = 0.75
-
 LICENSE_FILE = r"(?i)(\A|/)((un)?licen[sc]e|copying|copyright)([-_][^/.]*+(\.\d)?|\.lesser)?(\.(txt|md|rst))?\z"
 
-# Rounding makes ties independent of the order in which products are added.
-_DECIMALS = 9
-
-# A weightless term of every piece, which gives every run of pieces a row.
-_EVERYWHERE = ""
-
-# Stands in place of a template's id for a run's product with itself.
-_ITSELF = 0
-
-# A comment block, a run of comment lines, or any other line. Notices are not always at the top, so all are looked at.
-_PIECE = r"""(?sx) /\* .*? (?:\*/|\z) | <!-- .*? (?:-->|\z) | "{3} .*? (?:"{3}|\z)
-    | (?: (?:\#|//|--|;|%) [^\n]*+ \n? [\x20\t]*+ )++ | \S [^\n]*+"""
-
-
-class _Index(NamedTuple):
-    """The templates' ``(term, idf)``, and their ``size`` rows ``(template, term, template_weight, template_norm)``."""
-
-    idf: DataFrame
-    vectors: DataFrame
-    size: int
-
 
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
@@ -52,23 +24,28 @@ def scan_licenses(
     """``(path, license, similarity, stated_in)`` for each ``(path, text)`` row; ``stated_in`` is a file's path.
 
     Paths use slashes and should begin with their repository's name. ``templates`` has ``(license, text)`` rows and
-    defaults to the built-in ones. A passage is any run of consecutive lines and comments, from one to the whole file.
-    Each passage takes its closest template; of several matching passages, or licence files in one directory, the one
-    that matches the most template text wins. Ties go to the greater licence name.
+    defaults to the built-in ones. Every line is read, comment or not, in time linear in the file's length, and copies
+    are scored once. Of several matching passages, or licence files in one directory, the one that matches the most
+    template text wins, and any licence beats a mere reservation of rights. Ties go to the greater similarity, then to
+    the greater licence name. A bare name such as "MIT" counts only in a licence file.
 
     The three results are null if neither the file nor an ancestor states a recognised licence. A null or empty text
     states none, and a null path inherits none. Repeated paths each get a row, judged on their own text. No rows give
     no rows, and other columns are ignored.
     """
-    templates = built_in_templates(files.sparkSession) if templates is None else templates
-    index = _index(templates)
-    texts = files.select(F.col("path").cast("string"), whole_text(), F.monotonically_increasing_id().alias("row_no"))
-    listed = staged(texts.select("row_no", "path", _pieces(_prefilter(index, min_similarity)).alias("pieces")))
-    scored = listed.where(F.array_size("pieces") > 0).withColumn("key", F.md5(F.to_json("pieces")))
-    matches = staged(_best_passages(scored.select("key", "pieces"), index, min_similarity))
-    finding = F.struct("evidence", "license", "similarity", F.col("path").alias("stated_in"))
-    matched = join_counted(scored.drop("pieces"), matches, ["key"], matches.count())
-    stated = staged(matched.select("row_no", finding.alias("own")))
+    index = TemplateIndex.of(built_in_templates(files.sparkSession) if templates is None else templates, min_similarity)
+    is_license_file = F.col("path").rlike(LICENSE_FILE).eqNullSafe(True)
+    listed = staged(
+        files.select(F.col("path").cast("string"), whole_text(), F.monotonically_increasing_id().alias("row_no"))
+        .withColumn("is_license_file", is_license_file)
+        .withColumn("text", F.when(index.may_match(F.col("text"), F.col("is_license_file")), F.col("text")))
+        .withColumn("key", F.unhex(F.sha2(F.concat(F.col("is_license_file").cast("string"), "text"), 256)))
+    )
+    scored = listed.where(F.col("key").isNotNull())
+    texts = staged(scored.select("key", "text", "is_license_file").dropDuplicates(["key"]))
+    matches = staged(index.best_matches(texts))
+    matched = join_counted(scored.select("row_no", "path", "key"), matches, ["key"], matches.count())
+    stated = staged(matched.select("row_no", F.col("match").withField("stated_in", F.col("path")).alias("own")))
 
     placed = listed.select("row_no", "path", _directory(F.col("path")).alias("directory"))
     inherited = staged(_nearest_license_files(placed.select("directory").distinct(), stated))
@@ -77,215 +54,6 @@ def scan_licenses(
     return covered.select("path", *(found[name].alias(name) for name in ("license", "similarity", "stated_in")))
 
 
-def _pieces(may_match: Callable[[Column], Column]) -> Column:
-    """A file's comments and lines; null if none can match. A licence file is always kept, and cut at blank lines."""
-
-    def cut(text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(_PIECE), 0)
-
-    by_paragraph = F.flatten(F.transform(F.split("text", r"\n[ \t\r]*+\n"), cut))
-    others = let(cut(F.col("text")), lambda pieces: F.when(may_match(pieces), pieces))
-    return F.when(F.col("path").rlike(LICENSE_FILE), by_paragraph).otherwise(others)
-
-
-def _words(text: Column) -> Column:
-    """Both spellings of licence are one word, as are 2 and 2.0.
-
-    Unless it is in capitals or the text speaks of a licence, "mit" is the German for "with" and not a licence's name.
-    """
-    translated = F.regexp_replace(text, r"[Mm]it(?<!\p{L}...)(?!\p{L})", "with")
-    lower = let(
-        F.lower(text),
-        lambda low: F.when(low.contains("mit") & ~low.contains("licen"), F.lower(translated)).otherwise(low),
-    )
-    plain = F.regexp_replace(F.replace(lower, F.lit("licenc"), F.lit("licens")), r"\.0(?<=\d\.0)\b", "")
-    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-
-
-def _with_pairs(words: Column, following: Column | None = None) -> Column:
-    """The words, and each with the next one. The last pair is null unless a word is ``following``."""
-
-    def pair(word: Column, at: Column) -> Column:
-        return F.concat(word, F.lit(" "), F.coalesce(F.get(words, at + 1), F.lit(following)))
-
-    return F.concat(words, F.transform(words, pair))
-
-
-def _tf(count: Column) -> Column:
-    return F.when(count > 0, 1 + F.log(count)).otherwise(0.0)
-
-
-def _term_frequencies(texts: DataFrame, words: Column) -> DataFrame:
-    """``(key, term, tf)`` with logarithmic frequencies."""
-    counts = texts.select("key", F.explode(let(words, _with_pairs)).alias("term")).dropna().groupBy("key", "term")
-    return counts.agg(_tf(F.count("*")).alias("tf"))
-
-
-def _weights(frequencies: DataFrame, idf: DataFrame, size: int) -> DataFrame:
-    """``(key, term, weight)`` for the terms that some template has."""
-    weight = F.col("tf") * F.col("idf")
-    return join_counted(frequencies, idf, ["term"], size).select("key", "term", weight.alias("weight"))
-
-
-def _index(templates: DataFrame) -> _Index:
-    """A term weighs the more, the fewer licences use it."""
-    templates = templates.select("license", "text").dropna().distinct()
-    n_licenses = templates.select("license").distinct().count()
-    key = F.struct("license", F.xxhash64("license", "text").alias("id")).alias("key")
-    in_templates = staged(_term_frequencies(templates.select(key, "text"), _words(F.col("text"))))
-    rarity = F.log((n_licenses + 1) / F.count_distinct("key.license"))
-    idf = staged(in_templates.groupBy("term").agg(rarity.alias("idf")))
-    size = in_templates.count()
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("key")))
-    weights = _weights(in_templates, idf, size)
-    vectors = weights.withColumn("norm", norm).toDF("template", "term", "template_weight", "template_norm")
-    return _Index(idf, staged(vectors), size)
-
-
-def _least_cosine(min_similarity: float) -> float:
-    """A positive bound below every cosine that is a match once it is rounded."""
-    return max(min_similarity - 10**-_DECIMALS, 10 ** -(_DECIMALS + 1))
-
-
-def _prefilter(index: _Index, min_similarity: float) -> Callable[[Column], Column]:
-    """A test of consecutive texts that fails only if no part of them can match a template.
-
-    A cosine is at most the length of the template's unit vector on the shared terms. If the templates are too large
-    for a plan, all texts pass.
-    """
-    if index.size > joins.MAX_BROADCAST_ROWS:
-        return lambda texts: F.lit(True)
-    share = (F.col("template_weight") / F.col("template_norm")) ** 2
-    by_template = index.vectors.groupBy("template").agg(F.collect_list(F.struct("term", share)))
-    shares = [dict(terms) for _, terms in by_template.collect()]
-    vocabulary = constant(sorted({term for terms in shares for term in terms}), "array<string>")
-    templates = constant(shares, "array<map<string, double>>")
-
-    def covers(known: Column, template: Column) -> Column:
-        shared = F.array_intersect(F.map_keys(template), known)
-        covered = F.aggregate(shared, F.lit(0.0), lambda total, term: total + template[term])
-        return covered >= _least_cosine(min_similarity) ** 2
-
-    def may_match(texts: Column) -> Column:
-        terms = F.array_intersect(let(F.flatten(F.transform(texts, _words)), _with_pairs), vocabulary)
-        return let(terms, lambda known: F.exists(templates, lambda template: covers(known, template)))
-
-    return may_match
-
-
-def _best_passages(texts: DataFrame, index: _Index, min_similarity: float) -> DataFrame:
-    """``(key, evidence, license, similarity)`` for each ``(key, pieces)`` with a run close enough to a template.
-
-    The evidence is the length of the template's vector along the run's.
-    """
-    candidates = staged(_candidates(texts.repartition("key").distinct(), index, min_similarity))
-    texts = join_counted(texts, candidates, ["key"], candidates.count()).repartition("key").distinct()
-    runs = _run_products(_term_uses(texts, index), index)
-    is_own = F.col("id") == _ITSELF
-    norm = F.sqrt(F.max(F.when(is_own, F.col("product"))).over(Window.partitionBy("key", "first", "last")))
-    templates = index.vectors.select("template.*", "template_norm").distinct()
-    cosine = F.round(F.col("product") / F.col("norm") / F.col("template_norm"), _DECIMALS)
-    evidence = F.round(cosine * F.col("template_norm"), 6)
-    return (
-        join_counted(runs.withColumn("norm", norm).where(~is_own), templates, ["id"], index.size)
-        .where((cosine >= min_similarity) & (cosine > 0))
-        .groupBy("key", "first", "last")
-        .agg(F.max(F.struct(cosine.alias("similarity"), "license", evidence.alias("evidence"))).alias("closest"))
-        .groupBy("key")
-        .agg(F.max(F.struct("closest.evidence", "closest.license", "closest.similarity")).alias("best"))
-        .select("key", "best.*")
-    )
-
-
-def _candidates(texts: DataFrame, index: _Index, min_similarity: float) -> DataFrame:
-    """``(key, ids, reach)``: the templates that a run can match, and the largest squared norm with which it can.
-
-    No run shares more terms with a template, or has a greater product with it, than its whole text.
-    """
-    least, unit = _least_cosine(min_similarity), F.col("template_weight") / F.col("template_norm")
-    weights = _weights(_term_frequencies(texts, F.flatten(F.transform("pieces", _words))), index.idf, index.size)
-    return (
-        join_counted(weights, index.vectors, ["term"], index.size)
-        .groupBy("key", "template.id")
-        .agg(F.sum(unit**2).alias("covered"), F.sum(unit * F.col("weight")).alias("product"))
-        .where(F.col("covered") >= least**2)
-        .groupBy("key")
-        .agg(F.collect_list("id").alias("ids"), ((F.max("product") / least) ** 2).alias("reach"))
-    )
-
-
-def _term_uses(texts: DataFrame, index: _Index) -> DataFrame:
-    """Each term's ``count`` from piece ``first`` to ``last``, which differ only for a pair of words across two pieces.
-
-    ``so_far`` is the term's running count. ``before`` and ``through`` are running sums of the least that each piece
-    adds to a run's squared norm.
-    """
-
-    def terms(pieces: Column) -> Column:
-        paired = F.transform(pieces, lambda words, at: _with_pairs(words, F.get(F.get(pieces, at + 1), 0)))
-        return F.transform(paired, lambda own: F.array_prepend(own, _EVERYWHERE))
-
-    kept = "key", "ids", "reach"
-    worded = F.filter(F.transform("pieces", _words), lambda words: F.size(words) > 0)
-    last = F.col("first") + (F.col("at") == F.col("n_terms") - 1).cast("int")
-    counts = (
-        texts.select(*kept, F.posexplode(let(worded, terms)).alias("first", "terms"))
-        .withColumn("n_terms", F.size("terms"))
-        .select(*kept, "first", "n_terms", F.posexplode("terms").alias("at", "term"))
-        .dropna(subset="term")
-        .groupBy(*kept, "term", "first", last.alias("last"))
-        .count()
-    )
-    in_text, of_term = Window.partitionBy("key"), Window.partitionBy("key", "term")
-    idf = F.when(F.col("term") == _EVERYWHERE, 0.0).otherwise(F.col("idf"))
-    # tf^2 / count first rises and then falls, so it is least for one use or for all that the text has.
-    per_use = F.col("idf") ** 2 * F.least(F.lit(1.0), _tf(F.col("total")) ** 2 / F.col("total"))
-    added = F.sum(F.when(F.col("first") == F.col("last"), F.col("count") * per_use))
-    return (
-        join_counted(counts, index.idf, ["term"], index.size, "left")
-        .withColumns({"ids": F.when(idf.isNotNull(), F.col("ids")), "idf": F.coalesce(idf, F.lit(UNKNOWN_TERM_IDF))})
-        .withColumn("so_far", F.sum("count").over(of_term.orderBy("first", "last")))
-        .withColumn("total", F.max("so_far").over(of_term))
-        .withColumn("before", added.over(in_text.orderBy("first").rangeBetween(Window.unboundedPreceding, -1)))
-        .withColumn("through", added.over(in_text.orderBy("last")))
-        .fillna({"before": 0.0})
-    )
-
-
-def _run_products(uses: DataFrame, index: _Index) -> DataFrame:
-    """``(key, id, first, last, product)`` of every run within reach, with itself and with each candidate template.
-
-    A function of a term's count in a run is the sum of its second differences over the pairs of uses in that run. So
-    two running sums give the products of all runs, and no run's text is put together or counted.
-    """
-    steps = 16
-    ahead = Window.partitionBy("key", "term").orderBy(F.floor(F.col("through") / F.col("reach") * steps))
-    ends = F.collect_list(F.struct("last", "count", "so_far", "through")).over(ahead.rangeBetween(0, steps + 1))
-    pairs = (
-        uses.withColumn("ends", ends)
-        .withColumn("end", F.explode("ends"))
-        .where((F.col("end.so_far") >= F.col("so_far")) & (F.col("end.through") - F.col("before") <= F.col("reach")))
-        .withColumn("id", F.explode(F.array_append(F.coalesce("ids", F.array()), F.lit(_ITSELF).cast("long"))))
-        .drop("ends", "ids", "last")
-    )
-
-    def difference(power: int) -> Column:
-        after_start, at_end = F.col("end.so_far") - F.col("so_far"), F.col("end.count")
-        counts = after_start + F.col("count"), after_start
-        with_start, without = (_tf(count) ** power - _tf(count - at_end) ** power for count in counts)
-        return (with_start - without) * F.col("idf") ** power
-
-    weights = index.vectors.select("template.id", "term", "template_weight")
-    with_template = difference(1) * F.coalesce("template_weight", F.lit(0.0))
-    return (
-        join_counted(pairs, weights, ["id", "term"], index.size, "left")
-        .groupBy("key", "id", "first", "end.last")
-        .agg(F.sum(F.when(F.col("id") == _ITSELF, difference(2)).otherwise(with_template)).alias("product"))
-        .withColumn("product", F.sum("product").over(Window.partitionBy("key", "id", "first").orderBy("last")))
-        .withColumn("product", F.sum("product").over(Window.partitionBy("key", "id", "last").orderBy(F.desc("first"))))
-    )
-
-
 def _directory(path: Column) -> Column:
     """The names of the directories that lead to a file."""
     names = F.array_remove(F.split(path, "/"), "")
