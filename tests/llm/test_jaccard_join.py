@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
+from tests.support.failures import shuffled_bytes
 from tests.support.tables import assert_same_rows, read_rows
 from vacancylens.llm import queries
 from vacancylens.llm.jaccard_join import drop_near_duplicates, group_similar, similar_pairs
-from vacancylens.llm.shingle_sets import Similarity, bitmap, most_overlap, tile_keys
+from vacancylens.llm.shingle_sets import Similarity, bitmap, folded, most_overlap, tile_keys
 
 
 def shingles(text, width):
@@ -62,6 +63,7 @@ def test_sets_on_the_threshold_share_a_key_and_pass_the_bitmap_bound(shared, thr
     keys = [{key for _, keys in tile_keys(each, similarity, commonness) for key in keys} for each in (one, other)]
     assert not differing or keys[0] & keys[1]
     assert most_overlap(bitmap(one, 128), bitmap(other, 128), len(one) + len(other)) >= shared
+    assert np.array_equal(folded(similarity.signature(one), 2), bitmap(one, 128))
 
 
 @pytest.mark.parametrize("similarity, block_shingles", [(Similarity(3, 0.9), 1_500), (Similarity(5, 0.8), 10**6)])
@@ -82,6 +84,29 @@ def test_pairs_lose_no_link(spark):
     assert_same_rows(pairs, expected)
 
 
+def from_one_template(n_documents):
+    """Texts that each replace four words of one template, so that all pairs come close to linking."""
+    template, draw = prose(300, "template").split(), random.Random(0)
+    for doc_id in range(n_documents):
+        replaced = set(draw.sample(range(len(template)), 4))
+        yield doc_id, " ".join(f"w{doc_id}x{at}" if at in replaced else word for at, word in enumerate(template))
+
+
+def test_templated_texts_against_brute_force(spark):
+    rows, similarity = list(from_one_template(250)), Similarity(threshold=0.83)
+    expected = list(brute_force(rows, similarity))
+    assert 1 < len({group for *_, group in expected}) < len(rows)
+    found = group_similar(documents(spark, rows), similarity, block_shingles=10_000)
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
+
+
+def test_templated_texts_are_not_sent_to_every_tile(spark):
+    rows = list(from_one_template(8_000))
+    corpus = documents(spark, rows, partitions=8)
+    shuffled = shuffled_bytes(spark, lambda: group_similar(corpus, Similarity(3, 0.9)).collect())
+    assert shuffled < 4 * sum(len(text) for _, text in rows)
+
+
 def test_a_corpus_against_brute_force(spark, sample_folder):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_folder, "documents")]
     assert_same_rows(queries.near_duplicate_groups(spark, sample_folder), brute_force(rows, Similarity(3, 0.9)))

@@ -1,20 +1,22 @@
 """An exact self-join on the Jaccard similarity of word shingles, in size-banded tiles with bitmap signatures.
 
-Inside a tile, sets are sorted by size, bit counts of their bitmaps bound each overlap from above, and only pairs that
-could still link are intersected. Tiling whole size bands would be quadratic, so bands are first narrowed without
-losing a link:
+A tile first gets only the sizes and bitmaps of its sets, whose bit counts bound each overlap from above. The sorted
+arrays are fetched just for the sets that could still link, and are then intersected. Texts never go to tiles. Tiling
+whole size bands would be quadratic, so bands are first narrowed without losing a link:
 
 1. Documents with equal sets become one node.
 2. Each node gets keys, of which any partner has one too (``shingle_sets.tile_keys``). Most nodes share none.
 3. The least node with a key is its leader, and the nodes that have keys with one leader form a neighbourhood.
-4. Neighbourhoods are cut into blocks of bounded size, and a tile is one block or two.
+4. A node's first neighbourhood is its home. Two nodes with the same home are compared there and nowhere else.
+5. Neighbourhoods are cut into blocks of bounded size, and a tile is one block or two.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones; nothing else is approximate.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, groupby
+from itertools import batched, chain, compress, groupby
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +25,21 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from vacancylens.distributed.components import connected_components
-from vacancylens.distributed.joins import has_hot_key, join_counted
+from vacancylens.distributed.joins import has_hot_key, join_counted, shuffle_partitions
 from vacancylens.distributed.workers import map_batches, record_batch
 from vacancylens.llm.documents import document_key, whole_text
 from vacancylens.llm.shingle_sets import Similarity, Tile, tile_keys
-from vacancylens.llm.text_functions import annotate, chunks
+from vacancylens.llm.text_functions import annotate, text_chunks
 from vacancylens.session import session_settings
 from vacancylens.sources.scratch import staged
 
 # Shingles in a block. A set counts for at least SMALLEST_WEIGHT, which bounds the number of sets too.
 BLOCK_SHINGLES = 2**19
 SMALLEST_WEIGHT = 512
+SMALLEST_BLOCK = 2**15
 COMMONNESS_SLOTS = 2**22
 
-_NEIGHBOURHOOD = ["band", "leader"]
+_MOST_BANDS = 64
 _SETS = pa.schema(
     {
         "n_shingles": pa.int64(),
@@ -44,6 +47,8 @@ _SETS = pa.schema(
         "keys_by_band": pa.list_(pa.struct({"band": pa.int8(), "keys": pa.list_(pa.int64())})),
     }
 )
+_ARRAYS = pa.schema({"n_shingles": pa.int64(), "bitmap": pa.binary(), "shingles": pa.binary()})
+_PLACES = pa.schema({"tile": pa.string()} | dict.fromkeys(["node", "group", "side", "half"], pa.int64()))
 _REPEATS = pa.schema({"slot": pa.int64(), "count": pa.int64()})
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()})
 
@@ -105,24 +110,35 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 @dataclass(frozen=True)
 class _Join:
-    """``sets`` has a row per document, ``members`` one per node and neighbourhood, ``texts`` one per such node."""
+    """``sets`` has a row per document, ``members`` one per node and neighbourhood, ``arrays`` one per such node.
+
+    ``small_block`` is the size of blocks that are tiled with few others. It is at most a partition's share of all
+    members, so that a large group keeps every task busy.
+    """
 
     similarity: Similarity
     block_shingles: int
+    small_block: int
     sets: DataFrame
     members: DataFrame
-    texts: DataFrame
+    arrays: DataFrame
 
     @classmethod
     def prepare(cls, documents: DataFrame, similarity: Similarity, block_shingles: int) -> "_Join":
+        def as_arrays(some: list[str]) -> Iterator[tuple]:
+            for shingles in map(similarity.shingles, some):
+                yield len(shingles), similarity.signature(shingles).tobytes(), shingles.tobytes()
+
         texts = documents.select(document_key(), whole_text())
         sets = _sets(texts, similarity)
         nodes = sets.where(F.col("node") == F.col("row_no"))
-        members = _staged(_neighbourhoods(nodes).join(nodes.select("node", "n_shingles", "document_key"), "node"))
-        # Only the texts of members are needed again. They travel as they are, being smaller than their sets.
-        needed = _joined(texts, members.select("node", "document_key").distinct(), ["document_key"])
-        member_texts = _staged(needed.select("node", "text").distinct())
-        return cls(similarity, block_shingles, sets.drop("keys_by_band"), members.drop("document_key"), member_texts)
+        places = _staged(_neighbourhoods(nodes).join(nodes.select("node", "document_key"), "node"))
+        needed = _joined(texts, places.where(_at_home()).select("node", "document_key"), ["document_key"])
+        arrays = _staged(annotate(needed.select("node", "text").distinct(), as_arrays, _ARRAYS).drop("text"))
+        members = _staged(places.drop("document_key").join(arrays.drop("shingles"), "node"))
+        fair_share = (members.agg(F.sum(_weight(_at_home()))).first()[0] or 0) // shuffle_partitions(members)
+        small_block = min(max(fair_share, SMALLEST_BLOCK), block_shingles)
+        return cls(similarity, block_shingles, small_block, sets.drop("keys_by_band"), members, arrays)
 
     def components(self) -> DataFrame:
         """``(node, component)`` for all nodes with a link.
@@ -130,18 +146,18 @@ class _Join:
         A neighbourhood of many blocks is mostly one large group of near copies. A first, linear pass connects that
         group, and the tiles that lie wholly inside it are then never formed.
         """
-        sizes = self.members.groupBy(*_NEIGHBOURHOOD).agg(self._blocks_for(F.lit(True)).alias("n_blocks"))
+        sizes = self.members.groupBy("neighbourhood").agg(
+            _blocks_for(F.lit(True), self.small_block).alias("n_blocks"),
+            _blocks_for(_at_home(), self.small_block).alias("n_home_blocks"),
+        )
         large = _staged(sizes.where(F.col("n_blocks") > 2))
-        members = _joined(self.members, large, _NEIGHBOURHOOD, "left")
+        members = _joined(self.members, large, ["neighbourhood"], "left")
         components = connected_components(self.links(_ring_tiles(members), connecting_only=True))
         if large.isEmpty():
             return components
-        grouped = _joined(members.dropna(subset="n_blocks").drop("n_blocks"), components, ["node"], "left")
-        grouped = _staged(grouped.withColumn("group", F.coalesce("component", "node")))
-        group_sizes = grouped.groupBy(*_NEIGHBOURHOOD, "group").count()
-        largest = group_sizes.groupBy(*_NEIGHBOURHOOD).agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-        grouped = _joined(grouped, largest, _NEIGHBOURHOOD).withColumn("settled", F.col("group") == F.col("largest"))
-        further = _staged(self.links(self.all_tiles(grouped), connecting_only=True))
+        grouped = _joined(members.dropna(subset="n_blocks"), components, ["node"], "left")
+        grouped = _staged(grouped.select(*self.members.columns, F.coalesce("component", "node").alias("group")))
+        further = _staged(self.links(self.all_tiles(_with_settled(grouped)), connecting_only=True))
         if further.isEmpty():
             return components
         return connected_components(further.select("source", "target").union(components))
@@ -149,43 +165,57 @@ class _Join:
     def all_tiles(self, members: DataFrame) -> DataFrame:
         """Put members into the tiles of their block with every block, but for pairs of blocks of ``settled`` ones."""
         settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-        sizes = members.groupBy(*_NEIGHBOURHOOD).agg(
-            self._blocks_for(~settled).alias("n_open"), self._blocks_for(settled).alias("n_settled")
+        like_open = F.least(F.greatest(F.sum(_weight(~settled)), F.lit(self.small_block)), F.lit(self.block_shingles))
+        sizes = members.groupBy("neighbourhood").agg(
+            _blocks_for(~settled, self.block_shingles).alias("n_open"),
+            _blocks_for(settled, like_open).alias("n_settled"),
         )
-        blocks = _joined(members, sizes.where(n_open > 0), _NEIGHBOURHOOD).withColumn(
+        blocks = _joined(members, _staged(sizes.where(n_open > 0)), ["neighbourhood"]).withColumn(
             "block", F.when(settled, n_open + _block_among(n_settled)).otherwise(_block_among(n_open))
         )
         partners = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
-        return blocks.withColumn("partner", F.explode(partners)).select(
-            _tile(F.least("block", "partner"), F.greatest("block", "partner")),
-            "node",
-            "group",
-            F.when(F.col("block") == F.col("partner"), F.col("node")).otherwise(F.col("block")).alias("side"),
-        )
+        half = F.when(F.col("block") == F.col("partner"), F.col("node")).otherwise(F.col("block"))
+        tile = _tile(F.least("block", "partner"), F.greatest("block", "partner"))
+        return blocks.withColumn("partner", F.explode(partners)).withColumns({"tile": tile, "half": half})
 
     def links(self, tiles: DataFrame, connecting_only: bool) -> DataFrame:
-        """All links inside the tiles; or, if ``connecting_only``, an edge from each group to the least it reaches."""
-        similarity = self.similarity
+        """All links inside the tiles; or, if ``connecting_only``, an edge from each group to the least it reaches.
+
+        Members are compared if they are in different halves of a tile, on different sides and in different groups.
+        """
 
-        def in_tile(rows: Iterator[dict]) -> Iterable[tuple]:
-            members = [(similarity.shingles(row["text"]), row["node"], row["group"], row["side"]) for row in rows]
-            sets, nodes, groups, sides = zip(*sorted(members, key=lambda member: len(member[0])))
-            tile = Tile(sets, sides, similarity)
+        def screen(tile: Tile, members: SimpleNamespace) -> Iterable[tuple]:
+            return compress(zip(*(getattr(members, name) for name in _PLACES.names)), tile.contenders(members.group))
+
+        def verify(tile: Tile, members: SimpleNamespace) -> Iterable[tuple]:
+            sets = [np.frombuffer(each, np.uint64) for each in members.shingles]
+            nodes, groups = members.node, members.group
             if connecting_only:
-                return {(old, new, None) for old, new in zip(groups, tile.merge_groups(groups)) if old != new}
-            return ((*sorted((nodes[one], nodes[other])), value) for one, other, value in tile.links())
+                return {(old, new, None) for old, new in zip(groups, tile.merge_groups(sets, groups)) if old != new}
+            return ((*sorted((nodes[one], nodes[other])), value) for one, other, value in tile.links(sets))
+
+        signatures = tiles.select(*_PLACES.names, "n_shingles", "bitmap")
+        contenders = _staged(_by_tile(signatures, self.similarity, screen, _PLACES))
+        return _by_tile(_joined(self.arrays, contenders, ["node"]), self.similarity, verify, _LINKS)
+
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = chain.from_iterable(batch[chunk].to_pylist() for batch in batches for chunk in chunks(batch["text"]))
-            found = chain.from_iterable(in_tile(tile) for _, tile in groupby(rows, lambda row: row["tile"]))
-            return (record_batch(some, _LINKS) for some in batched(found, 100_000))
+def _by_tile(
+    rows: DataFrame, similarity: Similarity, visit: Callable[[Tile, SimpleNamespace], Iterable], schema: pa.Schema
+) -> DataFrame:
+    """The rows that ``visit`` makes of each tile and of the columns of its members, which are in order of size."""
+
+    def visited(members: Iterator[dict]) -> Iterable[tuple]:
+        members = list(members)
+        columns = SimpleNamespace(**{name: [member[name] for member in members] for name in members[0]})
+        bitmaps = [np.frombuffer(each, np.uint64) for each in columns.bitmap]
+        return visit(Tile(columns.n_shingles, bitmaps, [columns.half, columns.side], similarity), columns)
 
-        rows = tiles.join(self.texts, "node").repartition("tile").sortWithinPartitions("tile")
-        return map_batches(rows, compare, _LINKS)
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = chain.from_iterable(batch.to_pylist() for batch in batches)
+        found = chain.from_iterable(visited(tile) for _, tile in groupby(members, lambda member: member["tile"]))
+        return (record_batch(some, schema) for some in batched(found, 100_000))
 
-    def _blocks_for(self, chosen: Column) -> Column:
-        weight = F.when(chosen, F.greatest("n_shingles", F.lit(SMALLEST_WEIGHT))).otherwise(0)
-        return F.least(F.ceil(F.sum(weight) / self.block_shingles), F.count_if(chosen))
+    return map_batches(rows.repartition("tile").sortWithinPartitions("tile", "n_shingles", "node"), visit_all, schema)
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -215,7 +245,7 @@ def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch["text"][chunk].to_pylist() for batch in batches for chunk in chunks(batch["text"])):
+        for some in (rows["text"].to_pylist() for rows in text_chunks(batches)):
             shingles, counts = np.unique(np.concatenate([*map(similarity.shingles, set(some))]), return_counts=True)
             yield pa.record_batch([shingles[counts > 1] % COMMONNESS_SLOTS, counts[counts > 1]], _REPEATS)
 
@@ -227,7 +257,10 @@ def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Distinct ``(band, leader, node)`` for the nodes that share a key with another."""
+    """``(neighbourhood, node, side)`` for the nodes that share a key with another.
+
+    A guest's side is its home. A node that is at home has a negative side of its own.
+    """
     keys = nodes.select("node", F.inline("keys_by_band")).select("node", "band", F.explode("keys").alias("key"))
     is_hot, same_key = has_hot_key(keys, ["key"]), Window.partitionBy("key")
     ordinary = keys.where(~is_hot).withColumns(
@@ -235,23 +268,53 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     )
     hot = keys.where(is_hot)
     hot = hot.join(F.broadcast(hot.groupBy("key").agg(F.min("node").alias("leader"))), "key")
-    return ordinary.where(F.col("holders") > 1).drop("holders").unionByName(hot).drop("key").distinct()
+    sharing = ordinary.where(F.col("holders") > 1).drop("holders").unionByName(hot)
+    places = sharing.select((F.col("leader") * _MOST_BANDS + F.col("band")).alias("neighbourhood"), "node").distinct()
+    home = F.min("neighbourhood").over(Window.partitionBy("node"))
+    return places.withColumn("side", F.when(F.col("neighbourhood") == home, -1 - F.col("node")).otherwise(home))
 
 
 def _ring_tiles(members: DataFrame) -> DataFrame:
-    """Tiles of each block with the next. A neighbourhood without ``n_blocks`` is one tile."""
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    both = F.array_distinct(F.array(_block_among(n_blocks), (_block_among(n_blocks) + 1) % n_blocks))
-    tiled = members.withColumn("tile_no", F.explode(both))
-    return tiled.select(_tile(F.col("tile_no")), "node", F.col("node").alias("group"), F.col("node").alias("side"))
+    """A neighbourhood without ``n_blocks`` is one tile. In the others, each block of nodes at home meets the next.
+
+    One block's worth of guests joins in, which is enough to connect a group that has several homes.
+    """
+    n_ring = F.greatest("n_home_blocks", F.lit(1))
+    block = _block_among(n_ring)
+    return (
+        members.where(_at_home() | (_block_among(F.coalesce("n_blocks", F.lit(1))) == 0))
+        .withColumn("tile_no", F.explode(F.array_distinct(F.array(block, (block + 1) % n_ring))))
+        .withColumns({"tile": _tile(F.col("tile_no")), "group": F.col("node"), "half": F.col("node")})
+    )
+
+
+def _with_settled(members: DataFrame) -> DataFrame:
+    """Mark each neighbourhood's largest group or side, whose members need not be compared with each other."""
+    classes = F.array(*(F.struct(F.lit(name).alias("kind"), F.col(name).alias("value")) for name in ("group", "side")))
+    sizes = members.select("neighbourhood", F.explode(classes).alias("class")).groupBy("neighbourhood", "class").count()
+    largest = _staged(sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "class"))["class"].alias("largest")))
+    settled = F.array_contains(classes, F.col("largest"))
+    return _joined(members, largest, ["neighbourhood"]).withColumn("settled", settled)
+
+
+def _at_home() -> Column:
+    return F.col("side") < 0
+
+
+def _weight(chosen: Column) -> Column:
+    return F.when(chosen, F.greatest("n_shingles", F.lit(SMALLEST_WEIGHT))).otherwise(0)
+
+
+def _blocks_for(chosen: Column, block_size: Column | int) -> Column:
+    return F.least(F.ceil(F.sum(_weight(chosen)) / block_size), F.count_if(chosen))
 
 
 def _block_among(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("leader", "node"), n_blocks)
+    return F.pmod(F.xxhash64("neighbourhood", "node"), n_blocks)
 
 
 def _tile(*numbers: Column) -> Column:
-    return F.concat_ws("/", *_NEIGHBOURHOOD, *numbers).alias("tile")
+    return F.concat_ws("/", "neighbourhood", *numbers)
 
 
 def _joined(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner") -> DataFrame:

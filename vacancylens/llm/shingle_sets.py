@@ -11,8 +11,9 @@ from xxhash import xxh3_64_intdigest
 # 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Bits of a bitmap for each element in which two linked sets may differ. With more, fewer differences cancel out.
-BITS_PER_DIFFERENCE = 8
+# Bits of a bitmap for each part of its band, which makes over 32 for each element in which linked sets may differ. So
+# few differences cancel out, and the bound is tight. A bitmap folded to a fraction of that turns away most pairs first.
+BITS_PER_PART, FOLDS = 16, 4
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,10 @@ class Similarity:
         """Bands double in width. Band b cuts the hash range into 2 ** b parts, over twice as many as may differ."""
         return (2 * self.most_differences(size) + 15).bit_length()
 
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
+        """A bitmap that is wide enough for the set's largest partner."""
+        return bitmap(shingles, BITS_PER_PART * 2 ** self.band(self.largest_partner(len(shingles))))
+
 
 def tile_keys(shingles: np.ndarray, similarity: Similarity, commonness: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """For each size band in which the set can have a partner, keys of which that partner is sure to have one too.
@@ -84,46 +89,57 @@ def tile_keys(shingles: np.ndarray, similarity: Similarity, commonness: np.ndarr
 
 
 class Tile:
-    """Sets in order of size. Only those on different ``sides`` are compared."""
+    """Sizes and signatures of sets, in order of size. Sets are compared only if they differ in all ``labels``."""
 
-    def __init__(self, sets: Sequence[np.ndarray], sides: Sequence[int], similarity: Similarity):
-        self._sets, self._sides, self._similarity = sets, np.array(sides), similarity
-        self._sizes = np.array([len(shingles) for shingles in sets])
+    def __init__(self, sizes: list[int], bitmaps: list[np.ndarray], labels: list[list[int]], similarity: Similarity):
+        self._sizes, self._labels, self._similarity = np.array(sizes), np.array(labels), similarity
         self._band_ends = np.searchsorted(self._sizes, similarity.largest_partner(self._sizes), side="right")
-        n_bits = 64 * (BITS_PER_DIFFERENCE * similarity.most_differences(len(sets[-1])) // 64 + 1)
-        self._bitmaps = np.array([bitmap(shingles, n_bits) for shingles in sets])
-
-    def links(self) -> Iterator[tuple[int, int, float]]:
+        self._fine = np.array([folded(each, len(bitmaps[0])) for each in bitmaps])
+        self._coarse = folded(self._fine, len(bitmaps[0]) // FOLDS)
+
+    def contenders(self, groups: Sequence[int]) -> np.ndarray:
+        """Which sets might, by size and bitmap, link with one of another group."""
+        groups, contends = np.array(groups), np.zeros(len(groups), bool)
+        for one in range(len(groups)):
+            others = self._candidates(one, (groups != groups[one]) & ~(contends & contends[one]))
+            if len(others):
+                contends[one] = contends[others] = True
+        return contends
+
+    def links(self, sets: Sequence[np.ndarray]) -> Iterator[tuple[int, int, float]]:
         """The indexes and the similarity of every linked pair."""
-        for one in range(len(self._sets)):
-            for other in self._candidates(one, self._sides):
-                if similarity := self._link(one, other):
+        everyone = np.ones(len(sets), bool)
+        for one in range(len(sets)):
+            for other in self._candidates(one, everyone):
+                if similarity := self._link(sets[one], sets[other]):
                     yield one, other, similarity
 
-    def merge_groups(self, groups: Sequence[int]) -> list[int]:
+    def merge_groups(self, sets: Sequence[np.ndarray], groups: Sequence[int]) -> list[int]:
         """Given a group for each set, the least group that links connect it with.
 
         Pairs within a group are skipped, so a thousand near copies cost a thousand intersections, not half a million.
         """
         groups = np.array(groups)
-        for one in range(len(self._sets)):
-            for other in self._candidates(one, groups):
-                if groups[other] != groups[one] and self._link(one, other):
+        for one in range(len(sets)):
+            for other in self._candidates(one, groups != groups[one]):
+                if groups[other] != groups[one] and self._link(sets[one], sets[other]):
                     kept, absorbed = sorted((groups[one], groups[other]))
                     groups[groups == absorbed] = kept
         return groups.tolist()
 
-    def _candidates(self, one: int, groups: np.ndarray) -> np.ndarray:
-        """The later sets, of another side and group, that neither size nor bitmap rules out."""
+    def _candidates(self, one: int, wanted: np.ndarray) -> np.ndarray:
+        """The later sets, of those wanted, that neither labels, size nor bitmap rule out."""
         band = slice(one, self._band_ends[one])
-        others = one + np.flatnonzero((self._sides[band] != self._sides[one]) & (groups[band] != groups[one]))
-        both_sizes = self._sizes[one] + self._sizes[others]
-        bounds = most_overlap(self._bitmaps[one], self._bitmaps[others], both_sizes)
-        return others[self._similarity.links(bounds, both_sizes)]
-
-    def _link(self, one: int, other: int) -> float | None:
+        others = one + np.flatnonzero(wanted[band] & (self._labels[:, band] != self._labels[:, [one]]).all(axis=0))
+        for bitmaps in (self._coarse, self._fine):
+            if len(others):
+                both_sizes = self._sizes[one] + self._sizes[others]
+                bounds = most_overlap(bitmaps[one], bitmaps[others], both_sizes)
+                others = others[self._similarity.links(bounds, both_sizes)]
+        return others
+
+    def _link(self, smaller: np.ndarray, larger: np.ndarray) -> float | None:
         """The exact similarity, if it is enough."""
-        smaller, larger = self._sets[one], self._sets[other]
         overlap = np.count_nonzero(larger.take(np.searchsorted(larger, smaller), mode="clip") == smaller)
         both_sizes = len(smaller) + len(larger)
         return overlap / (both_sizes - overlap) if self._similarity.links(overlap, both_sizes) else None
@@ -135,6 +151,11 @@ def bitmap(shingles: np.ndarray, n_bits: int) -> np.ndarray:
     return np.packbits(flips & 1).view(np.uint64)
 
 
+def folded(bitmaps: np.ndarray, n_words: int) -> np.ndarray:
+    """The signatures as they would be with only ``n_words`` words, which must divide their width."""
+    return np.bitwise_xor.reduce(bitmaps.reshape(*bitmaps.shape[:-1], -1, n_words), axis=-2)
+
+
 def most_overlap(one: np.ndarray, others: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
     """An upper bound on the overlap: each bit in which two bitmaps differ takes an element that only one set has."""
     return (both_sizes - np.bitwise_count(one ^ others).sum(axis=-1, dtype=np.int64)) // 2
