@@ -49,8 +49,9 @@ def shuffled_bytes(spark, action):
 
     first_stage = so_far()
     action()
-    stages = map(context.statusStore().lastStageAttempt, range(first_stage, so_far()))
-    return sum(stage.shuffleWriteBytes() for stage in stages)
+    # Spark may already have forgotten the stages that it skipped.
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first_stage, so_far()))
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
 
 
 def _map_tasks(spark, stage):
