@@ -4,19 +4,22 @@ Terms are words and word pairs. A text's passages are its pieces (lines, cut aga
 consecutive pieces, and for the longer templates overlapping windows of about their size. A word lies in a fixed number
 of passages, so the work is linear in the length of a text.
 
-Two filters spare work and lose no match. A passage must have one of the templates' anchor words, and a template is
-tried only on texts that share enough of it.
+Two filters spare work and lose no match. A template is tried only on texts that share enough of it, which is settled
+during the scan, and only on passages that have one of its anchor words.
 """
 
+from collections.abc import Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.distributed import joins
 from vacancylens.distributed.joins import join_counted, shuffle_partitions
 from vacancylens.functions.columns import constant, let
 from vacancylens.llm.license_templates import ALL_RIGHTS_RESERVED
+from vacancylens.llm.quality_rules import STOP_WORDS
 from vacancylens.sources.scratch import staged
 
 # The weight of a term that no template has. It is low because notices come with names and years.
@@ -30,21 +33,23 @@ WORD_SHARE, ENOUGH_WORDS = 0.7, 8
 LINE_WORDS = 12
 
 # Rounding makes thresholds and ties independent of the order in which products are added.
-_DECIMALS = 9
+_DECIMALS, _SLACK = 9, 1e-8
 
 _PIECE_BREAK = r"\n|[.!?]\s++(?=\p{Lu})"
 _MOST_PIECES = 2
 _STRIDES_PER_WINDOW = 4
 
+_OUTLINE = "struct<id long, stride int, words_needed double, shares map<string, double>, anchors array<string>>"
+_CANDIDATES = "struct<ids array<long>, strides array<int>, anchors array<string>>"
+
 
 class TemplateIndex(NamedTuple):
-    """``postings`` has ``size`` rows, one for each term of each template. ``anchors`` is null if they are too many."""
+    """``postings`` has ``size`` rows, one for each term of each template."""
 
     idf: DataFrame
     postings: DataFrame
     templates: DataFrame
     size: int
-    anchors: Column
     min_similarity: float
 
     @classmethod
@@ -55,40 +60,70 @@ class TemplateIndex(NamedTuple):
         counts = staged(_counted_terms(worded, "id", "license", "stride"))
         size, n_licenses = counts.agg(F.count("*"), F.count_distinct("license")).first()
         idf = staged(counts.groupBy("term").agg(F.log((n_licenses + 1) / F.count_distinct("license")).alias("idf")))
-        weighted = staged(_with_shares(join_counted(counts, idf, ["term"], size), min_similarity))
-        anchors = None
-        if size <= joins.MAX_BROADCAST_ROWS:
-            anchors = sorted({term for (term,) in weighted.where("is_anchor").select("term").collect()})
-        postings = weighted.select("term", "id", "stride", "unit", "of_words_needed", "of_word_weight")
-        named = weighted.select("id", "license", "squared_norm").distinct()
-        return cls(idf, postings, named, size, constant(anchors, "array<string>"), min_similarity)
-
-    def may_match(self, text: Column, is_license_file: Column) -> Column:
-        """False only if no passage of the text can match."""
-        return is_license_file | self.anchors.isNull() | F.arrays_overlap(words(text), self.anchors)
+        weighted, weight = join_counted(counts, idf, ["term"], size), _tf() * F.col("idf")
+        # Whoever asks for much less similarity asks for fewer words too.
+        is_word, word_share = _is_word(F.col("term")), min(WORD_SHARE, 2 * min_similarity**2)
+        totals = staged(
+            weighted.groupBy("id", "license").agg(
+                F.sum(weight**2).alias("squared_norm"),
+                F.sum(F.when(is_word, weight**2)).alias("word_weight"),
+                F.least(word_share * F.count_if(is_word) - _SLACK, F.lit(ENOUGH_WORDS)).alias("words_needed"),
+            )
+        )
+        unit = (weight / F.sqrt("squared_norm")).alias("unit")
+        postings = join_counted(weighted, totals, ["id"], size).select("term", "id", "stride", "words_needed", unit)
+        return cls(idf, staged(postings), totals, size, min_similarity)
+
+    def candidates(self, text: Column, is_license_file: Column) -> Column:
+        """The ``ids``, ``strides`` and ``anchors`` of the templates worth trying on a text; null if there are none.
+
+        No passage shares more with a template than its text does. If the templates are too many for a query plan, all
+        are tried, and ``ids`` and ``anchors`` are null.
+        """
+        if self.size > joins.MAX_BROADCAST_ROWS:
+            return constant({"strides": self.postings.agg(F.collect_set("stride")).first()[0]}, _CANDIDATES)
+        # A cosine is at most the length of the template's unit vector on the shared terms.
+        least_covered = self.min_similarity**2 - _SLACK
+        shares = F.map_from_entries(F.collect_list(F.struct("term", F.col("unit") ** 2))).alias("shares")
+        outlines = [
+            row.asDict() | {"anchors": _anchors(row.shares, row.words_needed, least_covered)}
+            for row in self.postings.groupBy("id", "stride", "words_needed").agg(shares).collect()
+        ]
+        vocabulary, anchors = (
+            constant(sorted({term for outline in outlines for term in outline[part]}), "array<string>")
+            for part in ("shares", "anchors")
+        )
+        templates = constant(outlines, f"array<{_OUTLINE}>")
+
+        def among(own: Column) -> Column:
+            worded = _with_enough_words(templates, F.array_intersect(own, vocabulary), anchors)
+            by_words = F.when(is_license_file, templates).when(F.arrays_overlap(own, anchors), worded)
+            known = F.array_intersect(_terms(own), vocabulary)
+            return let(by_words, lambda left: F.when(F.size(left) > 0, _covered(left, known, least_covered)))
+
+        def summed_up(found: Column) -> Column:
+            needed = F.when(~is_license_file, F.array_distinct(F.flatten(found.anchors)))
+            strides = F.array_distinct(F.array_compact(found.stride))
+            return F.when(F.size(found) > 0, F.struct(found.id, strides, needed).cast(_CANDIDATES))
+
+        return let(let(words(text), among), summed_up)
 
     def best_matches(self, texts: DataFrame) -> DataFrame:
-        """``(key, match)`` for each ``(key, text, is_license_file)`` row with a passage that matches a template.
+        """``(key, match)`` for each ``(key, text, is_license_file, candidates)`` row with a passage that matches.
 
         Matches are ordered by their fields ``(grants, evidence, similarity, license)``. The evidence is the squared
         weight of the template's terms that the passage has, discounted by the share that it lacks.
         """
-        texts = texts.repartition(shuffle_partitions(texts), "key")
-        matches = self._matches(self._passages(texts.join(self._candidates(texts), "key")))
+        texts = texts.repartition(shuffle_partitions(texts), "key").select("*", "candidates.*")
+        shared_weight = F.col("covered_by_words") * F.col("squared_norm") / F.col("word_weight")
+        is_bare_name = F.col("is_license_file") & (shared_weight >= WORD_SHARE)
         evidence = F.round(F.col("covered") ** 2 * F.col("squared_norm"), 6).alias("evidence")
         match = F.struct((F.col("license") != ALL_RIGHTS_RESERVED).alias("grants"), evidence, "similarity", "license")
-        return self._joined(matches, self.templates, "id").groupBy("key").agg(F.max(match).alias("match"))
-
-    def _candidates(self, texts: DataFrame) -> DataFrame:
-        """``(key, ids, strides)`` of the templates worth trying. No passage shares more with one than its text does."""
-        terms = F.explode(F.array_distinct(let(words(F.col("text")), _terms))).alias("term")
         return (
-            self._joined(texts.select("key", "is_license_file", terms), self.postings, "term")
-            .groupBy("key", "is_license_file", "id", "stride")
-            .agg(*_overlap())
-            .where(_shares_enough(self.min_similarity))
+            self._joined(self._similar(self._passages(texts)), self.templates, "id")
+            .where((F.col("n_words") >= F.col("words_needed")) | is_bare_name)
             .groupBy("key")
-            .agg(F.collect_set("id").alias("ids"), F.collect_set("stride").alias("strides"))
+            .agg(F.max(match).alias("match"))
         )
 
     def _passages(self, texts: DataFrame) -> DataFrame:
@@ -103,7 +138,6 @@ class TemplateIndex(NamedTuple):
         return (
             texts.withColumn("pieces", pieces)
             .withColumn("words", F.flatten("pieces"))
-            .withColumn("anchors", F.when(~F.col("is_license_file"), F.array_intersect(self.anchors, "words")))
             .select("*", F.inline(F.concat(runs, windows)))
             .withColumn("start", F.explode(starts))
             .withColumn("words", passage.otherwise(F.slice("words", start, length)))
@@ -111,7 +145,7 @@ class TemplateIndex(NamedTuple):
             .select("key", "is_license_file", "ids", "length", "start", "words")
         )
 
-    def _matches(self, passages: DataFrame) -> DataFrame:
+    def _similar(self, passages: DataFrame) -> DataFrame:
         """Score the passages by one join on their terms. They are dealt out singly, so a long text uses many tasks."""
         passage = "key", "length", "start"
         spread = passages.repartition(shuffle_partitions(passages), *passage)
@@ -119,12 +153,18 @@ class TemplateIndex(NamedTuple):
         vectors = self._joined(_counted_terms(spread, *passage, "is_license_file", "ids"), self.idf, "term", "left")
         vectors = vectors.withColumn("own_unit", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*passage))))
         fits = (F.col("length") <= _MOST_PIECES) | (F.col("length") == _STRIDES_PER_WINDOW * F.col("stride"))
+        share, is_word = F.col("unit") ** 2, _is_word(F.col("term"))
         return (
             self._joined(vectors, self.postings, "term")
-            .where(F.array_contains("ids", F.col("id")) & fits)
+            .where((F.col("ids").isNull() | F.array_contains("ids", F.col("id"))) & fits)
             .groupBy(*passage, "is_license_file", "id")
-            .agg(F.round(F.sum(F.col("own_unit") * F.col("unit")), _DECIMALS).alias("similarity"), *_overlap())
-            .where((F.col("similarity") >= self.min_similarity) & _shares_enough(self.min_similarity))
+            .agg(
+                F.round(F.sum(F.col("own_unit") * F.col("unit")), _DECIMALS).alias("similarity"),
+                F.sum(share).alias("covered"),
+                F.sum(F.when(is_word, share)).alias("covered_by_words"),
+                F.count_if(is_word).alias("n_words"),
+            )
+            .where(F.col("similarity") >= self.min_similarity)
         )
 
     def _joined(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -147,6 +187,10 @@ def _counted_terms(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, F.explode(_terms(F.col("words"))).alias("term")).groupBy(*keep, "term").count()
 
 
+def _is_word(term: Column) -> Column:
+    return ~term.contains(" ")
+
+
 def _tf() -> Column:
     return 1 + F.log("count")
 
@@ -161,35 +205,40 @@ def _stride(n_words: Column) -> Column:
     return F.when(n_words > LINE_WORDS, F.ceil(F.pow(F.lit(2), half_doublings / 2)).cast("int"))
 
 
-def _with_shares(terms: DataFrame, min_similarity: float) -> DataFrame:
-    """Add to each term of a template what it contributes to ``_overlap``, and whether it is an anchor.
+def _with_enough_words(templates: Column, known_words: Column, anchors: Column) -> Column:
+    """The outlines of which a text has an anchor and enough words. Most texts end here, before any pair is formed."""
+
+    def has_enough(template: Column, known: Column, anchored: Column) -> Column:
+        n_shared = F.size(F.array_intersect(known, F.map_keys(template.shares)))
+        return F.arrays_overlap(template.anchors, anchored) & (n_shared >= template.words_needed)
+
+    def given(known: Column) -> Column:
+        anchored = F.array_intersect(anchors, known)
+        return let(anchored, lambda some: F.filter(templates, lambda template: has_enough(template, known, some)))
+
+    return let(known_words, given)
+
+
+def _covered(templates: Column, known_terms: Column, least_covered: float) -> Column:
+    """The outlines that have at least this share of their squared weight in a text's terms."""
+
+    def share(template: Column, known: Column) -> Column:
+        shared = F.array_intersect(known, F.map_keys(template.shares))
+        return F.aggregate(shared, F.lit(0.0), lambda total, term: total + template.shares[term])
+
+    return let(known_terms, lambda known: F.filter(templates, lambda each: share(each, known) >= least_covered))
+
+
+def _anchors(shares: Mapping[str, float], words_needed: float, least_covered: float) -> list[str]:
+    """Words of a template of which every matching passage has one, as the others cannot match without them.
 
-    A word is an anchor if a passage could match with no longer word of the template. So the longest word that a
-    matching passage shares is always one, and short words, which are the common ones, hardly ever are.
+    Those left out are the ones likely to be common: function words first, and then the shortest.
     """
-    template, weight, is_word = Window.partitionBy("id"), _tf() * F.col("idf"), ~F.col("term").contains(" ")
-    as_word, squared_norm = is_word.cast("int"), F.sum(weight**2).over(template)
-    words_needed = F.least(WORD_SHARE * F.sum(as_word).over(template), F.lit(ENOUGH_WORDS))
-    shares = {
-        "squared_norm": squared_norm,
-        "unit": weight / F.sqrt(squared_norm),
-        "of_words_needed": as_word / words_needed,
-        "of_word_weight": as_word * weight**2 / F.sum(as_word * weight**2).over(template),
-        "is_license_file": F.lit(False),
-    }
-    longest_word = F.array_max(F.transform(F.split("term", " "), lambda word: F.struct(F.length(word), word)))
-    so_far = terms.withColumns(shares).select("*", *_overlap(template.orderBy(longest_word)))
-    return so_far.withColumn("is_anchor", is_word & _shares_enough(min_similarity))
-
-
-def _overlap(window: WindowSpec | None = None) -> list[Column]:
-    """Sums over the terms that something shares with a template."""
-    summed = {"covered": F.col("unit") ** 2, "words_met": "of_words_needed", "named": "of_word_weight"}
-    return [(F.sum(each).over(window) if window else F.sum(each)).alias(name) for name, each in summed.items()]
-
-
-def _shares_enough(min_similarity: float) -> Column:
-    """A cosine is at most the length of the template's unit vector on the shared terms."""
-    slack = 10 ** (1 - _DECIMALS)
-    bare_name = F.col("is_license_file") & (F.col("named") >= WORD_SHARE - slack)
-    return (F.col("covered") >= min_similarity**2 - slack) & ((F.col("words_met") >= 1 - slack) | bare_name)
+    in_order = [term for term in shares if " " not in term]
+    in_order.sort(key=lambda word: (word not in STOP_WORDS, len(word), word))
+    places = {word: at for at, word in enumerate(in_order)}
+    gained = [0.0] * len(in_order)
+    for term, share in shares.items():
+        gained[max(map(places.get, term.split(" ")))] += share
+    so_far = enumerate(zip(in_order, accumulate(gained)), 1)
+    return [word for n_words, (word, covered) in so_far if n_words >= words_needed and covered >= least_covered]

@@ -7,6 +7,7 @@ of the licence file in its nearest ancestor directory.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.distributed.joins import join_counted
 from vacancylens.llm.documents import whole_text
 from vacancylens.llm.license_matching import TemplateIndex
@@ -34,16 +35,20 @@ def scan_licenses(
     no rows, and other columns are ignored.
     """
     index = TemplateIndex.of(built_in_templates(files.sparkSession) if templates is None else templates, min_similarity)
-    is_license_file = F.col("path").rlike(LICENSE_FILE).eqNullSafe(True)
+    texts = files.select(F.col("path").cast("string"), whole_text(), F.monotonically_increasing_id().alias("row_no"))
+    is_license_file, is_scored = F.col("is_license_file"), F.col("candidates").isNotNull()
     listed = staged(
-        files.select(F.col("path").cast("string"), whole_text(), F.monotonically_increasing_id().alias("row_no"))
-        .withColumn("is_license_file", is_license_file)
-        .withColumn("text", F.when(index.may_match(F.col("text"), F.col("is_license_file")), F.col("text")))
-        .withColumn("key", F.unhex(F.sha2(F.concat(F.col("is_license_file").cast("string"), "text"), 256)))
+        computed_once(
+            texts.withColumn("is_license_file", F.col("path").rlike(LICENSE_FILE).eqNullSafe(True)),
+            ["*"],
+            {"candidates": index.candidates(F.col("text"), is_license_file)},
+        )
+        .withColumn("text", F.when(is_scored, F.col("text")))
+        .withColumn("key", F.unhex(F.sha2(F.concat(is_license_file.cast("string"), "text"), 256)))
     )
     scored = listed.where(F.col("key").isNotNull())
-    texts = staged(scored.select("key", "text", "is_license_file").dropDuplicates(["key"]))
-    matches = staged(index.best_matches(texts))
+    distinct = staged(scored.drop("row_no", "path").dropDuplicates(["key"]))
+    matches = staged(index.best_matches(distinct))
     matched = join_counted(scored.select("row_no", "path", "key"), matches, ["key"], matches.count())
     stated = staged(matched.select("row_no", F.col("match").withField("stated_in", F.col("path")).alias("own")))
 
