@@ -13,6 +13,7 @@ whole size bands would be quadratic, so bands are first narrowed without losing
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones; nothing else is approximate.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, compress, groupby
@@ -165,10 +166,11 @@ class _Join:
     def all_tiles(self, members: DataFrame) -> DataFrame:
         """Put members into the tiles of their block with every block, but for pairs of blocks of ``settled`` ones."""
         settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-        like_open = F.least(F.greatest(F.sum(_weight(~settled)), F.lit(self.small_block)), F.lit(self.block_shingles))
+        # Pairs of blocks of this size are about as many as the partitions.
+        even_size = F.sum(_weight(~settled)) / math.sqrt(shuffle_partitions(members))
+        size = F.least(F.greatest(even_size, F.lit(self.small_block)), F.lit(self.block_shingles))
         sizes = members.groupBy("neighbourhood").agg(
-            _blocks_for(~settled, self.block_shingles).alias("n_open"),
-            _blocks_for(settled, like_open).alias("n_settled"),
+            _blocks_for(~settled, size).alias("n_open"), _blocks_for(settled, size).alias("n_settled")
         )
         blocks = _joined(members, _staged(sizes.where(n_open > 0)), ["neighbourhood"]).withColumn(
             "block", F.when(settled, n_open + _block_among(n_settled)).otherwise(_block_among(n_open))
