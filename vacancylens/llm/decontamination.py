@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.joins import join_counted
+from vacancylens.distributed.membership import WORD_BITS, BitSet
 from vacancylens.functions.columns import let
 from vacancylens.llm.documents import document_key, whole_text
 from vacancylens.sources.scratch import staged
@@ -31,9 +32,8 @@ class ContaminationRule:
     ``min_containment`` of its shingles stand at their places; 1 asks for the very same words. A document is
     contaminated if present windows cover at least ``min_hit_share`` of its words, and at least one.
 
-    Shingles are looked up by ``token_bits`` bits of their hash, so no broadcast table has more than 2 ** token_bits
-    rows however large the benchmark is. Each row tells its shingles apart by six more bits. Collisions only add
-    candidates.
+    Shingles are counted by ``token_bits`` bits of their hash, and screened by six more in a bit set of at most 32 MB,
+    however large the benchmark is. Collisions only add candidates.
     """
 
     window_words: int = 13
@@ -66,11 +66,11 @@ def find_contamination(
     widths = sorted(widths) or [rule.shingle_words]
     prefixes = staged(_prefixes(windows, _shingles(texts, widths, rule), rule))
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
-    candidates = staged(_candidates(_shingles(numbered, widths, rule), prefixes))
+    candidates = staged(_candidates(_shingles(numbered, widths, rule), prefixes, rule))
 
-    key, n_prefixes = ["hash", "offset", "length"], prefixes.count()
+    n_prefixes = prefixes.count()
     hits = staged(
-        join_counted(candidates.dropna(subset="stretch"), prefixes, key, n_prefixes)
+        _with_stretches(join_counted(candidates.dropna(subset="context"), prefixes, ["hash"], n_prefixes))
         .where(_contains(rule))
         .groupBy("row_no")
         .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_set").alias("item_sets"))
@@ -169,18 +169,18 @@ def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, rule: Contaminatio
     """
     width = _shingle_width(F.col("length"), rule)
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
-    shingles = (
+    shingles = staged(
         windows.groupBy("window", "length")
         .agg(F.struct(*halves).alias("item_set"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
         .withColumn("hash", _hash(F.split("window", " "), F.col("offset"), width, rule))
         .withColumn("token", _token(rule))
     )
-    tokens = shingles.select("token")
-    in_corpus = corpus_shingles.select("token").join(F.broadcast(tokens.distinct()), "token")
-    frequencies = in_corpus.union(tokens).groupBy("token").agg(F.count("*").alias("frequency"))
+    in_corpus = _bit_set(shingles, rule).filter(corpus_shingles, F.col("hash"))
+    tokens = in_corpus.select("token").union(shingles.select("token"))
+    frequencies = staged(tokens.groupBy("token").agg(F.count("*").alias("frequency")))
     by_rarity = (
-        shingles.join(F.broadcast(frequencies), "token")
+        join_counted(shingles, frequencies, ["token"], frequencies.count())
         .groupBy("window", "length", "item_set")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token", "hash", "offset"))).alias("shingles"))
     )
@@ -188,26 +188,33 @@ def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, rule: Contaminatio
     return by_rarity.select("*", F.inline(F.slice("shingles", 1, may_miss + 1))).drop("shingles", "frequency")
 
 
-def _candidates(corpus_shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The stretches where a prefix token puts a window, and at least one row, without stretch, for any other text.
+def _bit_set(shingles: DataFrame, rule: ContaminationRule) -> BitSet:
+    return BitSet.of(shingles.select("hash").distinct(), F.col("hash"), rule.token_bits + WORD_BITS)
 
-    A large benchmark takes up many of the tokens. Their ``marks`` turn away nearly all shingles that merely collide
-    with one, before any stretch is cut and stored.
+
+def _candidates(corpus_shingles: DataFrame, prefixes: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """The shingles that may be in a prefix, each with the words around it that a window could cover.
+
+    Any other text has at least one row, without a ``context``.
     """
-    places = prefixes.groupBy("token").agg(
-        F.collect_set(F.struct("offset", "length")).alias("places"), F.bit_or(_mark()).alias("marks")
-    )
-    probed = (
-        corpus_shingles.join(F.broadcast(places), "token", "left")
-        .withColumn("places", F.when(F.col("marks").bitwiseAND(_mark()) != 0, F.col("places")))
-        .where(F.col("places").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
-        .select("row_no", "document_key", "words", "position", "hash", F.inline_outer("places"))
+    position = F.col("position")
+    first = F.greatest(position - rule.window_words + 1, F.lit(0))
+    context = F.when(F.col("in_prefix"), F.slice("words", first + 1, position - first + rule.window_words))
+    return (
+        _bit_set(prefixes, rule)
+        .flag(corpus_shingles, F.col("hash"), "in_prefix")
+        .where(F.col("in_prefix") | (F.coalesce(position, F.lit(0)) == 0))
+        .withColumns({"n_words": F.size("words").cast("long"), "context_start": first, "context": context})
+        .select("row_no", "document_key", "n_words", "position", "hash", "context_start", "context")
     )
-    n_words, start = F.size("words"), F.col("position") - F.col("offset")
-    within_bounds = (start >= 0) & (start + F.col("length") <= n_words)
-    stretch = F.when(within_bounds, F.slice("words", start + 1, F.col("length")))
-    measured = probed.withColumns({"n_words": n_words.cast("long"), "start": start, "stretch": stretch})
-    return measured.drop("words", "position")
+
+
+def _with_stretches(pairs: DataFrame) -> DataFrame:
+    """A shared shingle fixes where its window would lie. Keep those that fit the text, with the words found there."""
+    start = F.col("position") - F.col("offset")
+    within_bounds = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    stretch = F.when(within_bounds, F.slice("context", start - F.col("context_start") + 1, F.col("length")))
+    return pairs.where(within_bounds).withColumns({"start": start, "stretch": stretch})
 
 
 def _contains(rule: ContaminationRule) -> Column:
