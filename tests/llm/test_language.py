@@ -1,14 +1,23 @@
+import math
+import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
 from tests.support.tables import read_rows
 from vacancylens.llm import queries
 from vacancylens.llm.byte_network import ByteNetwork
-from vacancylens.llm.language import NetworkSettings, fit_language_model, identify_language, keep_identified
-from vacancylens.llm.sampling import SampleBounds, balanced, bounded, class_sizes
+from vacancylens.llm.language import (
+    LanguageModel,
+    NetworkSettings,
+    fit_language_model,
+    identify_language,
+    keep_identified,
+)
+from vacancylens.llm.sampling import SampleBounds, draw_sample, text_digest
 
 QUICK = NetworkSettings(steps=80)
 LABELLED = [(seed, prose(60, seed, language), language) for language in SYLLABLES for seed in range(20)]
@@ -38,6 +47,53 @@ def test_gradients_agree_with_finite_differences():
         assert rise == pytest.approx(2 * (gradient * step).sum(), rel=0.02)
 
 
+def test_predictions_against_plain_loops(spark, model):
+    network = model.network
+
+    def probabilities(window):
+        patches = (np.concatenate([network.embedding[byte] for byte in window[at : at + 5]]) for at in range(124))
+        responses = [(patch @ network.kernels).tolist() for patch in patches]
+        features = [max(max(own) - threshold, 0) for own, threshold in zip(zip(*responses), network.thresholds)]
+        odds = [math.exp(math.sumprod(features, own) + bias) for own, bias in zip(network.weights.T, network.biases)]
+        return [each / sum(odds) for each in odds]
+
+    def predicted(text):
+        if not any(map(str.isalpha, text or "")):
+            return "und", 0
+        content = re.sub(rb"[^a-z'\x80-\xff-]+", b" ", f" {text} ".lower().encode())
+        votes = dict.fromkeys(model.languages, 0)
+        for start in range(0, len(content), 128):
+            window = content[start : start + 128]
+            for language, probability in zip(votes, probabilities(window.ljust(128, b"\0"))):
+                votes[language] += probability * sum(not 128 <= byte < 192 for byte in window)
+        return max(votes, key=votes.get), pytest.approx(max(votes.values()) / sum(votes.values()), abs=1e-4)
+
+    mixed = [(n, f"{prose(5 * n, n, 'aa')} {prose(50, n, 'cc')}") for n in range(20)]
+    for row in identify_language(documents(spark, LABELLED + mixed + odd_rows()), model).collect():
+        assert (row.lang_pred, row.score) == predicted(row.text)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    network = ByteNetwork(2, (2,), 1, 1, np.random.default_rng(0))
+    network.weights[:] = 0
+    assert LanguageModel(("aa", "bb"), network).predict(["either"]) == [("aa", 0.5)]
+
+
+@pytest.mark.parametrize("length", [125_000, 500_000])
+def test_very_long_texts_teach(spark, length):
+    rows = [(seed, prose(length // 5, seed, language)[:length], language) for language in SYLLABLES for seed in (0, 1)]
+    learnt = fit_language_model(documents(spark, rows), settings=QUICK)
+    assert [language for language, _ in learnt.predict([prose(60, "new", each) for each in SYLLABLES])] == [*SYLLABLES]
+
+
+def test_many_copies_of_a_line_teach_as_much_as_one(spark):
+    corpus = documents(spark, LABELLED).select("text", "lang")
+    copies = spark.range(400_000).select(F.lit("schung ä keit").alias("text"), F.lit("bb").alias("lang"))
+    once, flooded = (fit_language_model(corpus.union(more), settings=QUICK) for more in (copies.limit(1), copies))
+    assert flooded.languages == tuple(SYLLABLES) and np.array_equal(flooded.network.kernels, once.network.kernels)
+    assert {language for language, _ in flooded.predict([prose(60, seed, "bb") for seed in range(60)])} == {"bb"}
+
+
 def test_held_out_accuracy(spark, sample_folder):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_folder, "documents")}
     rows = queries.predicted_languages(spark, sample_folder).collect()
@@ -77,9 +133,20 @@ def test_without_examples_everything_is_undetermined(spark):
     assert identify_language(documents(spark, []), untrained).collect() == []
 
 
-def test_a_training_sample_is_balanced_and_bounded(spark):
-    rows = spark.range(5_000).selectExpr("if(id < 40, 'rare', 'common') AS label", "lpad(id, 10, '0') AS text")
-    drawn = balanced(rows, class_sizes(rows), "text", 100)
-    assert class_sizes(drawn)["rare"] == 40 and 30 < class_sizes(drawn)["common"] < 70
-    assert bounded(drawn, SampleBounds(documents=25, characters=10**6)).count() == 25
-    assert bounded(rows, SampleBounds(documents=500, characters=1_005)).count() == 100
+@pytest.mark.parametrize(
+    "bounds, taken",
+    [
+        (SampleBounds(documents=101, characters=10**6), {"common": 60, "long": 1, "rare": 40}),
+        (SampleBounds(documents=25, characters=10**6), {"common": 12, "long": 1, "rare": 12}),
+        (SampleBounds(documents=500, characters=3_005), {"common": 60, "long": 1, "rare": 40}),
+        (SampleBounds(documents=1, characters=1), {"common": 1, "long": 1, "rare": 1}),
+    ],
+)
+def test_a_training_sample_is_balanced_and_bounded_and_loses_no_class(spark, bounds, taken):
+    rows = spark.range(5_000).selectExpr(
+        "CASE WHEN id = 0 THEN 'long' WHEN id <= 40 THEN 'rare' ELSE 'common' END AS label",
+        "lpad(id, if(id = 0, 2000, 10), '0') AS text",
+    )
+    sample = draw_sample(rows.union(rows), rows.union(rows).select("label", *text_digest()), bounds)
+    assert sample.available == {"common": 4_959, "long": 1, "rare": 40}
+    assert sample.taken == taken == dict(sample.texts.groupBy("label").count().collect())

@@ -1,12 +1,16 @@
+import math
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support.tables import read_rows
 from vacancylens.llm import queries
-from vacancylens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from vacancylens.llm.toxicity import FitSettings, NoisyOrLoss, ToxicityModel, fit_toxicity_model, score_toxicity
 
 # Made-up insults.
 INSULTS = ["grubnik", "vexmaw", "blorkface", "blorkhead", "blorky"]
@@ -32,6 +36,79 @@ def test_document_labels_teach_which_sentences_offend(model):
     assert score > 0.9
 
 
+def sentences(text):
+    """A sentence starts with a word, and ends with its line or with stops that no word follows at once."""
+    at = 0
+    while first := re.compile(r"\w").search(text, at):
+        end = re.compile(r"[.!?]++(?!\w)[.!?。]*|。[.!?。]*|(?=\n)|\Z").search(text, first.start())
+        at = end.end()
+        yield first.start(), at
+
+
+def test_scores_and_offending_sentences_against_plain_loops(spark, model):
+    def shows(word, cue):
+        if cue.endswith("-"):
+            return word.startswith(cue[:-1]) and 1 <= len(word) - len(cue[:-1]) <= 4
+        return f"{word} ".startswith(cue)
+
+    def probability(sentence):
+        words = re.findall(r"\w+", sentence.lower())
+        logit = model.bias + sum(weight for cue, weight in model.weights.items() if any(shows(w, cue) for w in words))
+        return 1 / (1 + math.exp(-logit))
+
+    words, stops = [*INSULTS, "GRUBNIKS", "vexmawish", "blo", "fine"], [". ", "\n", "?! ", ".", "。", ", ", "... "]
+    remarks = [f"{stops[n % 7]}{words[n % 9]}{stops[n % 5]}{words[n % 4]}" for n in range(90)]
+    rows = [(n, f"{prose(n, -n)}{remark} {prose(9, n)}") for n, remark in enumerate(remarks)]
+    scored = score_toxicity(documents(spark, rows + odd_rows()), model).collect()
+    assert any(row.offending_sentences for row in scored)
+    for row in scored:
+        each = [(start, end, probability(row.text[start:end])) for start, end in sentences(row.text or "")]
+        assert row.score == pytest.approx(1 - (1 - model.leak) * math.prod(1 - score for *_, score in each))
+        offending = [(start, end, pytest.approx(score)) for start, end, score in each if score >= 0.5]
+        assert list(map(tuple, row.offending_sentences)) == offending
+
+
+def test_gradients_agree_with_finite_differences():
+    bags = [(True, 2, [[0], [1, 2]]), (False, 0, [[1], [1, 3]]), (True, 0, []), (False, 5, []), (True, 1, [[3]])]
+
+    def loss(values):
+        *weights, bias, leak_logit = values
+        total = 0
+        for toxic, n_plain, cued in bags:
+            logits = [leak_logit, *[bias] * n_plain, *(bias + sum(weights[cue] for cue in cues) for cues in cued)]
+            harmless = math.prod(1 / (1 + math.exp(logit)) for logit in logits)
+            total -= math.log(1 - harmless) if toxic else 3 * math.log(harmless)
+        return total
+
+    values = np.array([0.5, 2.0, 0.1, 1.2, -2.0, -3.0])
+    table = pa.table(dict(zip(["label", "n_plain", "sentences"], zip(*bags))))
+    gradients = np.hstack(NoisyOrLoss(table, clean_weight=3).gradients(values[:4], *values[4:]))
+    assert gradients == pytest.approx([(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(6)])
+
+
+@pytest.mark.parametrize("length", [125_000, 500_000])
+def test_very_long_texts_teach(spark, length):
+    filler = (f"{prose(500, 'filler')}. " * 200)[:length]
+    corpus = documents(spark, [(n, f"{filler}. You {'grubnik' if n % 2 else 'there'}! {'x' * n}") for n in range(8)])
+    learnt = fit_toxicity_model(corpus, labels(spark, [(n, n % 2) for n in range(8)]))
+    assert [score >= 0.5 for score, _ in learnt.judge(["What a grubnik.", filler])] == [True, False]
+
+
+def test_many_labelled_copies_teach_as_much_as_one_and_a_limit_on_cues_warns(spark):
+    corpus = documents(spark, [(-n, f"{prose(20, n)}. You {'grubnik' if n % 2 else 'there'}!") for n in range(1, 41)])
+
+    def fitted(n_copies, **settings):
+        copies = spark.range(n_copies).select(F.col("id").alias("doc_id"), F.lit("vexmaw").alias("text"))
+        rows = copies.union(corpus.select("doc_id", "text"))
+        marks = rows.select("doc_id", (~F.col("text").endswith("there!")).alias("toxic"))
+        return fit_toxicity_model(rows, marks, settings=FitSettings(**settings))
+
+    flooded = fitted(400_000)
+    assert flooded == fitted(1) and flooded.judge(["grubnik"])[0][0] >= 0.5
+    with pytest.warns(UserWarning, match="max_cues keeps 2 of"):
+        fitted(1, max_cues=2)
+
+
 def test_sentences_combine_by_noisy_or():
     model = ToxicityModel({"grubnik ": 40 + np.log(0.3 / 0.7)}, bias=-40, leak=0.1)
     [(score, offences)] = model.judge(["A grubnik, grubnik. Nothing. Grubnik! Grubniks"])

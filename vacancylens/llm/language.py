@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from vacancylens.llm.byte_network import ByteNetwork
 from vacancylens.llm.documents import whole_text
-from vacancylens.llm.sampling import SampleBounds, balanced, bounded, class_sizes
+from vacancylens.llm.sampling import SampleBounds, draw_sample, text_digest
 from vacancylens.llm.text_functions import annotate, text_function
 from vacancylens.schemas import DOUBLE, TEXT, schema_of
 
@@ -65,13 +65,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on a bounded sample to which all languages contribute equally.
 
-    Rows without a language or without a letter teach nothing, and copies count once. With nothing to learn from,
-    the model knows no language and answers ``und``.
+    Rows without a language or without a letter teach nothing, and copies count once. Every other language is learnt,
+    however few or long its texts. With nothing to learn from, the model knows no language and answers ``und``.
     """
-    labelled = documents.select(F.col("lang").cast(TEXT).alias("label"), whole_text()).dropna(subset="label")
-    drawn = balanced(labelled, class_sizes(labelled), "text", sample.documents).where(F.col("text").rlike(r"\p{L}"))
+    teaching = documents.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}"))
+    drawn = draw_sample(teaching, teaching.select(F.col("lang").alias("label"), *text_digest()), sample)
     examples = {}
-    for row in sorted(bounded(drawn, sample).collect(), key=lambda row: (row.label, row.draw)):
+    for row in sorted(drawn.texts.collect(), key=lambda row: (row.label, row.draw)):
         examples.setdefault(row.label, []).append(_folded(row.text))
     random = np.random.default_rng(settings.seed)
     network = ByteNetwork(len(examples), settings.widths, settings.filters_per_width, settings.dimensions, random)
@@ -86,6 +86,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that sorts first. Each
     row is judged alone, without a shuffle, and keeps its other columns, unless they bear one of these two names.
+    No rows give no rows.
     """
     return annotate(documents, model.predict, PREDICTION)
 

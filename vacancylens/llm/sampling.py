@@ -1,47 +1,99 @@
-"""Bounded samples of labelled rows to fit classifiers on. They do not depend on how a table is partitioned."""
+"""Bounded samples of labelled texts to fit classifiers on. They depend on neither partitioning nor copies."""
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from vacancylens.distributed.joins import join_counted
+from vacancylens.distributed.workers import record_batch
 from vacancylens.functions.columns import constant
+from vacancylens.llm.documents import whole_text
 from vacancylens.sources.scratch import staged
 
 MAX_CLASSES = 10_000
 
+# A class puts forward about twice its share of the documents and this many more, which leaves no chance of too few.
+SPARE_CANDIDATES = 64
+
+_CHOSEN = pa.schema({"label": pa.string(), "draw": pa.int64(), "length": pa.int32()})
+
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """The most documents, and the most characters in all, that a classifier is fitted on."""
+    """The most documents, and the most characters in all, that a classifier is fitted on.
+
+    Texts are taken whole, however long. Every class gives at least one, even if that exceeds these bounds.
+    """
 
     documents: int
     characters: int
 
+    def __post_init__(self):
+        if min(self.documents, self.characters) < 1:
+            raise ValueError("The bounds of a sample must be positive")
+
+
+class Sample(NamedTuple):
+    """Distinct ``(label, text, draw)`` rows, and for each label how many texts were taken and how many there are."""
+
+    texts: DataFrame
+    taken: dict[str, int]
+    available: dict[str, int]
+
 
-def class_sizes(rows: DataFrame) -> dict[str, int]:
-    """The number of rows for each value of ``label``, which must not be null."""
-    sizes = rows.groupBy(F.col("label").cast("string").alias("label")).count().orderBy("label").take(MAX_CLASSES + 1)
+def text_digest() -> list[Column]:
+    """``draw`` and ``length``, which stand in for a text until it has been chosen."""
+    return [F.xxhash64(whole_text()).alias("draw"), F.length(whole_text()).alias("length")]
+
+
+def draw_sample(documents: DataFrame, labelled: DataFrame, bounds: SampleBounds) -> Sample:
+    """Choose among rows of a non-null ``label`` and a ``text_digest``, and fetch those texts from ``documents``.
+
+    The classes share both bounds equally, and what one leaves unused goes to the others. Labels become strings.
+    """
+    distinct = staged(labelled.select(F.col("label").cast("string"), "draw", "length").distinct())
+    available = _class_sizes(distinct)
+    wanted = 2 * _largest_share(available.values(), bounds.documents) + SPARE_CANDIDATES
+    rates = constant({label: wanted / size for label, size in available.items()}, "map<string, double>")
+    chosen = _in_turns(distinct.where(F.col("draw") / 2.0**64 + 0.5 <= rates[F.col("label")]).collect(), bounds)
+    orders = documents.sparkSession.createDataFrame(pa.table(record_batch(chosen, _CHOSEN)))
+    texts = join_counted(documents.select(whole_text(), *text_digest()), orders, ["draw", "length"], len(chosen))
+    taken = {label: len(list(rows)) for label, rows in groupby(sorted(chosen), lambda row: row.label)}
+    return Sample(staged(texts.select("label", "text", "draw").distinct()), taken, available)
+
+
+def _class_sizes(rows: DataFrame) -> dict[str, int]:
+    sizes = rows.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1)
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"A column with more than {MAX_CLASSES} different values is no label to learn")
     return dict(sizes)
 
 
-def balanced(rows: DataFrame, sizes: dict[str, int], key: str, total: int) -> DataFrame:
-    """About ``total`` rows, drawn by the hash of ``key``, to which each class gives an equal share or all it has."""
-    rates = constant({label: total / len(sizes) / size for label, size in sizes.items()}, "map<string, double>")
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(2**53)) / 2**53 < rates[F.col("label").cast("string")])
+def _largest_share(sizes: Collection[int], total: int) -> int:
+    """What the largest class gets if each takes an equal share of what the smaller ones have left."""
+    share = 0
+    for served, size in enumerate(sorted(sizes)):
+        share = min(size, total // (len(sizes) - served))
+        total -= share
+    return share
 
 
-def bounded(rows: DataFrame, bounds: SampleBounds) -> DataFrame:
-    """Distinct ``(label, text, draw)`` rows, taken in the random order of ``draw`` until a bound is reached.
-
-    A text that would take more than a hundredth of the characters is passed over.
-    """
-    texts = rows.select("label", "text").where(F.length("text") <= bounds.characters // 100).distinct()
-    sample = staged(texts.withColumn("draw", F.xxhash64("label", "text")))
-    drawn = sample.select("draw", F.length("text").alias("length")).orderBy("draw").take(bounds.documents)
-    totals = accumulate(row.length for row in drawn)
-    draws = [row.draw for row, total in zip(drawn, totals) if total <= bounds.characters]
-    return sample.where(F.col("draw") <= max(draws, default=None))
+def _in_turns(candidates: Iterable[Row], bounds: SampleBounds) -> list[Row]:
+    """The class that has asked for the least part of either bound offers its next text, which is taken if it fits."""
+    turns = []
+    for _, rows in groupby(sorted(candidates), lambda row: row.label):
+        characters = 0
+        for n_documents, row in enumerate(rows):
+            turns.append((max(n_documents / bounds.documents, characters / bounds.characters), row))
+            characters += row.length
+    chosen, characters = [], 0
+    for asked_for, row in sorted(turns):
+        if not asked_for or (len(chosen) < bounds.documents and characters + row.length <= bounds.characters):
+            chosen.append(row)
+            characters += row.length
+    return chosen

@@ -7,6 +7,7 @@ that no cue shows. Fitting that to document labels teaches the model which sente
 
 import math
 import re
+import warnings
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from vacancylens.distributed.workers import map_batches
 from vacancylens.llm.documents import doc_id, whole_text
 from vacancylens.llm.optimizer import Adam
-from vacancylens.llm.sampling import SampleBounds, balanced, bounded, class_sizes
-from vacancylens.llm.text_functions import annotate, chunks
+from vacancylens.llm.sampling import SampleBounds, draw_sample, text_digest
+from vacancylens.llm.text_functions import annotate, text_chunks
 
 TRAINING_SAMPLE = SampleBounds(documents=12_000, characters=40_000_000)
 STEM_LENGTHS = range(3, 9)
@@ -41,15 +42,15 @@ _BAGS = pa.schema({"n_plain": pa.int64(), "sentences": pa.list_(pa.list_(pa.int3
 
 @dataclass(frozen=True)
 class FitSettings:
-    """Candidates are the ``max_cues`` cues with the greatest G statistic, if that is at least ``min_evidence`` and they
-    are ``min_lift`` times as common in toxic documents as in clean ones.
+    """Candidates are the cues with a G statistic of at least ``min_evidence`` that are ``min_lift`` times as common in
+    toxic documents as in clean ones. ``max_cues``, if given, keeps the strongest and warns if any are left out.
 
     Each unit of weight costs ``sparsity``, so a candidate keeps one only if it explains what others leave unexplained.
     """
 
     min_evidence: float = 6.0
     min_lift: float = 2.0
-    max_cues: int = 20_000
+    max_cues: int | None = None
     sparsity: float = 0.45
     steps: int = 400
     learning_rate: float = 0.3
@@ -88,20 +89,21 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``(doc_id, toxic)`` labels, on a bounded sample of their documents, half of them toxic if possible.
 
-    Classes are weighted back to their shares of all labels. Null labels and ids are ignored, a document labelled both
-    ways is toxic, and copies count once. Without toxic examples, every text scores close to 0.
+    Classes are weighted back to their shares of all labelled texts. Null labels and ids are ignored, a document
+    labelled both ways is toxic, and copies count once. Texts of any length take part. Without toxic examples, or
+    without any rows, every text scores close to 0.
     """
     marked = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     verdicts = marked.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    all_sizes = class_sizes(verdicts)
-    drawn = balanced(verdicts, all_sizes, "doc_id", sample.documents).orderBy(F.hash("doc_id")).limit(sample.documents)
-    texts = bounded(documents.select(doc_id(), whole_text()).join(F.broadcast(drawn), "doc_id"), sample)
-    sizes = class_sizes(texts)
-    cues = _candidate_cues(texts, sizes.get("true", 0), sizes.get("false", 0), settings)
-    bags = annotate(texts, _bag_maker(cues), _BAGS).drop("text").toArrow().sort_by("draw")
-    stands_for = {label: all_sizes[label] / size for label, size in sizes.items()}
-    clean_weight = stands_for.get("false", 1) / stands_for.get("true", 1)
-    weights, bias, leak = _fit_noisy_or(bags, len(cues), clean_weight, settings)
+    digests = documents.select(doc_id(), *text_digest()).distinct()
+    drawn = draw_sample(documents, digests.join(verdicts, "doc_id"), sample)
+    texts = drawn.texts.withColumn("label", F.col("label").cast("boolean"))
+    cues = _candidate_cues(texts, drawn.taken.get("true", 0), drawn.taken.get("false", 0), settings)
+    bags = annotate(texts, _bag_maker(cues), _BAGS).drop("text").toArrow()
+    bags = bags.sort_by([("draw", "ascending"), ("label", "ascending")])
+    stands_for = {label: drawn.available[label] / size for label, size in drawn.taken.items()}
+    loss = NoisyOrLoss(bags, clean_weight=stands_for.get("false", 1) / stands_for.get("true", 1))
+    weights, bias, leak = _fit_noisy_or(loss, len(cues), settings)
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}, bias, leak)
 
 
@@ -110,7 +112,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Those are ``(start, end, score)``, in code points, for sentences that score at least 0.5 alone. A null or empty
     text has none and scores the model's leak. Each row is judged alone, without a shuffle, and keeps its other
-    columns, unless they bear one of these two names.
+    columns, unless they bear one of these two names. No rows give no rows.
     """
     return annotate(documents, model.judge, VERDICT)
 
@@ -140,7 +142,7 @@ def _candidate_cues(texts: DataFrame, n_toxic: int, n_clean: int, settings: FitS
     """The cues that a larger share of toxic than of clean documents hold, by a likelihood-ratio test."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        for rows in text_chunks(batches):
             toxic, either = Counter(), Counter()
             for row in rows.to_pylist():
                 cues = set(chain.from_iterable(map(_cues_of, set(_WORD.findall(row["text"].lower())))))
@@ -163,7 +165,10 @@ def _candidate_cues(texts: DataFrame, n_toxic: int, n_clean: int, settings: FitS
         .where(toxic * n_clean >= settings.min_lift * clean * n_toxic)
         .where(F.col("evidence") >= settings.min_evidence)
     )
-    return [row.cue for row in candidates.orderBy(F.desc("evidence"), "cue").take(settings.max_cues)]
+    cues = [cue for _, cue in sorted(candidates.select(-F.col("evidence"), "cue").collect())]
+    if settings.max_cues is not None and len(cues) > settings.max_cues:
+        warnings.warn(f"max_cues keeps {settings.max_cues} of {len(cues)} candidate cues", stacklevel=3)
+    return cues[: settings.max_cues]
 
 
 def _bag_maker(cues: Sequence[str]) -> Callable[[Sequence[str]], list[tuple]]:
@@ -178,34 +183,46 @@ def _bag_maker(cues: Sequence[str]) -> Callable[[Sequence[str]], list[tuple]]:
     return bags
 
 
-def _fit_noisy_or(
-    bags: pa.Table, n_cues: int, clean_weight: float, settings: FitSettings
-) -> tuple[np.ndarray, float, float]:
-    """Non-negative cue weights, the sentence bias and the leak that make the labels of the bags most likely."""
-    toxic, n_plain = bags["label"].to_numpy(), bags["n_plain"].to_numpy()
-    by_document = bags["sentences"].combine_chunks()
-    by_sentence = by_document.flatten()
-    document_of, sentence_of = (pc.list_parent_indices(lists).to_numpy() for lists in (by_document, by_sentence))
-    cue_of = by_sentence.flatten().to_numpy()
+class NoisyOrLoss:
+    """Minus the log likelihood of the labels of ``(label, n_plain, sentences)`` bags, clean ones being weighted."""
 
-    # Sentences without a cue are all but harmless, or else length alone would make a text toxic.
-    highest_bias = -14.0
-    weights, bias, leak_logit = np.zeros(n_cues), np.array(highest_bias), np.array(-14.0)
-    optimizer = Adam([weights, bias, leak_logit])
-    for rate in np.linspace(settings.learning_rate, 0, settings.steps, endpoint=False):
-        logits = bias + np.bincount(sentence_of, weights[cue_of], len(by_sentence))
+    def __init__(self, bags: pa.Table, clean_weight: float):
+        by_document = bags["sentences"].combine_chunks()
+        by_sentence = by_document.flatten()
+        self._toxic, self._n_plain = bags["label"].to_numpy(), bags["n_plain"].to_numpy()
+        self._document_of = pc.list_parent_indices(by_document).to_numpy()
+        self._sentence_of = pc.list_parent_indices(by_sentence).to_numpy()
+        self._cue_of = by_sentence.flatten().to_numpy()
+        self._clean_weight = clean_weight
+        self.mean_sentences = (self._n_plain.sum() + len(by_sentence)) / max(len(bags), 1)
+
+    def gradients(self, weights: np.ndarray, bias: np.ndarray, leak_logit: np.ndarray) -> list[np.ndarray]:
+        logits = bias + np.bincount(self._sentence_of, weights[self._cue_of], len(self._document_of))
         # The hazard is minus the logarithm of the probability that a document is harmless.
-        hazard = np.bincount(document_of, np.logaddexp(0, logits), len(bags)) + (
-            n_plain * np.logaddexp(0, bias) + np.logaddexp(0, leak_logit)
+        hazard = np.bincount(self._document_of, np.logaddexp(0, logits), len(self._toxic)) + (
+            self._n_plain * np.logaddexp(0, bias) + np.logaddexp(0, leak_logit)
         )
-        slope = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
-        by_logit = slope[document_of] * _sigmoid(logits)
-        gradients = [
-            np.bincount(cue_of, by_logit[sentence_of], n_cues) + settings.sparsity,
-            by_logit.sum() + (slope * n_plain).sum() * _sigmoid(bias),
+        slope = np.where(self._toxic, np.exp(-hazard) / np.expm1(-hazard), self._clean_weight)
+        by_logit = slope[self._document_of] * _sigmoid(logits)
+        return [
+            np.bincount(self._cue_of, by_logit[self._sentence_of], len(weights)),
+            by_logit.sum() + (slope * self._n_plain).sum() * _sigmoid(bias),
             slope.sum() * _sigmoid(leak_logit),
         ]
-        optimizer.step(gradients, rate)
+
+
+def _fit_noisy_or(loss: NoisyOrLoss, n_cues: int, settings: FitSettings) -> tuple[np.ndarray, float, float]:
+    """Non-negative cue weights, the sentence bias and the leak that make the labels most likely."""
+    # Sentences without a cue are all but harmless, or else length alone would make a text toxic.
+    highest_bias = -14.0
+    # A word whose cues are all candidates starts out as suspect as the rest of its document together. From zero, its
+    # share of the blame in a long text would never outweigh the cost of a weight.
+    weights = np.full(n_cues, math.log1p(loss.mean_sentences) / (1 + len(STEM_LENGTHS) + len(ENDING_LENGTHS)))
+    bias, leak_logit = np.array(highest_bias), np.array(-14.0)
+    optimizer = Adam([weights, bias, leak_logit])
+    for rate in np.linspace(settings.learning_rate, 0, settings.steps, endpoint=False):
+        by_weight, *by_others = loss.gradients(weights, bias, leak_logit)
+        optimizer.step([by_weight + settings.sparsity, *by_others], rate)
         np.maximum(weights, 0, out=weights)
         np.minimum(bias, highest_bias, out=bias)
     return weights, float(bias), float(_sigmoid(leak_logit))
