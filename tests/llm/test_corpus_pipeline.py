@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -42,13 +44,40 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_folder, t
     assert_same_rows(packed.select("doc_id", "ids"), zip(texts, ids))
 
 
-@pytest.mark.parametrize("stage, dropped", [(0, 5), (1, 1), (2, 0), (3, 0), (4, 0)])
-def test_stages_take_odd_rows_and_empty_tables(spark, data_folder, stage, dropped):
-    _, apply = corpus_pipeline.STAGES[stage]
-    result = apply(spark, with_clashing_columns(documents(spark, odd_rows())), data_folder)
-    if "piece" in result.columns:
-        result = result.where("piece = 0")
-    else:
-        assert result.columns == DOCUMENTS.names
-    assert len(result.collect()) == len(odd_rows()) - dropped
-    assert apply(spark, documents(spark, []), data_folder).collect() == []
+def odd_corpus(spark):
+    return with_clashing_columns(documents(spark, odd_rows()))
+
+
+def test_without_labels_the_language_stage_drops_only_texts_without_a_letter(spark, data_folder):
+    kept = corpus_pipeline.keep_known_languages(spark, odd_corpus(spark), data_folder)
+    assert_same_rows(kept, documents(spark, [row for row in odd_rows() if any(map(str.isalpha, row[1] or ""))]))
+
+
+def test_with_labels_the_network_judges_odd_rows(spark, data_folder):
+    labelled = [(100 + n, prose(150, n, language), language) for n, language in enumerate(list(SYLLABLES) * 10)]
+    corpus = with_clashing_columns(documents(spark, [*labelled, *odd_rows(), (200, None, "aa"), (201, "12", "dd")]))
+    kept = Counter(row[:2] for row in corpus_pipeline.keep_known_languages(spark, corpus, data_folder).collect())
+    in_a_language = Counter(row[:2] for row in labelled + odd_rows() if (row[1] or "").count(" ") > 10)
+    assert all(kept[row] == copies for row, copies in in_a_language.items())
+    assert all(any(map(str.isalpha, text or "")) for _, text in kept)
+
+
+def test_the_middle_stages_change_odd_rows_only_as_stated(spark, data_folder):
+    unique, clean, masked = (stage(spark, odd_corpus(spark), data_folder) for _, stage in corpus_pipeline.STAGES[1:4])
+    assert unique.columns == clean.columns == masked.columns == DOCUMENTS.names
+    assert_same_rows(unique, documents(spark, set(odd_rows())))
+    assert_same_rows(clean, documents(spark, odd_rows()))
+    assert_same_rows(masked, [(*row, None, None, None if row[1] is None else len(row[1])) for row in odd_rows()])
+
+
+def test_packing_keeps_every_id_of_odd_rows(spark, data_folder):
+    pieces = corpus_pipeline.pack_into_sequences(spark, odd_corpus(spark), data_folder).collect()
+    doc_ids, texts = zip(*odd_rows())
+    expected = Counter((doc_id, each) for doc_id, ids in zip(doc_ids, token_ids(BYTE_BPE, texts, 0)) for each in ids)
+    assert Counter((row.doc_id, each) for row in pieces for each in np.frombuffer(row.ids, "<u4").tolist()) == expected
+    assert sum(row.piece == 0 for row in pieces) == len(texts)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_an_empty_table_stays_empty(spark, data_folder, name):
+    assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), data_folder).collect() == []

@@ -36,7 +36,7 @@ def brute_force(rows, settings):
         overall = shares(sum(by_source.values(), Counter()), kept)
         each = {source: shares(own, kept) for source, own in by_source.items()}
         for source, own in each.items():
-            apart = {other: sum(abs(own[term] - each[other][term]) for term in kept) for other in each.keys() - {source}}
+            apart = {other: sum(abs(own[t] - each[other][t]) for t in kept) for other in each.keys() - {source}}
             ahead = {t.decode(): own[t] - overall[t] for t in kept if by_source[source][t] and own[t] > overall[t]}
             distances += ranked((lang, source), apart)
             leading += ranked((lang, source), ahead)[: settings.top_terms]
@@ -44,7 +44,7 @@ def brute_force(rows, settings):
 
 
 def mixed_corpus():
-    """Sources with habits of their own, terms around the threshold, tied terms and sources, and groups without terms."""
+    """Sources with their own habits, terms around the threshold, tied terms and sources, and groups without terms."""
     draw, vocabulary = random.Random(0), [first + second for first in "abcÉé漢" for second in ("", *"mnopqrstuvXYZ")]
     rows = []
     for n in range(150):

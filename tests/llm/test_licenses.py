@@ -56,7 +56,7 @@ def test_headers_license_files_and_inheritance(spark, as_if_large):
 
 
 def test_a_notice_inside_an_ordinary_header_overrides_the_license_file(spark):
-    about = ["Reads the sensor and keeps a running mean.", "Call init() once.", "Author: Ada Example", "See the manual."]
+    about = ["Reads a sensor and keeps a running mean.", "Call init() once.", "Author: Ada Example", "See the manual."]
 
     def header(mark, line, at):
         return "".join(f"{mark} {each}\n" for each in [*about[:at], line, *about[at:], ""]) + "run()\n"

@@ -6,8 +6,12 @@ from tests.llm.corpora import BYTE_BPE, documents, edited, prose
 from tests.support.failures import losing_shuffle_output
 from tests.support.tables import assert_same_rows
 from vacancylens.llm.decontamination import find_contamination
+from vacancylens.llm.divergence import AuditSettings, audit_sources
 from vacancylens.llm.jaccard_join import group_similar
 from vacancylens.llm.packing import cut_into_pieces, pack_pieces
+from vacancylens.llm.resampling import rank_documents
+from vacancylens.llm.secret_rules import SecretRule
+from vacancylens.llm.secret_scan import BlobLedger
 from vacancylens.llm.token_shards import read_stored_documents, write_token_shards
 from vacancylens.llm.tokenizing import DocumentEncoder, tokenizer_file
 from vacancylens.sources.scratch import new_folder
@@ -30,13 +34,27 @@ def contaminated(corpus):
     return find_contamination(corpus, corpus.where("doc_id < 10").withColumnRenamed("doc_id", "item_id"))
 
 
-@pytest.mark.parametrize("operator", [packed, stored, contaminated, group_similar], ids=lambda each: each.__name__)
+def resampled(corpus):
+    return rank_documents(corpus, corpus.where("doc_id < 10"))
+
+
+def scanned(corpus):
+    ledger = BlobLedger(corpus.sparkSession, new_folder(corpus.sparkSession, "ledger"))
+    return ledger.scan(corpus, [SecretRule("word", "thing")]).versions
+
+
+def audited(corpus):
+    audit = audit_sources(corpus.withColumn("source", corpus.doc_id % 5), AuditSettings(min_documents=10))
+    return audit.distances.union(audit.terms)
+
+
+@pytest.mark.parametrize(
+    "operator", [packed, stored, contaminated, group_similar, resampled, scanned, audited], ids=lambda f: f.__name__
+)
 def test_results_survive_the_loss_of_shuffle_output(spark, configure, operator):
     rows = list(enumerate(TEXTS))
     expected = operator(documents(spark, rows)).collect()
-    # With more tasks than cores, some have yet to fetch their input when it is lost.
-    partitions = 2 * spark.sparkContext.defaultParallelism
-    configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     with losing_shuffle_output(spark):
         actual = operator(documents(spark, rows)).collect()
     assert_same_rows(actual, expected)

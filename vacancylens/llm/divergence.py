@@ -1,8 +1,8 @@
 """How far the sources of a corpus differ in their use of words, and which terms set each one apart.
 
 Within a language, each source has a smoothed distribution over the language's frequent terms. Shares are whole
-numbers, so every figure is exact. All the work is done on digests of the terms (``term_digests``) and on numbers for the
-sources. Text is joined back only for what is reported.
+numbers, so every figure is exact. All the work is done on digests of the terms (``term_digests``) and on numbers for
+the sources. Text is joined back only for what is reported.
 """
 
 from dataclasses import dataclass

@@ -61,7 +61,8 @@ def pack_pieces(
 
     Any other length is an error. All other columns are carried along, so drop ``ids`` if only the layout is needed.
     Repeated rows each get a place of their own, and no rows give no sequences. The pieces are first stored and counted,
-    unless an estimate ``n_pieces`` is given; it only sets the number of tasks.
+    unless an estimate ``n_pieces`` is given; it only sets the number of tasks. Where several gaps would give the same
+    sum of squares, the tightest takes the piece.
     """
     pieces = pieces.drop("sequence_id", "offset")
     if n_pieces is None:

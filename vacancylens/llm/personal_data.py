@@ -193,7 +193,7 @@ def find_personal_data(
     Positions are code points from 0, the end excluded. At the default ``min_score``, valid matches of the core kinds
     are reported whatever their context, even where they overlap. A match of another kind is left out if earlier
     spans cover it. A null or empty text has no spans. Each row is judged alone, without a shuffle, and keeps its
-    other columns but one named ``spans``.
+    other columns but one named ``spans``. No rows give no rows.
     """
 
     def spans_of(texts: list[str]) -> list[tuple]:

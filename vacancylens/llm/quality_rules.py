@@ -86,6 +86,10 @@ def judge_quality(
 
     A value on a threshold passes. A null or blank text has counts of zero and no ratios, so it can fail only a rule
     on ``words``. Each row is judged alone and keeps its other columns, unless they bear the name of an added one.
+    No rows give no rows.
+
+    The default ``stop_words`` cover English, German, French and Spanish only, so clean text of 30 words or more in any
+    other language fails ``stop_word_share``. For such a corpus, pass its own stop words or leave that rule out.
     """
 
     def verdict(counts: Column) -> Column:
