@@ -36,7 +36,10 @@ def run_log(spark: SparkSession, results_folder: str, name: str) -> Iterator[dic
 
 @contextmanager
 def counting_unread(pages: DataFrame, log: dict) -> Iterator[DataFrame]:
-    """Log, by reason, the files of a folder that could not be read. The block must compute the pages it is given."""
+    """Log, by reason, the files of a folder that could not be read.
+
+    The block must store what it makes of the pages before any shuffle, as Spark drops the counts of an empty one.
+    """
     if "read_fault" not in pages.columns:
         yield pages
         return

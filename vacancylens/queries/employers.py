@@ -1,11 +1,13 @@
-"""The employers in the ``jobs`` table."""
+"""The employers in the ``jobs`` table and in the saved adverts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators import demand, employers
+from vacancylens.plans import registers
 from vacancylens.queries import sql_parts as sql
-from vacancylens.sources.tables import read_table
+from vacancylens.sources.scratch import new_folder
+from vacancylens.sources.tables import read_for_parsing, read_rates, read_table
 
 _ACTIVE = f"""(
     SELECT job_year, {sql.EMPLOYER} AS employer, count(*) AS matched_jobs
@@ -60,3 +62,9 @@ def group_employer_spellings(spark: SparkSession, data_folder: str) -> DataFrame
 def grouped_employers_per_year(spark: SparkSession, data_folder: str, rule: TitleRule = SOFTWARE_JOBS) -> DataFrame:
     """The employer indicator beside what it would be with spellings grouped: how far misspellings inflate it."""
     return employers.grouped_employers_per_year(read_table(spark, data_folder, "jobs"), rule)
+
+
+def build_employer_register(spark: SparkSession, data_folder: str, results_folder: str | None = None) -> DataFrame:
+    """The employers of the saved adverts, told into UK and overseas ones by the currency that they pay in."""
+    pages, rates = read_for_parsing(spark, data_folder, "adverts"), read_rates(spark, data_folder)
+    return registers.build_employer_register(spark, pages, results_folder or new_folder(spark, "results"), rates=rates)

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.operators import periods, reconcile
-from vacancylens.plans import merge
+from vacancylens.plans import merge, registers
 from vacancylens.queries import sql_parts as sql
 from vacancylens.schemas import JOB_FIELDS
 from vacancylens.sources.scratch import new_folder
-from vacancylens.sources.tables import read_table
+from vacancylens.sources.tables import read_for_parsing, read_table
 
 _BOTH = f"(SELECT *, 'first' AS side FROM {sql.FIRST} UNION ALL SELECT *, 'second' FROM {sql.SECOND})"
 
@@ -138,5 +138,12 @@ SELECT filename, field_name,
 FROM ({_VALUE_SETS}) WHERE first_set <> second_set"""
 
 
+def resolve_advert_identities(spark: SparkSession, data_folder: str, results_folder: str | None = None) -> DataFrame:
+    """Which records of the saved pages and of both collectors are the same advert, whatever their file names say."""
+    pages = read_for_parsing(spark, data_folder, "adverts")
+    archives = dict(zip(("jobs", "jobs_second"), _collectors(spark, data_folder)))
+    return registers.resolve_advert_identities(spark, pages, archives, results_folder or new_folder(spark, "results"))
+
+
 def _collectors(spark: SparkSession, data_folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_folder, "jobs"), read_table(spark, data_folder, "jobs_second")
