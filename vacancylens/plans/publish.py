@@ -1,5 +1,6 @@
 """The two yearly indicators: software jobs advertised, and the employers that advertised them."""
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators.demand import employer_tallies, yearly_indicators
+from vacancylens.operators.intervals import Bootstrap, indicator_intervals
 from vacancylens.plans.analyse import SUMMARY_HEADERS
 from vacancylens.plans.running import describe, load_jobs, run_log, side_by_side
 from vacancylens.sources.filesystem import child, publish_table
@@ -51,3 +53,19 @@ def publish_yearly_indicators(
         )
         log.update(input=describe(source), **totals.get)
     return indicators
+
+
+def publish_confidence_intervals(
+    spark: SparkSession,
+    source: JobSource,
+    results_folder: str,
+    rule: TitleRule = SOFTWARE_JOBS,
+    bootstrap: Bootstrap = Bootstrap(),
+) -> DataFrame:
+    """Write each year's share and pay of jobs of interest, with their intervals, to ``indicator_intervals.parquet``."""
+    name = "indicator_intervals"
+    with run_log(spark, results_folder, name) as log:
+        intervals = indicator_intervals(load_jobs(spark, source, results_folder, name), rule, bootstrap)
+        published = publish_table(intervals, child(results_folder, f"{name}.parquet"))
+        log.update(input=describe(source), **asdict(bootstrap))
+    return published

@@ -1,9 +1,11 @@
-"""Quartiles, distinct counts, overlaps and frequent titles, estimated from sketches."""
+"""Quartiles, distinct counts, overlaps and frequent titles, estimated from sketches; and confidence intervals."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators import sketches
+from vacancylens.operators.intervals import Bootstrap
+from vacancylens.plans.publish import publish_confidence_intervals
 from vacancylens.queries.snapshots import read_archive
 from vacancylens.sources.filesystem import child, publish_table
 from vacancylens.sources.scratch import new_folder
@@ -34,3 +36,11 @@ def approx_snapshot_overlap(spark: SparkSession, data_folder: str) -> DataFrame:
 def approx_frequent_titles(spark: SparkSession, data_folder: str, share: float = sketches.FREQUENT_SHARE) -> DataFrame:
     """Each year's most common job titles, found without keeping a count for every rare one."""
     return sketches.approx_frequent_titles(read_table(spark, data_folder, "jobs"), share)
+
+
+def indicator_confidence_intervals(
+    spark: SparkSession, data_folder: str, results_folder: str | None = None, seed: int = 0
+) -> DataFrame:
+    """95% intervals around each year's share and pay of jobs of interest, to tell trends from noise."""
+    jobs, results_folder = read_table(spark, data_folder, "jobs"), results_folder or new_folder(spark, "results")
+    return publish_confidence_intervals(spark, jobs, results_folder, bootstrap=Bootstrap(seed=seed))
