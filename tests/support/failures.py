@@ -23,8 +23,8 @@ def losing_shuffle_output(spark):
             last_stage = rows._jdf.queryExecution().toRdd()
             if not (lost_tasks := _map_tasks(spark, last_stage)):
                 return action(rows, *arguments, **options)
-            tasks = DataFrame(spark._jsparkSession.internalCreateDataFrame(last_stage, rows._jdf.schema(), False), spark)
-            is_early = F.spark_partition_id() % 2 == 0
+            over_stage = spark._jsparkSession.internalCreateDataFrame(last_stage, rows._jdf.schema(), False)
+            tasks, is_early = DataFrame(over_stage, spark), F.spark_partition_id() % 2 == 0
             finished = checkpoint(tasks.where(is_early))
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
             redone = checkpoint(tasks.where(~is_early))

@@ -28,7 +28,7 @@ def awkward_records(n_records, seed):
 
 
 @pytest.mark.parametrize("line_end, many_splits", [("\n", False), ("\r\n", True)])
-def test_records_are_whole_and_numbered_wherever_they_are_cut(spark, request, configure, tmp_path, line_end, many_splits):
+def test_records_are_whole_and_numbered_wherever_cut(spark, request, configure, tmp_path, line_end, many_splits):
     if many_splits:
         request.getfixturevalue("as_if_large")
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})

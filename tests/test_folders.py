@@ -70,21 +70,29 @@ def test_a_location_gets_the_folder_that_suits_it(monkeypatch):
         assert [type(folder_at(location)) for location in locations] == [MountedFolder, for_s3, FlatFolder]
 
 
+def unread_by_job(spark, saved, results):
+    ingest.ingest_advert_folder(spark, saved, results, date(2025, 3, 1))
+    for job in (ingest.ingest_new_files, ingest.compact_advert_folder, quality.quarantine_adverts):
+        job(spark, saved, results)
+    logs = "ingest_2025-03-01", "ingest_new_files_1", "compact_advert_folder", "quarantine_adverts"
+    return [read_log(results, name)["files_unread"] for name in logs]
+
+
+def test_an_empty_folder_has_no_unread_files(spark, tmp_path):
+    (tmp_path / "saved").mkdir()
+    assert not any(any(counts.values()) for counts in unread_by_job(spark, str(tmp_path / "saved"), str(tmp_path)))
+
+
 def test_unread_files_keep_their_row_with_the_reason_and_are_counted(spark, tmp_path, monkeypatch, caplog):
-    objects = {"ABC100": PAGE, "ABC101": "NoSuchKey", "ABC102": "AccessDenied", "ABC103": PAGE * 9, "ABC104": "NoSuchKey"}
+    contents = PAGE, "NoSuchKey", "AccessDenied", PAGE * 9, "NoSuchKey"
+    objects = {f"ABC10{number}": content for number, content in enumerate(contents)}
     monkeypatch.setattr("vacancylens.sources.adverts.folder_at", lambda location: bucket(tmp_path, objects))
     monkeypatch.setattr("vacancylens.sources.adverts.LONGEST_VALUE_BYTES", 100)
     faults = [None, "vanished", "forbidden", "too_large", "vanished"]
     expected = [(name, None if fault else PAGE.decode(), fault) for name, fault in zip(objects, faults)]
     assert_same_rows(scan_advert_folder(spark, "saved").select("filename", "html", "read_fault"), expected)
 
-    results = str(tmp_path / "results")
-    assert ingest.ingest_advert_folder(spark, "saved", results, date(2025, 3, 1)).count() == len(objects)
-    jobs = ingest.ingest_new_files, ingest.compact_advert_folder, quality.quarantine_adverts
-    for job in jobs:
-        job(spark, "saved", results)
-    for name in ("ingest_2025-03-01", "ingest_new_files_1", "compact_advert_folder", "quarantine_adverts"):
-        assert read_log(results, name)["files_unread"] == {"vanished": 2, "forbidden": 1, "too_large": 1}
+    assert unread_by_job(spark, "saved", str(tmp_path)) == [{"vanished": 2, "forbidden": 1, "too_large": 1}] * 4
     assert caplog.text.count("could not be read") == 4
 
 

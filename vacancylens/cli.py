@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 from vacancylens.functions.salary import DEFAULT_RATES, PLAUSIBLE_PAY, Rates, SalaryLimits, legacy_rates
 from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators.demand import HISTOGRAM_BIN_DAYS
-from vacancylens.plans import analyse, archives, end_to_end, ingest, merge, publish, quality
+from vacancylens.operators.intervals import Bootstrap
+from vacancylens.plans import analyse, archives, end_to_end, ingest, merge, publish, quality, registers
 from vacancylens.schemas import ADVERT_FETCHES
 from vacancylens.session import build_session
 from vacancylens.sources.tables import rates_from
@@ -26,6 +27,7 @@ _ARGUMENTS = {
     "first": {"help": f"the input that wins: {_JOBS_TABLE}"},
     "second": {"help": _JOBS_TABLE},
     "files": {"nargs": "+", "help": "archives, each a single jobs CSV file"},
+    "archives": {"nargs": "*", "help": f"each {_JOBS_TABLE}"},
     "feed": {"help": "the folder in which downloads arrive as Parquet files"},
     "results": {"help": "the results folder"},
     "table": {"help": "the folder of the stored table"},
@@ -42,6 +44,9 @@ _ARGUMENTS = {
     "--regex": {"action": "store_true", "help": "read the terms as regular expressions"},
     "--unique": {"action": "store_true", "help": "keep exactly one row per filename"},
     "--restart": {"action": "store_true", "help": "run the stages that have already finished again"},
+    "--level": {"type": float, "default": Bootstrap.level, "help": "the confidence level of the intervals"},
+    "--resamples": {"type": int, "default": Bootstrap.resamples, "help": "how often the employers are drawn anew"},
+    "--seed": {"type": int, "default": Bootstrap.seed, "help": "the seed of the resamples"},
     "--keep": {"choices": ("all", "latest", "health"), "default": "all", "help": "what the table holds"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes" (default: stop when caught up)'},
 }
@@ -109,6 +114,22 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     publish.publish_yearly_indicators(spark, args.jobs, args.results, _date(args), _rule(args))
 
 
+def _intervals(spark: SparkSession, args: Arguments) -> None:
+    """Put confidence intervals around each year's share and pay of jobs of interest."""
+    bootstrap = Bootstrap(args.level, args.resamples, args.seed)
+    publish.publish_confidence_intervals(spark, args.jobs, args.results, _rule(args), bootstrap)
+
+
+def _identities(spark: SparkSession, args: Arguments) -> None:
+    """Work out which saved and archived records are the same advert."""
+    registers.resolve_advert_identities(spark, args.adverts, {path: path for path in args.archives}, args.results)
+
+
+def _register(spark: SparkSession, args: Arguments) -> None:
+    """Build the register of UK and overseas employers."""
+    registers.build_employer_register(spark, args.adverts, args.results, _rule(args), _rates(spark, args))
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Ingest, merge with an archive of jobs, analyse and publish, resuming after a stop."""
     settings = _rule(args), _rates(spark, args), _limits(args), args.bin_days
@@ -155,6 +176,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "analyse": (_analyse, ("results", "--jobs", "--date", "--bin-days", *_TERMS)),
     "backfill": (_backfill, ("results", *_TERMS)),
     "publish": (_publish, ("jobs", "results", "--date", *_TERMS)),
+    "intervals": (_intervals, ("jobs", "results", "--level", "--resamples", "--seed", *_TERMS)),
+    "identities": (_identities, ("adverts", "archives", "results")),
+    "register": (_register, ("adverts", "results", *_TERMS, *_RATES)),
     "run": (_run, ("adverts", "jobs", "results", "--date", "--restart", "--bin-days", *_TERMS, *_PAY)),
     "restate": (_restate, ("adverts", "results", "--archive", "--date", "--restart", "--bin-days", *_TERMS, *_PAY)),
     "revisions": (_revisions, ("results", *_TERMS)),
