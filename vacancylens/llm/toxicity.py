@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.workers import map_batches
-from vacancylens.llm.documents import doc_id, whole_text
+from vacancylens.llm.documents import doc_id
 from vacancylens.llm.optimizer import Adam
 from vacancylens.llm.sampling import SampleBounds, draw_sample, text_digest
 from vacancylens.llm.text_functions import annotate, text_chunks
