@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.distributed import joins
+from vacancylens.distributed.evaluation import computed_once
 from vacancylens.distributed.joins import join_counted, shuffle_partitions
 from vacancylens.functions.columns import constant, let
 from vacancylens.llm.license_templates import ALL_RIGHTS_RESERVED
@@ -74,7 +75,7 @@ class TemplateIndex(NamedTuple):
         postings = join_counted(weighted, totals, ["id"], size).select("term", "id", "stride", "words_needed", unit)
         return cls(idf, staged(postings), totals, size, min_similarity)
 
-    def candidates(self, text: Column, is_license_file: Column) -> Column:
+    def candidates(self, text: Column, is_license_file: bool = False) -> Column:
         """The ``ids``, ``strides`` and ``anchors`` of the templates worth trying on a text; null if there are none.
 
         No passage shares more with a template than its text does. If the templates are too many for a query plan, all
@@ -97,12 +98,12 @@ class TemplateIndex(NamedTuple):
 
         def among(own: Column) -> Column:
             worded = _with_enough_words(templates, F.array_intersect(own, vocabulary), anchors)
-            by_words = F.when(is_license_file, templates).when(F.arrays_overlap(own, anchors), worded)
+            by_words = templates if is_license_file else F.when(F.arrays_overlap(own, anchors), worded)
             known = F.array_intersect(_terms(own), vocabulary)
             return let(by_words, lambda left: F.when(F.size(left) > 0, _covered(left, known, least_covered)))
 
         def summed_up(found: Column) -> Column:
-            needed = F.when(~is_license_file, F.array_distinct(F.flatten(found.anchors)))
+            needed = F.lit(None) if is_license_file else F.array_distinct(F.flatten(found.anchors))
             strides = F.array_distinct(F.array_compact(found.stride))
             return F.when(F.size(found) > 0, F.struct(found.id, strides, needed).cast(_CANDIDATES))
 
@@ -111,10 +112,14 @@ class TemplateIndex(NamedTuple):
     def best_matches(self, texts: DataFrame) -> DataFrame:
         """``(key, match)`` for each ``(key, text, is_license_file, candidates)`` row with a passage that matches.
 
+        Licence files have too many copies to be vetted during the scan, and get their candidates here.
+
         Matches are ordered by their fields ``(grants, evidence, similarity, license)``. The evidence is the squared
         weight of the template's terms that the passage has, discounted by the share that it lacks.
         """
-        texts = texts.repartition(shuffle_partitions(texts), "key").select("*", "candidates.*")
+        found = F.coalesce("candidates", self.candidates(F.col("text"), is_license_file=True))
+        vetted = computed_once(texts.repartition(shuffle_partitions(texts), "key"), ["*"], {"found": found})
+        texts = vetted.where(F.col("found").isNotNull()).select("key", "text", "is_license_file", "found.*")
         shared_weight = F.col("covered_by_words") * F.col("squared_norm") / F.col("word_weight")
         is_bare_name = F.col("is_license_file") & (shared_weight >= WORD_SHARE)
         evidence = F.round(F.col("covered") ** 2 * F.col("squared_norm"), 6).alias("evidence")

@@ -7,7 +7,6 @@ of the licence file in its nearest ancestor directory.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.evaluation import computed_once
 from vacancylens.distributed.joins import join_counted
 from vacancylens.llm.documents import whole_text
 from vacancylens.llm.license_matching import TemplateIndex
@@ -36,14 +35,11 @@ def scan_licenses(
     """
     index = TemplateIndex.of(built_in_templates(files.sparkSession) if templates is None else templates, min_similarity)
     texts = files.select(F.col("path").cast("string"), whole_text(), F.monotonically_increasing_id().alias("row_no"))
-    is_license_file, is_scored = F.col("is_license_file"), F.col("candidates").isNotNull()
+    is_license_file = F.col("is_license_file")
     listed = staged(
-        computed_once(
-            texts.withColumn("is_license_file", F.col("path").rlike(LICENSE_FILE).eqNullSafe(True)),
-            ["*"],
-            {"candidates": index.candidates(F.col("text"), is_license_file)},
-        )
-        .withColumn("text", F.when(is_scored, F.col("text")))
+        texts.withColumn("is_license_file", F.col("path").rlike(LICENSE_FILE).eqNullSafe(True))
+        .withColumn("candidates", F.when(~is_license_file, index.candidates(F.col("text"))))
+        .withColumn("text", F.when(is_license_file | F.col("candidates").isNotNull(), F.col("text")))
         .withColumn("key", F.unhex(F.sha2(F.concat(is_license_file.cast("string"), "text"), 256)))
     )
     scored = listed.where(F.col("key").isNotNull())
