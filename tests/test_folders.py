@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from datetime import date, timezone
+from threading import Barrier
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from pyspark.errors import PythonException
 from tests.support.buckets import MODIFIED, connector
 from tests.support.tables import assert_same_rows, read_log
 from vacancylens.plans import ingest, quality
-from vacancylens.sources.adverts import scan_advert_folder
+from vacancylens.sources.adverts import READS_PER_TASK, scan_advert_folder
 from vacancylens.sources.flat_folders import FlatFolder, MountedFolder, S3Folder, folder_at
 from vacancylens.sources.listing import cuts_after, list_files
 
@@ -41,6 +42,27 @@ def test_many_tasks_share_the_listing_of_an_s3_folder(spark, tmp_path):
     assert max(by_task.values()) < len(names) / 5 and by_task.total() < 2 * len(names)
 
 
+def test_a_task_has_several_requests_open_on_one_client(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    objects = {f"ABC{100 + number}": PAGE * number for number in range(3 * READS_PER_TASK)}
+    folder = bucket(tmp_path, objects)
+
+    def connect():
+        """A client that answers only when a full set of requests is waiting."""
+        client, all_waiting = folder.connect(), Barrier(READS_PER_TASK, timeout=60)
+        answer = client.get_object
+
+        def get_object(**request):
+            all_waiting.wait()
+            return answer(**request)
+
+        client.get_object = get_object
+        return client
+
+    pages = scan_advert_folder(spark, S3Folder(folder.location, connect)).select("filename", "html")
+    assert_same_rows(pages, [(name, content.decode()) for name, content in objects.items()])
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.sets(st.text("ab0é🙂", min_size=1, max_size=5), min_size=1).map(sorted))
 def test_cuts_ascend_from_the_last_name(names):

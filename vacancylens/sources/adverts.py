@@ -4,7 +4,8 @@ Spark's own file scan holds every name in the submitting process, skips empty an
 colon. Here the folder is first listed into a table, and the files that it names are then read in parallel.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import chain
 
@@ -24,6 +25,9 @@ PageSource = DataFrame | str
 FILES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 16 * 2**20
 
+# Fetching a small file is mostly waiting, so a task has this many requests open. A boto3 client pools ten.
+READS_PER_TASK = 10
+
 # No Spark value can be longer.
 LONGEST_VALUE_BYTES = 2**31 - 2**10
 
@@ -79,16 +83,15 @@ def _read_files(listed: DataFrame, folder: FlatFolder, read_strays: bool) -> Dat
         except PermissionError:
             return None, FORBIDDEN
 
+    def row_of(file: dict) -> tuple:
+        outcome = content(file["filename"], file["file_bytes"]) if file["wanted"] else (None, None)
+        return *map(file.get, LISTING.names), *outcome
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, size = [], 0
-        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            html, fault = content(file["filename"], file["file_bytes"]) if file.pop("wanted") else (None, None)
-            files.append((*file.values(), html, fault))
-            size += len(html or b"")
-            if size >= BYTES_PER_BATCH or len(files) == FILES_PER_BATCH:
-                yield record_batch(files, _FILES)
-                files, size = [], 0
-        yield record_batch(files, _FILES)
+        with ThreadPoolExecutor(READS_PER_TASK) as readers:
+            for files in _by_batch(chain.from_iterable(batch.to_pylist() for batch in batches)):
+                folder.open()
+                yield record_batch([*readers.map(row_of, files)], _FILES)
 
     name, html = (F.col(column).cast("string") for column in ("filename", "html"))
     wanted = (is_advert_file(name) | read_strays).alias("wanted")
@@ -97,6 +100,19 @@ def _read_files(listed: DataFrame, folder: FlatFolder, read_strays: bool) -> Dat
     return files.select(name, "saved_at", "file_bytes", is_advert_file(name).alias("is_advert"), html, "read_fault")
 
 
+def _by_batch(files: Iterable[dict]) -> Iterator[list[dict]]:
+    """Runs of files that fill one batch, by their listed sizes. No more than one run is ever being read."""
+    run, size = [], 0
+    for file in files:
+        run.append(file)
+        size += file["file_bytes"] if file["wanted"] else 0
+        if size >= BYTES_PER_BATCH or len(run) == FILES_PER_BATCH:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def _opened(spark: SparkSession, path: str) -> FlatFolder:
     return folder_at(qualified(spark, path))
 

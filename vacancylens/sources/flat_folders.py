@@ -30,6 +30,10 @@ class FlatFolder:
 
     location: str
 
+    def open(self) -> Any:
+        """The connection, which the first call makes. From then on, several threads may read at once."""
+        return self._located
+
     def read(self, name: bytes) -> bytes:
         """A file's content. Every kind of folder raises ``FileNotFoundError`` or ``PermissionError`` where they fit."""
         system, path = self._located
@@ -77,6 +81,9 @@ class S3Folder(FlatFolder):
 
     connect: Callable[[], Any] = _default_s3_client
 
+    def open(self) -> Any:
+        return self._client
+
     def files_after(self, name: str) -> Iterator[File]:
         """The files with greater names, in order. A page is fetched only when the one before has been used up."""
         bucket, prefix = self._address
