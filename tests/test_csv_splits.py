@@ -7,11 +7,12 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support.failures import shuffled_bytes
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, physical_plan
 from vacancylens.sources.csv_splits import numbered_records
-from vacancylens.sources.jobs_csv import read_jobs
+from vacancylens.sources.jobs_csv import read_jobs, write_csv
 
 HEADER = ["filename", "job title", "location"]
 
@@ -64,6 +65,19 @@ def test_quoted_line_ends_survive_in_a_folder_of_parts(spark, tmp_path, line_end
     assert_same_rows(read_jobs(spark, str(tmp_path)).select("filename", "job_title", "job_location"), sum(parts, []))
 
 
+@pytest.mark.parametrize("n_parts", [1, 8])
+def test_many_tasks_read_a_written_folder_however_few_its_parts(spark, configure, monkeypatch, tmp_path, n_parts):
+    records, columns, path = awkward_records(800, 1), ["filename", "job_title", "job_location"], str(tmp_path / "jobs")
+    write_csv(spark.createDataFrame(records, columns).repartition(n_parts), path)
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    monkeypatch.setattr("vacancylens.sources.jobs_csv.LARGEST_UNSPLIT_BYTES", 10_000)
+    jobs = read_jobs(spark, path).select(*columns, F.spark_partition_id().alias("task"))
+    rows = jobs.collect()
+    assert_same_rows([row[:-1] for row in rows], records)
+    assert len({row.task for row in rows}) > 4
+    assert ("FileScan csv" in physical_plan(jobs)) == (n_parts > 1)
+
+
 def test_a_part_with_another_header_is_refused(spark, tmp_path):
     for number, header in enumerate([HEADER, HEADER[::-1]]):
         (tmp_path / f"part-{number}.csv").write_bytes(csv_text([header, "abc"], "\r\n").encode())

@@ -17,7 +17,7 @@ from vacancylens.functions.csv_text import MISSING_MARKERS, csv_fields, csv_reco
 from vacancylens.functions.snapshot_names import Snapshot
 from vacancylens.schemas import JOBS, OPTIONAL_JOB_COLUMNS, TEXT, conform, require_columns, schema_of
 from vacancylens.sources.csv_splits import numbered_records
-from vacancylens.sources.filesystem import escape_glob, is_file, is_unfinished_folder, publish
+from vacancylens.sources.filesystem import escape_glob, is_file, is_unfinished_folder, publish, size_in_bytes
 
 JobSource = DataFrame | str
 
@@ -43,6 +43,9 @@ _DIALECT = {
 }
 _MISFIT = "_misfit_record"
 
+# Spark's own reader gives each part to one task. Beyond this size, splitting a part is worth a second scan.
+LARGEST_UNSPLIT_BYTES = 2**29
+
 
 def write_csv(
     rows: DataFrame, path: str, headers: Mapping[str, str] = JOB_HEADERS, partition_by: Sequence[str] = ()
@@ -88,8 +91,9 @@ def file_records(
 ) -> DataFrame:
     """The records of CSV files, or folders of parts, that share one header, each beside the ``path`` of its file."""
     files = [path for path in paths if is_file(spark, path)]
-    plain = [path for path in paths if path not in files and _has_plain_line_ends(spark, path)]
-    others = [path for path in paths if path not in files + plain]
+    folders = [path for path in paths if path not in files]
+    plain = [path for path in folders if _has_plain_line_ends(spark, path) and not _has_large_part(spark, path)]
+    others = [path for path in folders if path not in plain]
     scans = [single_file_records(spark, files, header, markers)] if files else []
     scans += [_plain_part_records(spark, plain, header, markers)] if plain else []
     scans += [_other_part_records(spark, others, header, markers)] if others else []
@@ -106,7 +110,7 @@ def single_file_records(
 def _other_part_records(
     spark: SparkSession, paths: Sequence[str], header: Sequence[str], markers: Sequence[str]
 ) -> DataFrame:
-    """Folders of parts with any line ends, read like single files. A part with another header is refused."""
+    """Folders of parts of any size and line ends, read like single files. A part with another header is refused."""
     is_expected = csv_fields(F.col("record")) == constant(header, "array<string>")
     complaint = F.raise_error(F.concat("path", F.lit(" has another header than the other parts")))
     is_data = F.when(F.col("record_no") > 0, True).when(is_expected, False).otherwise(complaint)
@@ -130,6 +134,14 @@ def _has_plain_line_ends(spark: SparkSession, folder: str) -> bool:
     return not (line and line.value.endswith("\r"))
 
 
+def _has_large_part(spark: SparkSession, folder: str) -> bool:
+    """Judged by the listing alone; no part is opened."""
+    if size_in_bytes(spark, folder) <= LARGEST_UNSPLIT_BYTES:
+        return False
+    parts = spark.read.format("binaryFile").load(escape_glob(folder)).select("length")
+    return not parts.where(F.col("length") > LARGEST_UNSPLIT_BYTES).isEmpty()
+
+
 def _plain_part_records(
     spark: SparkSession, paths: Sequence[str], header: Sequence[str], markers: Sequence[str]
 ) -> DataFrame:
