@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
-from tests.support.tables import assert_same_rows, read_rows
+from tests.support.failures import shuffled_bytes
+from tests.support.tables import assert_same_rows, physical_plan, read_rows
 from vacancylens.llm import queries, secret_scan
 from vacancylens.llm.secret_rules import CORE_RULES, DEFAULT_RULES, FORMAT_RULES, SecretRule
 from vacancylens.llm.secret_scan import BlobLedger
@@ -92,6 +93,32 @@ def test_an_edited_rule_alone_is_run_again_and_its_old_findings_no_longer_count(
     assert undone[1:] == (0, 0) and kinds(undone)["a", 1] == ["assign"]
 
 
+@pytest.mark.parametrize("most_bits", [0, 8, 28])
+def test_each_pair_is_scanned_once_however_full_the_bit_sets_are(spark, ledger, monkeypatch, most_bits):
+    monkeypatch.setattr("vacancylens.distributed.membership.MAX_BITS", most_bits)
+    rows = [(f"{n}.py", copy, f"{n} {PASSWORD} {ACCESS_KEY}") for n in range(200) for copy in range(1 + (n % 4 == 0))]
+    ledger.scan(history(spark, rows[:60]), CORE_RULES[:1])
+    assert kinds(ledger.scan(history(spark, rows), CORE_RULES)) == {row[:2]: ["assign", "access"] for row in rows}
+    pairs = {(hashlib.sha256(text.encode()).digest(), rule.version) for *_, text in rows for rule in CORE_RULES}
+    assert_same_rows(ledger._table.read().select("blob", F.explode("rule_versions")), pairs)
+
+
+def test_texts_without_copies_are_not_shuffled_in_a_first_run_nor_for_a_new_rule(spark, ledger):
+    draw = random.Random(0)
+    rows = [(f"{n}.bin", 1, draw.randbytes(10_000).hex(" ", 8)) for n in range(200)]
+    versions = history(spark, [*rows, rows[0]])
+
+    def scan_twice():
+        assert [ledger.scan(versions, CORE_RULES[:n_rules])[1:] for n_rules in (2, 3)] == [(200, 400), (200, 200)]
+
+    assert shuffled_bytes(spark, scan_twice) < sum(len(text) for *_, text in rows) / 10
+
+
+def test_the_secrets_of_one_blob_can_be_too_many_to_broadcast(spark, as_if_large, ledger):
+    scan = ledger.scan(history(spark, [("keys.txt", 1, f"{ACCESS_KEY} " * 3)]))
+    assert "Broadcast" not in physical_plan(scan.versions) and kinds(scan) == {("keys.txt", 1): ["access"] * 3}
+
+
 def test_secrets_that_start_together_follow_the_order_of_the_rules(spark, ledger):
     rules, versions = [SecretRule("z", "abcd"), SecretRule("a", "ab")], history(spark, [("a", 1, "abcd")])
     assert [kinds(ledger.scan(versions, each))["a", 1] for each in (rules, rules[::-1])] == [["z", "a"], ["a", "z"]]

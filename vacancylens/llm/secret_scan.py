@@ -53,20 +53,22 @@ class BlobLedger:
         rules = tuple(dict.fromkeys(rules))
         addressed = versions.withColumn("blob", _address()).drop("text", "secrets")
         addressed = staged(addressed.select("blob", F.struct("*").alias("version")))
-        unseen = staged(self._unseen(addressed.select("blob").distinct(), rules))
-        n_blobs, n_pairs = unseen.agg(F.count("*"), F.sum(F.size("rule_versions"))).first()
+        blobs = staged(self._with_missing_rules(addressed.groupBy("blob").agg(F.count("*").alias("copies")), rules))
+        n_blobs, n_pairs = _unseen(blobs).agg(F.count("*"), F.sum(F.size("rule_versions"))).first()
         if n_blobs:
-            self._table.add(_scanned(_with_texts(unseen, versions), rules), (self._table.last_commit() or 0) + 1)
+            self._table.add(_scanned(_unseen_texts(blobs, versions), rules), (self._table.last_commit() or 0) + 1)
         found = staged(self._secrets(rules))
-        reported = join_counted(addressed, found, ["blob"], found.count(), "left")
+        # One blob, such as a list of checksums, can hold any number of secrets, so it is they that are counted.
+        n_secrets = found.agg(F.sum(F.size("secrets"))).first()[0] or 0
+        reported = join_counted(addressed, found, ["blob"], n_secrets, "left")
         reported = reported.select("version.*", F.coalesce("secrets", F.array()).alias("secrets"))
         return SecretScan(reported, n_blobs, n_pairs or 0)
 
-    def _unseen(self, blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-        """``(blob, rule_versions)`` for the blobs that some of the rules have yet to scan."""
+    def _with_missing_rules(self, blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+        """Add the ``rule_versions`` that have yet to scan each blob."""
         seen = self._table.read().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         missing = F.array_except(_versions_of(rules), F.coalesce("seen", F.array())).alias("rule_versions")
-        return blobs.join(seen, "blob", "left").select("blob", missing).where(F.size("rule_versions") > 0)
+        return blobs.join(seen, "blob", "left").select(*blobs.columns, missing)
 
     def _secrets(self, rules: Sequence[SecretRule]) -> DataFrame:
         """``(blob, secrets)`` for the blobs in which the current version of a rule has found any."""
@@ -90,11 +92,25 @@ def _versions_of(rules: Sequence[SecretRule]) -> Column:
     return constant([rule.version for rule in rules], "array<long>")
 
 
-def _with_texts(unseen: DataFrame, versions: DataFrame) -> DataFrame:
-    """Give each unseen blob one copy of its text. Known blobs and a task's further copies go before the shuffle."""
-    hashed = F.xxhash64("blob")
-    contents = BitSet.of(unseen, hashed).filter(versions.select(_address().alias("blob"), whole_text()), hashed)
-    return contents.dropDuplicates(["blob"]).join(unseen, "blob")
+def _unseen(blobs: DataFrame) -> DataFrame:
+    return blobs.where(F.size("rule_versions") > 0).select("blob", "rule_versions")
+
+
+def _unseen_texts(blobs: DataFrame, versions: DataFrame) -> DataFrame:
+    """One ``(blob, text, rule_versions)`` row for each unseen blob.
+
+    The usual one has no copy and lacks the same rules as most: all in a first run, or those just edited. Texts that
+    are certainly of this sort stay in the task that reads them. Only the other unseen ones are shuffled, each at most
+    once from a task.
+    """
+    hashed, unseen = F.xxhash64("blob"), _unseen(blobs)
+    contents = versions.select(_address().alias("blob"), whole_text())
+    usual = constant(unseen.groupBy("rule_versions").count().orderBy(F.desc("count")).first()[0], "array<long>")
+    unusual = BitSet.of(blobs.where((F.col("copies") > 1) | (F.col("rule_versions") != usual)), hashed)
+    in_place = unusual.flag(contents, hashed, "in_doubt").where(~F.col("in_doubt"))
+    rest = staged(unusual.filter(unseen, hashed))
+    gathered = BitSet.of(rest, hashed).filter(contents, hashed).dropDuplicates(["blob"]).join(rest, "blob")
+    return in_place.select("blob", "text", usual.alias("rule_versions")).unionByName(gathered)
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
