@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.failures import shuffled_bytes
 from tests.support.tables import assert_same_rows, physical_plan
-from vacancylens.sources.csv_splits import numbered_records
+from vacancylens.sources.csv_splits import LONGEST_EDGE_BYTES, numbered_records
 from vacancylens.sources.jobs_csv import read_jobs, write_csv
 
 HEADER = ["filename", "job title", "location"]
@@ -28,6 +28,13 @@ def awkward_records(n_records, seed):
     return [[f"ABC{n}", *("x" + "".join(draw.choices(parts, k=4)) for _ in range(2))] for n in range(n_records)]
 
 
+@pytest.fixture(params=[0, 30, LONGEST_EDGE_BYTES])
+def any_bound_on_edges(request, monkeypatch):
+    """Summaries keep none, some or all of the records that splits cut."""
+    monkeypatch.setattr("vacancylens.sources.csv_splits.LONGEST_EDGE_BYTES", request.param)
+
+
+@pytest.mark.usefixtures("any_bound_on_edges")
 @pytest.mark.parametrize("line_end, many_splits", [("\n", False), ("\r\n", True)])
 def test_records_are_whole_and_numbered_wherever_cut(spark, request, configure, tmp_path, line_end, many_splits):
     if many_splits:
@@ -43,6 +50,16 @@ def test_records_are_whole_and_numbered_wherever_cut(spark, request, configure,
     assert_same_rows(numbered_records(spark, [str(tmp_path)]).drop("path"), [*enumerate(records)] * 2)
 
 
+@pytest.mark.parametrize("lines_in_field, further_scans", [(1_000, 1), (100_000, 2)])
+def test_only_very_long_cut_records_take_a_scan_of_their_own(spark, configure, tmp_path, lines_in_field, further_scans):
+    configure({"spark.sql.files.maxPartitionBytes": str(2**17)})
+    records = [f'{n},"{"abc\n" * lines_in_field}"' for n in range(200_000 // lines_in_field)] + ['never,"closed\n\nend']
+    (tmp_path / "jobs.csv").write_text("\n".join(records))
+    read = numbered_records(spark, [str(tmp_path / "jobs.csv")]).drop("path")
+    assert physical_plan(read).count("FileScan text") == further_scans
+    assert_same_rows(read, [*enumerate(records)])
+
+
 def test_only_a_small_part_of_a_file_is_shuffled(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": str(2**19)})
     draw, path = random.Random(0), tmp_path / "jobs.csv"

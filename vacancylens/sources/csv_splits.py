@@ -2,16 +2,20 @@
 
 A task cannot know whether its split begins inside quotes. A first scan therefore sums up each split for both cases in
 one row, and a file's summaries settle which case holds and how many records come before. The second scan carries that
-state from line to line inside each task. Only the summaries, and records that lie across splits, are shuffled.
+state from line to line inside each task.
+
+A summary also keeps the split's edges, its shares of the records that it cuts, and those records are put together from
+them. So only summaries are shuffled. A third scan is needed just for an edge that was too long to keep.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,12 +25,17 @@ from vacancylens.functions.csv_text import ends_in_quotes
 from vacancylens.sources.filesystem import escape_glob
 from vacancylens.sources.scratch import staged
 
+# In the case that does not hold, an edge can seem to be the whole split, so there must be a bound.
+LONGEST_EDGE_BYTES = 2**16
+
 _SPLIT = {"path": pa.string(), "split": pa.int64(), "split_bytes": pa.int64()}
 
 # Whether a line, or a whole split, ends inside quotes if it begins outside them, and if it begins inside.
 _EFFECT = {"from_outside": pa.bool_(), "from_inside": pa.bool_()}
 
-_SUMMARIES = pa.schema(_SPLIT | _EFFECT | {"records_from_outside": pa.int64(), "records_from_inside": pa.int64()})
+_COUNTS = {"records_from_outside": pa.int64(), "records_from_inside": pa.int64()}
+_EDGES = {"tail_from_outside": pa.binary(), "tail_from_inside": pa.binary(), "head": pa.binary()}
+_SUMMARIES = pa.schema(_SPLIT | _EFFECT | _COUNTS | _EDGES)
 _STATES = pa.schema(_SPLIT | {"starts_inside": pa.bool_(), "ends_inside": pa.bool_(), "records_before": pa.int64()})
 _PIECES = pa.schema(
     {"path": pa.string(), "split": pa.int64(), "record_no": pa.int64(), "piece": pa.binary(), "is_whole": pa.bool_()}
@@ -46,14 +55,17 @@ def numbered_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_block_length").alias("split_bytes"),
         F.col("value").alias("line"),
     )
-    summaries = map_batches(_with_effects(lines).drop("line"), _summarise, _SUMMARIES)
-    states = staged(summaries.groupBy("path").applyInArrow(_settle, from_arrow_schema(_STATES)))
-    cuts_a_record = F.col("starts_inside") | F.col("ends_inside")
-    n_splits, n_cutting = states.agg(F.count("*"), F.count_if(cuts_a_record)).first()
-
-    records = _pieces(lines, states, n_splits, "left").where("is_whole").select("path", "record_no", "piece")
-    if n_cutting:
-        parts = _pieces(lines, states.where(cuts_a_record), n_cutting, "inner").where(~F.col("is_whole"))
+    summaries = map_batches(_with_effects(lines), partial(_summarise, LONGEST_EDGE_BYTES), _SUMMARIES)
+    splits = staged(_settled(staged(summaries)))
+    is_known = F.forall("edges", lambda edge: edge["piece"].isNotNull())
+    n_splits, n_edges, n_unknown = splits.agg(F.count("*"), F.sum(F.size("edges")), F.count_if(~is_known)).first()
+
+    records = _pieces(lines, splits, n_splits, "left").where("is_whole").select("path", "record_no", "piece")
+    if n_edges:
+        parts = splits.where(is_known).select("path", "split", F.inline("edges"))
+        if n_unknown:
+            read_again = _pieces(lines, splits.where(~is_known), n_unknown, "inner")
+            parts = parts.unionByName(read_again.where(~F.col("is_whole")).drop("is_whole"))
         in_order = F.sort_array(F.collect_list(F.struct("split", "piece")))["piece"]
         records = records.union(parts.groupBy("path", "record_no").agg(F.array_join(in_order, "\n")))
     text = F.col("piece")
@@ -67,9 +79,27 @@ def _with_effects(lines: DataFrame) -> DataFrame:
     return lines.withColumns({**effects, "is_blank": line.isin("", "\r"), "line": line.cast("binary")})
 
 
-def _pieces(lines: DataFrame, states: DataFrame, n_states: int, how: str) -> DataFrame:
+def _settled(summaries: DataFrame) -> DataFrame:
+    """Each split's true state, and its ``edges``: up to two ``(record_no, piece)``, with a null piece if too long."""
+    starts_inside, records_before = F.col("starts_inside"), F.col("records_before")
+
+    def in_true_case(name: str) -> Column:
+        return F.when(starts_inside, F.col(f"{name}_from_inside")).otherwise(F.col(f"{name}_from_outside"))
+
+    def edge(record_no: Column, piece: Column) -> Column:
+        return F.struct(record_no.alias("record_no"), piece.cast("string").alias("piece"))
+
+    head = F.when(starts_inside & (in_true_case("records") > 0), edge(records_before, F.col("head")))
+    tail = F.when(F.col("ends_inside"), edge(records_before + in_true_case("records"), in_true_case("tail")))
+    states = summaries.drop(*_EDGES).groupBy("path").applyInArrow(_settle, from_arrow_schema(_STATES))
+    edges = F.array_compact(F.array(head, tail)).alias("edges")
+    return states.join(summaries, list(_SPLIT)).select(*_STATES.names, edges)
+
+
+def _pieces(lines: DataFrame, splits: DataFrame, n_splits: int, how: str) -> DataFrame:
     """What each split holds of each record. A broadcast leaves the lines in order; a shuffle has to restore it."""
-    if n_states <= joins.MAX_BROADCAST_ROWS:
+    states = splits.select(*_STATES.names)
+    if n_splits <= joins.MAX_BROADCAST_ROWS:
         placed = lines.join(F.broadcast(states), list(_SPLIT), how)
     else:
         numbered = lines.withColumn("line_no", F.monotonically_increasing_id()).join(states, list(_SPLIT), how)
@@ -78,15 +108,39 @@ def _pieces(lines: DataFrame, states: DataFrame, n_states: int, how: str) -> Dat
     return map_batches(_with_effects(checked), _assemble, _PIECES).withColumn("piece", F.col("piece").cast("string"))
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(longest_edge: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split, runs in _by_split(batches):
-        inside, n_records = [False, True], [0, 0]
+        outside, inside = (_Reading(starts_inside, longest_edge) for starts_inside in (False, True))
         for lines in runs:
-            for case in (0, 1):
-                states = _inside_after(lines, inside[case])
-                inside[case] = bool(states[-1])
-                n_records[case] += np.count_nonzero(~states & ~np.asarray(lines["is_blank"]))
-        yield record_batch([(*split, *inside, *n_records)], _SUMMARIES)
+            outside.go_on(lines)
+            inside.go_on(lines)
+        edges = (edge and edge.removesuffix(b"\n") for edge in (outside.tail, inside.tail, inside.head))
+        summary = *split, outside.in_quotes, inside.in_quotes, outside.n_records, inside.n_records, *edges
+        yield record_batch([summary], _SUMMARIES)
+
+
+class _Reading:
+    """A split so far, in one case: the lines up to the first end of a record, and those since the last."""
+
+    def __init__(self, starts_inside: bool, longest_edge: int):
+        self.in_quotes, self.n_records = starts_inside, 0
+        self.head, self.tail = None, b""
+        self._longest_edge = longest_edge
+
+    def go_on(self, lines: pa.RecordBatch) -> None:
+        states, texts = _inside_after(lines, self.in_quotes), lines["line"]
+        ends = np.flatnonzero(~states) + 1
+        if len(ends) and not self.n_records:
+            self.head = self._extended(self.tail, texts[: ends[0]])
+        self.tail = self._extended(b"", texts[ends[-1] :]) if len(ends) else self._extended(self.tail, texts)
+        self.in_quotes = bool(states[-1])
+        self.n_records += np.count_nonzero(~states & ~np.asarray(lines["is_blank"]))
+
+    def _extended(self, edge: bytes | None, lines: pa.Array) -> bytes | None:
+        """The edge with these lines and their line feeds, or ``None`` once that is too long."""
+        if edge is None or len(edge) + pc.binary_length(lines).to_numpy().sum() + len(lines) > self._longest_edge:
+            return None
+        return edge + b"\n".join([*lines.to_pylist(), b""])
 
 
 def _settle(summaries: pa.Table) -> pa.Table:
