@@ -114,6 +114,42 @@ def test_texts_without_copies_are_not_shuffled_in_a_first_run_nor_for_a_new_rule
     assert shuffled_bytes(spark, scan_twice) < sum(len(text) for *_, text in rows) / 10
 
 
+def test_neither_copies_nor_new_texts_among_known_ones_are_shuffled(spark, configure, ledger, monkeypatch):
+    # Bit sets of one bit are as full as those of a very large history. Several tasks share each file of orders.
+    monkeypatch.setattr("vacancylens.distributed.membership.MAX_BITS", 0)
+    configure({"spark.sql.shuffle.partitions": "3"})
+    draw = random.Random(0)
+    texts = [draw.randbytes(10_000).hex(" ", 8) for _ in range(200)]
+    earlier, later = (history(spark, [("a", 1, text) for text in texts[:size] * 3]) for size in (80, 200))
+
+    def scan_twice():
+        assert [ledger.scan(versions).blobs_scanned for versions in (earlier, later)] == [80, 120]
+
+    assert shuffled_bytes(spark, scan_twice) < sum(map(len, texts)) / 10
+
+
+def test_texts_that_turn_up_in_another_task_are_still_scanned_once(spark, configure, ledger, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows, unseen = [(f"{n}.py", 1, f"{n % 90} {PASSWORD}") for n in range(400)], secret_scan._unseen
+    astray = (F.col("task") + F.crc32("blob") % 3 * 5).cast("int")
+    monkeypatch.setattr(secret_scan, "_unseen", lambda *arguments: unseen(*arguments).withColumn("task", astray))
+    assert kinds(ledger.scan(history(spark, rows).coalesce(2))) == {row[:2]: ["assign"] for row in rows}
+    blobs = {(hashlib.sha256(text.encode()).digest(),) for *_, text in rows}
+    assert_same_rows(ledger._table.read().select("blob"), blobs)
+
+
+def test_a_small_change_does_not_shuffle_the_whole_ledger(spark, configure, ledger):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    n_known = 50_000
+    ledger.scan(spark.range(n_known).select(F.concat_ws(" ", "id", F.lit(PASSWORD)).alias("text")))
+
+    def scan_change():
+        scan = ledger.scan(history(spark, [("old", 2, f"7 {PASSWORD}"), ("new", 2, ACCESS_KEY)]))
+        assert scan.blobs_scanned == 1 and kinds(scan) == {("old", 2): ["assign"], ("new", 2): ["access"]}
+
+    assert shuffled_bytes(spark, scan_change) < n_known * hashlib.sha256().digest_size / 10
+
+
 def test_the_secrets_of_one_blob_can_be_too_many_to_broadcast(spark, as_if_large, ledger):
     scan = ledger.scan(history(spark, [("keys.txt", 1, f"{ACCESS_KEY} " * 3)]))
     assert "Broadcast" not in physical_plan(scan.versions) and kinds(scan) == {("keys.txt", 1): ["access"] * 3}

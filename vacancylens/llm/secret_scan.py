@@ -2,9 +2,11 @@
 
 A version's content is a blob, named by its SHA-256. A ledger, kept from run to run, records which versions of which
 rules each blob has been scanned with and where they matched. It holds places only, never the secrets themselves.
+
+Texts are read twice, to address them and to scan the unseen ones where they lie. What is shuffled is their addresses.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from vacancylens.functions.columns import constant
 from vacancylens.llm.documents import whole_text
 from vacancylens.llm.secret_rules import DEFAULT_RULES, SecretRule
 from vacancylens.llm.text_functions import text_chunks
+from vacancylens.llm.worklists import Worklists
 from vacancylens.sources.scratch import staged
 from vacancylens.sources.stored_table import StoredTable
 
@@ -52,36 +55,26 @@ class BlobLedger:
         """
         rules = tuple(dict.fromkeys(rules))
         addressed = versions.withColumn("blob", _address()).drop("text", "secrets")
-        addressed = staged(addressed.select("blob", F.struct("*").alias("version")))
-        blobs = staged(self._with_missing_rules(addressed.groupBy("blob").agg(F.count("*").alias("copies")), rules))
-        n_blobs, n_pairs = _unseen(blobs).agg(F.count("*"), F.sum(F.size("rule_versions"))).first()
+        task = F.spark_partition_id().alias("task")
+        addressed = staged(addressed.select("blob", task, F.struct("*").alias("version")))
+        entries = self._entries_about(addressed)
+        unseen = staged(_unseen(addressed, entries, rules))
+        n_blobs, n_pairs = unseen.agg(F.count("*"), F.sum(F.size("rule_versions"))).first()
         if n_blobs:
-            self._table.add(_scanned(_unseen_texts(blobs, versions), rules), (self._table.last_commit() or 0) + 1)
-        found = staged(self._secrets(rules))
+            new_entries = _new_entries(versions, unseen, n_blobs, rules)
+            self._table.add(new_entries, (self._table.last_commit() or 0) + 1)
+            entries = entries.unionByName(new_entries)
+        found = staged(_secrets(entries, rules))
         # One blob, such as a list of checksums, can hold any number of secrets, so it is they that are counted.
         n_secrets = found.agg(F.sum(F.size("secrets"))).first()[0] or 0
         reported = join_counted(addressed, found, ["blob"], n_secrets, "left")
         reported = reported.select("version.*", F.coalesce("secrets", F.array()).alias("secrets"))
         return SecretScan(reported, n_blobs, n_pairs or 0)
 
-    def _with_missing_rules(self, blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-        """Add the ``rule_versions`` that have yet to scan each blob."""
-        seen = self._table.read().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
-        missing = F.array_except(_versions_of(rules), F.coalesce("seen", F.array())).alias("rule_versions")
-        return blobs.join(seen, "blob", "left").select(*blobs.columns, missing)
-
-    def _secrets(self, rules: Sequence[SecretRule]) -> DataFrame:
-        """``(blob, secrets)`` for the blobs in which the current version of a rule has found any."""
-        rule_no = F.array_position(_versions_of(rules), F.col("rule_version")).cast("int")
-        kind = F.element_at(constant([rule.kind for rule in rules], "array<string>"), rule_no)
-        placed = F.struct("start", rule_no.alias("rule_no"), F.struct(kind.alias("kind"), "start", "end").alias("span"))
-        return (
-            self._table.read()
-            .select("blob", F.inline("findings"))
-            .where(rule_no > 0)
-            .groupBy("blob")
-            .agg(F.sort_array(F.collect_set(placed))["span"].alias("secrets"))
-        )
+    def _entries_about(self, blobs: DataFrame) -> DataFrame:
+        """The entries for these blobs and few others, so that a day's changes do not shuffle years of history."""
+        entries = self._table.read()
+        return entries if self._table.last_commit() is None else _likely_among(entries, blobs)
 
 
 def _address() -> Column:
@@ -92,29 +85,31 @@ def _versions_of(rules: Sequence[SecretRule]) -> Column:
     return constant([rule.version for rule in rules], "array<long>")
 
 
-def _unseen(blobs: DataFrame) -> DataFrame:
-    return blobs.where(F.size("rule_versions") > 0).select("blob", "rule_versions")
+def _likely_among(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+    return BitSet.of(blobs, F.xxhash64("blob")).filter(rows, F.xxhash64("blob"))
+
 
+def _unseen(addressed: DataFrame, entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """``(blob, task, rule_versions)``: the rules that have yet to scan a blob, and one of the tasks that read it."""
+    blobs = addressed.groupBy("blob").agg(F.min_by("task", F.xxhash64("blob", "task")).alias("task"))
+    seen = entries.groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+    missing = F.array_except(_versions_of(rules), F.coalesce("seen", F.array())).alias("rule_versions")
+    return blobs.join(seen, "blob", "left").select("blob", "task", missing).where(F.size("rule_versions") > 0)
 
-def _unseen_texts(blobs: DataFrame, versions: DataFrame) -> DataFrame:
-    """One ``(blob, text, rule_versions)`` row for each unseen blob.
 
-    The usual one has no copy and lacks the same rules as most: all in a first run, or those just edited. Texts that
-    are certainly of this sort stay in the task that reads them. Only the other unseen ones are shuffled, each at most
-    once from a task.
-    """
-    hashed, unseen = F.xxhash64("blob"), _unseen(blobs)
+def _new_entries(versions: DataFrame, unseen: DataFrame, n_unseen: int, rules: Sequence[SecretRule]) -> DataFrame:
+    """One entry for each unseen blob. A text is shuffled only if the second reading deals it to another task."""
     contents = versions.select(_address().alias("blob"), whole_text())
-    usual = constant(unseen.groupBy("rule_versions").count().orderBy(F.desc("count")).first()[0], "array<long>")
-    unusual = BitSet.of(blobs.where((F.col("copies") > 1) | (F.col("rule_versions") != usual)), hashed)
-    in_place = unusual.flag(contents, hashed, "in_doubt").where(~F.col("in_doubt"))
-    rest = staged(unusual.filter(unseen, hashed))
-    gathered = BitSet.of(rest, hashed).filter(contents, hashed).dropDuplicates(["blob"]).join(rest, "blob")
-    return in_place.select("blob", "text", usual.alias("rule_versions")).unionByName(gathered)
+    in_place = staged(_scanned(contents, rules, Worklists.of(unseen, "blob").ordered))
+    if in_place.count() == n_unseen:
+        return in_place
+    missed = staged(unseen.drop("task").join(in_place, "blob", "left_anti"))
+    gathered = _likely_among(contents, missed).dropDuplicates(["blob"]).join(missed, "blob")
+    return in_place.union(staged(_scanned(gathered, rules)))
 
 
-def _scanned(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """The ledger's entries for ``(blob, text, rule_versions)`` rows."""
+def _scanned(blobs: DataFrame, rules: Sequence[SecretRule], choose: Callable[[Iterator], Iterator] = iter) -> DataFrame:
+    """The ledger's entries for the ``(blob, text, rule_versions)`` rows that ``choose`` makes of a task's batches."""
     by_version = {rule.version: rule for rule in rules}
 
     def entry(blob: bytes, text: str, rule_versions: list[int]) -> tuple:
@@ -122,6 +117,16 @@ def _scanned(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         return blob, rule_versions, findings
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch([entry(**row) for row in rows.to_pylist()], _ENTRIES) for rows in text_chunks(batches))
+        for rows in text_chunks(choose(batches)):
+            yield record_batch([entry(**row) for row in rows.to_pylist()], _ENTRIES)
 
     return map_batches(blobs, entries, _ENTRIES)
+
+
+def _secrets(entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """``(blob, secrets)`` for the blobs in which the current version of a rule has found any."""
+    rule_no = F.array_position(_versions_of(rules), F.col("rule_version")).cast("int")
+    kind = F.element_at(constant([rule.kind for rule in rules], "array<string>"), rule_no)
+    placed = F.struct("start", rule_no.alias("rule_no"), F.struct(kind.alias("kind"), "start", "end").alias("span"))
+    findings = entries.select("blob", F.inline("findings")).where(rule_no > 0)
+    return findings.groupBy("blob").agg(F.sort_array(F.collect_set(placed))["span"].alias("secrets"))
