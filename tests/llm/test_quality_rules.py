@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support.tables import assert_same_rows, physical_plan, read_rows
 from vacancylens.llm import queries
-from vacancylens.llm.quality_rules import QualityRule, judge_quality
+from vacancylens.llm.quality_rules import QualityRule, StopList, judge_quality
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +55,23 @@ def test_each_rule_catches_its_kind_of_junk(spark):
     assert_same_rows(judged.select("text", "failed_rules", "kept"), [(*case, not case[1]) for case in cases])
 
 
+def test_stop_words_judge_only_the_languages_that_they_cover(spark):
+    # Made-up words, none of them a stop word, in Latin and in Cyrillic letters.
+    latin = prose(60, 0).lower()
+    cyrillic = latin.translate({ord("a") + at: ord("а") + at for at in range(26)})
+    labelled = [(latin, lang) for lang in ("en", "EN-gb", None, "und", "pl")]
+    labelled += [(cyrillic, None), (cyrillic, "en"), (f"{cyrillic} и в на", "ru")]
+    corpus = documents(spark, [(at, *row) for at, row in enumerate(labelled)])
+
+    def rejected(rows, **settings):
+        return sorted(row.doc_id for row in judge_quality(rows, **settings).where("not kept").collect())
+
+    assert rejected(corpus) == [0, 1, 2, 3]
+    assert rejected(corpus.drop("lang")) == [0, 1, 2, 3, 4]
+    assert rejected(corpus, stop_list=StopList(["и", "в", "на"], ["ru"], ["Cyrillic"])) == [5]
+    assert rejected(corpus, stop_list=StopList(["и", "в", "на"])) == [0, 1, 2, 3, 4, 5, 6]
+
+
 def test_a_value_on_the_threshold_passes(spark):
     corpus = documents(spark, enumerate(["a b c d#", "a b c# d#", "a b c"]))
     rules = [QualityRule("symbols_per_word", high=0.25), QualityRule("words", low=4)]

@@ -64,6 +64,27 @@ class QualityRule:
         return any_of(too_low + too_high) & (counts["n_words"] >= self.from_words)
 
 
+@dataclass(frozen=True)
+class StopList:
+    """Lower-case stop words, with the ``languages`` and Unicode ``scripts`` that they cover. Naming none means all."""
+
+    words: Collection[str]
+    languages: Collection[str] = ()
+    scripts: Collection[str] = ()
+
+    def covers(self, text: Column, lang: Column) -> Column:
+        """False if ``lang`` names another language, or if most letters of the text are of other scripts."""
+        language = F.regexp_extract(F.lower(F.coalesce(lang.cast("string"), F.lit(""))), "[a-z]+", 0)
+        foreign = [~language.isin("", "und", *self.languages)] if self.languages else []
+        if self.scripts:
+            own = "".join(rf"\p{{Is{script}}}" for script in self.scripts)
+            letters, own_letters = (F.length(F.regexp_replace(text, f"[^{kept}]+", "")) for kept in (r"\p{L}", own))
+            foreign.append(2 * own_letters < letters)
+        return ~any_of(foreign)
+
+
+DEFAULT_STOP_LIST = StopList(STOP_WORDS, languages=("de", "en", "es", "fr"), scripts=("Latin",))
+
 DEFAULT_RULES = (
     QualityRule("words", low=10),
     QualityRule("mean_word_length", low=2.5, high=12),
@@ -80,7 +101,7 @@ DEFAULT_RULES = (
 
 
 def judge_quality(
-    documents: DataFrame, rules: Sequence[QualityRule] = DEFAULT_RULES, stop_words: Collection[str] = STOP_WORDS
+    documents: DataFrame, rules: Sequence[QualityRule] = DEFAULT_RULES, stop_list: StopList = DEFAULT_STOP_LIST
 ) -> DataFrame:
     """Add the counts of ``text_counts``, ``failed_rules`` (the measures out of bounds) and ``kept`` (none is).
 
@@ -88,16 +109,19 @@ def judge_quality(
     on ``words``. Each row is judged alone and keeps its other columns, unless they bear the name of an added one.
     No rows give no rows.
 
-    The default ``stop_words`` cover English, German, French and Spanish only, so clean text of 30 words or more in any
-    other language fails ``stop_word_share``. For such a corpus, pass its own stop words or leave that rule out.
+    A rule on ``stop_word_share`` judges only texts that ``stop_list`` covers, going by their script and by ``lang``.
+    Where that column is missing, null or ``und``, the script alone decides, so unlabelled Polish still fails the rule.
     """
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    in_scope = {"stop_word_share": stop_list.covers(whole_text(), lang)}
 
     def verdict(counts: Column) -> Column:
-        broken = F.array(*(F.when(rule.is_broken(counts), rule.measure) for rule in rules)).cast("array<string>")
+        faults = (F.when(rule.is_broken(counts) & in_scope.get(rule.measure, True), rule.measure) for rule in rules)
+        broken = F.array(*faults).cast("array<string>")
         failed = F.array_compact(broken)
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
-    return with_fields(documents, let(text_counts(whole_text(), stop_words), verdict))
+    return with_fields(documents, let(text_counts(whole_text(), stop_list.words), verdict))
 
 
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
