@@ -5,6 +5,7 @@ import random
 import re
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def kinds(scan):
     return {(row.path, row.revision): [secret.kind for secret in row.secrets] for row in scan.versions.collect()}
 
 
+def assert_screens_hide_nothing(secret):
+    """Whatever a rule finds in the secret, or after any one character is added or replaced, passes its screen."""
+    places = [(at, at + replaced) for at in range(len(secret) + 1) for replaced in (0, 1)]
+    texts = [secret[:start] + odd + secret[end:] for start, end in places for odd in ["", *"aZ0 \n\x00\x0b:/@-_'é🙂"]]
+    found = {rule: {at for at, text in enumerate(texts) if any(rule.spans(text))} for rule in DEFAULT_RULES}
+    assert any(found.values()) and all(own <= set(rule.suspects(pa.array(texts))) for rule, own in found.items())
+
+
 @pytest.fixture
 def ledger(spark, tmp_path):
     return BlobLedger(spark, str(tmp_path / "ledger"))
@@ -185,6 +194,13 @@ def test_a_stopped_run_marks_nothing_as_scanned(spark, ledger, monkeypatch):
 def test_known_formats(kind, before, secret, after):
     text = f"See https://example.com:8080/a@b, ftp://ada:${{PASS}}@host, ghp_short and {before}{secret}{after}"
     assert [(rule.kind, text[slice(*span)]) for rule in FORMAT_RULES for span in rule.spans(text)] == [(kind, secret)]
+    assert_screens_hide_nothing(f"{before}{secret}{after}")
+
+
+@pytest.mark.parametrize("secret", [ACCESS_KEY, PASSWORD, 'API_Key"  :made-up', "passwd=made-up", "0f" * 12])
+def test_screens_of_the_core_rules(secret):
+    assert_screens_hide_nothing(secret)
+    assert not any(len(rule.suspects(pa.array(["", "A token of thanks."]))) for rule in DEFAULT_RULES)
 
 
 def test_empty_tables_and_no_rules(spark, ledger):

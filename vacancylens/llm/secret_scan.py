@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vacancylens.distributed.joins import join_counted
 from vacancylens.distributed.membership import BitSet
-from vacancylens.distributed.workers import map_batches, record_batch
+from vacancylens.distributed.workers import map_batches
 from vacancylens.functions.columns import constant
 from vacancylens.llm.documents import whole_text
 from vacancylens.llm.secret_rules import DEFAULT_RULES, SecretRule
@@ -112,15 +112,17 @@ def _scanned(blobs: DataFrame, rules: Sequence[SecretRule], choose: Callable[[It
     """The ledger's entries for the ``(blob, text, rule_versions)`` rows that ``choose`` makes of a task's batches."""
     by_version = {rule.version: rule for rule in rules}
 
-    def entry(blob: bytes, text: str, rule_versions: list[int]) -> tuple:
-        findings = [(version, *span) for version in rule_versions for span in by_version[version].spans(text)]
-        return blob, rule_versions, findings
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_chunks(choose(batches)):
-            yield record_batch([entry(**row) for row in rows.to_pylist()], _ENTRIES)
-
-    return map_batches(blobs, entries, _ENTRIES)
+    def entries(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts, due = rows["text"], rows["rule_versions"].to_pylist()
+        findings = [[] for _ in due]
+        for version in set().union(*due):
+            rule = by_version[version]
+            for at in rule.suspects(texts):
+                if version in due[at]:
+                    findings[at] += [(version, *span) for span in rule.spans(texts[at].as_py())]
+        return pa.record_batch([rows["blob"], due, findings], _ENTRIES)
+
+    return map_batches(blobs, lambda batches: map(entries, text_chunks(choose(batches))), _ENTRIES)
 
 
 def _secrets(entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
