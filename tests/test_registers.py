@@ -5,16 +5,19 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.support.failures import shuffled_bytes
 from tests.support.tables import assert_same_rows, frame, job, read_csv_parts, read_log
 from vacancylens import SOFTWARE_JOBS, cli
 from vacancylens.functions.salary import best_reading
 from vacancylens.functions.text import WHITE_SPACE
 from vacancylens.operators.extraction import extract_fields, parse_adverts
-from vacancylens.operators.identities import resolve_identities
+from vacancylens.operators.identities import identity_totals, resolve_identities
 from vacancylens.operators.selection import with_placed_on
 from vacancylens.queries import employers, merging
+from vacancylens.sources.scratch import staged
 from vacancylens.sources.tables import read_rates, read_table
 
 
@@ -73,6 +76,45 @@ def test_a_hot_id_and_a_long_chain(spark, as_if_large):
     assert_resolved(resolve_identities(tables), adverts_of(tables))
 
 
+@pytest.mark.parametrize("most_rows", [0, 4, 1000])
+def test_adverts_and_their_numbers_do_not_depend_on_which_ids_are_crowded(spark, monkeypatch, most_rows):
+    monkeypatch.setattr("vacancylens.operators.identities.MAX_GATHERED_ROWS", most_rows)
+    draw = random.Random(1)
+
+    # The records are made up for the test.
+    def record(name):
+        title = draw.choice(["é", " É\u00a0", "b", "c", "", " "])
+        day = draw.choice(["2020-5-1", "1 May 2020", "2020-5-2", "2020-5-3", "31 June 2020", None])
+        employer = draw.choice(["x", "X\t", "y", "z", " ", None])
+        return job(name + draw.choice(["", ".html (1)"]), title, 2020, date_text=day, organisation=employer)
+
+    rows = [record(f"ABC{draw.randrange(150)}") for _ in range(600)]
+    rows += [job("C", "t", 2020, date_text=f"{2000 + n // 2}-1-1", organisation=str((n + 1) // 2)) for n in range(20)]
+    rows += draw.choices(rows, k=100)
+    draw.shuffle(rows)
+    tables = {"jobs": frame(spark, "jobs", rows[:500]), "second": frame(spark, "jobs", rows[500:])}
+    resolved, expected = staged(resolve_identities(tables)), adverts_of(tables)
+    assert_resolved(resolved, expected)
+    highest = Counter()
+    for row in resolved.orderBy(*resolved.columns[:5]).collect():
+        assert row.advert_no <= highest[row.base_id] + 1
+        highest[row.base_id] = max(highest[row.base_id], row.advert_no)
+
+
+def test_ordinary_ids_are_shuffled_about_once_even_beside_a_crowded_one(spark):
+    jobs = spark.range(0, 30_000, numPartitions=4).selectExpr(
+        "if(id < 300, 'HOT001', concat('ABC', id DIV 2, if(id % 2 = 0, '', '.html'))) AS filename",
+        "sha1(string(id DIV 2)) AS job_title",
+        "string(date_add('2020-01-01', int(id % 1000))) AS date_text",
+        "md5(string(id DIV 3)) AS organisation",
+        "2020 AS job_year",
+    )
+    jobs = staged(jobs)
+    once = shuffled_bytes(spark, lambda: staged(jobs.repartition("filename")))
+    shuffled = shuffled_bytes(spark, lambda: identity_totals(staged(resolve_identities({"jobs": jobs}))).collect())
+    assert shuffled < 2 * once
+
+
 def test_employer_register(spark, folder, tmp_path):
     pages, wanted = read_table(spark, folder, "adverts"), SOFTWARE_JOBS.matches(F.col("job_title"))
     fields = extract_fields(pages, ["job_title", "job_year", "organisation", "salary_text"])

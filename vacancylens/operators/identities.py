@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.distributed.components import connected_components
 from vacancylens.distributed.joins import join_counted, join_own_aggregate
 from vacancylens.distributed.ordering import sliced, with_running_total
-from vacancylens.functions.columns import any_of
+from vacancylens.functions.columns import any_of, let
 from vacancylens.functions.dates import parse_mixed_date
 from vacancylens.functions.text import trim_space, trimmed_or_null
 from vacancylens.operators.selection import drop_incomplete
@@ -18,7 +18,11 @@ from vacancylens.sources.scratch import staged
 
 RECORD = ["source_table", "filename", "job_title", "date_text", "organisation"]
 
+# An ID with more rows than this is crowded: no task gathers its rows, and they are not compared pair by pair.
+MAX_GATHERED_ROWS = 256
+
 _COMPARED = ("title", "day", "employer")
+_RESOLVED = [*RECORD, "base_id", "advert_no", "row_count", "advert_rows"]
 
 
 def base_id(filename: Column) -> Column:
@@ -33,17 +37,94 @@ def resolve_identities(tables: Mapping[str, DataFrame]) -> DataFrame:
     and employer, at least one agrees and at most one differs. Case and outer space are ignored, and a missing day or
     employer neither agrees nor differs. An advert is all that links connect, and ``advert_no`` numbers those of a
     ``base_id`` from 1. ``row_count`` and ``advert_rows`` count the rows of the record and of its advert.
+
+    The rows of an ordinary ID are shuffled once and resolved where they meet. Those of a crowded ID are resolved as a
+    graph spread over all tasks, with the same result. The tables should be cheap to read several times.
     """
-    rows = (drop_incomplete(jobs).withColumn("source_table", F.lit(name)) for name, jobs in tables.items())
-    derived = {
-        "base_id": base_id(F.col("filename")),
-        "title": trim_space(F.lower("job_title")),
-        "day": parse_mixed_date(F.col("date_text")),
-        "employer": trimmed_or_null(F.lower("organisation")),
-        "node": F.monotonically_increasing_id(),
+    named = (drop_incomplete(jobs).withColumn("source_table", F.lit(name)) for name, jobs in tables.items())
+    rows = reduce(DataFrame.union, (each.select(*RECORD) for each in named))
+    rows = rows.withColumn("base_id", base_id(F.col("filename")))
+    marked = join_own_aggregate(rows, ["base_id"], "is_crowded", F.when(F.count("*") > MAX_GATHERED_ROWS, True), "left")
+    is_crowded = F.col("is_crowded").isNotNull()
+    resolved, crowded = _resolve_gathered(marked.where(~is_crowded)), marked.where(is_crowded)
+    return resolved if crowded.isEmpty() else resolved.union(_resolve_as_graph(crowded))
+
+
+def identity_totals(resolved: DataFrame) -> DataFrame:
+    """One row: the number of adverts, of IDs that several of them share, and of those held under several names."""
+    # A record that is a whole advert has no other to meet in a shuffle.
+    is_whole = F.col("row_count") == F.col("advert_rows")
+    whole = resolved.where(is_whole).select("base_id", "advert_no", F.lit(False).alias("renamed"))
+    in_parts = resolved.where(~is_whole).groupBy("base_id", "advert_no")
+    adverts = whole.union(in_parts.agg(F.min("filename") != F.max("filename")))
+    return adverts.agg(
+        F.count("*").alias("distinct_adverts"),
+        F.count_if(F.col("advert_no") == 2).alias("shared_ids"),
+        F.count_if("renamed").alias("adverts_with_several_names"),
+    )
+
+
+def _compared(record: Column) -> list[Column]:
+    """The ``_COMPARED`` fields of a ``RECORD`` struct."""
+    return [
+        trim_space(F.lower(record["job_title"])).alias("title"),
+        parse_mixed_date(record["date_text"]).alias("day"),
+        trimmed_or_null(F.lower(record["organisation"])).alias("employer"),
+    ]
+
+
+def _resolve_gathered(rows: DataFrame) -> DataFrame:
+    """Resolve each ID within one array of its rows."""
+    # A window sorts the rows once. Grouping them into lists would sort them on both sides of the shuffle.
+    by_id = Window.partitionBy("base_id").orderBy("base_id")
+    whole_id = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = rows.select(
+        "base_id",
+        F.collect_list(F.struct(*RECORD)).over(whole_id).alias("rows"),
+        F.row_number().over(by_id).alias("row_no"),
+    ).where(F.col("row_no") == 1)
+    own, advert = F.col("rows"), F.col("advert")
+    adverts = F.when(F.size(own) == 1, F.array(own)).otherwise(_adverts_among(own))
+    counts = {
+        "advert_no": F.col("place") + 1,
+        "row_count": F.size(F.filter(advert, lambda row: row == F.col("record"))).cast("long"),
+        "advert_rows": F.size(advert).cast("long"),
     }
-    distinct = reduce(DataFrame.union, (each.select(*RECORD) for each in rows)).groupBy(*RECORD)
-    records = staged(distinct.agg(F.count("*").alias("row_count")).withColumns(derived))
+    return (
+        gathered.select("base_id", F.posexplode(adverts).alias("place", "advert"))
+        .withColumn("record", F.explode(F.array_distinct(advert)))
+        .withColumns(counts | {name: F.col("record")[name] for name in RECORD})
+        .select(*_RESOLVED)
+    )
+
+
+def _adverts_among(rows: Column) -> Column:
+    """Divide an array of ``RECORD`` structs into an array for each advert, in the order of their first records."""
+
+    def with_member(adverts: Column, new: Column) -> Column:
+        def is_reached(advert: Column) -> Column:
+            return F.exists(advert, lambda member: _are_linked(member, new))
+
+        joined = F.concat(F.flatten(F.filter(adverts, is_reached)), F.array(new))
+        return F.concat(F.filter(adverts, lambda advert: ~is_reached(advert)), F.array(joined))
+
+    def divided(members: Column) -> Column:
+        return F.aggregate(F.slice(members, 2, F.size(members)), F.array(F.slice(members, 1, 1)), with_member)
+
+    members = F.transform(rows, lambda row: F.struct(row.alias("record"), *_compared(row)))
+    return F.sort_array(F.transform(let(members, divided), lambda advert: F.sort_array(advert["record"])))
+
+
+def _are_linked(one: Column, other: Column) -> Column:
+    agreements = [one[name] == other[name] for name in _COMPARED]
+    differences = sum(agrees.eqNullSafe(False).cast("int") for agrees in agreements)
+    return any_of(agrees.eqNullSafe(True) for agrees in agreements) & (differences <= 1)
+
+
+def _resolve_as_graph(rows: DataFrame) -> DataFrame:
+    """Resolve IDs of any size, at the price of many shuffles."""
+    distinct = rows.groupBy(*RECORD, "base_id").agg(F.count("*").alias("row_count"))
+    records = staged(distinct.select("*", *_compared(F.struct(*RECORD)), F.monotonically_increasing_id().alias("node")))
     components = connected_components(_links(records))
     placed = staged(records.join(components, "node", "left").withColumn("advert", F.coalesce("component", "node")))
 
@@ -53,18 +134,7 @@ def resolve_identities(tables: Mapping[str, DataFrame]) -> DataFrame:
     within_id = ["base_id"], ["first_record"]
     counted = with_running_total(sliced(adverts, *within_id), *within_id, F.lit(1))
     numbered = staged(counted.select("advert", F.col("running_total").cast("int").alias("advert_no"), "advert_rows"))
-    resolved = join_counted(placed, numbered, ["advert"], numbered.count())
-    return resolved.select(*RECORD, "base_id", "advert_no", "row_count", "advert_rows")
-
-
-def identity_totals(resolved: DataFrame) -> DataFrame:
-    """One row: the number of adverts, of IDs that several of them share, and of those held under several names."""
-    adverts = resolved.groupBy("base_id", "advert_no").agg((F.min("filename") != F.max("filename")).alias("renamed"))
-    return adverts.agg(
-        F.count("*").alias("distinct_adverts"),
-        F.count_if(F.col("advert_no") == 2).alias("shared_ids"),
-        F.count_if("renamed").alias("adverts_with_several_names"),
-    )
+    return join_counted(placed, numbered, ["advert"], numbered.count()).select(*_RESOLVED)
 
 
 def _links(records: DataFrame) -> DataFrame:
