adverts_to_indicators: reuse counts and matches instead of two more scans

Symptom: One run read the archive three times and the merged jobs six times.
Evidence: Over 0.06 GB it read 16,801,088 rows. The event log shows 1.8 million for the merge's search for hot filenames, which the difference report counts anyway, and 1.8 million for publishing, which picks the same jobs that the analysis has just picked.
Fix: The merge takes its hot filenames from the difference report. The analysis keeps the jobs of interest and the yearly summary as Parquet, and publishing reads only those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1163 -> 970 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.07 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5324 -> 3962 s, shuffle 12.35 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 20.22 -> 17.51 GB, longest task 72 -> 57 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1000 -> 966 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.02 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -30,18 +30,26 @@ def row_hash() -> Column:
     return F.hash(F.spark_partition_id(), F.col("*"))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join with a lookup of any size, in which hot keys are salted.
 
     One pass over the key columns finds the hot keys first, so ``rows`` should be cheap to read twice. A stream
-    cannot be, and is joined plainly.
+    cannot be, and is joined plainly. ``key_counts`` saves that pass: a table with the ``key_rows`` of each key that
+    ``may_be_hot``, and those of all other keys together under a null key.
     """
     if rows.isStreaming:
         return rows.join(lookup, list(key), how)
     # Equal keys of different types hash differently, so both sides hash them in the type that holds either.
     common = rows.select(*key).union(lookup.select(*key)).schema
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
-    return _salted_join(rows, lookup, key, how, key_hash, _salts_of_hot_keys(rows, key_hash))
+    return _salted_join(rows, lookup, key, how, key_hash, _salts_of_hot_keys(rows, key_hash, key_counts))
+
+
+def may_be_hot(key_rows: Column) -> Column:
+    """Whether a key with so many rows could be worth salting."""
+    return key_rows >= MIN_HOT_KEY_ROWS
 
 
 def join_own_aggregate(
@@ -82,10 +90,14 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
     return key_hash.isin(list(_salts_of_hot_keys(rows, key_hash)))
 
 
-def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Salts by the counts of a fixed-size sketch. A wrong guess costs time and never changes a result."""
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS_TRACKED), F.lit(HOT_KEYS_TRACKED))
-    frequent, total = rows.agg(sketch, F.count("*")).first()
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column, key_counts: DataFrame | None = None) -> dict[int, int]:
+    """Salts by ``key_counts``, or else by a fixed-size sketch. A wrong guess costs time and never changes a result."""
+    if key_counts is None:
+        sketch = F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS_TRACKED), F.lit(HOT_KEYS_TRACKED))
+        frequent, total = rows.agg(sketch, F.count("*")).first()
+    else:
+        frequent = key_counts.dropna().select(key_hash, "key_rows").orderBy(F.desc("key_rows")).take(HOT_KEYS_TRACKED)
+        total = key_counts.agg(F.sum("key_rows")).first()[0] if frequent else 0
     return _salts(frequent, total, shuffle_partitions(rows))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import join_lookup, join_own_aggregate
+from vacancylens.distributed.joins import join_lookup, join_own_aggregate, may_be_hot
 from vacancylens.functions.columns import finite
 from vacancylens.operators.periods import fill_gaps
 from vacancylens.operators.selection import drop_incomplete
@@ -69,25 +69,33 @@ def diff_by_year(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def difference_report(first: DataFrame, second: DataFrame) -> DataFrame:
     """Both comparisons from one scan: the counts of ``diff_by_year`` for each year with rows, and under a null year
-    those of ``diff_counts``."""
+    those of ``diff_counts``, in parts that add up.
+
+    A ``filename`` that is frequent in the second table has a part of its own, and ``key_rows`` counts that table's
+    rows. So the parts serve as the ``key_counts`` of a merge.
+    """
     levels = [["filename", "job_year"], ["filename"]]
     presence = stacked(first, second).groupingSets(levels, "filename", "job_year").agg(*rows_per_input())
-    return presence.groupBy("job_year").agg(*_one_sided_counts(), _merged_rows())
+    frequent = F.when(F.col("job_year").isNull() & may_be_hot(F.col("second_rows")), F.col("filename"))
+    return presence.groupBy("job_year", frequent.alias("filename")).agg(
+        *_one_sided_counts(), _merged_rows(), F.sum("second_rows").alias("key_rows")
+    )
 
 
-def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows whose filename does not occur in ``known``."""
-    return join_lookup(rows, known.select("filename").distinct(), ["filename"], "left_anti").select(*rows.columns)
+def not_among(rows: DataFrame, known: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
+    """The rows whose filename does not occur in ``known``. With ``key_counts`` (see ``join_lookup``), in one scan."""
+    names = known.select("filename").distinct()
+    return join_lookup(rows, names, ["filename"], "left_anti", key_counts).select(*rows.columns)
 
 
-def new_jobs(first: DataFrame, second: DataFrame) -> DataFrame:
+def new_jobs(first: DataFrame, second: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
     """The whole rows that the second table would add to the first."""
-    return not_among(drop_incomplete(second), drop_incomplete(first))
+    return not_among(drop_incomplete(second), drop_incomplete(first), key_counts)
 
 
-def merge_jobs(first: DataFrame, second: DataFrame) -> DataFrame:
+def merge_jobs(first: DataFrame, second: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
     """All of the first table, which is never shuffled, and the new jobs of the second. Repeats survive."""
-    return drop_incomplete(first).unionByName(new_jobs(first, second), allowMissingColumns=True)
+    return drop_incomplete(first).unionByName(new_jobs(first, second, key_counts), allowMissingColumns=True)
 
 
 def merge_without_duplicates(first: DataFrame, second: DataFrame) -> DataFrame:

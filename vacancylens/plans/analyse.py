@@ -11,7 +11,7 @@ from vacancylens.functions.titles import SOFTWARE_JOBS, TitleRule
 from vacancylens.operators import demand, revisions
 from vacancylens.operators.demand import HISTOGRAM_BIN_DAYS, yearly_share
 from vacancylens.operators.pay import compare_salaries
-from vacancylens.operators.selection import flag_title_terms, identify_jobs
+from vacancylens.operators.selection import flag_title_terms, identify_jobs, of_interest
 from vacancylens.plans.running import describe, load_jobs, only_row, run_log, set_aside_rejects, side_by_side
 from vacancylens.sources.filesystem import child, escape_glob, publish_table
 from vacancylens.sources.jobs_csv import JobSource, write_csv, write_report
@@ -42,10 +42,14 @@ def analyse_jobs(
     rule: TitleRule = SOFTWARE_JOBS,
     bin_days: int = HISTOGRAM_BIN_DAYS,
     source_name: str | None = None,
+    identified_copy: str | None = None,
+    summary_copy: str | None = None,
 ) -> DataFrame:
     """Write all outputs of the analysis under ``run_date``, and return the yearly summary.
 
     The jobs are scanned four times: for each of the two tables of rows, for the salaries, and for all counts together.
+    With ``identified_copy`` and ``summary_copy``, the jobs of interest and the summary are also kept as Parquet tables
+    at those paths. The indicators follow from these two.
     """
     name = f"analysis_{run_date}"
     output = partial(_output, results_folder, run_date)
@@ -55,6 +59,7 @@ def analyse_jobs(
         def write_counts() -> tuple[DataFrame, dict]:
             counts = checkpointed(demand.posting_counts(jobs, rule, within=["job_year"]))
             summary, histogram = demand.share_from_counts(counts), demand.histogram_from_counts(counts, bin_days)
+            summary = publish_table(summary, summary_copy) if summary_copy else summary
             write_summary = partial(write_report, summary, order=["job_year"], headers=SUMMARY_HEADERS)
             funnel, *_ = side_by_side(
                 spark,
@@ -64,11 +69,15 @@ def analyse_jobs(
             )
             return summary, funnel
 
+        def write_identified() -> None:
+            candidates = publish_table(jobs.where(of_interest(rule)), identified_copy) if identified_copy else jobs
+            write_csv(identify_jobs(candidates, rule), output(IDENTIFIED_PREFIX))
+
         (summary, funnel), *_ = side_by_side(
             spark,
             write_counts,
             lambda: write_csv(flag_title_terms(jobs, rule), output(FLAGGED_PREFIX)),
-            lambda: write_csv(identify_jobs(jobs, rule), output(IDENTIFIED_PREFIX)),
+            write_identified,
             lambda: write_report(compare_salaries(jobs, rule), output(SALARIES_PREFIX), ["cohort", "job_year"]),
         )
         log.update(input=source_name or describe(source), **asdict(rule), bin_days=bin_days, **funnel)

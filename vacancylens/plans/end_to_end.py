@@ -41,17 +41,24 @@ def adverts_to_indicators(
     """
     folder = child(results_folder, "stages", run_date.isoformat())
     parsed, merged, indicators = (child(folder, f"{name}.parquet") for name in ("parsed", "merged", "indicators"))
+    identified, summary = (child(folder, f"{name}.parquet") for name in ("identified", "summary"))
     place, jobs = (results_folder, run_date), parsed if archive is None else merged
 
+    def analyse() -> None:
+        analyse_jobs(spark, jobs, *place, rule, bin_days, identified_copy=identified, summary_copy=summary)
+
+    def publish() -> None:
+        publish_yearly_indicators(spark, identified, *place, rule, indicators, spark.read.parquet(escape_glob(summary)))
+
     inputs = {"adverts": identity_of(spark, adverts), "rates": rates, "salary_limits": limits}
     stages = {"ingest": Stage(inputs, lambda: ingest_advert_folder(spark, adverts, *place, rates, limits, parsed))}
     if archive is not None:
         inputs = {**inputs, "archive": identity_of(spark, archive)}
         stages["merge"] = Stage(inputs, lambda: merge_job_snapshots(spark, [parsed, archive], *place, merged))
     search = {**inputs, **asdict(rule)}
-    binned = {**search, "bin_days": bin_days}
-    stages["analyse"] = Stage(binned, lambda: analyse_jobs(spark, jobs, *place, rule, bin_days))
-    stages["publish"] = Stage(search, lambda: publish_yearly_indicators(spark, jobs, *place, rule, indicators))
+    # An analysis that is recorded without these tables does not count as finished, as publishing needs them.
+    stages["analyse"] = Stage({**search, "bin_days": bin_days, "tables": ["identified", "summary"]}, analyse)
+    stages["publish"] = Stage(search, publish)
     run_stages(spark, stages, child(folder, "finished_stages.json"), resume)
     return spark.read.parquet(escape_glob(indicators))
 

@@ -35,21 +35,25 @@ def merge_job_snapshots(
     folder, snapshot = SnapshotFolder(spark, results_folder), Snapshot(is_merged=True, day=run_date)
     with run_log(spark, results_folder, f"merge_{run_date}") as log:
         first, second = _load_pair(inputs, folder, snapshot)
+        # The report comes first, as its counts spare the merge a search for hot filenames.
+        report = checkpointed(reconcile.difference_report(first, second))
+        overall = report.where(F.col("job_year").isNull())
+        key_counts = overall.select("filename", "key_rows")
 
         def write_merged() -> DataFrame:
             if typed_copy:
-                merged = publish_table(reconcile.merge_jobs(first, second), typed_copy)
+                merged = publish_table(reconcile.merge_jobs(first, second, key_counts), typed_copy)
             else:
-                merged = drop_incomplete(first).unionByName(checkpointed(reconcile.new_jobs(first, second)))
+                merged = drop_incomplete(first).unionByName(checkpointed(reconcile.new_jobs(first, second, key_counts)))
             folder.write(merged, snapshot)
             return merged
 
         def write_differences() -> dict:
-            report = checkpointed(reconcile.difference_report(first, second))
-            yearly = fill_gaps(report.dropna(subset="job_year").drop("merged_rows"), "job_year")
+            one_sided = "only_first", "only_second"
+            yearly = fill_gaps(report.dropna(subset="job_year").select("job_year", *one_sided), "job_year")
             write_report(yearly, child(results_folder, f"diff_by_year_{run_date}.csv"), ["job_year"])
-            overall = report.where(F.col("job_year").isNull()).first()
-            return {name: overall[name] if overall else 0 for name in report.columns[1:]}
+            totals = only_row(overall.agg(*(F.sum(name).alias(name) for name in (*one_sided, "merged_rows"))))
+            return {name: total or 0 for name, total in totals.items()}
 
         merged, counts = side_by_side(spark, write_merged, write_differences)
         log.update(inputs=list(map(describe, inputs)), snapshot=snapshot.name, **counts)

@@ -23,10 +23,12 @@ def publish_yearly_indicators(
     run_date: date,
     rule: TitleRule = SOFTWARE_JOBS,
     typed_copy: str | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Write both indicators and each year's list of employers from one scan of the jobs; return the indicators.
 
-    With ``typed_copy``, the indicators are also kept as a Parquet table at that path.
+    With ``typed_copy``, the indicators are also kept as a Parquet table at that path. Given the ``summary`` of an
+    analysis by the same rule, which counts each year's jobs, ``source`` need hold only the jobs of interest.
     """
     name = f"indicators_{run_date}"
 
@@ -35,6 +37,9 @@ def publish_yearly_indicators(
 
     with run_log(spark, results_folder, name) as log:
         tallies = checkpointed(employer_tallies(load_jobs(spark, source, results_folder, name), rule))
+        if summary is not None:
+            all_jobs = summary.select("job_year", "all_jobs")
+            tallies = tallies.drop("all_jobs").unionByName(all_jobs, allowMissingColumns=True)
         indicators = yearly_indicators(tallies)
         indicators = publish_table(indicators, typed_copy) if typed_copy else indicators
         advertised, employing = indicators.select(*SUMMARY_HEADERS), indicators.select("job_year", "employers")
