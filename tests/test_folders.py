@@ -1,9 +1,10 @@
 """Listing and reading flat folders: mounted ones, S3 folders and those of other stores."""
 
 import os
+import time
 from collections import Counter
 from datetime import date, timezone
-from threading import Barrier
+from threading import Barrier, current_thread
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +64,30 @@ def test_a_task_has_several_requests_open_on_one_client(spark, configure, tmp_pa
     assert_same_rows(pages, [(name, content.decode()) for name, content in objects.items()])
 
 
+@pytest.mark.parametrize("prompt_reads, in_threads", [(50, 0), (20, 20), (0, 40)])
+def test_a_mounted_folder_is_read_by_threads_only_once_it_is_slow(spark, configure, tmp_path, prompt_reads, in_threads):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    adverts, strays = [f"ABC{100 + number}" for number in range(50)], [f"note {number}" for number in range(70)]
+    for name in adverts + strays:
+        (tmp_path / name).touch()
+
+    class SlowingFolder(MountedFolder):
+        """Each file's made-up content is its name and that of the thread that reads it."""
+
+        reads = 0
+
+        def read(self, name):
+            self.reads += 1
+            if self.reads > prompt_reads:
+                time.sleep(0.01)
+            return b"%s %s" % (name, current_thread().name.encode())
+
+    pages = scan_advert_folder(spark, SlowingFolder(f"file:{tmp_path}")).collect()
+    expected = [(name, name) for name in adverts] + [(name, None) for name in strays]
+    assert_same_rows([(page.filename, page.html and page.html.split()[0]) for page in pages], expected)
+    assert sum("ThreadPool" in page.html for page in pages if page.is_advert) == in_threads
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.sets(st.text("ab0é🙂", min_size=1, max_size=5), min_size=1).map(sorted))
 def test_cuts_ascend_from_the_last_name(names):

@@ -4,10 +4,12 @@ Spark's own file scan holds every name in the submitting process, skips empty an
 colon. Here the folder is first listed into a table, and the files that it names are then read in parallel.
 """
 
-from collections.abc import Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from itertools import chain
+from itertools import batched, chain
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from vacancylens.distributed.joins import shuffle_partitions
 from vacancylens.distributed.workers import map_batches, record_batch
 from vacancylens.functions.text import is_advert_file
 from vacancylens.sources.filesystem import escape_glob, qualified
-from vacancylens.sources.flat_folders import FlatFolder, folder_at
+from vacancylens.sources.flat_folders import FlatFolder, MountedFolder, folder_at
 from vacancylens.sources.listing import LISTING, list_files
 
 PageSource = DataFrame | str
@@ -28,6 +30,9 @@ BYTES_PER_BATCH = 16 * 2**20
 # Fetching a small file is mostly waiting, so a task has this many requests open. A boto3 client pools ten.
 READS_PER_TASK = 10
 
+# A read that is quicker than this has waited for no network or slow disk. Handing it to a thread would cost more.
+PROMPT_READ_SECONDS = 0.00025
+
 # No Spark value can be longer.
 LONGEST_VALUE_BYTES = 2**31 - 2**10
 
@@ -91,7 +96,11 @@ def _read_files(listed: DataFrame, folder: FlatFolder, read_strays: bool) -> Dat
         with ThreadPoolExecutor(READS_PER_TASK) as readers:
             for files in _by_batch(chain.from_iterable(batch.to_pylist() for batch in batches)):
                 folder.open()
-                yield record_batch([*readers.map(row_of, files)], _FILES)
+                to_open = [file for file in files if file["wanted"]]
+                rows = _read_promptly(row_of, to_open) if isinstance(folder, MountedFolder) else []
+                rows += readers.map(row_of, to_open[len(rows) :])
+                rows += (row_of(file) for file in files if not file["wanted"])
+                yield record_batch(rows, _FILES)
 
     name, html = (F.col(column).cast("string") for column in ("filename", "html"))
     wanted = (is_advert_file(name) | read_strays).alias("wanted")
@@ -100,6 +109,23 @@ def _read_files(listed: DataFrame, folder: FlatFolder, read_strays: bool) -> Dat
     return files.select(name, "saved_at", "file_bytes", is_advert_file(name).alias("is_advert"), html, "read_fault")
 
 
+def _read_promptly(read: Callable[[dict], tuple], files: list[dict]) -> list[tuple]:
+    """Read files one after another from the start, and stop once most of a few in a row keep the task waiting.
+
+    Threads gain nothing where there is no wait to overlap, and contend for the interpreter at every system call.
+    """
+    rows = []
+    for some in batched(files, READS_PER_TASK):
+        seconds = []
+        for file in some:
+            started = time.perf_counter()
+            rows.append(read(file))
+            seconds.append(time.perf_counter() - started)
+        if median(seconds) > PROMPT_READ_SECONDS:
+            break
+    return rows
+
+
 def _by_batch(files: Iterable[dict]) -> Iterator[list[dict]]:
     """Runs of files that fill one batch, by their listed sizes. No more than one run is ever being read."""
     run, size = [], 0

@@ -61,7 +61,7 @@ class MountedFolder(FlatFolder):
         return File(name, status.st_mtime_ns // 1000, status.st_size)
 
     def read(self, name: bytes) -> bytes:
-        with open(self._path(name), "rb") as source:
+        with open(self._path(name), "rb", buffering=0) as source:
             return source.read()
 
     def _path(self, name: bytes) -> bytes:
