@@ -1,11 +1,12 @@
 """Laws that hold between operators, and the shape of the plans that must stay cheap on large tables."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, physical_plan
+from tests.support.tables import assert_same_rows, frame, job, physical_plan
 from vacancylens.operators import extraction, history, reconcile
 from vacancylens.operators.selection import drop_incomplete
 from vacancylens.operators.terms import exclusion_impact, topic_overlap, topic_yearly_share
@@ -85,6 +86,37 @@ def test_the_chosen_version_does_not_depend_on_row_order(first, second):
     assert_same_rows(reconcile.merge_without_duplicates(first, second), reconcile.merge_without_duplicates(*shuffled))
 
 
+def test_a_merge_without_duplicates_shuffles_and_sorts_once(first, second):
+    plan = physical_plan(reconcile.merge_without_duplicates(first, second))
+    assert (plan.count("Exchange "), plan.count("Sort ["), plan.count("FileScan ")) == (1, 1, 2)
+
+
+@pytest.mark.parametrize("hot_from", [2, 5, 10_000])
+def test_hot_and_ordinary_filenames_get_the_same_version(spark, monkeypatch, hot_from):
+    monkeypatch.setattr("vacancylens.distributed.joins.MIN_HOT_KEY_ROWS", hot_from)
+    # Made up for the test: each filename's version is decided in another way.
+    ours = [
+        *(job("FREQUENT", title, 2019) for title in "ababa"),
+        *(job("FULLEST", "a", 2019, job_role=role) for role in (None, None, "")),
+        *(job("GREATEST", "a", 2019, salary=salary) for salary in (1.0, math.nan, math.nan, 1.0)),
+        *(job("ZERO", "a", 2019, salary=salary) for salary in (-0.0, 0.0, -0.0)),
+        *(job("INCOMPLETE", None, 2019), job("INCOMPLETE", "a", None), job(None, "a", 2019), job("", "", 2019)),
+    ]
+    theirs = [job("FREQUENT", "a", 2019), job("FULLEST", "z", 2020, salary=1.0), *[job("INCOMPLETE", "b", 2020)] * 2]
+    merged = reconcile.merge_without_duplicates(frame(spark, "jobs", ours), frame(spark, "jobs", theirs))
+    shown = "filename", "job_title", F.col("salary").cast("string"), "job_role", *merged.columns[-3:]
+    expected = [
+        ("FREQUENT", "a", None, None, "first", 5, 2),
+        ("FULLEST", "a", None, "", "first", 3, 2),
+        ("GREATEST", "a", "NaN", None, "first", 4, 2),
+        ("ZERO", "a", "0.0", None, "first", 3, 1),
+        ("INCOMPLETE", "b", None, None, "second", 2, 1),
+        ("", "", None, None, "first", 1, 1),
+    ]
+    assert_same_rows(merged.select(*shown), expected)
+    assert ("HashAggregate" in physical_plan(merged)) == (hot_from < 10_000)
+
+
 @pytest.mark.parametrize("max_gap_days", [0, 90])
 def test_repeating_rows_makes_no_new_series(first, max_gap_days):
     once, twice = (history.readvertised_jobs(jobs, max_gap_days) for jobs in (first, first.unionByName(first)))

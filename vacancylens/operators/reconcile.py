merge_without_duplicates: shuffle the rows once, by filename

Symptom: The merge shuffled 470 MB for 0.05 GB of input.
Evidence: Whole rows were shuffled twice: 224 MB to count the copies of each version, then 247 MB to choose a version for each filename. Most rows are unique, so the first aggregation removed next to nothing.
Fix: Rows are shuffled by filename alone, and one sort serves both to count copies and to choose. Hot filenames, found by a pass over the key columns, are still combined by version first, so that they do not land in one task. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 582 s, shuffle 4.81 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.82 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 151 MB; at 6 GB of input CPU 2928 -> 2562 s, shuffle 28.91 -> 13.15 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 4.92 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 872 -> 201 MB; with hot keys, at 1 GB of input CPU 641 -> 660 s, shuffle 4.77 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.82 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 151 MB.

@@ -6,10 +6,10 @@ rows of a frequent filename are combined before they are shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylens.distributed.joins import join_lookup, join_own_aggregate, may_be_hot
+from vacancylens.distributed.joins import has_hot_key, join_lookup, join_own_aggregate, may_be_hot
 from vacancylens.functions.columns import finite
 from vacancylens.operators.periods import fill_gaps
 from vacancylens.operators.selection import drop_incomplete
@@ -103,8 +103,29 @@ def merge_without_duplicates(first: DataFrame, second: DataFrame) -> DataFrame:
 
     Among several versions, the one with the most fields filled is taken, then the most frequent, then the
     greatest; the order of the input plays no part.
+
+    Rows are shuffled once, by filename. Hot filenames, which a pass over the key columns finds first, are spread
+    over the tasks by version instead.
     """
-    versions = stacked(first, second).groupBy("in_first", *JOB_COLUMNS).agg(F.count("*").alias("copies"))
+    rows = stacked(first, second).select("in_first", *JOB_COLUMNS)
+    is_hot = has_hot_key(rows, ["filename"])
+    hot_versions = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return _best_version(_versions_by_filename(rows.where(~is_hot))).unionByName(_best_version(hot_versions))
+
+
+def _versions_by_filename(rows: DataFrame) -> DataFrame:
+    """The different rows with their ``copies``, left partitioned and sorted by filename for the next aggregation."""
+    in_order = Window.partitionBy("filename").orderBy("in_first", *JOB_FIELDS)
+    # Copies are ties, which take the places from their rank up to the running count.
+    first_place, last_place = F.rank().over(in_order), F.count("*").over(in_order)
+    counted = rows.withColumns(
+        {"copies": last_place - first_place + 1, "is_first_copy": F.row_number().over(in_order) == first_place}
+    )
+    # -0.0 ties with 0.0, and adding zero gives the latter whichever came first.
+    return counted.where("is_first_copy").drop("is_first_copy").withColumn("salary", F.col("salary") + 0)
+
+
+def _best_version(versions: DataFrame) -> DataFrame:
     filled = sum(F.col(name).isNotNull().cast("int") for name in JOB_FIELDS)
     first_wins = F.bool_or("in_first")
 
